@@ -1,8 +1,8 @@
 """Fraud models learned from moderators' verdicts: what the hash rule stands in for.
 
 Both are logistic regressions over hashed tokens. The hindsight model also sees who else reviewed
-that day, so it ranks stored reviews best. The screening model sees only what is known when a record
-arrives, so it can run on a stream.
+that day, so it ranks stored reviews best. The screening model sees only the record itself, so it
+runs on a stream with no state and no shuffle.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.functions.clock import instant
-from starledger.functions.records import AUTHOR, IS_REVIEW
+from starledger.functions.records import IS_REVIEW
 from starledger.functions.sql import double, named
 from starledger.models import features
 from starledger.models.features import magnitude
+from starledger.operators.dedup import first_per_key
 from starledger.operators.screening import FRAUD_PERCENT, screen_by
 from starledger.session import materialize
 from starledger.sources import folders
@@ -27,8 +28,6 @@ from starledger.sources import folders
 REGULARIZATION = 0.0005
 MAX_ITERATIONS = 30
 
-_AUTHOR_RECORDS = "author string, first_fraud_at timestamp, first_honest_at timestamp"
-
 _CONTEXT_TRAITS = {
     "peers": magnitude("peers"),
     "lift": magnitude("2 * lift"),
@@ -37,12 +36,6 @@ _CONTEXT_TRAITS = {
     "author_lift": magnitude("2 * author_lift"),
 }
 
-_HISTORY_TRAITS = {
-    "author_known": "concat_ws('/', string(author IS NOT NULL), "
-    "IF(first_fraud_at < arrived_at, 'fraud', NULL), "
-    "IF(first_honest_at < arrived_at, 'honest', NULL))"
-}
-
 
 def score_in_hindsight(
     log: DataFrame, verdicts: DataFrame, cutoff: datetime, model_path: str
@@ -53,7 +46,7 @@ def score_in_hindsight(
     verdicts only give ``split`` and the ``is_fraud`` to measure against.
     """
     reviews = features.reviews_in_context(log).join(_labels(verdicts, cutoff), "review_id", "left")
-    examples = _vectors(materialize(reviews), _CONTEXT_TRAITS)
+    examples = _vectors(materialize(reviews), **_CONTEXT_TRAITS)
     model = _fit(examples, model_path)
     split = "IF(early_label IS NOT NULL, 'train', IF(is_fraud IS NULL, 'unlabelled', 'test'))"
     return _scored(model, examples).selectExpr(
@@ -81,25 +74,13 @@ def train_screening_model(
 
     Its threshold flags ``fraud_percent`` of the records that had arrived by then.
     """
-    spark = log.sparkSession
     known = log.where(f"{IS_REVIEW} AND arrived_at < {instant(cutoff)}")
-    labels = _labels(verdicts, cutoff).where("early_label IS NOT NULL")
-    judged = materialize(known.join(labels, "review_id"))
-
-    # A verdict counts for an author only after its own record, or it would leak the label.
-    usable_at = "greatest(early_at, arrived_at)"
-    firsts = named(
-        first_fraud_at=f"min(IF(early_label, {usable_at}, NULL))",
-        first_honest_at=f"min(IF(early_label, NULL, {usable_at}))",
-    )
-    by_author = judged.groupBy(*named(author=AUTHOR)).agg(*firsts)
-    by_author.where("author IS NOT NULL").write.parquet(f"{path}/authors")
-    author_records = folders.read_parquet(spark, _AUTHOR_RECORDS, f"{path}/authors")
-
-    classifier = _fit(_arrival_vectors(judged, author_records), f"{path}/classifier")
-    scores = _scored(classifier, _arrival_vectors(known, author_records))
-    thresholds = scores.approxQuantile("fraud_score", [1 - fraud_percent / 100], 0.0005)
-    folders.write_text(spark, repr(thresholds[0] if thresholds else 1.0), f"{path}/threshold")
+    judged = known.join(_labels(verdicts, cutoff).where("early_label IS NOT NULL"), "review_id")
+    classifier = _fit(_vectors(first_per_key(judged, ["review_id"], "record_id")), f"{path}/weights")
+    scores = _scored(classifier, _vectors(known))
+    quantiles = scores.approxQuantile("fraud_score", [1 - fraud_percent / 100], 0.0005)
+    threshold = quantiles[0] if quantiles else 1.0
+    folders.write_text(log.sparkSession, repr(threshold), f"{path}/threshold")
 
 
 class ScreeningModel:
@@ -107,33 +88,25 @@ class ScreeningModel:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.threshold = float(folders.read_text(spark, f"{path}/threshold"))
-        self._classifier = LogisticRegressionModel.load(f"{path}/classifier")
-        self._author_records = folders.read_parquet(spark, _AUTHOR_RECORDS, f"{path}/authors")
+        self._classifier = LogisticRegressionModel.load(f"{path}/weights")
 
     def __call__(self, log: DataFrame) -> DataFrame:
         """Add ``fraud_score`` and ``route`` to the records of a table or stream."""
-        scored = _scored(self._classifier, _arrival_vectors(log, self._author_records))
+        scored = _scored(self._classifier, _vectors(log))
         is_valid = f"fraud_score <= {double(self.threshold)}"
         return screen_by(scored.selectExpr(*log.columns, "fraud_score"), is_valid)
 
 
 def _labels(verdicts: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per judged review, its label now, and its label at ``cutoff`` with that verdict's time."""
-    early_id = f"IF(labeled_at < {instant(cutoff)}, label_id, NULL)"
+    """Per judged review, its label now and its label at ``cutoff``."""
     labels = named(
         is_fraud="max_by(is_fraud, label_id)",
-        early_label=f"max_by(is_fraud, {early_id})",
-        early_at=f"max_by(labeled_at, {early_id})",
+        early_label=f"max_by(is_fraud, IF(labeled_at < {instant(cutoff)}, label_id, NULL))",
     )
     return verdicts.where("is_fraud IS NOT NULL").groupBy("review_id").agg(*labels)
 
 
-def _arrival_vectors(log: DataFrame, author_records: DataFrame) -> DataFrame:
-    with_record = log.selectExpr("*", f"{AUTHOR} AS author").join(author_records, "author", "left")
-    return _vectors(with_record, _HISTORY_TRAITS)
-
-
-def _vectors(reviews: DataFrame, traits: dict[str, str]) -> DataFrame:
+def _vectors(reviews: DataFrame, **traits: str) -> DataFrame:
     tokens = f"concat({features.TERMS}, {features.tokens(**features.RECORD_TRAITS, **traits)})"
     worded = reviews.selectExpr("*", f"{features.WORDS} AS words")
     return _hashed(worded.selectExpr("*", f"{tokens} AS tokens"))

@@ -68,15 +68,16 @@ def with_envelope(fetches: DataFrame) -> DataFrame:
             ELSE 'bad_body'
         END
     """
-    return page.selectExpr(
-        *fetches.columns,
-        f"{outcome} AS outcome",
-        f"IF({good}, page_count, NULL) AS total_count",
-        f"IF({good}, coalesce(page_next, ''), NULL) AS next_url",
-        f"IF({good}, coalesce(page_previous, ''), NULL) AS previous_url",
-        f"IF({good}, size(page_results), NULL) AS result_count",
-        f"IF({good}, page_results, NULL) AS results",
-    )
+    envelope = {
+        "outcome": outcome,
+        "total_count": f"IF({good}, page_count, NULL)",
+        "next_url": f"IF({good}, coalesce(page_next, ''), NULL)",
+        "previous_url": f"IF({good}, coalesce(page_previous, ''), NULL)",
+        "result_count": f"IF({good}, size(page_results), NULL)",
+        "results": f"IF({good}, page_results, NULL)",
+    }
+    kept = [name for name in fetches.columns if name not in envelope]
+    return page.selectExpr(*kept, *(f"{value} AS {name}" for name, value in envelope.items()))
 
 
 def good_fetches(fetches: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.dedup import last_per_key
 from starledger.sources import folders
+from starledger.sources.tables import stream_files
 
 
 def numbered_load(number: int, prefix: str = "batch") -> str:
@@ -31,6 +32,12 @@ class LoadLog:
         self.schema = schema
         self.partition_by = list(partition_by)
 
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` is a folder that holds loads, or nothing yet."""
+        names = folders.children(spark, path)
+        return folders.exists(spark, path) and all(name.startswith("load=") for name in names)
+
     def loads(self) -> list[str]:
         """The names of the loads so far, sorted."""
         return [name.removeprefix("load=") for name in folders.children(self.spark, self.path)]
@@ -64,10 +71,14 @@ class LoadLog:
         return last_per_key(rows, key, order).selectExpr(*rows.columns)
 
     def stream(self, **options: str) -> DataFrame:
-        """All rows as a stream, which may start before the first load."""
+        """All rows as a stream, without the ``partition_by`` columns.
+
+        It may start before the first load. Spark can't take on partition columns that it did not
+        see at the start, so the stream reads the files alone.
+        """
         folders.create(self.spark, self.path)
-        reader = self.spark.readStream.schema(f"{self.schema}, load string").options(**options)
-        return reader.parquet(self.path).drop("load")
+        options = {"recursiveFileLookup": "true", **options}
+        return stream_files(self.spark, self.path, self.schema, **options).drop(*self.partition_by)
 
     def _with_load_names(self, has_any: bool) -> DataFrame:
         paths = [self.path] if has_any else []

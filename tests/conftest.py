@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from starledger.session import SHARED_FOLDER_SETTING, build_session
+from starledger.session import SHARED_FOLDER_SETTING, build_session, default_settings
 from starledger.streaming.job import Job
 from tests.awkward import write_awkward_tables
 
@@ -50,3 +50,10 @@ def data_dir(request, samples, awkward_dir) -> str:
 @pytest.fixture
 def job(tmp_path) -> Job:
     return Job("test-job", state_root=str(tmp_path / "jobs"))
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keeps Spark from merging small shuffle partitions, so that their balance can be seen."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -105,7 +105,8 @@ def land(folder, name, rows):
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(name, rows), folder / f"part-{number:04d}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_landing")
+    (folder / "_landing").rename(folder / f"part-{number:04d}.parquet")
 
 
 def split(rows, parts):
