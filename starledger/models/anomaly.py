@@ -16,7 +16,7 @@ from starledger.functions.sql import named
 from starledger.models import features
 from starledger.models.features import RECORD_TRAITS, magnitude
 from starledger.operators.running import Total, running
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 # The traits behind each part of the score. Every trait is an integer with under 70 values.
 ASPECTS = {

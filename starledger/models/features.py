@@ -8,7 +8,7 @@ from starledger.functions.clock import epoch_day
 from starledger.functions.records import AUTHOR
 from starledger.functions.sql import named
 from starledger.operators.dedup import distinct_reviews
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 # The size of every model's coefficient vector, whatever the vocabulary is.
 HASHED_FEATURES = 2**15

@@ -22,7 +22,7 @@ from starledger.models import features
 from starledger.models.features import magnitude
 from starledger.operators.dedup import first_per_key
 from starledger.operators.screening import FRAUD_PERCENT, screen_by
-from starledger.session import materialize
+from starledger.scratch import materialize
 from starledger.sources import folders
 
 REGULARIZATION = 0.0005

@@ -16,7 +16,7 @@ from starledger.functions import ratings
 from starledger.functions.records import AUTHOR
 from starledger.functions.sql import double, named
 from starledger.operators.dedup import distinct_reviews
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 MAX_ITERATIONS = 500
 
@@ -33,18 +33,17 @@ def bias_adjusted_ratings(
     cells = materialize(
         distinct_reviews(log, f"{AUTHOR} AS author", "course_id", f"{ratings.VALUE} AS value")
         .groupBy("author", "course_id")
-        .agg(*named(reviews="count(*)", total="sum(value)"))
+        .agg(*named(reviews="count(*)", total="sum(value)", first_record="min(record_id)"))
     )
     mean = double(cells.selectExpr("sum(total) / sum(reviews)").first()[0] or 0.0)
     load, surplus = f"sum(reviews) + {double(penalty)}", f"sum(total - reviews * {mean})"
 
     # An author's effect is (surplus - their courses' effects) / load. Putting that into the course
     # equations couples two courses by the product of the author's weights at them.
-    authors = (
-        cells.where("author IS NOT NULL")
-        .groupBy("author")
-        .agg(*named(scale=f"sqrt({load})", surplus=surplus, courses="count(*)"))
+    about = named(
+        number="min(first_record)", scale=f"sqrt({load})", surplus=surplus, courses="count(*)"
     )
+    authors = cells.where("author IS NOT NULL").groupBy("author").agg(*about)
     weighted = materialize(
         cells.join(authors, "author", "left").selectExpr("*", "reviews / scale AS weight")
     )
@@ -57,7 +56,7 @@ def bias_adjusted_ratings(
             residual=f"{surplus} - sum(coalesce(weight * surplus / scale, 0))",
         )
     )
-    couplings = weighted.where("courses > 1").select("author", "course_id", "weight")
+    couplings = weighted.where("courses > 1").selectExpr("number AS author", "course_id", "weight")
 
     def multiply(courses: DataFrame) -> DataFrame:
         pulls = (

@@ -9,10 +9,10 @@ from starledger.functions.records import AUTHOR
 from starledger.functions.sql import named
 from starledger.operators.dedup import distinct_reviews
 from starledger.operators.moderation import review_labels
-from starledger.session import materialize
+from starledger.scratch import materialize
 
-# Passes in one plan share their shuffles of the visits; a checkpoint keeps that plan short.
-PASSES_PER_CHECKPOINT = 5
+# Passes in one plan share their shuffles of the visits; storing the risks keeps that plan short.
+PASSES_PER_PLAN = 5
 
 _GROUP = ["course_id", "day"]
 
@@ -26,28 +26,25 @@ def spread_risk(
     mix of their own prior and the mean over their courses and days. Risk flows through these
     groups, so authors are never paired and a pass is linear in the number of reviews.
     """
-    visits = (
-        distinct_reviews(log, f"{AUTHOR} AS author", "course_id", f"{epoch_day('created')} AS day")
-        .where("author IS NOT NULL")
+    judged = materialize(
+        distinct_reviews(log, f"{AUTHOR} AS name", "course_id", f"{epoch_day('created')} AS day")
+        .where("name IS NOT NULL")
         .join(review_labels(verdicts), "review_id", "left")
-        .groupBy("author", *_GROUP)
-        .agg(*named(frauds="count_if(is_fraud)", judged="count(is_fraud)"))
     )
-    prior = "coalesce(try_divide(sum(frauds), sum(judged)), 0D)"
-    priors = visits.groupBy("author").agg(*named(prior_risk=prior))
-    visits = materialize(visits.select("author", *_GROUP).join(priors, "author"))
+    # An author's first record numbers them, so that the passes handle no text.
+    about = named(author="min(record_id)", prior_risk="coalesce(avg(int(is_fraud)), 0D)")
+    authors = materialize(judged.groupBy("name").agg(*about))
+    visits = judged.select("name", *_GROUP).distinct().join(authors, "name").drop("name")
+    visits = materialize(visits)
 
     mixed = f"{prior_weight}D * min(prior_risk) + {1 - prior_weight}D * avg(group_risk)"
-    authors = priors.selectExpr("*", "prior_risk AS risk")
+    risks = authors.selectExpr("author", "prior_risk AS risk")
     at_risk = visits.withColumnRenamed("prior_risk", "risk")
     for number in range(1, passes + 1):
         groups = at_risk.groupBy(*_GROUP).agg(*named(group_risk="avg(risk)"))
-        authors = (
-            visits.join(groups, _GROUP)
-            .groupBy("author")
-            .agg(*named(prior_risk="min(prior_risk)", risk=mixed))
-        )
-        if number % PASSES_PER_CHECKPOINT == 0 and number < passes:
-            authors = materialize(authors)
-        at_risk = visits.join(authors.select("author", "risk"), "author")
-    return authors.withColumnRenamed("author", "display_name")
+        in_groups = visits.join(groups.hint("shuffle_hash"), _GROUP)
+        risks = in_groups.groupBy("author").agg(*named(risk=mixed))
+        if number % PASSES_PER_PLAN == 0 and number < passes:
+            risks = materialize(risks)
+        at_risk = visits.join(risks.hint("shuffle_hash"), "author")
+    return authors.join(risks, "author").selectExpr("name AS display_name", "prior_risk", "risk")

@@ -13,7 +13,7 @@ from starledger.functions.clock import instant
 from starledger.functions.sql import double
 from starledger.models import features
 from starledger.operators.dedup import distinct_reviews
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starledger.functions.sql import named
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

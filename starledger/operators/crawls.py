@@ -9,7 +9,7 @@ from starledger.functions.sql import named
 from starledger.operators import pages
 from starledger.operators.pages import IS_GOOD, PAGE_KEY
 from starledger.operators.running import Total, running
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 PAGE_SIZE = 50
 

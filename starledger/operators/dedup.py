@@ -13,7 +13,8 @@ from starledger.functions.sql import named
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, **extra: str) -> DataFrame:
     """The row with the least ``order`` per key, with any ``extra`` aggregates of its group.
 
-    ``order`` must tell all rows of a key apart, unless they are copies.
+    ``order`` must tell all rows of a key apart, unless they are copies. Whole rows are shuffled,
+    so select the wanted columns first.
     """
     return _pick("min_by", rows, keys, order, extra)
 
@@ -32,5 +33,6 @@ def distinct_reviews(log: DataFrame, *columns: str) -> DataFrame:
 def _pick(
     function: str, rows: DataFrame, keys: Sequence[str], order: str, extra: dict[str, str]
 ) -> DataFrame:
-    picks = {name: f"{function}(`{name}`, {order})" for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*named(**(picks | extra)))
+    picked = ", ".join(f"`{name}`" for name in rows.columns if name not in (*keys, *extra))
+    winners = rows.groupBy(*keys).agg(*named(_row=f"{function}(struct({picked}), {order})", **extra))
+    return winners.selectExpr(*keys, "_row.*", *extra)

@@ -10,7 +10,7 @@ from starledger.operators import stats
 from starledger.operators.dedup import last_per_key
 from starledger.operators.running import Total, running
 from starledger.schemas import LIFETIME_FEED, RECENT_FEED, STATISTIC_COLUMNS
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 FEED_KEY = ("feed", "course_id")
 COURSE_KEY = "CAST(course_id AS STRING) AS course_key"

@@ -14,7 +14,7 @@ from starledger.operators.dedup import first_per_key
 from starledger.operators.running import Total, running
 from starledger.operators.screening import FRAUD, IS_FRAUD, IS_VALID, VALID
 from starledger.operators.trends import count_and_average
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 
 def review_labels(verdicts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starledger.functions.clock import micros
 from starledger.functions.sql import floor_div, named
 from starledger.operators.running import Total, running
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 PEER_PERIOD = timedelta(hours=1)
 MIN_PEERS = 3
@@ -37,7 +37,7 @@ def crowded_arrivals(
     the log and arrived within ``period`` up to this one, both ends included.
     """
     span = micros(period)
-    timed = arrivals.selectExpr("*", "unix_micros(arrived_at) AS at")
+    timed = materialize(_in_company(arrivals, span, min_peers))
     readings = timed.selectExpr("*", "true AS is_reading")
     events = materialize(readings.unionByName(_steps(timed, span), allowMissingColumns=True))
     present = Total("sum", "step", _GROUP)
@@ -46,10 +46,24 @@ def crowded_arrivals(
         .where(f"is_reading AND present > {min_peers}")
         .selectExpr(*timed.columns, "present - 1 AS peer_count")
     )
-    corrected = _without_later_records(crowded, events.where("is_reading"), span)
+    corrected = _without_later_records(crowded, timed, span)
     return corrected.where(f"peer_count >= {min_peers}").selectExpr(*arrivals.columns, "peer_count")
 
 
+def _in_company(arrivals: DataFrame, span: int, min_peers: int) -> DataFrame:
+    """The arrivals with enough records in their own and the adjacent periods to be in a crowd."""
+    at = "unix_micros(arrived_at)"
+    timed = arrivals.selectExpr("*", f"{at} AS at", f"{floor_div(at, span)} AS cell")
+    around = "PARTITION BY course_id, rating ORDER BY cell RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+    busy = (
+        timed.groupBy(*_GROUP, "cell")
+        .agg(*named(records="count(*)"))
+        .selectExpr("*", f"sum(records) OVER ({around}) AS nearby")
+        .where(f"nearby > {min_peers}")
+    )
+    return timed.join(busy, [*_GROUP, "cell"], "left_semi").drop("cell")
+
+
 def _steps(timed: DataFrame, span: int) -> DataFrame:
     """+1 where a review enters the sliding period, and -1 just after it has left.
 

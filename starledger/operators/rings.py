@@ -19,7 +19,7 @@ from starledger.functions.clock import epoch_day
 from starledger.functions.records import AUTHOR, IS_REVIEW
 from starledger.functions.sql import named
 from starledger.operators.components import connected_components
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 SHARED_COURSES = 3
 

@@ -48,9 +48,7 @@ def running(
         opening: Values that precede all rows, with the totals' key columns and names.
     """
     values = {name: F.expr(total.value) for name, total in totals.items()}
-    sliced = rows.withColumns(
-        {**values, "_slice": F.expr(_slice_number(rows, order[:2])), "_is_row": F.lit(True)}
-    )
+    sliced = _with_slice(rows, order[:2]).withColumns({**values, "_is_row": F.lit(True)})
     earlier = sliced
     if opening is not None:
         opening = opening.withColumn("_slice", F.lit(_BEFORE_ALL_SLICES))
@@ -86,8 +84,8 @@ def _carried(sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]
     )
 
 
-def _slice_number(rows: DataFrame, order: Sequence[str]) -> str:
-    """A number that never falls along ``order`` and splits the rows about evenly.
+def _with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, a number that never falls along ``order`` and splits the rows about evenly.
 
     A value of the first expression that fills a slice by itself is always one of its quantiles.
     Rows with such a value are split further by the second expression. The quantiles only balance
@@ -101,20 +99,28 @@ def _slice_number(rows: DataFrame, order: Sequence[str]) -> str:
         .approxQuantile(names, [cut / slices for cut in range(1, slices)], 0.25 / slices)
     )
     bounds = [sorted({_as_long(value) for value in values}) or [0] for values in quantiles]
-    major = _bounds_below(order[0], bounds[0])
+    ranked = _with_rank(rows, "_major", order[0], bounds[0])
     if len(order) == 1:
-        return major
-    on_bound = f"{order[0]} IN ({_longs(bounds[0])})"
-    minor = f"IF({on_bound}, 1 + {_bounds_below(order[1], bounds[1])}, 0)"
-    return f"{major} * {slices + 1}L + {minor}"
-
-
-def _bounds_below(value: str, bounds: Sequence[int]) -> str:
-    """How many of the sorted ``bounds`` are less than ``value``, by binary search."""
-    strides = ", ".join(str(2**power) for power in reversed(range(len(bounds).bit_length())))
-    passed = f"get(array({_longs(bounds)}), _found + _stride - 1) < {value}"
-    step = f"(_found, _stride) -> IF({passed}, _found + _stride, _found)"
-    return f"aggregate(array({strides}), 0, {step})"
+        return ranked.withColumnRenamed("_major", "_slice")
+    minor = f"IF({order[0]} IN ({_longs(bounds[0])}), _minor + 1, 0)"
+    return (
+        _with_rank(ranked, "_minor", order[1], bounds[1])
+        .selectExpr("*", f"_major * {slices + 1}L + {minor} AS _slice")
+        .drop("_major", "_minor")
+    )
+
+
+def _with_rank(rows: DataFrame, name: str, value: str, bounds: Sequence[int]) -> DataFrame:
+    """Add how many of the sorted ``bounds`` are less than ``value``.
+
+    It is a binary search with one column per step, which stays inside generated code.
+    """
+    steps, found = [], "0"
+    for power in reversed(range(len(bounds).bit_length())):
+        passed = f"get(array({_longs(bounds)}), {found} + {2**power - 1}) < {value}"
+        steps.append(f"{found} + IF({passed}, {2**power}, 0) AS _step{power}")
+        found = f"_step{power}"
+    return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{found} AS {name}")
 
 
 def _as_long(value: float) -> int:

@@ -10,7 +10,7 @@ from starledger.functions.records import AUTHOR
 from starledger.functions.sql import named
 from starledger.operators.dedup import distinct_reviews
 from starledger.operators.running import Total, running
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 _DAY = f"{epoch_day('created')} AS day"
 _VALUE = f"{ratings.VALUE} AS rating_value"

@@ -10,7 +10,7 @@ from starledger.functions.sql import named
 from starledger.operators.dedup import last_per_key
 from starledger.operators.running import Total, running
 from starledger.schemas import REVIEW_LOG
-from starledger.session import materialize
+from starledger.scratch import materialize
 
 # Structs sort nulls first, so a version without a modification time is the oldest.
 VERSION_ORDER = "struct(modified, record_id)"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,9 @@ from starledger.functions.clock import (
     epoch_day,
     instant,
     midnight,
+    plus,
 )
-from starledger.functions.sql import floor_div
+from starledger.functions.sql import floor_div, named
 from starledger.operators import stats
 from starledger.schemas import LIFETIME_FEED, RECENT_FEED
 from starledger.session import shuffle_width
@@ -62,14 +64,15 @@ def feed_stats(
 def window_tallies(
     log: DataFrame, windows: HoppingWindows = RECENT_WINDOWS, open_at: str = "created"
 ) -> DataFrame:
-    """One tally per course and window, the window given by the number of its ``start_day``.
+    """One tally per course and ``window_start``.
 
     A record counts in the windows that contain its ``created`` and end after ``open_at``, which
     must not be before ``created``.
 
-    Records that share their first and last window are merged into one pane first, and only panes
-    are repeated per window (Li et al., "No Pane, No Gain", 2005). That happens after the last
-    shuffle, and the calendar bounds the number of panes in a course, however popular it is.
+    Spark's ``window`` would repeat every record once per window. Here, records that share their
+    first and last window are merged into a pane (Li et al., "No Pane, No Gain", 2005), a tally is
+    computed only where a pane enters or leaves, and that tally is repeated up to the next such
+    change. The calendar bounds a course's panes, however popular it is.
     """
     size, step = windows.size_days, windows.step_days
     records = stats.record_tallies(
@@ -77,19 +80,64 @@ def window_tallies(
         first_start=f"({floor_div(f'{epoch_day(open_at)} - {size}', step)} + 1) * {step}",
         last_start=f"{floor_div(epoch_day('created'), step)} * {step}",
     ).where("first_start <= last_start")
-    repeated = (
-        stats.merge_by_title(records, "first_start", "last_start")
-        .repartition(shuffle_width(log.sparkSession), "course_id")
-        .selectExpr("*", f"explode(sequence(first_start, last_start, {step})) AS start_day")
+    panes = stats.merge_by_title(records, "first_start", "last_start")
+    runs = _tallies_at_changes(panes, step, span=(size - 1) // step * step)
+    return runs.selectExpr(
+        "*", f"explode(sequence(day, next_change - {step}, {step})) AS start_day"
+    ).selectExpr(*stats.TALLY_COLUMNS, f"{midnight('start_day')} AS window_start")
+
+
+def _tallies_at_changes(panes: DataFrame, step: int, span: int) -> DataFrame:
+    """The tally of each non-empty window that starts on a ``day`` when a pane enters or leaves.
+
+    Most panes stay for the whole ``span`` after they enter, so a sliding frame sums them. Those
+    that leave sooner, such as late arrivals, are listed and count only while they stay.
+    """
+    last = "struct(last_record_id, course_title)"
+    parts = {name: ("sum", name) for name in stats.AMOUNTS}
+    parts |= {"last_review_time": ("max", "last_review_time"), "last": ("max", last)}
+    fields = ", ".join(f"{value} AS {name}" for name, (_, value) in parts.items())
+    whole = f"day = first_start AND last_start = day + {span}"
+    brief = f"day = first_start AND last_start < day + {span}"
+    entering = named(
+        **{name: f"{how}(IF({whole}, {value}, NULL))" for name, (how, value) in parts.items()},
+        brief=f"collect_list(IF({brief}, struct(last_start, {fields}), NULL))",
+    )
+    changes = (
+        panes.repartition(shuffle_width(panes.sparkSession), "course_id")
+        .selectExpr("*", f"explode(array(first_start, last_start + {step})) AS day")
+        .groupBy("course_id", "day")
+        .agg(*entering)
     )
-    return stats.merge(stats.merge_by_title(repeated, "start_day"), "start_day")
 
+    by_day = "PARTITION BY course_id ORDER BY day"
+    frame = f"OVER ({by_day} RANGE {span} PRECEDING)"
+    listed = f"flatten(collect_list(IF(size(brief) > 0, brief, NULL)) {frame})"
+    framed = changes.selectExpr(
+        "course_id",
+        "day",
+        f"lead(day) OVER ({by_day}) AS next_change",
+        *(f"{how}({name}) {frame} AS {name}" for name, (how, _) in parts.items()),
+        f"filter({listed}, pane -> pane.last_start >= day) AS staying",
+    )
+    totals = named(
+        **{
+            name: f"aggregate(staying, coalesce({name}, 0), (total, pane) -> total + pane.{name})"
+            for name in stats.AMOUNTS
+        },
+        last_review_time="greatest(last_review_time, array_max(staying.last_review_time))",
+        last="greatest(last, array_max(staying.last))",
+    )
+    occupied = framed.where("last IS NOT NULL OR size(staying) > 0")
+    return occupied.select("course_id", "day", "next_change", *totals).selectExpr("*", "last.*")
 
-def as_window_statistics(tallies: DataFrame, windows: HoppingWindows = RECENT_WINDOWS) -> DataFrame:
+
+def as_window_statistics(
+    tallies: DataFrame, windows: HoppingWindows = RECENT_WINDOWS, trailing: Sequence[str] = ()
+) -> DataFrame:
     """Window tallies as statistics with ``window_start`` and ``window_end``."""
-    start, end = midnight("start_day"), midnight(f"start_day + {windows.size_days}")
-    leading = ["course_id", f"{start} AS window_start", f"{end} AS window_end"]
-    return stats.as_statistics(tallies, leading)
+    leading = ["course_id", "window_start", f"{plus('window_start', windows.size)} AS window_end"]
+    return stats.as_statistics(tallies, leading, trailing)
 
 
 def hopping_stats(log: DataFrame, windows: HoppingWindows = RECENT_WINDOWS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.operators import crawls as planning
 from starledger.operators import pages
 from starledger.schemas import FETCHES
-from starledger.session import materialize
+from starledger.scratch import materialize
 from starledger.sources.service import ReviewService
 from starledger.sources.stored import LoadLog
 

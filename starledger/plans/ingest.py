@@ -13,7 +13,7 @@ from starledger.operators import pages
 from starledger.operators.pages import IS_ACCEPTED, PAGE_KEY
 from starledger.operators.running import Total, running
 from starledger.schemas import REVIEW_LOG
-from starledger.session import materialize
+from starledger.scratch import materialize
 from starledger.sources.stored import LoadLog
 
 SOURCE_PARTITIONS = 3

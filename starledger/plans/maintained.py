@@ -14,7 +14,6 @@ from starledger.functions.records import IS_REVIEW, NESTED_REVIEW
 from starledger.operators import feeds, moderation, pages, stats, versions, windows
 from starledger.operators.dedup import last_per_key
 from starledger.schemas import REVIEW, REVIEW_LOG, STATISTIC
-from starledger.session import materialize
 from starledger.sources.stored import LoadLog, StoredTable
 
 
@@ -46,7 +45,7 @@ class DailyTable:
     def add(self, load: str, log: DataFrame) -> None:
         """Restate the days that the load's records belong to, and keep the others."""
         fresh = stats.tally(log, review_day=utc_date("created"))
-        restated = stats.merge(fresh.unionByName(self._table.matching(fresh)), "review_day")
+        restated = self._table.merged(fresh, lambda days: stats.merge(days, "review_day"))
         self._table.upsert(load, restated)
 
     def read(self) -> DataFrame:
@@ -62,8 +61,7 @@ class CurrentReviews:
 
     def add(self, load: str, log: DataFrame) -> None:
         """Insert new reviews, update edited ones, and delete retracted ones for good."""
-        fresh = versions.review_states(log)
-        merged = versions.merge_states(fresh.unionByName(self._table.matching(fresh)))
+        merged = self._table.merged(versions.review_states(log), versions.merge_states)
         self._table.upsert(load, merged)
 
     def read(self) -> DataFrame:

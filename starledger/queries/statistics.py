@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.functions.records import IS_COUNTABLE
+from starledger.functions.records import IS_COUNTABLE, RATED_RECORD
 from starledger.operators import changelogs, expiry, screening, stats, trends, versions, windows
 from starledger.plans.maintained import DailyTable, LifetimeTable
 from starledger.queries import REPORT_TIME
@@ -64,8 +64,8 @@ def ttl_stats(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -
 
 def current_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime statistics that count each unretracted review once, in its latest version."""
-    states = versions.review_states(read_table(spark, data_dir, "reviews"))
-    return stats.lifetime_stats(versions.live_reviews(states))
+    log = read_table(spark, data_dir, "reviews").selectExpr(*RATED_RECORD, "modified")
+    return stats.lifetime_stats(versions.live_reviews(versions.review_states(log)))
 
 
 def lifetime_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

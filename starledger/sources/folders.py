@@ -9,6 +9,8 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from starledger.session import WRITE_SETTINGS, default_settings
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -61,7 +63,8 @@ def publish(spark: SparkSession, save: Callable[[str], None], path: str) -> bool
 
 def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> bool:
     """Publish a DataFrame's files."""
-    return publish(spark, writer.save, path)
+    with default_settings(spark, WRITE_SETTINGS):
+        return publish(spark, writer.save, path)
 
 
 def write_text(spark: SparkSession, text: str, path: str) -> bool:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.feeds import by_feed
 from starledger.schemas import FEEDS, STATISTIC, STATISTIC_TYPES
-from starledger.session import is_local, materialize
+from starledger.scratch import materialize
+from starledger.session import is_local
 from starledger.sources import folders
 from starledger.sources.stored import StoredTable
 

@@ -6,12 +6,13 @@ That makes a job safe to run again after any failure: it repeats its last load u
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.dedup import last_per_key
+from starledger.scratch import materialize
 from starledger.sources import folders
 from starledger.sources.tables import stream_files
 
@@ -130,9 +131,16 @@ class StoredTable:
         ]
         return self._apply(whole, last_per_key(reduce(DataFrame.union, changes), self.key, "_age"))
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``rows``."""
-        return self.read().join(rows.select(*self.key), self.key, "left_semi")
+    def merged(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``rows``, one per key, combined with the stored rows of their keys, ready to upsert.
+
+        ``merge`` reduces the rows that it is given to one per key.
+        """
+        if not self.loads():
+            return rows
+        rows = materialize(rows)
+        stored = self.read().join(rows.select(*self.key), self.key, "left_semi")
+        return merge(rows.unionByName(stored))
 
     def initialize(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, unless it has been started."""

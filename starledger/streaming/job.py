@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starledger.functions.clock import EPOCH
-from starledger.session import default_settings, shared_folder, shuffle_width
+from starledger.scratch import working_tables
+from starledger.session import WRITE_SETTINGS, default_settings, shared_folder, shuffle_width
 from starledger.sources import folders
 from starledger.sources.stored import StoredTable, numbered_load
 
@@ -68,7 +69,12 @@ class Job:
         mode: str = "append",
     ) -> StreamingQuery:
         """Pass each batch and its id to ``handle``, which must tolerate getting the last again."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with working_tables(batch.sparkSession):
+                handle(batch, batch_id)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
         return self.start(rows.sparkSession, stage, writer)
 
     def each_new_batch(
@@ -158,9 +164,12 @@ def wait(*queries: StreamingQuery) -> Counter[str]:
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     state_store = "spark.sql.streaming.stateStore"
     settings = {
+        **WRITE_SETTINGS,
         "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
         f"{state_store}.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows in the store costs a lookup for every write.
+        f"{state_store}.rocksdb.trackTotalNumberOfRows": "false",
     }
     if folders.scheme(spark, checkpoint) == "file":
         # On mounted folders the default manager starts several processes for every rename.

@@ -26,7 +26,7 @@ from starledger.functions.sql import named
 from starledger.operators import stats
 from starledger.operators.windows import as_window_statistics, window_tallies
 from starledger.schemas import LIFETIME_FEED, RECENT_FEED
-from starledger.session import materialize
+from starledger.scratch import materialize
 from starledger.sources.feed import StatsFeed
 from starledger.sources.stored import numbered_load
 from starledger.streaming.job import Job
@@ -34,7 +34,7 @@ from starledger.streaming.job import Job
 WINDOW_FEED = "window-stats"
 
 # What each job's messages carry beside the statistic.
-WINDOW_COLUMNS = "window_start timestamp, window_end timestamp"
+WINDOW_COLUMNS = "window_start timestamp, window_end timestamp, last_record_id bigint"
 RECENT_COLUMNS = "window_end timestamp"
 DAILY_COLUMNS = "publish_day date"
 
@@ -49,15 +49,17 @@ def start_hopping_stats(
     Records created after their own arrival are skipped. Closed windows leave the state.
     """
     stage = "hopping"
-    schema = f"{stats.TALLY}, start_day bigint"
-    state = job.state_table(log.sparkSession, stage, schema, ["course_id", "start_day"])
+    schema = f"{stats.TALLY}, window_start timestamp"
+    state = job.state_table(log.sparkSession, stage, schema, ["course_id", "window_start"])
 
     def update(batch: DataFrame, batch_id: int, settled: datetime) -> None:
         fresh = window_tallies(batch.where("created <= arrived_at"), windows, open_at="arrived_at")
-        changed = materialize(stats.merge(fresh.unionByName(state.matching(fresh)), "start_day"))
-        feed.publish(stage, batch_id, _in_feed(as_window_statistics(changed, windows), WINDOW_FEED))
-        closed = f"start_day + {windows.size_days} <= {epoch_day(instant(settled))}"
-        state.upsert(numbered_load(batch_id), changed, forget=closed)
+        changed = state.merged(fresh, lambda tallies: stats.merge(tallies, "window_start"))
+        statistics = as_window_statistics(changed, windows, ["last_record_id"])
+        feed.publish(stage, batch_id, _in_feed(statistics, WINDOW_FEED))
+        sent = feed.published(stage, batch_id).selectExpr(*stats.TALLY_COLUMNS, "window_start")
+        closed = f"window_start <= {instant(settled - windows.size)}"
+        state.upsert(numbered_load(batch_id), sent, forget=closed)
 
     return job.each_new_batch(stage, log.selectExpr(*RATED_RECORD), state, update)
 
@@ -77,8 +79,7 @@ def start_recent_stats(
         panes = materialize(_arrival_panes(batch, window_days))
         current = _current_statistics(panes, state.read(), window_days)
         feed.publish(stage, batch_id, _in_feed(current, RECENT_FEED))
-        days = panes.selectExpr(*stats.TALLY_COLUMNS, "day")
-        changed = stats.merge(days.unionByName(state.matching(days)), "day")
+        changed = state.merged(stats.merge(panes, "day"), lambda days: stats.merge(days, "day"))
         too_old = f"day + {window_days} <= {epoch_day(instant(settled))}"
         state.upsert(numbered_load(batch_id), changed, forget=too_old)
 

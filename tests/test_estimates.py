@@ -6,7 +6,7 @@ from collections import Counter
 
 from starledger.operators import sketches
 from starledger.queries import crawling_sql, estimates, estimates_sql
-from starledger.session import materialize
+from starledger.scratch import materialize
 from starledger.sources.folders import read_parquet
 from tests.support import rows_of, run_sql
 

@@ -11,6 +11,7 @@ from starledger.plans.ingest import PageIngest
 from starledger.queries import crawling_sql, screening_sql, serving_sql, statistics_sql, streams_sql
 from starledger.queries.streams import stream_frames_to_stats
 from starledger.schemas import REVIEW_LOG, STATISTIC, STATISTIC_COLUMNS, TABLES
+from starledger.session import default_settings
 from starledger.sources.feed import StatsFeed
 from starledger.sources.serving import ParquetTables, default_tables
 from starledger.sources.stored import LoadLog, StoredTable
@@ -135,9 +136,10 @@ def test_hopping_windows_and_their_closing(spark, replay, job):
     feed = StatsFeed(spark, replay.output, windows.WINDOW_COLUMNS)
     replay.run(lambda log: windows.start_hopping_stats(log, feed, job))
     replay.check(feed.latest("window_start"), streams_sql.OPEN_WINDOW_STATS)
-    held = replay.state("hopping", "course_id bigint, start_day bigint", "course_id", "start_day")
-    oldest = held.selectExpr("date_from_unix_date(min(start_day))").first()[0]
-    assert replay.rows("reviews")[-1]["arrived_at"].date() - oldest <= 91 * DAY
+    key = ("course_id", "window_start")
+    held = replay.state("hopping", "course_id bigint, window_start timestamp", *key)
+    [(oldest,), *_] = values_of(held, "window_start")
+    assert replay.rows("reviews")[-1]["arrived_at"] - oldest <= 91 * DAY + job.clock_slack
 
 
 def test_daily_changelog(spark, replay, job):
@@ -205,10 +207,12 @@ def test_verdict_matching_forgets_what_cannot_match(spark, replay, job):
         queries.append(records.start_verdict_matching(log, verdicts, replay.output, job))
         return queries[-1]
 
-    replay.run(start, "reviews", "fraud_labels")
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with default_settings(spark, counting):
+        replay.run(start, "reviews", "fraud_labels")
     replay.check(spark.read.parquet(replay.output), screening_sql.MATCHED_VERDICTS)
     held = queries[-1].lastProgress.stateOperators[0].numRowsTotal
-    assert held < len(replay.rows("reviews")) / 3
+    assert 0 < held < len(replay.rows("reviews")) / 3
 
 
 def test_busy_summary(spark, replay, job):
