@@ -78,7 +78,9 @@ OPTIONS = {
     "--registry": {"help": "URL of the schema registry"},
     "--topic": {"help": "send reviews to this topic; without it the source holds statistics"},
 }
-STREAM = ("--source", "--job-id", "--state", "--interval", "--batch-bytes", "--brokers", "--registry")
+KAFKA = ("--brokers", "--registry")
+STREAM = ("--source", "--job-id", "--state", "--interval", "--batch-bytes", *KAFKA)
+SERVICE = ("--url", "--parameter", "--connections", "--page-size")
 RULE = ("--fraud-percent", "--text-hash", "--model")
 
 
@@ -170,11 +172,7 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS = {
-    "crawl": (
-        run_crawl,
-        ("--url", "--courses", "--output", "--parameter")
-        + ("--first-crawl-id", "--page-size", "--connections"),
-    ),
+    "crawl": (run_crawl, (*SERVICE, "--courses", "--first-crawl-id", "--output")),
     "ingest": (run_ingest, ("--source", "--output", "--courses")),
     "screen": (run_screen, (*STREAM, "--output", *RULE)),
     "aggregate": (run_aggregate, (*STREAM, "--screened", "--output", "--now")),

@@ -28,4 +28,4 @@ def star_weight(star_count: str) -> str:
     """What a rating adds to one star count: 1, -1 for its retraction, or 0."""
     given = ", ".join(f"'{text}'" for text in STAR_TEXTS[star_count])
     retracted = ", ".join(f"'-{text}'" for text in STAR_TEXTS[star_count])
-    return f"CASE WHEN rating IN ({given}) THEN 1L WHEN rating IN ({retracted}) THEN -1L ELSE 0L END"
+    return f"IF(rating IN ({given}), 1L, IF(rating IN ({retracted}), -1L, 0L))"

@@ -15,6 +15,7 @@ from starledger.functions import ratings
 from starledger.functions.sql import named
 from starledger.models import features
 from starledger.models.features import RECORD_TRAITS, magnitude
+from starledger.operators.joins import lookup
 from starledger.operators.running import Total, running
 from starledger.scratch import materialize
 
@@ -36,7 +37,7 @@ def anomaly_scores(log: DataFrame) -> DataFrame:
     reviews = features.reviews_in_context(log)
     courses = reviews.groupBy("course_id").agg(*named(course_average=f"avg({ratings.VALUE})"))
     described = materialize(
-        reviews.join(courses, "course_id").select("review_id", "course_id", *named(**traits))
+        lookup(reviews, courses, ["course_id"]).select("review_id", "course_id", *named(**traits))
     )
     surprise = _surprise(described, list(traits))
     parts = {

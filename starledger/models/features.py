@@ -8,6 +8,7 @@ from starledger.functions.clock import epoch_day
 from starledger.functions.records import AUTHOR
 from starledger.functions.sql import named
 from starledger.operators.dedup import distinct_reviews
+from starledger.operators.joins import lookup
 from starledger.scratch import materialize
 
 # The size of every model's coefficient vector, whatever the vocabulary is.
@@ -71,13 +72,13 @@ def reviews_in_context(log: DataFrame) -> DataFrame:
         .agg(*named(size="count(*)"))
         .selectExpr(*crowd, "size - 1 AS peers", f"(size - 1) / (1 + {usual}) AS lift")
     )
-    crowded = reviews.join(crowds, crowd)
+    crowded = lookup(reviews, crowds, crowd)
     authors = (
         crowded.where("author IS NOT NULL")
         .groupBy("author")
         .agg(*named(author_reviews="count(*)", total_lift="sum(lift)"))
     )
-    return crowded.join(authors, "author", "left").selectExpr(
+    return lookup(crowded, authors, ["author"], "left").selectExpr(
         *crowded.columns,
         "author_reviews",
         "try_divide(greatest(total_lift - lift, 0), author_reviews - 1) AS author_lift",

@@ -21,6 +21,7 @@ from starledger.functions.sql import double, named
 from starledger.models import features
 from starledger.models.features import magnitude
 from starledger.operators.dedup import first_per_key
+from starledger.operators.joins import lookup
 from starledger.operators.screening import FRAUD_PERCENT, screen_by
 from starledger.scratch import materialize
 from starledger.sources import folders
@@ -75,8 +76,9 @@ def train_screening_model(
     Its threshold flags ``fraud_percent`` of the records that had arrived by then.
     """
     known = log.where(f"{IS_REVIEW} AND arrived_at < {instant(cutoff)}")
-    judged = known.join(_labels(verdicts, cutoff).where("early_label IS NOT NULL"), "review_id")
-    classifier = _fit(_vectors(first_per_key(judged, ["review_id"], "record_id")), f"{path}/weights")
+    labels = _labels(verdicts, cutoff).where("early_label IS NOT NULL")
+    judged = first_per_key(lookup(known, labels, ["review_id"]), ["review_id"], "record_id")
+    classifier = _fit(_vectors(judged), f"{path}/weights")
     scores = _scored(classifier, _vectors(known))
     quantiles = scores.approxQuantile("fraud_score", [1 - fraud_percent / 100], 0.0005)
     threshold = quantiles[0] if quantiles else 1.0
@@ -128,7 +130,9 @@ def _fit(examples: DataFrame, path: str) -> LogisticRegressionModel:
         "features", "double(early_label) AS label"
     )
     # One blank example of each label keeps the fit defined when verdicts are few or one-sided.
-    blanks = examples.sparkSession.sql("SELECT array('') AS tokens, explode(array(0D, 1D)) AS label")
+    blanks = examples.sparkSession.sql(
+        "SELECT array('') AS tokens, explode(array(0D, 1D)) AS label"
+    )
     regression = LogisticRegression(
         regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
     )

@@ -16,6 +16,7 @@ from starledger.functions import ratings
 from starledger.functions.records import AUTHOR
 from starledger.functions.sql import double, named
 from starledger.operators.dedup import distinct_reviews
+from starledger.operators.joins import lookup
 from starledger.scratch import materialize
 
 MAX_ITERATIONS = 500
@@ -45,7 +46,7 @@ def bias_adjusted_ratings(
     )
     authors = cells.where("author IS NOT NULL").groupBy("author").agg(*about)
     weighted = materialize(
-        cells.join(authors, "author", "left").selectExpr("*", "reviews / scale AS weight")
+        lookup(cells, authors, ["author"], "left").selectExpr("*", "reviews / scale AS weight")
     )
     equations = weighted.groupBy("course_id").agg(
         *named(
@@ -60,12 +61,12 @@ def bias_adjusted_ratings(
 
     def multiply(courses: DataFrame) -> DataFrame:
         pulls = (
-            couplings.join(courses.select("course_id", "guess"), "course_id")
+            lookup(couplings, courses.select("course_id", "guess"), ["course_id"])
             .groupBy("author")
             .agg(*named(pull="sum(weight * guess)"))
         )
         coupled = (
-            couplings.join(pulls, "author")
+            lookup(couplings, pulls, ["author"])
             .groupBy("course_id")
             .agg(*named(coupled="sum(weight * pull)"))
         )

@@ -8,6 +8,7 @@ from starledger.functions.clock import epoch_day
 from starledger.functions.records import AUTHOR
 from starledger.functions.sql import named
 from starledger.operators.dedup import distinct_reviews
+from starledger.operators.joins import lookup
 from starledger.operators.moderation import review_labels
 from starledger.scratch import materialize
 
@@ -34,17 +35,16 @@ def spread_risk(
     # An author's first record numbers them, so that the passes handle no text.
     about = named(author="min(record_id)", prior_risk="coalesce(avg(int(is_fraud)), 0D)")
     authors = materialize(judged.groupBy("name").agg(*about))
-    visits = judged.select("name", *_GROUP).distinct().join(authors, "name").drop("name")
-    visits = materialize(visits)
+    visits = judged.select("name", *_GROUP).distinct()
+    visits = materialize(lookup(visits, authors, ["name"]).drop("name"))
 
     mixed = f"{prior_weight}D * min(prior_risk) + {1 - prior_weight}D * avg(group_risk)"
     risks = authors.selectExpr("author", "prior_risk AS risk")
     at_risk = visits.withColumnRenamed("prior_risk", "risk")
     for number in range(1, passes + 1):
         groups = at_risk.groupBy(*_GROUP).agg(*named(group_risk="avg(risk)"))
-        in_groups = visits.join(groups.hint("shuffle_hash"), _GROUP)
-        risks = in_groups.groupBy("author").agg(*named(risk=mixed))
+        risks = lookup(visits, groups, _GROUP).groupBy("author").agg(*named(risk=mixed))
         if number % PASSES_PER_PLAN == 0 and number < passes:
             risks = materialize(risks)
-        at_risk = visits.join(risks.hint("shuffle_hash"), "author")
+        at_risk = lookup(visits, risks, ["author"])
     return authors.join(risks, "author").selectExpr("name AS display_name", "prior_risk", "risk")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starledger.functions.sql import named
+from starledger.operators.joins import lookup
 from starledger.scratch import materialize
 
 
@@ -28,14 +29,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the least of the node and its neighbours."""
     lowest = links.groupBy("node").agg(*named(lowest="min(root)")).toDF("root", "lowest")
-    return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    linked = lookup(links, lowest, ["root"], "left")
+    return linked.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of those neighbours."""
     lowest = links.groupBy("node").agg(*named(lowest="min(root)"))
     return (
-        links.join(lowest, "node")
+        lookup(links, lowest, ["node"])
         .selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )

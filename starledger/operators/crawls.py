@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from starledger.functions.clock import millis_between, utc_date
+from starledger.functions.clock import (
+    RECENT_WINDOWS,
+    HoppingWindows,
+    instant,
+    micros,
+    millis_between,
+    utc_date,
+    within,
+)
+from starledger.functions.records import IS_REVIEW
 from starledger.functions.sql import named
 from starledger.operators import pages
+from starledger.operators.joins import lookup
 from starledger.operators.pages import IS_GOOD, PAGE_KEY
 from starledger.operators.running import Total, running
 from starledger.scratch import materialize
+from starledger.session import shuffle_width
 
 PAGE_SIZE = 50
 
@@ -27,14 +40,14 @@ def probe_plan(crawls: DataFrame) -> DataFrame:
 
 
 def page_plan(crawls: DataFrame) -> DataFrame:
-    """The requests of every crawl. ``step`` runs from the last page, which has the oldest reviews."""
+    """The requests of every crawl. ``step`` starts at the last page, the oldest reviews."""
     last_page = "int((bigint(reported_count) + page_size - 1) div page_size)"
     stretch_end = f"int(least(stretch + {PAGES_PER_STRETCH - 1}L, last_page))"
     return (
         crawls.where("reported_count > 0 AND page_size > 0")
         .selectExpr("*", f"{last_page} AS last_page")
         .selectExpr("*", f"explode(sequence(1, last_page, {PAGES_PER_STRETCH})) AS stretch")
-        .repartition("crawl_id", "stretch")
+        .repartition(shuffle_width(crawls.sparkSession), "crawl_id", "stretch")
         .selectExpr("*", f"explode(sequence(stretch, {stretch_end})) AS page_no")
         .selectExpr(
             *PAGE_KEY,
@@ -69,7 +82,7 @@ def until_first_good(replies: DataFrame) -> DataFrame:
     """Per page, the replies up to and including its first good one."""
     first_good = replies.where(IS_GOOD).groupBy(*PAGE_KEY).agg(*named(good_id="min(fetch_id)"))
     return (
-        replies.join(first_good, list(PAGE_KEY), "left")
+        lookup(replies, first_good, PAGE_KEY, "left")
         .where("good_id IS NULL OR fetch_id <= good_id")
         .drop("good_id")
     )
@@ -159,7 +172,34 @@ def replay_order_breaks(fetches: DataFrame) -> DataFrame:
         newest="max(created)",
     )
     reached = Total("max", "created", ("crawl_id",))
-    return running(times, pages.REPLAY_ORDER, {"reached": reached}).groupBy("crawl_id").agg(*figures)
+    replay = running(times, pages.REPLAY_ORDER, {"reached": reached})
+    return replay.groupBy("crawl_id").agg(*figures)
+
+
+def recrawl_priorities(
+    crawls: DataFrame, log: DataFrame, now: datetime, windows: HoppingWindows = RECENT_WINDOWS
+) -> DataFrame:
+    """Each active course's ``priority`` for the next crawl, by the reviews it has likely gained.
+
+    That is its recent reviews per day times the days since its last answered crawl. A course
+    without one in the current window counts as waiting for the whole window.
+    """
+    start, _ = windows.current(now)
+    activity = (
+        log.where(f"{IS_REVIEW} AND {within('created', start, now)}")
+        .groupBy("course_id")
+        .agg(*named(recent_reviews="count(DISTINCT review_id)"))
+    )
+    crawled = (
+        crawls.where(f"reported_count IS NOT NULL AND started_at <= {instant(now)}")
+        .groupBy("course_id")
+        .agg(*named(last_crawled_at="max(started_at)"))
+    )
+    waited = f"{micros(now)} - unix_micros(greatest(last_crawled_at, {instant(start)}))"
+    expected = f"recent_reviews * (({waited}) / {micros(now) - micros(start)}) AS expected_reviews"
+    courses = materialize(activity.join(crawled, "course_id", "left").selectExpr("*", expected))
+    order = ["-floor(expected_reviews * 1e6)", "course_id"]
+    return running(courses, order, {"priority": Total("sum", "1L", ())})
 
 
 def fetch_health(fetches: DataFrame) -> DataFrame:

@@ -34,5 +34,5 @@ def _pick(
     function: str, rows: DataFrame, keys: Sequence[str], order: str, extra: dict[str, str]
 ) -> DataFrame:
     picked = ", ".join(f"`{name}`" for name in rows.columns if name not in (*keys, *extra))
-    winners = rows.groupBy(*keys).agg(*named(_row=f"{function}(struct({picked}), {order})", **extra))
-    return winners.selectExpr(*keys, "_row.*", *extra)
+    aggregates = named(_row=f"{function}(struct({picked}), {order})", **extra)
+    return rows.groupBy(*keys).agg(*aggregates).selectExpr(*keys, "_row.*", *extra)

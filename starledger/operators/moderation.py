@@ -11,6 +11,7 @@ from starledger.functions.records import IS_COUNTABLE
 from starledger.functions.sql import named
 from starledger.operators import stats
 from starledger.operators.dedup import first_per_key
+from starledger.operators.joins import lookup
 from starledger.operators.running import Total, running
 from starledger.operators.screening import FRAUD, IS_FRAUD, IS_VALID, VALID
 from starledger.operators.trends import count_and_average
@@ -40,7 +41,7 @@ def share_sweep(log: DataFrame, verdicts: DataFrame) -> DataFrame:
     Each labelled review is judged once, by its first record. Only labelled reviews are hashed, and
     the 101 shares are running totals over a histogram of their buckets.
     """
-    labelled = log.join(review_labels(verdicts), "review_id").select(
+    labelled = lookup(log, review_labels(verdicts), ["review_id"]).select(
         "review_id", "record_id", "is_fraud", record_bucket().alias("bucket")
     )
     first_flagged = (
@@ -83,7 +84,7 @@ def verdict_flips(screened: DataFrame) -> DataFrame:
         .agg(*named(flipped="min(is_valid) <> max(is_valid)"))
         .where("flipped")
     )
-    flipping = materialize(routes.join(on_both, "review_id", "left_semi"))
+    flipping = materialize(lookup(routes, on_both, ["review_id"], "left_semi"))
     previous = Total("max", "struct(record_id, is_valid)", ("review_id",))
     figures = named(
         valid_records="count_if(is_valid)",
@@ -106,16 +107,13 @@ def due_corrections(log: DataFrame, verdicts: DataFrame, sent: DataFrame) -> Dat
     standing = sent.groupBy("record_id").agg(*named(net="sum(reversal)")).where("net > 0")
     records = log.where(IS_COUNTABLE)
     reversals = (
-        records.join(frauds, "review_id", "left_semi")
+        lookup(records, frauds, ["review_id"], "left_semi")
         .join(standing, "record_id", "left_anti")
         .withColumns({"rating": F.expr(ratings.REVERSED), "reversal": F.lit(1)})
     )
-    restorations = (
-        records.join(standing, "record_id", "left_semi")
-        .join(frauds, "review_id", "left_anti")
-        .withColumn("reversal", F.lit(-1))
-    )
-    return reversals.unionByName(restorations)
+    reversed_records = records.join(standing, "record_id", "left_semi")
+    restorations = lookup(reversed_records, frauds, ["review_id"], "left_anti")
+    return reversals.unionByName(restorations.withColumn("reversal", F.lit(-1)))
 
 
 def corrected_stats(log: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -25,6 +25,9 @@ _RESULT = """struct<
     course: struct<id: variant, title: variant, url: variant>
 >"""
 
+# The text of a string comes unquoted, and that of a null not at all.
+_RAW_JSON = "IF(schema_of_variant(result) IN ('STRING', 'VOID'), to_json(result), text)"
+
 # The checks on a result in the order they are made, each with the fields that it needs.
 _CHECKS = {
     "id": ("review_id",),
@@ -84,7 +87,7 @@ def good_fetches(fetches: DataFrame) -> DataFrame:
     """Every good reply, repeated pages included, with its parsed ``results``."""
     good = with_envelope(fetches.where("http_status = 200")).where(IS_GOOD)
     return good.selectExpr(
-        *PAGE_KEY, "fetch_id", "fetched_at", "total_count", "result_count", "results"
+        *PAGE_KEY, "fetch_id", "fetched_at", "body", "total_count", "result_count", "results"
     )
 
 
@@ -94,24 +97,30 @@ def first_per_page(replies: DataFrame) -> DataFrame:
 
 
 def good_pages(fetches: DataFrame) -> DataFrame:
-    """The first good reply for each page of each crawl."""
-    return first_per_page(good_fetches(fetches))
+    """The ``body`` of the first good reply for each page of each crawl."""
+    return first_per_page(good_fetches(fetches).select(*PAGE_KEY, "fetch_id", "fetched_at", "body"))
 
 
 def explode_results(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per ``result`` of each page, at its ``position`` from 0.
+    """One row per result of each good page: ``position`` from 0, ``result`` and its ``text``.
 
     With ``keep_empty``, a page without results gives one row with a null position.
     """
+    values = "try_variant_get(try_parse_json(body), '$.results', 'array<variant>')"
+    # A variant prints 4.0 as 4, which is another rating, so the text is taken from the body.
+    texts = "from_json(body, 'results array<string>').results"
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    return pages.selectExpr(
-        *PAGE_KEY, "fetch_id", "fetched_at", f"{explode}(results) AS (position, result)"
+    page = (*PAGE_KEY, "fetch_id", "fetched_at")
+    return (
+        _computed_once(pages, result=values, text=texts)
+        .selectExpr(*page, f"{explode}(arrays_zip(result, text)) AS (position, element)")
+        .selectExpr(*page, "position", "element.*")
     )
 
 
-def result_ids(results: str = "results") -> str:
+def result_ids() -> str:
     """The array of the integer ids, quoted or not, that a page's results carry."""
-    ids = f"transform({results}, result -> try_variant_get(result, '$.id'))"
+    ids = "transform(results, result -> try_variant_get(result, '$.id'))"
     return f"array_compact(transform({ids}, id -> {json.identifier('id')}))"
 
 
@@ -154,7 +163,7 @@ def checked_results(
         "position",
         *REVIEW_FIELDS,
         f"{reason} AS reason",
-        f"IF({reason} IS NULL, NULL, to_json(result)) AS raw_json",
+        f"IF({reason} IS NULL, NULL, {_RAW_JSON}) AS raw_json",
     )
 
 
@@ -170,7 +179,8 @@ def field_drift(fetches: DataFrame) -> DataFrame:
         occurrences="count(*)", first_fetch_id="min(fetch_id)", last_fetch_id="max(fetch_id)"
     )
     return (
-        explode_results(good_fetches(fetches))
+        good_fetches(fetches)
+        .selectExpr("fetch_id", "explode(results) AS result")
         .selectExpr("fetch_id", f"explode({members.format('result')})")
         .selectExpr("fetch_id", f"inline(concat({own}, coalesce({nested}, array())))")
         .groupBy("field_path", *named(json_type=json.json_type("field_value")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.clock import micros
 from starledger.functions.sql import floor_div, named
+from starledger.operators.joins import lookup
 from starledger.operators.running import Total, running
 from starledger.scratch import materialize
 
@@ -51,40 +52,41 @@ def crowded_arrivals(
 
 
 def _in_company(arrivals: DataFrame, span: int, min_peers: int) -> DataFrame:
-    """The arrivals with enough records in their own and the adjacent periods to be in a crowd."""
+    """The arrivals that can be part of a crowd, with their time ``at`` and its ``cell``.
+
+    A cell is one period long, so a crowd lies within its members' cells and the adjacent ones.
+    """
     at = "unix_micros(arrived_at)"
     timed = arrivals.selectExpr("*", f"{at} AS at", f"{floor_div(at, span)} AS cell")
-    around = "PARTITION BY course_id, rating ORDER BY cell RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+    around = "ORDER BY cell RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
     busy = (
         timed.groupBy(*_GROUP, "cell")
         .agg(*named(records="count(*)"))
-        .selectExpr("*", f"sum(records) OVER ({around}) AS nearby")
+        .selectExpr("*", f"sum(records) OVER (PARTITION BY course_id, rating {around}) AS nearby")
         .where(f"nearby > {min_peers}")
     )
-    return timed.join(busy, [*_GROUP, "cell"], "left_semi").drop("cell")
+    return lookup(timed, busy, [*_GROUP, "cell"], "left_semi")
 
 
 def _steps(timed: DataFrame, span: int) -> DataFrame:
     """+1 where a review enters the sliding period, and -1 just after it has left.
 
-    A review stays present between records that are in the same cell of one period's length, so its
-    copies are reduced to the first and last of each cell before they are shuffled.
+    A review stays present between its records of one cell, so its copies are reduced to the first
+    and last of each cell before they are shuffled.
     """
     cells = f"OVER (PARTITION BY {', '.join(_GROUP)}, review_id ORDER BY cell)"
-    entry = "struct(opening.at AS at, opening.record_id AS record_id, 1L AS step)"
-    exit_ = f"struct(closing + {span + 1} AS at, {-(2**63)}L AS record_id, -1L AS step)"
+    enters = "struct(opening.at AS at, opening.record_id AS record_id, 1L AS step)"
+    leaves = f"struct(closing + {span + 1} AS at, {-(2**63)}L AS record_id, -1L AS step)"
+    steps = f"array(IF(was_present, NULL, {enters}), IF(stays, NULL, {leaves}))"
     return (
-        timed.groupBy(*_GROUP, "review_id", *named(cell=floor_div("at", span)))
+        timed.groupBy(*_GROUP, "review_id", "cell")
         .agg(*named(opening="min(struct(at, record_id))", closing="max(at)"))
         .selectExpr(
             "*",
             f"opening.at - lag(closing) {cells} <= {span} AS was_present",
             f"lead(opening.at) {cells} - closing <= {span} AS stays",
         )
-        .selectExpr(
-            *_GROUP,
-            f"inline(array_compact(array(IF(was_present, NULL, {entry}), IF(stays, NULL, {exit_}))))",
-        )
+        .selectExpr(*_GROUP, f"inline(array_compact({steps}))")
     )
 
 
@@ -107,30 +109,35 @@ def _without_later_records(crowded: DataFrame, timed: DataFrame, span: int) -> D
         )
     )
     stragglers = materialize(stragglers)
-    # Cells as long as the mean step keep the number of cells per straggler constant on average.
-    cell = stragglers.selectExpr("ceil(avg(reach - peer_at))").first()[0]
-    if cell is None:
+    # Slots as long as the mean step keep the number of slots per straggler constant on average.
+    slot = stragglers.selectExpr("ceil(avg(reach - peer_at))").first()[0]
+    if slot is None:
         return crowded
 
     crowded = materialize(crowded)
-    covered = f"explode(sequence({floor_div('peer_at', cell)}, {floor_div('reach', cell)}))"
-    suspects = (
-        crowded.selectExpr(*_GROUP, "record_id", "review_id", "at", f"{floor_div('at', cell)} cell")
-        .join(stragglers.selectExpr("*", f"{covered} AS cell"), [*_GROUP, "cell"])
+    covered = f"explode(sequence({floor_div('peer_at', slot)}, {floor_div('reach', slot)}))"
+    doubtful = (
+        crowded.selectExpr("*", f"{floor_div('at', slot)} AS slot")
+        .join(stragglers.selectExpr("*", f"{covered} AS slot"), [*_GROUP, "slot"])
         .where("peer_record > record_id AND peer_at < at AND at <= reach AND peer_id <> review_id")
-        .select(*_GROUP, "record_id", "at", "peer_id")
+        .select(*_GROUP, "record_id", "at", "cell", "peer_id")
         .distinct()
     )
-    is_true_peer = f"""
-        peer.course_id = own.course_id AND peer.rating = own.rating AND peer.review_id = own.peer_id
-        AND peer.record_id < own.record_id AND peer.at BETWEEN own.at - {span} AND own.at
-    """
+    # A doubtful review is a peer after all if another of its records qualifies.
+    witnesses = timed.selectExpr(
+        *_GROUP,
+        "review_id AS peer_id",
+        "explode(array(cell, cell + 1)) AS cell",
+        "record_id AS peer_record",
+        "at AS peer_at",
+    )
+    same = (f"own.{name} = other.{name}" for name in (*_GROUP, "peer_id", "cell"))
+    qualifies = [*same, "peer_record < record_id", f"peer_at BETWEEN at - {span} AND at"]
     excess = (
-        suspects.alias("own")
-        .join(timed.alias("peer"), F.expr(is_true_peer), "left_anti")
+        doubtful.alias("own")
+        .join(witnesses.alias("other"), F.expr(" AND ".join(qualifies)), "left_anti")
         .groupBy("record_id")
         .agg(*named(excess="count(*)"))
     )
-    return crowded.join(excess, "record_id", "left").withColumn(
-        "peer_count", F.expr("peer_count - coalesce(excess, 0)")
-    )
+    corrected = F.expr("peer_count - coalesce(excess, 0)")
+    return crowded.join(excess, "record_id", "left").withColumn("peer_count", corrected)

@@ -19,6 +19,7 @@ from starledger.functions.clock import epoch_day
 from starledger.functions.records import AUTHOR, IS_REVIEW
 from starledger.functions.sql import named
 from starledger.operators.components import connected_components
+from starledger.operators.joins import lookup
 from starledger.scratch import materialize
 
 SHARED_COURSES = 3
@@ -48,14 +49,13 @@ def author_rings(log: DataFrame, prolific_visits: int = PROLIFIC_VISITS) -> Data
     )
     leaders = itineraries.groupBy("stops").agg(*named(leader="min(author)", twins="count(*)"))
     alone = prolific.selectExpr("author", "first_review", "author AS leader", "1L AS twins")
-    authors = materialize(
-        itineraries.join(leaders, "stops").unionByName(alone.distinct(), allowMissingColumns=True)
-    )
+    led = lookup(itineraries, leaders, ["stops"])
+    authors = materialize(led.unionByName(alone.distinct(), allowMissingColumns=True))
 
     standing_in = authors.where("author = leader").select("author", "twins", "stops")
     links = _links_by_combination(standing_in.where("stops IS NOT NULL"))
     if not prolific.isEmpty():
-        others = shared.join(standing_in.drop("stops"), "author")
+        others = lookup(shared, standing_in.drop("stops"), ["author"])
         links = links.unionByName(_links_by_lookup(prolific, others, prolific_visits))
     return _rings(authors, materialize(links))
 
@@ -68,14 +68,14 @@ def _shared_visits(visits: DataFrame) -> DataFrame:
         .where("visitors > 1")
         .selectExpr(*_PLACE, "max(visitors) OVER (PARTITION BY course_id) AS crowding")
     )
-    in_company = visits.drop("first_review").join(crowds, _PLACE)
+    in_company = lookup(visits.drop("first_review"), crowds, _PLACE)
     linkable = (
         in_company.groupBy("author")
         .agg(*named(visits="count(*)", courses="count(DISTINCT course_id)"))
         .where(f"courses >= {SHARED_COURSES}")
         .join(visits.groupBy("author").agg(*named(first_review="min(first_review)")), "author")
     )
-    return in_company.join(linkable.drop("courses"), "author")
+    return lookup(in_company, linkable.drop("courses"), ["author"])
 
 
 def _links_by_combination(authors: DataFrame) -> DataFrame:
@@ -89,17 +89,18 @@ def _links_by_combination(authors: DataFrame) -> DataFrame:
         .selectExpr("author", "one", f"explode({later}) AS other")
         .selectExpr("author", "xxhash64(one, other) AS combination")
     )
+    # Spark's size estimate ignores the explodes, so it must not choose to broadcast here.
     candidates = (
         combinations.toDF("a", "combination")
-        .join(combinations.toDF("b", "combination"), "combination")
+        .join(combinations.toDF("b", "combination").hint("merge"), "combination")
         .where("a < b")
         .select("a", "b")
         .distinct()
     )
     courses = "size(array_distinct(array_intersect(a_stops, b_stops).course_id))"
+    with_one_side = lookup(candidates, authors.toDF("a", "a_twins", "a_stops"), ["a"])
     return (
-        candidates.join(authors.toDF("a", "a_twins", "a_stops"), "a")
-        .join(authors.toDF("b", "b_twins", "b_stops"), "b")
+        lookup(with_one_side, authors.toDF("b", "b_twins", "b_stops"), ["b"])
         .where(f"{courses} >= {SHARED_COURSES}")
         .select("a", "b", "a_twins", "b_twins")
     )
@@ -127,7 +128,7 @@ def _rings(authors: DataFrame, links: DataFrame) -> DataFrame:
         .join(connected_components(links).toDF("leader", "root"), "leader")
     )
     members = (
-        authors.join(linked, "leader", "left")
+        lookup(authors, linked, ["leader"], "left")
         .selectExpr(
             "author AS display_name",
             "first_review",
@@ -137,4 +138,5 @@ def _rings(authors: DataFrame, links: DataFrame) -> DataFrame:
         .where("link_count > 0")
     )
     rings = members.groupBy("root").agg(*named(ring_id="min(first_review)", ring_size="count(*)"))
-    return members.join(rings, "root").select("display_name", "ring_id", "ring_size", "link_count")
+    in_rings = lookup(members, rings, ["root"])
+    return in_rings.select("display_name", "ring_id", "ring_size", "link_count")

@@ -19,7 +19,7 @@ from starledger.functions.sql import named
 SKETCH_BITS = 14
 
 # Quantiles are off by at most one rank in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 
 # Five ids of five bits each in a 64-bit word give under 1% false positives.
 IDS_PER_WORD = 5

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starledger.functions.ratings import IS_RETRACTION
+from starledger.functions.ratings import IS_RETRACTION, WEIGHT
 from starledger.functions.records import IS_COUNTABLE
 from starledger.functions.sql import named
-from starledger.operators.dedup import last_per_key
+from starledger.operators.dedup import first_per_key, last_per_key
+from starledger.operators.joins import lookup
 from starledger.operators.running import Total, running
 from starledger.schemas import REVIEW_LOG
 from starledger.scratch import materialize
@@ -88,6 +89,24 @@ def repeat_deliveries(log: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_retractions(log: DataFrame) -> DataFrame:
+    """The retractions that found nothing to undo, which is what drives counts below zero.
+
+    A retraction undoes one earlier record of the same review, course and rating text that no other
+    retraction has undone. It finds none exactly if it takes their running balance to a new low.
+    """
+    same = ("review_id", "course_id", "given")
+    records = log.where(IS_COUNTABLE).selectExpr(
+        "record_id", "review_id", "course_id", "rating", "replace(rating, '-') AS given"
+    )
+    retracted = records.where(IS_RETRACTION).select(*same).distinct()
+    involved = materialize(lookup(records, retracted, same, "left_semi"))
+    balances = running(involved, ["record_id"], {"balance": Total("sum", WEIGHT, same)})
+    overdrawn = materialize(balances.where("balance < 0"))
+    first_at_each_depth = first_per_key(overdrawn, [*same, "balance"], "record_id")
+    return first_at_each_depth.select("record_id", "review_id", "course_id", "rating")
+
+
 def course_title_history(log: DataFrame) -> DataFrame:
     """One row per unbroken run of a course's records under the same title and url.
 

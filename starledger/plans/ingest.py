@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from starledger.functions.records import NESTED_REVIEW
 from starledger.functions.sql import named
 from starledger.operators import pages
+from starledger.operators.joins import lookup
 from starledger.operators.pages import IS_ACCEPTED, PAGE_KEY
 from starledger.operators.running import Total, running
 from starledger.schemas import REVIEW_LOG
-from starledger.scratch import materialize
+from starledger.scratch import materialize, working_tables
 from starledger.sources.stored import LoadLog
 
 SOURCE_PARTITIONS = 3
@@ -48,13 +49,19 @@ class PageIngest:
 
     def run(self, fetches: DataFrame, course_ids: Collection[int] | None = None) -> None:
         """Ingest the pages in ``fetches`` that are not in the log yet, optionally by course."""
+        with working_tables(fetches.sparkSession):
+            self._finish_stopped_loads(fetches)
+            if course_ids is not None:
+                fetches = fetches.where(F.col("course_id").isin(list(course_ids)))
+            self._take_new_pages(fetches)
+
+    def _finish_stopped_loads(self, fetches: DataFrame) -> None:
         for load in sorted(set(self.taken_pages.loads()) - set(self.reviews.loads())):
             taken = fetches.join(self.taken_pages.read(load), "fetch_id", "left_semi")
             self._write_results(load, self._checked(pages.good_fetches(taken)))
 
-        if course_ids is not None:
-            fetches = fetches.where(F.col("course_id").isin(list(course_ids)))
-        fresh = fetches.join(self.taken_pages.read(), list(PAGE_KEY), "left_anti")
+    def _take_new_pages(self, fetches: DataFrame) -> None:
+        fresh = lookup(fetches, self.taken_pages.read(), PAGE_KEY, "left_anti")
         results = self._checked(pages.good_pages(fresh))
         if results.isEmpty():
             return

@@ -79,7 +79,9 @@ def average_and_counts(scope: str = "") -> str:
 
 
 def statistic(
-    scope: str = "", title: str = "arg_max_null(course.title, record_id)", time: str = "max(created)"
+    scope: str = "",
+    title: str = "arg_max_null(course.title, record_id)",
+    time: str = "max(created)",
 ) -> str:
     """The select list of a statistic after ``course_id``."""
     return f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.functions.records import FLAT_REVIEW
@@ -10,7 +12,7 @@ from starledger.plans import crawl
 from starledger.plans.ingest import PageIngest, rejected_results
 from starledger.plans.maintained import KnownReviews
 from starledger.plans.splitting import store
-from starledger.queries import new_job
+from starledger.queries import REPORT_TIME, new_job
 from starledger.session import new_run_folder
 from starledger.sources.service import HttpService, RecordedService, ReviewService
 from starledger.sources.tables import read_table, stream_table
@@ -60,6 +62,14 @@ def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.crawl_completeness(read_table(spark, data_dir, "crawls"), fetches)
 
 
+def recrawl_priorities(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """The active courses in the order in which a new crawl would gain the most reviews."""
+    log = read_table(spark, data_dir, "reviews")
+    return crawls.recrawl_priorities(read_table(spark, data_dir, "crawls"), log, now)
+
+
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetcher's failures, retries and bytes per day."""
     return crawls.fetch_health(read_table(spark, data_dir, "api_fetches"))

@@ -1,6 +1,6 @@
 """The crawl plans, audits and ingest results in DuckDB SQL."""
 
-from starledger.queries.common_sql import UNSIGNED, in_utc
+from starledger.queries.common_sql import NOW, UNSIGNED, in_utc
 
 _FETCHES = in_utc("api_fetches", "fetched_at")
 
@@ -115,6 +115,20 @@ SELECT crawl_id, course_id, reported_count, coalesce(pages, 0) AS good_pages,
 FROM crawls LEFT JOIN used USING (crawl_id) LEFT JOIN ids USING (crawl_id)
 """
 
+RECRAWL_PRIORITIES = f"""
+WITH activity AS (
+    SELECT course_id, count(DISTINCT review_id) AS recent_reviews FROM {UNSIGNED}
+    WHERE created >= TIMESTAMP '2025-04-01' AND created < {NOW} GROUP BY course_id),
+crawled AS (
+    SELECT course_id, max(started_at) AS last_crawled_at FROM {in_utc("crawls", "started_at")}
+    WHERE reported_count IS NOT NULL AND started_at <= {NOW} GROUP BY course_id)
+SELECT *,
+    recent_reviews * (epoch_us({NOW} - greatest(last_crawled_at, TIMESTAMP '2025-04-01'))
+                      / epoch_us({NOW} - TIMESTAMP '2025-04-01')) AS expected_reviews,
+    row_number() OVER (ORDER BY floor(expected_reviews * 1e6) DESC, course_id) AS priority
+FROM activity LEFT JOIN crawled USING (course_id)
+"""
+
 FETCH_HEALTH = f"""
 SELECT fetched_at::DATE AS fetch_day, count(*) AS requests,
     count(*) FILTER (http_status IS NULL) AS no_reply,

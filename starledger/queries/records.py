@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.functions.records import FLAT_REVIEW
-from starledger.operators import feeds, timing, versions
+from starledger.operators import expiry, feeds, timing, versions
 from starledger.plans import splitting
 from starledger.plans.maintained import CurrentReviews
 from starledger.queries import REPORT_TIME
@@ -82,6 +82,18 @@ def repeat_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.repeat_deliveries(read_table(spark, data_dir, "reviews"))
 
 
+def unmatched_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retractions that had no review to undo when they arrived."""
+    return versions.unmatched_retractions(read_table(spark, data_dir, "reviews"))
+
+
+def held_reviews_per_day(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """How many reviews the expiring jobs admit, retract and hold on each day."""
+    return expiry.held_per_day(read_table(spark, data_dir, "reviews"), now)
+
+
 def course_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles and urls that each course has had, with their periods."""
     return versions.course_title_history(read_table(spark, data_dir, "reviews"))

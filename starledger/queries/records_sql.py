@@ -1,8 +1,17 @@
 """The review log's encodings, checks and histories in DuckDB SQL."""
 
-from starledger.queries.common_sql import COUNTABLE, EPOCH, IS_COMPLETE, LOG, NOW, RECORD_HEX
+from starledger.queries.common_sql import (
+    COUNTABLE,
+    EPOCH,
+    IS_COMPLETE,
+    LOG,
+    NOW,
+    RECORD_HEX,
+    WEIGHT,
+)
 from starledger.queries.serving_sql import SERVED
 from starledger.queries.statistics_sql import CURRENT_VERSIONS
+from starledger.queries.streams_sql import SIGNED_RECORDS
 
 AVRO_REVIEWS = f"""
 SELECT review_id, title, content, rating,
@@ -76,6 +85,24 @@ FROM (
 GROUP BY course_id
 """
 
+UNMATCHED_RETRACTIONS = f"""
+WITH balances AS (
+    SELECT *, ltrim(rating, '-') AS given,
+        sum({WEIGHT}) OVER (PARTITION BY review_id, course_id, given ORDER BY record_id) AS balance
+    FROM {COUNTABLE})
+SELECT record_id, review_id, course_id, rating FROM balances
+QUALIFY balance < least(0, min(balance) OVER (
+    PARTITION BY review_id, course_id, given ORDER BY record_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+"""
+
+HELD_PER_DAY = f"""
+SELECT effective_at::DATE AS day, count(*) FILTER (kind = 'admit') AS admitted,
+    count(*) FILTER (kind = 'retract') AS expired,
+    sum(admitted - expired) OVER (ORDER BY day)::BIGINT AS held
+FROM ({SIGNED_RECORDS}) GROUP BY day
+"""
+
 COURSE_TITLE_HISTORY = f"""
 WITH marked AS (
     SELECT *, course IS DISTINCT FROM lag(course) OVER arrival AS renamed

@@ -85,7 +85,8 @@ GROUP BY share
 
 VERDICT_FLIPS = f"""
 SELECT review_id, count(*) FILTER (route = 'valid') AS valid_records,
-    count(*) FILTER (route = 'fraud') AS fraud_records, count(*) FILTER (route <> previous) AS flips,
+    count(*) FILTER (route = 'fraud') AS fraud_records,
+    count(*) FILTER (route <> previous) AS flips,
     arg_min(route, record_id) AS first_route, arg_max(route, record_id) AS last_route
 FROM (SELECT *, lag(route) OVER (PARTITION BY review_id ORDER BY record_id) AS previous
       FROM ({SCREENED_RECORDS}) WHERE review_id IS NOT NULL)

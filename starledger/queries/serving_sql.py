@@ -71,7 +71,8 @@ QUALIFY update_id IS NOT NULL
 
 MESSAGE_PROBLEMS = f"""
 WITH compared AS (
-    SELECT *, max(last_review_time) OVER (PARTITION BY feed, course_id ORDER BY update_id) AS reached
+    SELECT *,
+        max(last_review_time) OVER (PARTITION BY feed, course_id ORDER BY update_id) AS reached
     FROM {_MESSAGES}),
 checked AS (
     SELECT update_id, unnest([

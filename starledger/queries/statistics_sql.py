@@ -93,7 +93,8 @@ WINDOW covered AS (PARTITION BY course_id ORDER BY created, record_id
 MONTH_END_STATS = f"""
 SELECT course_id, cutoff::DATE AS cutoff,
     {signed_count()} AS lifetime_count, {average()} AS lifetime_average,
-    {signed_count("FILTER (recent)")} AS recent_count, {average("FILTER (recent)")} AS recent_average
+    {signed_count("FILTER (recent)")} AS recent_count,
+    {average("FILTER (recent)")} AS recent_average
 FROM (
     SELECT *, created >= cutoff - INTERVAL 91 DAY AND created < cutoff AS recent
     FROM {COUNTABLE}
@@ -117,7 +118,8 @@ FROM {COUNTABLE} GROUP BY course_id
 TOP_COURSES = f"""
 SELECT feed,
     row_number() OVER (
-        PARTITION BY feed ORDER BY average_rating DESC, count_reviews DESC, course_id)::INT AS place,
+        PARTITION BY feed ORDER BY average_rating DESC, count_reviews DESC, course_id
+    )::INT AS place,
     course_id, course_title, average_rating, count_reviews, sum_rating
 FROM ({per_feed(COUNTABLE)}) WHERE count_reviews >= 10 QUALIFY place <= 20
 """

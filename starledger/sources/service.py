@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from starledger.operators.joins import lookup
 from starledger.operators.pages import PAGE_KEY
 from starledger.schemas import FETCHES
 
@@ -43,7 +44,7 @@ class RecordedService:
     def reply(self, requests: DataFrame) -> DataFrame:
         """The recorded fetches that the requested pages have not had yet."""
         return (
-            self.fetches.join(requests.select(*PAGE_KEY, "last_fetch_id"), list(PAGE_KEY))
+            lookup(self.fetches, requests.select(*PAGE_KEY, "last_fetch_id"), PAGE_KEY)
             .where("last_fetch_id IS NULL OR fetch_id > last_fetch_id")
             .selectExpr(*self.fetches.columns)
         )

@@ -78,9 +78,9 @@ def _correct_block(
     history = history.sort_values("review_id", kind="stable")
 
     is_replaced = history.duplicated("review_id", keep="last")
-    replacing_ids = history.record_id[history.duplicated("review_id")].to_numpy()
+    successors = history.record_id[history.duplicated("review_id")].to_numpy()
     replaced = history[is_replaced]
-    retracts = replaced.assign(record_id=replacing_ids, kind="retract", rating="-" + replaced.rating)
+    retracts = replaced.assign(record_id=successors, kind="retract", rating="-" + replaced.rating)
     adds = history[history.is_new].assign(kind="add")
 
     if len(adds):

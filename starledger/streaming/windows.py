@@ -24,6 +24,7 @@ from starledger.functions.clock import (
 from starledger.functions.records import RATED_RECORD
 from starledger.functions.sql import named
 from starledger.operators import stats
+from starledger.operators.joins import lookup
 from starledger.operators.windows import as_window_statistics, window_tallies
 from starledger.schemas import LIFETIME_FEED, RECENT_FEED
 from starledger.scratch import materialize
@@ -130,11 +131,9 @@ def _current_statistics(panes: DataFrame, earlier: DataFrame, window_days: int)
     """Per course, the statistic that its last publishing record in ``panes`` sends."""
     last = named(head="max(last_record_id)", last_day="max_by(window_day, last_record_id)")
     heads = panes.where("window_day IS NOT NULL").groupBy("course_id").agg(*last)
-    covered = (
-        panes.unionByName(earlier, allowMissingColumns=True)
-        .join(heads, "course_id")
-        .where(f"last_record_id <= head AND last_day - day BETWEEN 0 AND {window_days - 1}")
-    )
+    days = lookup(panes.unionByName(earlier, allowMissingColumns=True), heads, ["course_id"])
+    in_window = f"last_day - day BETWEEN 0 AND {window_days - 1}"
+    covered = days.where(f"last_record_id <= head AND {in_window}")
     leading = ["course_id", f"{midnight('last_day + 1')} AS window_end"]
     return stats.as_statistics(stats.merge(covered, "last_day"), leading)
 

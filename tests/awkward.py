@@ -26,6 +26,7 @@ from tests.support import (
 HALF_STARS = [f"{half / 2:.1f}" for half in range(1, 11)]
 UNUSUAL_RATINGS = ["4", "0.0", "4.25", "4.50", "10.0", "3.3", "-4", "-0.0"]
 JUNK_RATINGS = ["NaN", "--4.0", "4,5", " 4.0", "4.0\n", "", "４.０", "1e1", "4.", None]
+LOG_RATINGS = ["5.0"] * 40 + HALF_STARS * 2 + UNUSUAL_RATINGS + JUNK_RATINGS + ["-5.0"] * 3
 TEXTS = [None, "", " ", "Clear and useful.", "line\nbreak", "é 👍🏽", 'a "quote"', "long " * 900]
 AUTHORS = [f"Author {number}" for number in range(60)] + ["", "Anonymous Learner", "author 1"]
 MIDNIGHT = NOW.replace(hour=0)
@@ -65,7 +66,7 @@ def _reviews(rng):
         created = arrived - delay - rng.choice([0, 0, 1, 1500]) * MICROSECOND
         row = record(
             number * 3 - 50,
-            rng.choice(["5.0"] * 40 + HALF_STARS * 2 + UNUSUAL_RATINGS + JUNK_RATINGS + ["-5.0"] * 3),
+            rng.choice(LOG_RATINGS),
             course_id=rng.choice([1] * 6 + [2, 3, 4, 5, -5, 2**62]),
             course_title=rng.choice(["Knots"] * 12 + ["Knots II", "", None]),
             author=rng.choice(AUTHORS),
@@ -173,7 +174,8 @@ def _fetches(rng):
         results = [_result(rng) for _ in range(rng.choice([0, 3, 20]))]
         sound = page(results, previous=rng.choice([None, "https://example.test/?a=1&b=é", 5]))
         unsound = [None, "", "<html>", "[]", sound[:-9], sound + " x", f"{sound},{sound}"]
-        unsound += [page(results, count="3"), page(results, count=2.5), '{"count": 1, "results": 1}']
+        unsound += [page(results, count="3"), page(results, count=2.5)]
+        unsound += ['{"count": 1, "results": 1}']
         rows.append(
             fetch(
                 number,

@@ -22,7 +22,7 @@ MILLISECOND = timedelta(milliseconds=1)
 MICROSECOND = timedelta(microseconds=1)
 
 
-def record(record_id, rating="5.0", *, course_id=1, course_title="Knots", author="Ada Vey", **fields):
+def record(record_id, rating="5.0", *, course_id=1, course_title="Knots", author="Vey", **fields):
     """One record of the review log. It is its own review, written as it arrives, by default."""
     created = fields.get("created", NOW - DAY)
     return {
@@ -52,7 +52,7 @@ def result(review_id, **fields):
         "rating": 4.0,
         "created": "2025-03-30T20:13:54Z",
         "modified": "2025-03-31T21:23:04Z",
-        "user": {"_class": "user", "id": 9, "title": "A. Vey", "name": "Ada", "display_name": "Vey"},
+        "user": {"id": 9, "title": "A. Vey", "name": "Ada", "display_name": "Vey"},
         "course": {"_class": "course", "id": 1, "title": "Knots", "url": "/knots/"},
         **fields,
     }
@@ -150,7 +150,11 @@ def _plain_rows(rows):
     if not isinstance(rows, list):
         rows = rows.to_pylist() if isinstance(rows, pa.Table) else rows_of(rows)
     plain = [{name: _in_utc(value) for name, value in row.items()} for row in rows]
-    return sorted(plain, key=lambda row: _order(v for v in row.values() if not isinstance(v, float)))
+    return sorted(plain, key=_order_without_floats)
+
+
+def _order_without_floats(row):
+    return _order(value for value in row.values() if not isinstance(value, float))
 
 
 def _in_utc(value):

@@ -24,7 +24,7 @@ def run(spark, tmp_path, awkward_dir):
 def test_four_commands_lead_from_pages_to_serving_tables(spark, run, tmp_path, awkward_dir, capsys):
     run("ingest --source {data}/api_fetches.parquet --output {out}/log")
     run("screen --source {out}/log/reviews --output {out}/routes --job-id screen")
-    run("aggregate --source {out}/routes --screened --output {out}/stats --now {now} --job-id stats")
+    run("aggregate --source {out}/routes --screened --output {out}/stats --now {now} --job-id sum")
     run("serve --source {out}/stats/feeds --serving {out}/serving --job-id serve")
     served = ParquetTables(spark, f"{tmp_path}/serving").read()
     assert_same(served, run_sql(serving_sql.SERVED_FROM_PAGES, awkward_dir))

@@ -2,25 +2,33 @@
 
 import io
 import json
-import re
 from datetime import timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starledger.functions.hashing import murmur2
-from starledger.operators import frames, stats
+from starledger.operators import frames
 from starledger.operators.screening import screen
 from starledger.plans import splitting
-from starledger.queries import records, streams
+from starledger.queries import (
+    records,
+    screening_sql,
+    serving,
+    statistics_sql,
+    streams,
+    streams_sql,
+)
 from starledger.schemas import REVIEW_FIELDS, REVIEW_RECORD, STATISTIC_COLUMNS
 from starledger.sources import avro_files
 from tests.support import (
     EPOCH,
     MICROSECOND,
     NOW,
+    arrow_table,
     assert_same,
     avro_review,
     frame_of,
@@ -29,6 +37,7 @@ from tests.support import (
     read_rows,
     record,
     rows_of,
+    run_sql,
     statistic,
     values_of,
     varint,
@@ -141,16 +150,37 @@ def test_decoded_frames_equal_the_plain_decoder(spark, data_dir):
     assert_same(records.decode_review_frames(spark, data_dir), expected)
 
 
-def test_statistics_from_frames_count_the_sound_ones(spark, data_dir):
+@pytest.fixture
+def decoded_dir(data_dir, tmp_path):
+    """A folder whose review log holds the sound frames, as the plain decoder reads them."""
     rows = []
     for frame in read_rows(data_dir, "review_frames"):
         if fields := plain_decode(frame["payload"])[1]:
-            used = {name: fields[name] for name in ("course_id", "course_title", "created")}
-            rows.append(record(frame["frame_id"], fields["rating"], **used))
-    expected = stats.lifetime_stats(log_of(spark, rows))
+            reviewer = {name: fields[f"user_{name}"] for name in ("title", "name", "display_name")}
+            course = {name: fields[f"course_{name}"] for name in ("title", "url")}
+            nested = {"record_id": frame["frame_id"], "reviewer": reviewer, "course": course}
+            rows.append(frame | fields | nested)
+    pq.write_table(arrow_table("reviews", rows), tmp_path / "reviews.parquet")
+    return tmp_path
+
+
+def test_statistics_from_frames_count_the_sound_ones(spark, data_dir, decoded_dir):
+    expected = run_sql(statistics_sql.LIFETIME_STATS, decoded_dir)
     assert_same(streams.stream_frames_to_stats(spark, data_dir), expected)
 
 
+def test_the_chain_serves_the_valid_frames(spark, data_dir, decoded_dir, tmp_path_factory):
+    valid = f"SELECT record_id FROM ({screening_sql.SCREENED_RECORDS}) WHERE route = 'valid'"
+    valid_dir = tmp_path_factory.mktemp("valid")
+    screened = run_sql(f"FROM reviews WHERE record_id IN ({valid})", decoded_dir)
+    pq.write_table(screened, valid_dir / "reviews.parquet")
+    served = f"""
+        SELECT 'long-term-stats' AS feed, * FROM ({statistics_sql.LIFETIME_STATS})
+        UNION ALL
+        SELECT 'recent-stats', * EXCLUDE (window_end) FROM ({streams_sql.MOVING_RECENT_STATS})"""
+    assert_same(serving.frames_to_serving_job(spark, data_dir), run_sql(served, valid_dir))
+
+
 def test_damaged_frames_are_quarantined_with_their_bytes(spark, tmp_path):
     # The damage is made up for the test.
     sound, header = framed(record(1)), b"\x00\x00\x00\x00\x01"

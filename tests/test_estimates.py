@@ -45,7 +45,8 @@ def test_arrival_delay_percentiles(spark, data_dir):
 
 
 def test_id_filter_misses_nothing_and_rarely_errs(spark, data_dir):
-    rows = paired(estimates.approx_seen_reviews(spark, data_dir), crawling_sql.CRAWLED_IDS, data_dir)
+    estimated = estimates.approx_seen_reviews(spark, data_dir)
+    rows = paired(estimated, crawling_sql.CRAWLED_IDS, data_dir)
     assert all(row["times_crawled"] == exact["times_crawled"] for row, exact in rows)
     assert all(row["maybe_seen"] for row, exact in rows if exact["seen"])
     unseen = [row["maybe_seen"] for row, exact in rows if not exact["seen"]]

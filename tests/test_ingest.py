@@ -43,7 +43,8 @@ def test_a_result_becomes_a_typed_review(spark):
     body = page([result(62, title="a", content="b", modified="2025-03-30T13:13-07:00")])
     [review] = checked(spark, body)
     assert review["reason"] is None
-    assert [review[name] for name in ("review_id", "title", "content", "rating")] == [62, *"bb", "4.0"]
+    assert (review["review_id"], review["rating"]) == (62, "4.0")
+    assert review["title"] == review["content"] == "b"
     assert review["created"] == datetime(2025, 3, 30, 20, 13, 54, tzinfo=UTC)
     assert review["modified"] == datetime(2025, 3, 30, 20, 13, tzinfo=UTC)
     assert (review["user_title"], review["user_name"]) == ("A. Vey", "Ada")
@@ -60,11 +61,19 @@ def test_json_numbers_become_rating_texts(spark):
 
 
 def test_rejected_results_match_their_sql(spark, data_dir):
-    def parsed(rows):
-        return [row | {"raw_json": json.loads(row["raw_json"])} for row in rows]
+    def respelled(rows):
+        """Spacing and escapes may differ; key order and the form of numbers may not."""
+        return [row | {"raw_json": json.dumps(json.loads(row["raw_json"]))} for row in rows]
 
     expected = run_sql(crawling_sql.REJECTED_RESULTS, data_dir).to_pylist()
-    assert_same(parsed(rows_of(crawling.quarantine_page_reviews(spark, data_dir))), parsed(expected))
+    quarantined = rows_of(crawling.quarantine_page_reviews(spark, data_dir))
+    assert_same(respelled(quarantined), respelled(expected))
+
+
+def test_a_rejected_result_keeps_its_json_for_repair(spark):
+    rejected = [result("r-17", rating=4.0), "removed", None, 3]
+    kept = [review["raw_json"] for review in checked(spark, page(rejected))]
+    assert kept == [json.dumps(element, separators=(",", ":")) for element in rejected]
 
 
 def test_a_large_crawl_is_planned_without_gaps(spark):
@@ -180,7 +189,8 @@ def test_each_page_lands_one_good_body(spark, tmp_path, awkward_dir):
     for _ in range(2):
         progress = crawl.fetch_pages(plan, service, str(tmp_path))
     landed = crawl.landed_replies(spark, str(tmp_path)).read().where(pages.IS_GOOD)
-    assert values_of(landed, "fetch_id") == values_of(progress.dropna(subset="fetch_id"), "fetch_id")
+    fetched = progress.where("status = 'fetched'")
+    assert values_of(landed, "fetch_id") == values_of(fetched, "fetch_id")
 
 
 def test_dry_run_crawl_takes_its_counts_from_the_probes(spark, data_dir):

@@ -94,7 +94,8 @@ def test_model_screening_is_precise_and_keeps_its_model(spark, tmp_path, sample_
     history = read_table(spark, sample_dir, "reviews")
     verdicts = read_table(spark, sample_dir, "fraud_labels")
     # The restart has no verdicts, so a model trained anew would be useless.
-    for rows, known in zip(split(read_rows(sample_dir, "reviews"), 2), (verdicts, verdicts.limit(0))):
+    halves = split(read_rows(sample_dir, "reviews"), 2)
+    for rows, known in zip(halves, (verdicts, verdicts.limit(0))):
         land(tmp_path / "log", "reviews", rows)
         log = stream_files(spark, f"{tmp_path}/log", REVIEW_LOG)
         wait(start_model_screening(log, history, known, TRAINING_CUTOFF, f"{tmp_path}/out", job))

@@ -19,8 +19,8 @@ def test_rings_equal_the_all_pairs_result(spark, tmp_path, prolific_visits):
         visits = [(rng.randrange(14), rng.randrange(5)) for _ in range(rng.choice([2, 3, 4, 5, 9]))]
         for twin in range(rng.choice([1, 1, 1, 1, 3])):
             for course, day in visits:
-                name = f"Author {author}.{twin}"
-                rows.append(record(len(rows), course_id=course, author=name, created=NOW - day * DAY))
+                visit = {"course_id": course, "created": NOW - day * DAY}
+                rows.append(record(len(rows), author=f"Author {author}.{twin}", **visit))
     pq.write_table(arrow_table("reviews", rows), tmp_path / "reviews.parquet")
     expected = run_sql(AUTHOR_RINGS, tmp_path)
     assert len(set(expected["ring_id"].to_pylist())) > 3

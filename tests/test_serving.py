@@ -2,6 +2,7 @@
 
 import threading
 import time
+from functools import partial
 
 import duckdb
 import pytest
@@ -40,7 +41,8 @@ def test_an_older_message_never_replaces_a_newer_row(spark, tmp_path, open_table
     older = [message(4, 1, 9), message(2, -2, 2, course_title="é" * 40_000)]
     for batch in (newer, older, newer):
         tables.upsert(latest_messages(frame_of(spark, "stats_updates", batch)))
-    served = values_of(tables.read(), "course_id", "count_reviews", "average_rating", "course_title")
+    columns = ("course_id", "count_reviews", "average_rating", "course_title")
+    served = values_of(tables.read(), *columns)
     assert served == [(-2, 2, 4.0, "é" * 40_000), (1, 0, None, None)]
 
 
@@ -80,8 +82,8 @@ def test_a_running_chain_serves_records_that_land_after_its_start(spark, tmp_pat
     log = stream_files(spark, f"{tmp_path}/log", REVIEW_LOG)
     tables = serving.ParquetTables(spark, f"{tmp_path}/serving")
     job = Job("live", f"{tmp_path}/jobs", interval="1 second")
-    options = {"rule": lambda records: screen_by(records, "rating <> '0.5'")}
-    chain = threading.Thread(target=run_chain, args=(log, str(tmp_path), tables, job), kwargs=options)
+    rule = partial(screen_by, is_valid="rating <> '0.5'")
+    chain = threading.Thread(target=partial(run_chain, log, str(tmp_path), tables, job, rule=rule))
     expected = [(feed, 2, 9.0) for feed in FEEDS]
 
     def served():
