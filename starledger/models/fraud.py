@@ -28,6 +28,7 @@ from starledger.sources import folders
 
 REGULARIZATION = 0.0005
 MAX_ITERATIONS = 30
+THRESHOLD_STEPS = 10_000
 
 _CONTEXT_TRAITS = {
     "peers": magnitude("peers"),
@@ -79,9 +80,7 @@ def train_screening_model(
     labels = _labels(verdicts, cutoff).where("early_label IS NOT NULL")
     judged = first_per_key(lookup(known, labels, ["review_id"]), ["review_id"], "record_id")
     classifier = _fit(_vectors(judged), f"{path}/weights")
-    scores = _scored(classifier, _vectors(known))
-    quantiles = scores.approxQuantile("fraud_score", [1 - fraud_percent / 100], 0.0005)
-    threshold = quantiles[0] if quantiles else 1.0
+    threshold = _threshold(_scored(classifier, _vectors(known)), fraud_percent / 100)
     folders.write_text(log.sparkSession, repr(threshold), f"{path}/threshold")
 
 
@@ -99,6 +98,18 @@ class ScreeningModel:
         return screen_by(scored.selectExpr(*log.columns, "fraud_score"), is_valid)
 
 
+def _threshold(scored: DataFrame, share: float) -> float:
+    """The lowest score on a fixed grid that at most ``share`` of the records exceed."""
+    steps = scored.groupBy(*named(step=f"ceil(fraud_score * {THRESHOLD_STEPS})")).count()
+    histogram = sorted(steps.collect(), reverse=True)
+    allowed = share * sum(count for _, count in histogram)
+    for step, count in histogram:
+        allowed -= count
+        if allowed < 0:
+            return step / THRESHOLD_STEPS
+    return 0.0 if histogram else 1.0
+
+
 def _labels(verdicts: DataFrame, cutoff: datetime) -> DataFrame:
     """Per judged review, its label now and its label at ``cutoff``."""
     labels = named(

@@ -14,7 +14,7 @@ IS_GOOD = "outcome = 'good'"
 IS_ACCEPTED = "reason IS NULL"
 
 # Oldest first: page 1 holds the newest reviews, and a page's own order can't be trusted.
-REPLAY_ORDER = ("crawl_id", "-bigint(page_no)", "created", "position")
+REPLAY_ORDER = ("crawl_id", "-bigint(page_no)", "unix_millis(created)", "position")
 
 _END_MARK = "end of reply"
 

@@ -39,12 +39,11 @@ def crowded_arrivals(
     """
     span = micros(period)
     timed = materialize(_in_company(arrivals, span, min_peers))
-    readings = timed.selectExpr("*", "true AS is_reading")
-    events = materialize(readings.unionByName(_steps(timed, span), allowMissingColumns=True))
+    events = materialize(timed.unionByName(_steps(timed, span), allowMissingColumns=True))
     present = Total("sum", "step", _GROUP)
     crowded = (
-        running(events, ["at", "record_id", "is_reading"], {"present": present})
-        .where(f"is_reading AND present > {min_peers}")
+        running(events, ["at", "record_id", "int(step IS NULL)"], {"present": present})
+        .where(f"step IS NULL AND present > {min_peers}")
         .selectExpr(*timed.columns, "present - 1 AS peer_count")
     )
     corrected = _without_later_records(crowded, timed, span)

@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starledger.functions.sql import named
 from starledger.session import shuffle_width
 
-SLICES_PER_PARTITION = 4
+SAMPLES_PER_SLICE = 64
 
 _BEFORE_ALL_SLICES = -1
 
@@ -42,13 +42,14 @@ def running(
 
     Args:
         rows: The input. It is read more than once, so materialize it if it is costly.
-        order: Ascending sort expressions. The first two must be non-null integers.
+        order: Ascending sort expressions, each a non-null integer.
         totals: The totals by column name.
         inclusive: Whether a row's own value counts. A total over no rows is null.
         opening: Values that precede all rows, with the totals' key columns and names.
     """
     values = {name: F.expr(total.value) for name, total in totals.items()}
-    sliced = _with_slice(rows, order[:2]).withColumns({**values, "_is_row": F.lit(True)})
+    slices = shuffle_width(rows.sparkSession)
+    sliced = _with_slice(rows, order, slices).withColumns({**values, "_is_row": F.lit(True)})
     earlier = sliced
     if opening is not None:
         opening = opening.withColumn("_slice", F.lit(_BEFORE_ALL_SLICES))
@@ -67,7 +68,7 @@ def running(
         name: F.expr(f"{how}({name}) OVER (PARTITION BY {', '.join(['_slice', *keys])} {frame})")
         for name, (how, _, keys) in totals.items()
     }
-    scanned = seeded.repartition("_slice").withColumns(scans)
+    scanned = seeded.repartitionById(slices, "_slice").withColumns(scans)
     return scanned.where("_is_row").drop("_slice", "_is_row")
 
 
@@ -84,48 +85,28 @@ def _carried(sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]
     )
 
 
-def _with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, a number that never falls along ``order`` and splits the rows about evenly.
-
-    A value of the first expression that fills a slice by itself is always one of its quantiles.
-    Rows with such a value are split further by the second expression. The quantiles only balance
-    the work: any bounds give the same totals.
-    """
-    slices = SLICES_PER_PARTITION * shuffle_width(rows.sparkSession)
-    names = [f"order_{place}" for place in range(len(order))]
-    quantiles = (
-        rows.selectExpr(*order)
-        .toDF(*names)
-        .approxQuantile(names, [cut / slices for cut in range(1, slices)], 0.25 / slices)
-    )
-    bounds = [sorted({_as_long(value) for value in values}) or [0] for values in quantiles]
-    ranked = _with_rank(rows, "_major", order[0], bounds[0])
-    if len(order) == 1:
-        return ranked.withColumnRenamed("_major", "_slice")
-    minor = f"IF({order[0]} IN ({_longs(bounds[0])}), _minor + 1, 0)"
-    return (
-        _with_rank(ranked, "_minor", order[1], bounds[1])
-        .selectExpr("*", f"_major * {slices + 1}L + {minor} AS _slice")
-        .drop("_major", "_minor")
-    )
-
-
-def _with_rank(rows: DataFrame, name: str, value: str, bounds: Sequence[int]) -> DataFrame:
-    """Add how many of the sorted ``bounds`` are less than ``value``.
+def _with_slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+    """Add ``_slice``, the number of slice bounds that come before a row in ``order``.
 
     It is a binary search with one column per step, which stays inside generated code.
     """
-    steps, found = [], "0"
+    bounds = _slice_bounds(rows, order, slices)
+    table = ", ".join(f"struct({', '.join(f'{value}L' for value in bound)})" for bound in bounds)
+    position = f"struct({', '.join(f'bigint({expression})' for expression in order)})"
+    steps, found = [f"array({table}) AS _bounds"], "0"
     for power in reversed(range(len(bounds).bit_length())):
-        passed = f"get(array({_longs(bounds)}), {found} + {2**power - 1}) < {value}"
+        passed = f"get(_bounds, {found} + {2**power - 1}) < {position}"
         steps.append(f"{found} + IF({passed}, {2**power}, 0) AS _step{power}")
         found = f"_step{power}"
-    return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{found} AS {name}")
+    return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{found} AS _slice")
 
 
-def _as_long(value: float) -> int:
-    return min(int(value), 2**63 - 1)
+def _slice_bounds(rows: DataFrame, order: Sequence[str], slices: int) -> list[Row]:
+    """Positions that cut ``order`` into about equal slices, found as range partitioning does.
 
-
-def _longs(values: Sequence[int]) -> str:
-    return ", ".join(f"{value}L" for value in values)
+    The sample's size depends on the number of slices, not of rows. It only balances the work: any
+    bounds give the same totals.
+    """
+    fraction = min(1.0, SAMPLES_PER_SLICE * slices / max(rows.count(), 1))
+    sample = sorted(rows.selectExpr(*order).sample(fraction, seed=0).collect())
+    return [sample[len(sample) * cut // slices] for cut in range(1, slices)] if sample else []

@@ -28,9 +28,6 @@ BITS_PER_ID = 5
 # A summary of this many counters underestimates a course by at most 0.1% of all records.
 BUSY_COUNTERS = 1000
 
-DAILY_AUTHORS = "day int, records bigint, authors binary"
-ID_FILTER = "word bigint, bits bigint, words bigint"
-
 # The row without a course id holds the exact number of all records.
 BUSY_SUMMARY = "course_id bigint, records bigint"
 

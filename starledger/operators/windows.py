@@ -90,46 +90,49 @@ def window_tallies(
 def _tallies_at_changes(panes: DataFrame, step: int, span: int) -> DataFrame:
     """The tally of each non-empty window that starts on a ``day`` when a pane enters or leaves.
 
-    Most panes stay for the whole ``span`` after they enter, so a sliding frame sums them. Those
-    that leave sooner, such as late arrivals, are listed and count only while they stay.
+    Counts are running totals of what enters and leaves, and the newest pane is the last to leave.
+    The rating sum and the last record can't be taken out again exactly, so they come from a frame
+    over the panes that stay for the whole ``span``. The few that leave sooner, such as late
+    arrivals, are listed and count while they stay.
     """
-    last = "struct(last_record_id, course_title)"
-    parts = {name: ("sum", name) for name in stats.AMOUNTS}
-    parts |= {"last_review_time": ("max", "last_review_time"), "last": ("max", last)}
-    fields = ", ".join(f"{value} AS {name}" for name, (_, value) in parts.items())
+    counts = {name: name for name in stats.AMOUNTS if name != "sum_rating"} | {"panes": "1"}
     whole = f"day = first_start AND last_start = day + {span}"
     brief = f"day = first_start AND last_start < day + {span}"
-    entering = named(
-        **{name: f"{how}(IF({whole}, {value}, NULL))" for name, (how, value) in parts.items()},
-        brief=f"collect_list(IF({brief}, struct(last_start, {fields}), NULL))",
+    last = "struct(last_record_id, course_title)"
+    per_day = named(
+        **{name: f"sum(IF(day = first_start, {n}, -{n}))" for name, n in counts.items()},
+        newest="max(last_review_time)",
+        rated=f"sum(IF({whole}, sum_rating, 0))",
+        last=f"max(IF({whole}, {last}, NULL))",
+        brief=f"collect_list(IF({brief}, struct(last_start, sum_rating, {last} AS last), NULL))",
     )
     changes = (
         panes.repartition(shuffle_width(panes.sparkSession), "course_id")
         .selectExpr("*", f"explode(array(first_start, last_start + {step})) AS day")
         .groupBy("course_id", "day")
-        .agg(*entering)
+        .agg(*per_day)
     )
 
     by_day = "PARTITION BY course_id ORDER BY day"
     frame = f"OVER ({by_day} RANGE {span} PRECEDING)"
     listed = f"flatten(collect_list(IF(size(brief) > 0, brief, NULL)) {frame})"
-    framed = changes.selectExpr(
-        "course_id",
-        "day",
-        f"lead(day) OVER ({by_day}) AS next_change",
-        *(f"{how}({name}) {frame} AS {name}" for name, (how, _) in parts.items()),
-        f"filter({listed}, pane -> pane.last_start >= day) AS staying",
+    in_window = named(
+        **{name: f"sum({name}) OVER ({by_day})" for name in counts},
+        last_review_time=f"max(newest) OVER ({by_day})",
+        next_change=f"lead(day) OVER ({by_day})",
+        rated=f"sum(rated) {frame}",
+        last=f"max(last) {frame}",
+        staying=f"filter({listed}, pane -> pane.last_start >= day)",
     )
-    totals = named(
-        **{
-            name: f"aggregate(staying, coalesce({name}, 0), (total, pane) -> total + pane.{name})"
-            for name in stats.AMOUNTS
-        },
-        last_review_time="greatest(last_review_time, array_max(staying.last_review_time))",
-        last="greatest(last, array_max(staying.last))",
+    return (
+        changes.select("course_id", "day", *in_window)
+        .where("panes > 0")
+        .selectExpr(
+            "*",
+            "aggregate(staying.sum_rating, rated, (total, part) -> total + part) AS sum_rating",
+            "inline(array(greatest(last, array_max(staying.last))))",
+        )
     )
-    occupied = framed.where("last IS NOT NULL OR size(staying) > 0")
-    return occupied.select("course_id", "day", "next_change", *totals).selectExpr("*", "last.*")
 
 
 def as_window_statistics(

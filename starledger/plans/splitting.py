@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 
 from starledger.functions.clock import RECENT_WINDOWS, HoppingWindows
@@ -88,7 +89,10 @@ def write_routes_with_metrics(
     observed = rule(log).observe(observation, *named(**figures))
     if not folders.write_once(spark, observed.write.format("parquet").partitionBy("route"), path):
         raise FileExistsError(f"{path} holds an earlier run, so there is nothing to observe.")
-    return spark.createDataFrame(
-        [(tap, *values) for tap, values in observation.get.items()],
-        "tap string, records bigint, retractions bigint, last_record_id bigint, newest bigint",
-    ).selectExpr("* EXCEPT (newest)", "timestamp_micros(newest) AS newest_created")
+    report = pa.Table.from_pylist(
+        [{"tap": tap, **values.asDict()} for tap, values in observation.get.items()]
+    )
+    layout = "tap string, records bigint, retractions bigint, last_record_id bigint, newest bigint"
+    return spark.createDataFrame(report, layout).selectExpr(
+        "* EXCEPT (newest)", "timestamp_micros(newest) AS newest_created"
+    )

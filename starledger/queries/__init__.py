@@ -5,10 +5,11 @@ new folder under ``spark.checkpoint.dir`` and returns what it reads back from th
 module, ``*_sql.py`` states the same results in DuckDB SQL, which the tests compare them with.
 """
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from starledger.functions.clock import instant
 from starledger.session import new_run_folder
 from starledger.streaming.job import Job
 
@@ -19,7 +20,16 @@ REPORT_TIME = datetime(2025, 6, 30, 12, tzinfo=timezone.utc)
 TRAINING_CUTOFF = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
+def arrival_loads(log: DataFrame, now: datetime) -> dict[str, DataFrame]:
+    """The log as a maintained table gets it: the history first, then the last day's arrivals."""
+    since = instant(now - timedelta(days=1))
+    return {
+        "history": log.where(f"arrived_at < {since}"),
+        "last-day": log.where(f"arrived_at >= {since}"),
+    }
+
+
 def new_job(spark: SparkSession, name: str) -> tuple[Job, str]:
     """A job that starts from nothing and works off its input, and a folder for its outputs."""
     folder = new_run_folder(spark, name)
-    return Job(name, state_root=f"{folder}/jobs"), folder
+    return Job(folder.rsplit("/", 1)[1], state_root=f"{folder}/jobs"), folder

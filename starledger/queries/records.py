@@ -10,7 +10,7 @@ from starledger.functions.records import FLAT_REVIEW
 from starledger.operators import expiry, feeds, timing, versions
 from starledger.plans import splitting
 from starledger.plans.maintained import CurrentReviews
-from starledger.queries import REPORT_TIME
+from starledger.queries import REPORT_TIME, arrival_loads
 from starledger.schemas import FEEDS, REVIEW_FIELDS
 from starledger.session import new_run_folder
 from starledger.sources import avro_files
@@ -69,10 +69,11 @@ def late_window_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return timing.late_window_losses(read_table(spark, data_dir, "reviews"))
 
 
-def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_reviews(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The stored table of current reviews after the log has been merged into it."""
     table = CurrentReviews(spark, new_run_folder(spark, "current-reviews"))
-    table.add("reviews", read_table(spark, data_dir, "reviews"))
+    for load, records in arrival_loads(read_table(spark, data_dir, "reviews"), now).items():
+        table.add(load, records)
     shown = ("record_id", "course_id", "rating", "content", "created", "modified")
     return table.read().select("review_id", *shown, "deliveries")
 

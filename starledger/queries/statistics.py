@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.functions.records import IS_COUNTABLE, RATED_RECORD
 from starledger.operators import changelogs, expiry, screening, stats, trends, versions, windows
 from starledger.plans.maintained import DailyTable, LifetimeTable
-from starledger.queries import REPORT_TIME
+from starledger.queries import REPORT_TIME, arrival_loads
 from starledger.session import new_run_folder
 from starledger.sources.tables import read_table
 
@@ -33,10 +33,11 @@ def incremental_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_stats(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
     """The stored table of statistics per course and day after the log has been loaded into it."""
     table = DailyTable(spark, new_run_folder(spark, "daily-table"))
-    table.add("reviews", read_table(spark, data_dir, "reviews"))
+    for load, records in arrival_loads(read_table(spark, data_dir, "reviews"), now).items():
+        table.add(load, records)
     return table.read()
 
 

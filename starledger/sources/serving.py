@@ -61,11 +61,11 @@ class DatabaseTables:
         """Apply at most one message per feed and course, creating missing tables."""
         self._create_missing_tables()
         staging = f"staged_{uuid.uuid4().hex}"
-        columns = f'"feed" VARCHAR(64) NOT NULL, {column_definitions(self._is_postgres)}'
-        self._execute([f'CREATE TABLE {staging} ({columns}, PRIMARY KEY ("course_id", "feed"))'])
+        self._execute([f"CREATE TABLE {staging} ({staging_definitions(self._is_postgres)})"])
         try:
             rows = messages.selectExpr("feed", *_COLUMN_TYPES).repartition(self._connections)
             rows.write.jdbc(self._url, staging, "append", self._properties)
+            self._execute([f'CREATE INDEX {staging}_key ON {staging} ("course_id", "feed")'])
             self._execute(upsert_statements(staging, self._is_postgres))
         finally:
             self._execute([f"DROP TABLE {staging}"])
@@ -120,10 +120,21 @@ def column_definitions(postgres: bool) -> str:
     )
 
 
+def staging_definitions(postgres: bool) -> str:
+    """The columns of a staging table. ``staged_at`` tells a retried task's rows from the first."""
+    staged_at = '"staged_at" TIMESTAMP DEFAULT CURRENT_TIMESTAMP'
+    return f'"feed" VARCHAR(64), {column_definitions(postgres)}, {staged_at}'
+
+
 def upsert_statements(staging: str, postgres: bool) -> list[str]:
     """The statements that apply a staging table to both serving tables, run as one transaction."""
     columns = ", ".join(f'"{name}"' for name in _COLUMN_TYPES)
-    statements = []
+    # A task whose executor was lost just after it committed has staged its rows twice.
+    statements = [
+        f"DELETE FROM {staging} WHERE EXISTS (SELECT 1 FROM {staging} s "
+        f'WHERE s."course_id" = {staging}."course_id" AND s."feed" = {staging}."feed" '
+        f'AND s."staged_at" < {staging}."staged_at")'
+    ]
     for feed in FEEDS:
         table = f'"{feed}"'
         staged = f"""FROM {staging} s WHERE s."feed" = '{feed}'"""

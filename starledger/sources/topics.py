@@ -10,6 +10,7 @@ from typing import Protocol
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starledger.sources import folders
@@ -21,6 +22,12 @@ MESSAGES = "frame_id bigint, source_partition int, arrived_at timestamp, key str
 # A Kafka message's frame id is its offset, followed by its partition's number.
 MAX_PARTITIONS = 2**16
 
+_PRODUCER_OPTIONS = {
+    "kafka.acks": "all",
+    "kafka.enable.idempotence": "true",
+    "kafka.compression.type": "snappy",
+}
+
 
 class Topics(Protocol):
     """Where messages are sent to and consumed from."""
@@ -58,14 +65,13 @@ class KafkaTopics:
             return json.load(response)["id"]
 
     def writer(self, topic: str, messages: DataFrame) -> DataStreamWriter:
-        """A writer to the topic with an idempotent, snappy-compressing producer."""
-        producer = {
-            "kafka.acks": "all",
-            "kafka.enable.idempotence": "true",
-            "kafka.compression.type": "snappy",
-        }
-        records = messages.selectExpr("key", "payload AS value")
-        return records.writeStream.format("kafka").options(**self._options(topic=topic, **producer))
+        """A writer to the topic that sends each key's messages in the order of their positions."""
+        options = self._options(topic=topic, **_PRODUCER_OPTIONS)
+
+        def send(batch: DataFrame, _: int) -> None:
+            to_kafka_records(batch).write.format("kafka").options(**options).save()
+
+        return messages.writeStream.foreachBatch(send)
 
     def stream(self, topic: str) -> DataFrame:
         """The topic's messages from the earliest offset on."""
@@ -76,6 +82,15 @@ class KafkaTopics:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **own, **self.options}
 
 
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink. One task sends a key; unkeyed messages spread."""
+    return (
+        messages.repartition(F.expr("coalesce(key, string(position))"))
+        .sortWithinPartitions("position")
+        .selectExpr("key", "payload AS value")
+    )
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages. Frame ids rise within each partition."""
     return records.selectExpr(

@@ -104,8 +104,9 @@ class Job:
         """Start one stage under its own checkpoint."""
         checkpoint = f"{self.folder(spark, stage)}/checkpoint"
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.queryName(f"{self.job_id}.{stage}").option("checkpointLocation", checkpoint)
         with default_settings(spark, _stream_settings(spark, checkpoint)):
-            return writer.option("checkpointLocation", checkpoint).trigger(**pace).start()
+            return writer.trigger(**pace).start()
 
 
 class Stages:
@@ -142,25 +143,31 @@ def wait(*queries: StreamingQuery) -> Counter[str]:
     If one fails, the others are stopped and its error is raised.
     """
     totals: Counter[str] = Counter()
-    reported = dict.fromkeys(queries, -1)
+    reported: dict[StreamingQuery, set[int]] = {query: set() for query in queries}
     try:
         while reported:
-            for query in list(reported):
-                ended = query.awaitTermination(PROGRESS_SECONDS)
-                for progress in query.recentProgress:
-                    if progress.numInputRows and progress.batchId > reported[query]:
-                        reported[query] = progress.batchId
-                        for name, counts in progress.observedMetrics.items():
-                            logger.info("%s, batch %d: %s", name, progress.batchId, counts.asDict())
-                            totals.update(counts.asDict())
-                if ended:
+            for query, batch_ids in list(reported.items()):
+                if query.awaitTermination(PROGRESS_SECONDS):
                     del reported[query]
+                totals.update(_new_counts(query, batch_ids))
     finally:
         for query in reported:
             query.stop()
     return totals
 
 
+def _new_counts(query: StreamingQuery, reported: set[int]) -> Counter[str]:
+    """Log and add up what was observed in the batches not yet ``reported``, and note those."""
+    counts: Counter[str] = Counter()
+    for progress in query.recentProgress:
+        if progress.numInputRows and progress.batchId not in reported:
+            reported.add(progress.batchId)
+            for observed in progress.observedMetrics.values():
+                logger.info("%s, batch %d: %s", query.name, progress.batchId, observed.asDict())
+                counts.update(observed.asDict())
+    return counts
+
+
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     state_store = "spark.sql.streaming.stateStore"
     settings = {

@@ -133,7 +133,7 @@ def _current_statistics(panes: DataFrame, earlier: DataFrame, window_days: int)
     heads = panes.where("window_day IS NOT NULL").groupBy("course_id").agg(*last)
     days = lookup(panes.unionByName(earlier, allowMissingColumns=True), heads, ["course_id"])
     in_window = f"last_day - day BETWEEN 0 AND {window_days - 1}"
-    covered = days.where(f"last_record_id <= head AND {in_window}")
+    covered = days.where(f"(silent_record IS NULL OR silent_record < head) AND {in_window}")
     leading = ["course_id", f"{midnight('last_day + 1')} AS window_end"]
     return stats.as_statistics(stats.merge(covered, "last_day"), leading)
 

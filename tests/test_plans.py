@@ -61,6 +61,12 @@ def test_filtering_good_replies_does_not_parse_them_again(plan_of):
     assert plan_of(crawling.page_field_drift).count("parseJson") == 1
 
 
+def test_a_changelog_shuffles_its_rows_once_by_slice(plan_of):
+    plan = plan_of(statistics.lifetime_changelog)
+    last_shuffle = re.findall(r"Arguments: (\w+)\(.*\[plan_id=", plan)[-1]
+    assert last_shuffle == "shufflepartitionidpassthrough"
+
+
 def test_leaderboards_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(statistics.top_courses))
 

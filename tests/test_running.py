@@ -34,13 +34,13 @@ def test_totals_equal_plain_windows(spark, major, inclusive):
 
 
 @pytest.mark.parametrize("major", ["id * id", "0L"])
-def test_a_dominant_key_is_spread_over_all_tasks(spark, fixed_partitions, major):
+def test_a_dominant_key_is_spread_over_all_tasks(spark, major):
     count = {"number": Total("sum", "1L", ("key",))}
     numbered = running(skewed_rows(spark, major), ["major", "id"], count)
     tasks = numbered.selectExpr("key", "number", "spark_partition_id() AS task").toArrow()
     sizes = tasks.to_pandas().query("key == 1").task.value_counts()
     assert len(sizes) == 4
-    assert sizes.max() < 0.5 * sizes.sum()
+    assert sizes.max() < 0.35 * sizes.sum()
 
 
 def test_opening_values_precede_all_rows(spark):

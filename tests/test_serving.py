@@ -6,6 +6,7 @@ from functools import partial
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starledger.operators.feeds import latest_messages
 from starledger.operators.screening import screen_by
@@ -46,11 +47,24 @@ def test_an_older_message_never_replaces_a_newer_row(spark, tmp_path, open_table
     assert served == [(-2, 2, 4.0, "é" * 40_000), (1, 0, None, None)]
 
 
+def test_rows_staged_twice_by_a_retried_task_are_served_once(spark, tmp_path, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(*arguments):
+        write(*arguments)
+        write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    tables = serving.default_tables(spark, str(tmp_path))
+    tables.upsert(frame_of(spark, "stats_updates", [message(1, 1, 3), message(2, 2, 4)]))
+    assert values_of(tables.read(), "course_id", "count_reviews") == [(1, 3), (2, 4)]
+
+
 def test_postgres_statements_upsert_by_update_id():
     """DuckDB speaks the same ``ON CONFLICT`` dialect and needs no server."""
     columns = serving.column_definitions(postgres=True)
     with duckdb.connect() as database:
-        database.execute(f"CREATE TABLE staged (feed TEXT, {columns})")
+        database.execute(f"CREATE TABLE staged ({serving.staging_definitions(postgres=True)})")
         for feed in FEEDS:
             database.execute(f'CREATE TABLE "{feed}" ({columns}, PRIMARY KEY (course_id))')
         database.execute("""

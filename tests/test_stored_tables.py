@@ -44,8 +44,9 @@ def test_a_table_follows_a_dict_through_changes_and_rewrites(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), PAIRS, ["key"], rewrite_every=3, history=False)
     expected = {}
     for step in range(8):
+        rows = pairs(spark, step, step + 3, step)
         for _ in range(2):
-            table.upsert(f"load-{step}", pairs(spark, step, step + 3, step), f"key % 5 = {step % 5}")
+            table.upsert(f"load-{step}", rows, forget=f"key % 5 = {step % 5}")
         expected |= dict.fromkeys(range(step, step + 3), step)
         expected = {key: value for key, value in expected.items() if key % 5 != step % 5}
         assert values_of(table.read(), "*") == sorted(expected.items())
