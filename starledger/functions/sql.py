@@ -11,6 +11,16 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
+def computed_once(**expressions: str) -> str:
+    """One column per keyword, for ``selectExpr``, which the optimizer can't look through.
+
+    Spark copies an ordinary column's expression into every later filter on it. These columns come
+    out of a generator instead, so a costly expression is evaluated once per row.
+    """
+    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+    return f"inline(array(struct({fields})))"
+
+
 def as_column(expression: Column | str) -> Column:
     """A caller's expression as a column, whichever way it was written."""
     return F.expr(expression) if isinstance(expression, str) else expression

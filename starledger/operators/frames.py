@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from starledger.functions import avro_binary
 from starledger.functions.records import NESTED_REVIEW
+from starledger.functions.sql import computed_once
 from starledger.schemas import REVIEW_FIELDS, REVIEW_RECORD, STATISTIC_COLUMNS, STATISTIC_RECORD
 
 REVIEW_SCHEMA_ID = 1
@@ -74,7 +75,7 @@ def _decode(frames: DataFrame, names: Sequence[str], schema: Mapping, schema_id:
     body = f"IF({is_known}, substr(payload, {HEADER_BYTES + 1}), NULL)"
     return (
         frames.withColumn("decoded", avro_binary.decode(body, names, schema))
-        .selectExpr("*", f"{status} AS status")
+        .selectExpr("*", computed_once(status=status))
         .selectExpr("*", f"IF({IS_DECODED}, decoded, NULL) AS sound")
         .selectExpr(*frames.columns, "status", *avro_binary.typed_fields("sound", names, schema))
     )

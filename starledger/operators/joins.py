@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from starledger.functions.sql import computed_once
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``table`` that has one row per key.
@@ -21,4 +23,4 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def _rekeyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys by which Spark no longer knows them to be partitioned."""
     others = [f"`{name}`" for name in rows.columns if name not in keys]
-    return rows.selectExpr(f"inline(array(struct({', '.join(keys)})))", *others)
+    return rows.selectExpr(computed_once(**{key: key for key in keys}), *others)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starledger.functions import json_values as json
-from starledger.functions.sql import named
+from starledger.functions.sql import computed_once, named
 from starledger.operators.dedup import first_per_key
 from starledger.schemas import REVIEW_FIELDS
 
@@ -55,13 +55,13 @@ def with_envelope(fetches: DataFrame) -> DataFrame:
     count, next_link, previous_link = (
         f"try_variant_get(reply, '$[0].{key}')" for key in ("count", "next", "previous")
     )
-    page = _computed_once(
-        _computed_once(fetches, reply=wrapped),
+    members = computed_once(
         page_count=f"IF({is_whole}, {json.integer(count)}, NULL)",
         page_next=json.string(next_link),
         page_previous=json.string(previous_link),
         page_results="try_variant_get(reply, '$[0].results', 'array<variant>')",
     )
+    page = fetches.selectExpr("*", computed_once(reply=wrapped)).selectExpr("*", members)
     good = "page_count IS NOT NULL AND page_results IS NOT NULL"
     outcome = f"""
         CASE
@@ -112,7 +112,7 @@ def explode_results(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     explode = "posexplode_outer" if keep_empty else "posexplode"
     page = (*PAGE_KEY, "fetch_id", "fetched_at")
     return (
-        _computed_once(pages, result=values, text=texts)
+        pages.selectExpr(*page, computed_once(result=values, text=texts))
         .selectExpr(*page, f"{explode}(arrays_zip(result, text)) AS (position, element)")
         .selectExpr(*page, "position", "element.*")
     )
@@ -134,9 +134,8 @@ def checked_results(
     """
     if title_field not in ("title", "content"):
         raise ValueError("title_field must be 'title' or 'content'.")
-    results = explode_results(pages, keep_empty)
-    typed = _computed_once(
-        _computed_once(results, sent=f"try_cast(result AS {_RESULT})"),
+    sent = computed_once(sent=f"try_cast(result AS {_RESULT})")
+    review = computed_once(
         is_object="sent IS NOT NULL",
         review_id=json.identifier("sent.id"),
         title=json.string(f"sent.{title_field}"),
@@ -151,6 +150,7 @@ def checked_results(
         course_title=json.string("sent.course.title"),
         course_url=json.string("sent.course.url"),
     )
+    typed = explode_results(pages, keep_empty).selectExpr("*", sent).selectExpr("*", review)
     failures = " ".join(
         f"WHEN {' OR '.join(f'{field} IS NULL' for field in fields)} THEN '{check}'"
         for check, fields in _CHECKS.items()
@@ -186,9 +186,3 @@ def field_drift(fetches: DataFrame) -> DataFrame:
         .groupBy("field_path", *named(json_type=json.json_type("field_value")))
         .agg(*figures)
     )
-
-
-def _computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add columns through a generator, so that a later filter can't evaluate them a second time."""
-    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")

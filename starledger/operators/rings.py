@@ -2,13 +2,13 @@
 
 A *visit* is an author's presence at one course on one UTC day, and two authors are linked if they
 share visits at three courses. Pairing everyone who visited a popular course on a day would be
-quadratic, so the links are found as an exact overlap join that never pairs on a single visit:
+quadratic, so the links are found as an exact overlap join that avoids the crowds:
 
 * Authors with the same visits are interchangeable, and one of them stands for all.
 * Two authors become candidates only if they share two visits at once, neither at the most crowded
   course of either (the prefix filter of Chaudhuri et al., 2006). Linked authors always do.
 * The few authors with very many visits would have too many such combinations. They are looked up
-  in the visits instead (the size-aware split of Deng et al., 2018).
+  in their quieter visits instead (the size-aware split of Deng et al., 2018).
 """
 
 from __future__ import annotations
@@ -107,15 +107,41 @@ def _links_by_combination(authors: DataFrame) -> DataFrame:
 
 
 def _links_by_lookup(prolific: DataFrame, others: DataFrame, prolific_visits: int) -> DataFrame:
-    """The links in which at least one author is prolific, each once."""
-    return (
-        prolific.selectExpr(*_PLACE, "author AS a", "1L AS a_twins")
-        .join(others.selectExpr(*_PLACE, "author AS b", "twins AS b_twins", "visits"), _PLACE)
+    """The links in which at least one author is prolific, each once.
+
+    Linked authors meet at some course besides the two most crowded ones of the prolific author.
+    Only those who do are looked up at these two.
+    """
+    own = prolific.selectExpr("author AS a", *_PLACE, "crowding")
+    partners = others.selectExpr("author AS b", *_PLACE, "twins AS b_twins", "visits")
+    place = "row_number() OVER (PARTITION BY a ORDER BY crowding DESC, course_id) AS place"
+    crowded = (
+        own.drop("day")
+        .distinct()
+        .selectExpr("a", "course_id", place)
+        .where(f"place < {SHARED_COURSES}")
+    )
+    meeting = ("a", "b", "b_twins", "course_id")
+    quiet_meetings = materialize(
+        lookup(own, crowded, ["a", "course_id"], "left_anti")
+        .join(partners, _PLACE)
         .where(f"visits <= {prolific_visits} OR a < b")
-        .groupBy("a", "b", "a_twins", "b_twins")
+        .select(*meeting)
+        .distinct()
+    )
+    crowded_courses = crowded.groupBy("a").agg(*named(courses="collect_list(course_id)"))
+    crowded_meetings = (
+        lookup(quiet_meetings.select("a", "b").distinct(), crowded_courses, ["a"])
+        .selectExpr("a", "b", "explode(courses) AS course_id")
+        .join(partners, ["b", "course_id"])
+        .join(own, ["a", *_PLACE], "left_semi")
+    )
+    return (
+        quiet_meetings.union(crowded_meetings.select(*meeting))
+        .groupBy("a", "b", "b_twins")
         .agg(*named(courses="count(DISTINCT course_id)"))
         .where(f"courses >= {SHARED_COURSES}")
-        .drop("courses")
+        .selectExpr("a", "b", "1L AS a_twins", "b_twins")
     )
 
 

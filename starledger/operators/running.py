@@ -8,6 +8,7 @@ each starting from its carried values. The rows themselves are shuffled once and
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -91,9 +92,12 @@ def _with_slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame
     It is a binary search with one column per step, which stays inside generated code.
     """
     bounds = _slice_bounds(rows, order, slices)
-    table = ", ".join(f"struct({', '.join(f'{value}L' for value in bound)})" for bound in bounds)
     position = f"struct({', '.join(f'bigint({expression})' for expression in order)})"
-    steps, found = [f"array({table}) AS _bounds"], "0"
+    # As one constant, thousands of bounds add nothing to the size of the plan.
+    layout = ", ".join(f"col{place + 1}: bigint" for place in range(len(order)))
+    table = [{f"col{place}": value for place, value in enumerate(bound, 1)} for bound in bounds]
+    steps = [f"from_json('{json.dumps(table)}', 'array<struct<{layout}>>') AS _bounds"]
+    found = "0"
     for power in reversed(range(len(bounds).bit_length())):
         passed = f"get(_bounds, {found} + {2**power - 1}) < {position}"
         steps.append(f"{found} + IF({passed}, {2**power}, 0) AS _step{power}")

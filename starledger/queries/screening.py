@@ -17,6 +17,7 @@ from starledger.sources.stored import LoadLog
 from starledger.sources.tables import read_table, stream_table
 from starledger.streaming import bursts, records
 from starledger.streaming.job import wait
+from starledger.streaming.verdicts import MATCHED_VERDICTS, start_verdict_matching
 
 
 def screen_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +94,6 @@ def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     job, folder = new_job(spark, "verdict-matching")
     log = stream_table(spark, data_dir, "reviews")
     verdicts = stream_table(spark, data_dir, "fraud_labels")
-    wait(records.start_verdict_matching(log, verdicts, f"{folder}/pairs", job))
-    return read_parquet(spark, records.MATCHED_VERDICTS, f"{folder}/pairs")
+    history = read_table(spark, data_dir, "reviews")
+    wait(start_verdict_matching(log, verdicts, f"{folder}/pairs", job, history))
+    return read_parquet(spark, MATCHED_VERDICTS, f"{folder}/pairs")

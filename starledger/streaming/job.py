@@ -47,6 +47,13 @@ class Job:
         root = self.state_root or f"{shared_folder(spark)}/starledger/jobs"
         return f"{root}/{self.job_id}/{stage}"
 
+    def pinned(self, spark: SparkSession, name: str, choose: Callable[[], str]) -> str:
+        """A choice that the job's state depends on: made at the first start, kept ever after."""
+        path = self.folder(spark, name)
+        if not folders.exists(spark, path):
+            folders.write_text(spark, choose(), path)
+        return folders.read_text(spark, path)
+
     def state_table(
         self, spark: SparkSession, stage: str, schema: str, key: Sequence[str]
     ) -> StoredTable:

@@ -14,6 +14,9 @@ from tests.awkward import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run many plans on few rows, so compiling code is most of their time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

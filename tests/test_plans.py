@@ -65,6 +65,7 @@ def test_a_changelog_shuffles_its_rows_once_by_slice(plan_of):
     plan = plan_of(statistics.lifetime_changelog)
     last_shuffle = re.findall(r"Arguments: (\w+)\(.*\[plan_id=", plan)[-1]
     assert last_shuffle == "shufflepartitionidpassthrough"
+    assert "from_json" not in plan
 
 
 def test_leaderboards_are_cut_before_the_shuffle(plan_of):

@@ -18,6 +18,7 @@ from starledger.sources.stored import LoadLog, StoredTable
 from starledger.sources.tables import read_table, stream_files
 from starledger.streaming import bursts, edits, expiry, records, serving, totals, windows
 from starledger.streaming.job import wait
+from starledger.streaming.verdicts import start_verdict_matching
 from tests.support import (
     DAY,
     NOW,
@@ -204,7 +205,8 @@ def test_verdict_matching_forgets_what_cannot_match(spark, replay, job):
     queries = []
 
     def start(log, verdicts):
-        queries.append(records.start_verdict_matching(log, verdicts, replay.output, job))
+        history = spark.read.parquet(f"{replay.folder}/reviews")
+        queries.append(start_verdict_matching(log, verdicts, replay.output, job, history))
         return queries[-1]
 
     counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}

@@ -12,6 +12,17 @@ from starledger.sources.tables import read_table
 from tests.support import DAY, NOW, arrow_table, assert_same, record, run_sql, values_of
 
 
+def crowd_log(spark, authors, third_course):
+    """Authors who all review courses 1 and 2 and a third one, on the same day."""
+    return spark.range(authors).selectExpr(
+        "id AS review_id",
+        f"explode(array(1, 2, {third_course})) AS course_id",
+        "'5.0' AS rating",
+        "timestamp_seconds(0) AS created",
+        "struct(string(id) AS display_name) AS reviewer",
+    )
+
+
 @pytest.mark.parametrize("prolific_visits", [0, 6, 100])
 def test_rings_equal_the_all_pairs_result(spark, tmp_path, prolific_visits):
     rng, rows = random.Random(5), []
@@ -27,21 +38,17 @@ def test_rings_equal_the_all_pairs_result(spark, tmp_path, prolific_visits):
     assert_same(author_rings(read_table(spark, tmp_path, "reviews"), prolific_visits), expected)
 
 
+def test_prolific_authors_are_not_paired_with_their_crowds(spark):
+    """Everyone shares two visits, and couples share a third."""
+    size = 80_000
+    rings = author_rings(crowd_log(spark, size, "10 + id div 2"), prolific_visits=0)
+    assert values_of(rings.groupBy("ring_size", "link_count").count(), "*") == [(2, 1, size)]
+
+
 def test_crowds_of_thousands_need_no_pairs(spark):
     """One crowd shares three visits and is a ring. The other shares two, and a third in couples."""
     size = 40_000
-    third = f"IF(id < {size}, 3, 10 + id div 2)"
-    log = (
-        spark.range(2 * size)
-        .selectExpr("id", f"explode(array(1, 2, {third})) AS course_id")
-        .selectExpr(
-            "id AS review_id",
-            "course_id",
-            "'5.0' AS rating",
-            "timestamp_seconds(0) AS created",
-            "struct(string(id) AS display_name) AS reviewer",
-        )
-    )
+    log = crowd_log(spark, 2 * size, f"IF(id < {size}, 3, 10 + id div 2)")
     shapes = author_rings(log).groupBy("ring_size", "link_count").count()
     assert values_of(shapes, "*") == [(2, 1, size), (size, size - 1, size)]
 
