@@ -43,7 +43,8 @@ def with_envelope(fetches: DataFrame) -> DataFrame:
     """Add each reply's ``outcome`` and, if it is good, its count, links and ``results``.
 
     The outcome is ``no_reply``, ``http_error``, ``bad_body`` or ``good``. A good body is one
-    complete JSON object with an integer ``count`` and an array ``results``.
+    complete JSON object with an integer ``count`` and an array ``results``. Spark accepts an object
+    that repeats a key only under ``spark.sql.variant.allowDuplicateKeys``, as in ``build_session``.
     """
     # The parser ignores text after the first value. Parsing the body as the first element of an
     # array that a mark must close shows whether anything followed it.

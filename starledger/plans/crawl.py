@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.operators import crawls as planning
 from starledger.operators import pages
 from starledger.schemas import FETCHES
-from starledger.scratch import materialize
+from starledger.scratch import materialize, working_tables
 from starledger.sources.service import ReviewService
 from starledger.sources.stored import LoadLog
 
@@ -40,14 +40,8 @@ def fetch_pages(
     landed = landed_replies(plan.sparkSession, folder)
     progress = materialize(planning.page_progress(plan, landed.read()))
     for _ in range(max_passes):
-        requests = progress.where("fetch_id IS NULL")
-        # Materialized so that no later step, and no recovery of one, sends a request again.
-        replies = materialize(
-            pages.with_envelope(service.reply(requests)).drop("next_url", "previous_url", "results")
-        )
-        if replies.isEmpty():
+        if not _land_replies(progress.where("fetch_id IS NULL"), service, landed):
             break
-        landed.append(landed.next_load(), planning.until_first_good(replies))
         progress = materialize(planning.page_progress(plan, landed.read()))
 
     given_up = given_up_pages(plan.sparkSession, folder)
@@ -69,3 +63,15 @@ def crawl(
     counted = crawls.select("crawl_id", "course_id", "page_size").join(counts, "crawl_id")
     progress = fetch_pages(planning.page_plan(counted), service, folder, max_passes)
     return planning.crawl_summary(counted, progress)
+
+
+def _land_replies(requests: DataFrame, service: ReviewService, landed: LoadLog) -> bool:
+    """Send one pass of requests, land the replies that count, and tell whether there were any."""
+    with working_tables(requests.sparkSession):
+        # Written first, so that no later step, and no recovery of one, sends a request again.
+        replies = materialize(
+            pages.with_envelope(service.reply(requests)).drop("next_url", "previous_url", "results")
+        )
+        if replies.isEmpty():
+            return False
+        return landed.append(landed.next_load(), planning.until_first_good(replies))

@@ -18,11 +18,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, the table can be read by column, and Spark knows its true size when it
-    decides whether to broadcast it.
+    decides whether to broadcast it. It lasts until the enclosing ``working_tables`` block ends, or
+    else until the application does.
     """
     spark = rows.sparkSession
     path = new_run_folder(spark, "working")
-    (_SCOPE.get() or OwnFolders(spark)).write(rows.write.format("parquet"), path)
+    block = _SCOPE.get()
+    owner = block or OwnFolders(spark)
+    owner.write(rows.write.format("parquet"), path)
+    if block is None:
+        owner.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

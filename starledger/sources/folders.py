@@ -110,6 +110,12 @@ class OwnFolders:
             file_system, location = _locate(self._spark, self._written.pop(0))
             file_system.delete(location, True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folders that this object wrote removed when the application ends."""
+        for path in self._written:
+            file_system, location = _locate(self._spark, path)
+            file_system.deleteOnExit(location)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -44,8 +44,9 @@ class LoadLog:
         return [name.removeprefix("load=") for name in folders.children(self.spark, self.path)]
 
     def next_load(self) -> str:
-        """The name that follows the numbered loads so far."""
-        return numbered_load(len(self.loads()))
+        """The name that follows the last numbered load, also if older ones have been retired."""
+        loads = self.loads()
+        return numbered_load(int(loads[-1].rsplit("-", 1)[1]) + 1 if loads else 0)
 
     def append(self, load: str, rows: DataFrame) -> bool:
         """Add ``rows`` unless the log has this load already, and tell whether they were added."""
@@ -89,7 +90,7 @@ class LoadLog:
 class StoredTable:
     """A table with one row per key, changed one atomic load at a time.
 
-    A load stores only the rows that it changes or deletes, so its cost follows its own size. Every
+    A load stores only the rows that it changes or deletes, so it writes about its own size. Every
     ``rewrite_every``-th load stores the whole table, which keeps reading cheap. Earlier versions
     stay as history; with ``history=False``, those that this object wrote are removed once they are
     two rewrites old, and only the loads since then are recognised when repeated.

@@ -38,6 +38,7 @@ def start_burst_screening(
         suspects.append(load, crowded.where("is_new").drop("is_new"))
         recent.upsert(load, batch, forget=f"arrived_at < {instant(settled - period)}")
 
+    job.claim(log.sparkSession, suspects.path)
     reviews = log.where(IS_REVIEW).select(*peers.ARRIVAL_COLUMNS)
     return job.each_new_batch(stage, reviews, recent, update)
 
@@ -49,4 +50,5 @@ def start_busy_summary(log: DataFrame, summary: StoredTable, job: Job) -> Stream
         counted = sketches.add_to_busy_summary(summary.read(), batch)
         summary.replace(numbered_load(batch_id), counted)
 
+    job.claim(log.sparkSession, summary.path)
     return job.each_batch("busiest", log.select("course_id"), update)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -54,6 +55,17 @@ class Job:
             folders.write_text(spark, choose(), path)
         return folders.read_text(spark, path)
 
+    def claim(self, spark: SparkSession, output: str) -> None:
+        """Tie an output folder to this job's checkpoints, or fail if it belongs to others.
+
+        An output skips the batch ids that it has seen, so a job that started afresh on it would
+        lose its first batches without a sign.
+        """
+        identity = self.pinned(spark, "identity", lambda: f"{self.job_id} {uuid.uuid4().hex}")
+        folders.write_text(spark, identity, f"{output}/_job")
+        if folders.read_text(spark, f"{output}/_job") != identity:
+            raise ValueError(f"{output} was written under other checkpoints; choose a new output.")
+
     def state_table(
         self, spark: SparkSession, stage: str, schema: str, key: Sequence[str]
     ) -> StoredTable:
@@ -65,6 +77,7 @@ class Job:
 
         Read the result at ``path`` itself, where the sink logs which files are committed.
         """
+        self.claim(rows.sparkSession, path)
         writer = rows.writeStream.format("parquet").options(path=path, compression="snappy")
         return self.start(rows.sparkSession, stage, writer.partitionBy(list(outputs)))
 

@@ -62,6 +62,7 @@ def start_hopping_stats(
         closed = f"window_start <= {instant(settled - windows.size)}"
         state.upsert(numbered_load(batch_id), sent, forget=closed)
 
+    job.claim(log.sparkSession, feed.messages.path)
     return job.each_new_batch(stage, log.selectExpr(*RATED_RECORD), state, update)
 
 
@@ -84,6 +85,7 @@ def start_recent_stats(
         too_old = f"day + {window_days} <= {epoch_day(instant(settled))}"
         state.upsert(numbered_load(batch_id), changed, forget=too_old)
 
+    job.claim(log.sparkSession, feed.messages.path)
     return job.each_new_batch(stage, log.selectExpr(*RATED_RECORD), state, update)
 
 
@@ -108,6 +110,7 @@ def start_daily_changelog(log: DataFrame, feed: StatsFeed, job: Job) -> Streamin
         open_day = F.expr(f"IF(day >= {epoch_day(instant(settled))}, day, NULL)")
         state.replace(numbered_load(batch_id), stats.merge(days.withColumn("day", open_day), "day"))
 
+    job.claim(log.sparkSession, feed.messages.path)
     return job.each_new_batch(stage, log.selectExpr(*RATED_RECORD), state, update)
 
 

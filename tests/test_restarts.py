@@ -17,7 +17,7 @@ from starledger.sources.serving import ParquetTables, default_tables
 from starledger.sources.stored import LoadLog, StoredTable
 from starledger.sources.tables import read_table, stream_files
 from starledger.streaming import bursts, edits, expiry, records, serving, totals, windows
-from starledger.streaming.job import wait
+from starledger.streaming.job import Job, wait
 from starledger.streaming.verdicts import start_verdict_matching
 from tests.support import (
     DAY,
@@ -81,6 +81,15 @@ def test_screening_writes_each_whole_record_once(spark, replay, job):
     assert_same(written.drop("bucket", "route"), replay.rows("reviews"))
 
 
+def test_a_fresh_job_cannot_take_over_an_output(spark, tmp_path, job):
+    land(tmp_path / "log", "reviews", [record(1)])
+    log = stream_files(spark, f"{tmp_path}/log", REVIEW_LOG)
+    wait(records.start_archive(log, f"{tmp_path}/archive", job))
+    without_checkpoints = Job(job.job_id, f"{tmp_path}/elsewhere")
+    with pytest.raises(ValueError, match="other checkpoints"):
+        records.start_archive(log, f"{tmp_path}/archive", without_checkpoints)
+
+
 def test_archive_holds_each_whole_record_once(spark, replay, job):
     replay.run(lambda log: records.start_archive(log, replay.output, job))
     assert_same(spark.read.parquet(replay.output).drop("arrival_month"), replay.rows("reviews"))

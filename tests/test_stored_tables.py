@@ -6,7 +6,7 @@ from starledger.operators import moderation, stats
 from starledger.plans import maintained
 from starledger.queries import crawling_sql, records_sql, serving_sql, statistics_sql
 from starledger.schemas import STATISTIC_COLUMNS
-from starledger.sources.stored import LoadLog, StoredTable
+from starledger.sources.stored import LoadLog, StoredTable, numbered_load
 from starledger.sources.tables import read_table
 from tests.support import NOW, assert_same, frame_of, log_of, record, run_sql, values_of
 
@@ -35,6 +35,12 @@ def test_a_log_shows_neither_a_failed_nor_a_repeated_load(spark, tmp_path):
     assert values_of(log.read(), "*") == [(0, 1), (1, 1)]
 
 
+def test_load_numbers_go_on_where_earlier_loads_are_gone(spark, tmp_path):
+    log = LoadLog(spark, str(tmp_path), PAIRS)
+    log.append(numbered_load(1), pairs(spark, 0, 1, 1))
+    assert log.next_load() == numbered_load(2)
+
+
 def test_a_load_name_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="load name"):
         LoadLog(spark, str(tmp_path), PAIRS).append("../elsewhere", pairs(spark, 0, 1, 1))
