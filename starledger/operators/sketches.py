@@ -119,6 +119,7 @@ def add_to_busy_summary(
         .orderBy(F.desc("records"), "course_id")
         .limit(rows)
     )
+    # The limit above bounds this window.
     overflow = f"IF(count(*) OVER () = {rows}, min(records) OVER (), 0)"
     lowered = f"records - IF(course_id IS NULL, 0, {overflow}) AS records"
     return largest.selectExpr("course_id", lowered).where("records > 0")

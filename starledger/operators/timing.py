@@ -17,22 +17,23 @@ GRACE_DAYS = (0, 1, 7, 30, 90)
 _PARTITION = ("source_partition",)
 
 
-def with_event_time(log: DataFrame, now: datetime) -> DataFrame:
-    """Add ``event_time`` and its ``origin`` to every record.
+def with_event_time(log: DataFrame, now: datetime, time: str = "created") -> DataFrame:
+    """Add ``event_time`` and its ``origin`` to every record of a table or stream.
 
-    It is ``created`` unless that is missing or before the epoch. Then it is the last sound time in
-    the same source partition (``previous``), or ``now`` if there is none yet (``clock``).
+    It is the column ``time`` unless that is missing or before the epoch. Then it is the last sound
+    time in the same source partition (``previous``), or ``now`` if there is none yet (``clock``).
+    A stream has no earlier rows at hand and always falls back to the clock.
     """
-    sound = f"created >= {EPOCH_SQL}"
-    last_sound = Total("max", f"IF({sound}, struct(record_id, created), NULL)", _PARTITION)
-    return (
-        running(log, ["record_id"], {"last_sound": last_sound})
-        .selectExpr(
-            "*",
-            f"coalesce(last_sound.created, {instant(now)}) AS event_time",
-            f"IF({sound}, 'created', IF(last_sound IS NULL, 'clock', 'previous')) AS origin",
-        )
-        .drop("last_sound")
+    sound = f"{time} >= {EPOCH_SQL}"
+    own = f"IF({sound}, struct(record_id, {time} AS time), NULL)"
+    if log.isStreaming:
+        timed = log.selectExpr("*", f"{own} AS last_sound")
+    else:
+        timed = running(log, ["record_id"], {"last_sound": Total("max", own, _PARTITION)})
+    return timed.selectExpr(
+        *log.columns,
+        f"coalesce(last_sound.time, {instant(now)}) AS event_time",
+        f"IF({sound}, '{time}', IF(last_sound IS NULL, 'clock', 'previous')) AS origin",
     )
 
 

@@ -100,7 +100,7 @@ HELD_PER_DAY = f"""
 SELECT effective_at::DATE AS day, count(*) FILTER (kind = 'admit') AS admitted,
     count(*) FILTER (kind = 'retract') AS expired,
     sum(admitted - expired) OVER (ORDER BY day)::BIGINT AS held
-FROM ({SIGNED_RECORDS}) GROUP BY day
+FROM ({SIGNED_RECORDS}) WHERE effective_at <= {NOW} GROUP BY day
 """
 
 COURSE_TITLE_HISTORY = f"""

@@ -89,7 +89,7 @@ def stream_ttl_retractions(
     """The signed feed of admissions, and of retractions up to ``now``."""
     job, folder = new_job(spark, "retractions")
     signed = expiry.SignedReviews(spark, f"{folder}/signed", job)
-    wait(signed.start(stream_table(spark, data_dir, "reviews")))
+    wait(signed.start(stream_table(spark, data_dir, "reviews"), until=now))
     signed.sweep(now)
     return signed.feed.read().select(
         "record_id", "kind", "review_id", "course_id", "rating", "created", "effective_at"

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +87,23 @@ class LoadLog:
         return folders.read_parquet(self.spark, f"{self.schema}, load string", *paths)
 
 
+class _Version(NamedTuple):
+    """One load of a stored table. Its folder holds either the ``whole`` table or ``changes``."""
+
+    number: int
+    kind: str
+    load: str
+
+    @classmethod
+    def of(cls, folder: str) -> _Version:
+        number, kind, load = folder.split("-", 2)
+        return cls(int(number), kind, load)
+
+    @property
+    def folder(self) -> str:
+        return f"{self.number:012d}-{self.kind}-{_checked(self.load)}"
+
+
 class StoredTable:
     """A table with one row per key, changed one atomic load at a time.
 
@@ -116,21 +133,17 @@ class StoredTable:
 
     def loads(self) -> list[str]:
         """The names of the loads so far, oldest first."""
-        return [version.split("-", 2)[2] for version in folders.children(self.spark, self.path)]
+        return [version.load for version in self._versions()]
 
     def read(self) -> DataFrame:
         """The current rows. Later loads don't change the DataFrame."""
-        versions = self._current_versions()
-        whole = folders.read_parquet(self.spark, self.schema, *versions[:1])
-        if len(versions) < 2:
+        paths = self._current_paths()
+        whole = folders.read_parquet(self.spark, self.schema, *paths[:1])
+        if len(paths) < 2:
             return whole
-        changes = [
-            folders.read_parquet(self.spark, f"{self.schema}, _deleted boolean", path).selectExpr(
-                "*", f"{age} AS _age"
-            )
-            for age, path in enumerate(versions[1:])
-        ]
-        return self._apply(whole, last_per_key(reduce(DataFrame.union, changes), self.key, "_age"))
+        layout = f"{self.schema}, _deleted boolean, _version bigint"
+        changes = folders.read_parquet(self.spark, layout, *paths[1:])
+        return self._apply(whole, last_per_key(changes, self.key, "_version"))
 
     def merged(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``rows``, one per key, combined with the stored rows of their keys, ready to upsert.
@@ -160,7 +173,7 @@ class StoredTable:
         forgotten = self.read().where(forget).selectExpr(*self.key, "true AS _deleted")
         kept = rows.where(f"({forget}) IS NOT TRUE").selectExpr("*", "false AS _deleted")
         changes = kept.unionByName(forgotten, allowMissingColumns=True)
-        if 0 < len(self._current_versions()) < self._rewrite_every:
+        if 0 < len(self._current_paths()) < self._rewrite_every:
             self._store(load, "changes", changes)
         else:
             self._store(load, "whole", self._apply(self.read(), changes))
@@ -169,22 +182,26 @@ class StoredTable:
         untouched = whole.join(changes.select(*self.key), self.key, "left_anti")
         return changes.where("NOT _deleted").selectExpr(*whole.columns).unionByName(untouched)
 
-    def _current_versions(self) -> list[str]:
+    def _versions(self) -> list[_Version]:
+        return [_Version.of(folder) for folder in folders.children(self.spark, self.path)]
+
+    def _current_paths(self) -> list[str]:
         """The paths of the last whole version and of the changes since."""
         current: list[str] = []
-        for version in folders.children(self.spark, self.path):
-            if version.split("-")[1] == "whole":
+        for version in self._versions():
+            if version.kind == "whole":
                 current.clear()
-            current.append(f"{self.path}/{version}")
+            current.append(f"{self.path}/{version.folder}")
         return current
 
     def _store(self, load: str, kind: str, rows: DataFrame) -> None:
-        if load in self.loads():
+        earlier = self._versions()
+        if any(version.load == load for version in earlier):
             return
-        versions = folders.children(self.spark, self.path)
-        number = int(versions[-1].split("-")[0]) + 1 if versions else 0
-        target = f"{self.path}/{number:012d}-{kind}-{_checked(load)}"
-        self._folders.write(rows.write.format("parquet"), target)
+        version = _Version(earlier[-1].number + 1 if earlier else 0, kind, load)
+        if kind == "changes":
+            rows = rows.selectExpr("*", f"{version.number}L AS _version")
+        self._folders.write(rows.write.format("parquet"), f"{self.path}/{version.folder}")
         if not self._history:
             self._folders.keep_last(2 * self._rewrite_every)
 

@@ -28,7 +28,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """The files at ``path`` as a stream, oldest first.
+    """The files of any format at ``path`` as a stream, oldest first.
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """

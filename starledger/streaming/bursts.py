@@ -36,7 +36,8 @@ def start_burst_screening(
         arrivals = batch.selectExpr("*", "true AS is_new").unionByName(carried)
         crowded = peers.crowded_arrivals(arrivals, period, min_peers)
         suspects.append(load, crowded.where("is_new").drop("is_new"))
-        recent.upsert(load, batch, forget=f"arrived_at < {instant(settled - period)}")
+        still_peers = arrivals.where(f"arrived_at >= {instant(settled - period)}")
+        recent.replace(load, still_peers.drop("is_new"))
 
     job.claim(log.sparkSession, suspects.path)
     reviews = log.where(IS_REVIEW).select(*peers.ARRIVAL_COLUMNS)

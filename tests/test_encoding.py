@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starledger.functions import avro_binary
 from starledger.functions.hashing import murmur2
 from starledger.operators import frames
 from starledger.operators.screening import screen
@@ -110,6 +111,20 @@ def test_murmur2_equals_the_plain_loop(values, copies, skipped):
     assert hashes.tolist() == [plain_murmur2(value) for value in values[skipped:]]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.none() | st.binary()), min_size=1))
+def test_batch_encoding_equals_the_plain_one(rows):
+    numbers, texts = zip(*rows)
+    batch = pa.StructArray.from_arrays(
+        [pa.array(numbers, pa.int64()), pa.array(texts, pa.binary())], ["number", "text"]
+    )
+    encoded = avro_binary.encode_batch(batch, [avro_binary.LONG, avro_binary.OPTIONAL_TEXT], b"")
+    assert encoded.to_pylist() == [
+        varint(number) + (b"\x00" if text is None else b"\x02" + varint(len(text)) + text)
+        for number, text in rows
+    ]
+
+
 UNUSUAL_RECORDS = [
     record(1, content=""),
     record(2, content=None, review_id=1),

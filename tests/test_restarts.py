@@ -176,6 +176,15 @@ def test_expiring_statistics_and_their_signed_feed(spark, replay, job):
     replay.check(feed.latest(), streams_sql.EXPIRING_STATS)
 
 
+def test_arrivals_after_the_end_of_the_clock_expire_nothing(spark, tmp_path, job):
+    rows = [record(1, created=NOW - 90 * DAY), record(2, created=NOW + 5 * DAY)]
+    land(tmp_path / "log", "reviews", rows)
+    signed = expiry.SignedReviews(spark, f"{tmp_path}/signed", job)
+    wait(signed.start(stream_files(spark, f"{tmp_path}/log", REVIEW_LOG), until=NOW))
+    signed.sweep(NOW)
+    assert values_of(signed.feed.read(), "record_id", "kind") == [(1, "admit"), (2, "admit")]
+
+
 def test_a_sweep_that_stopped_halfway_retracts_nothing_twice(spark, tmp_path, job):
     def restart(row):
         land(tmp_path / "log", "reviews", [row])

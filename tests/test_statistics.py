@@ -8,7 +8,9 @@ from starledger.functions.clock import HoppingWindows
 from starledger.functions.ratings import STAR_TEXTS
 from starledger.operators import changelogs, expiry, stats, timing, windows
 from starledger.operators.dedup import last_per_key
-from starledger.sources.tables import read_table
+from starledger.schemas import REVIEW_LOG
+from starledger.sources.tables import read_table, stream_files
+from starledger.streaming.job import wait
 from tests.awkward import HALF_STARS, JUNK_RATINGS
 from tests.support import (
     DAY,
@@ -123,6 +125,15 @@ def test_event_time_falls_back_within_its_partition(spark):
     ]
 
 
+def test_event_time_on_a_stream_falls_back_to_the_clock(spark, tmp_path, job):
+    rows = [record(1, modified=NOW - 3 * DAY), record(2, modified=None)]
+    log_of(spark, rows).write.json(f"{tmp_path}/log")
+    log = stream_files(spark, f"{tmp_path}/log", REVIEW_LOG, "json")
+    wait(job.append("timing", timing.with_event_time(log, NOW, "modified"), f"{tmp_path}/timed"))
+    timed = values_of(spark.read.parquet(f"{tmp_path}/timed"), "event_time", "origin")
+    assert timed == [(NOW - 3 * DAY, "modified"), (NOW, "clock")]
+
+
 def test_a_review_is_admitted_again_only_after_it_expired(spark):
     def arrival(record_id, created, arrived):
         times = {"created": EPOCH + created * DAY, "arrived_at": EPOCH + timedelta(days=arrived)}
