@@ -6,8 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from starledger.functions.sql import computed_once
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``table`` that has one row per key.
@@ -21,6 +19,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def _rekeyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys by which Spark no longer knows them to be partitioned."""
+    """The same rows, with keys by which Spark no longer knows them to be partitioned.
+
+    ``explode`` is the one generator through which Spark still sees that a table is empty, so a
+    join with a job's initial state is dropped from the plan.
+    """
     others = [f"`{name}`" for name in rows.columns if name not in keys]
-    return rows.selectExpr(computed_once(**{key: key for key in keys}), *others)
+    renewed = rows.selectExpr(f"explode(array(struct({', '.join(keys)}))) AS _key", *others)
+    return renewed.selectExpr("_key.*", *others)

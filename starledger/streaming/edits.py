@@ -3,7 +3,8 @@
 A review can be edited at any time, so its state never expires and only keyed lookups in Spark's
 state store are affordable. The key is a block of consecutive review ids: the service hands ids out
 in order, so a batch touches few blocks, each handled by one vectorised call, and a block's state
-can never exceed its size.
+can never exceed its size. Copies never reach that call, but all true edits of one review in a
+batch do, so bound the batch size if a review can be edited millions of times.
 """
 
 from __future__ import annotations

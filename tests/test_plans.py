@@ -11,6 +11,7 @@ from starledger.operators.joins import lookup
 from starledger.queries import crawling, screening, statistics
 from starledger.scratch import materialize, working_tables
 from starledger.session import default_settings
+from starledger.sources.folders import read_parquet
 
 
 @pytest.fixture
@@ -93,6 +94,12 @@ def test_lookup_lets_spark_split_a_dominant_key_between_aggregations(spark, caps
         assert is_split(lookup(rows, sizes, ["key"]))
 
 
+def test_a_lookup_in_an_empty_table_costs_no_shuffle(spark, capsys):
+    nothing = read_parquet(spark, "id bigint").groupBy("id").count()
+    lookup(spark.range(10), nothing, ["id"], "left").explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_working_tables_are_removed_with_their_block_and_no_others(spark):
     def files(table):
         return [Path(urlparse(name).path) for name in table.inputFiles()]
