@@ -87,9 +87,7 @@ def with_envelope(fetches: DataFrame) -> DataFrame:
 def good_fetches(fetches: DataFrame) -> DataFrame:
     """Every good reply, repeated pages included, with its parsed ``results``."""
     good = with_envelope(fetches.where("http_status = 200")).where(IS_GOOD)
-    return good.selectExpr(
-        *PAGE_KEY, "fetch_id", "fetched_at", "body", "total_count", "result_count", "results"
-    )
+    return good.selectExpr(*PAGE_KEY, "fetch_id", "body", "total_count", "result_count", "results")
 
 
 def first_per_page(replies: DataFrame) -> DataFrame:
@@ -99,7 +97,7 @@ def first_per_page(replies: DataFrame) -> DataFrame:
 
 def good_pages(fetches: DataFrame) -> DataFrame:
     """The ``body`` of the first good reply for each page of each crawl."""
-    return first_per_page(good_fetches(fetches).select(*PAGE_KEY, "fetch_id", "fetched_at", "body"))
+    return first_per_page(good_fetches(fetches).select(*PAGE_KEY, "fetch_id", "body"))
 
 
 def explode_results(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -111,7 +109,7 @@ def explode_results(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     # A variant prints 4.0 as 4, which is another rating, so the text is taken from the body.
     texts = "from_json(body, 'results array<string>').results"
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    page = (*PAGE_KEY, "fetch_id", "fetched_at")
+    page = (*PAGE_KEY, "fetch_id")
     return (
         pages.selectExpr(*page, computed_once(result=values, text=texts))
         .selectExpr(*page, f"{explode}(arrays_zip(result, text)) AS (position, element)")
@@ -160,7 +158,6 @@ def checked_results(
     return typed.selectExpr(
         *PAGE_KEY,
         "fetch_id",
-        "fetched_at",
         "position",
         *REVIEW_FIELDS,
         f"{reason} AS reason",

@@ -50,15 +50,21 @@ class PageIngest:
     def run(self, fetches: DataFrame, course_ids: Collection[int] | None = None) -> None:
         """Ingest the pages in ``fetches`` that are not in the log yet, optionally by course."""
         with working_tables(fetches.sparkSession):
-            self._finish_stopped_loads(fetches)
+            self._finish_stopped_load(fetches)
             if course_ids is not None:
                 fetches = fetches.where(F.col("course_id").isin(list(course_ids)))
             self._take_new_pages(fetches)
 
-    def _finish_stopped_loads(self, fetches: DataFrame) -> None:
-        for load in sorted(set(self.taken_pages.loads()) - set(self.reviews.loads())):
-            taken = fetches.join(self.taken_pages.read(load), "fetch_id", "left_semi")
-            self._write_results(load, self._checked(pages.good_fetches(taken)))
+    def _finish_stopped_load(self, fetches: DataFrame) -> None:
+        started = self.taken_pages.loads()
+        if not started or started[-1] in self.reviews.loads():
+            return
+        load = started[-1]
+        taken = self.taken_pages.read(load)
+        if not taken.join(fetches, "fetch_id", "left_anti").isEmpty():
+            raise ValueError(f"Load {load} stopped halfway, and needs the replies that it had.")
+        replies = fetches.join(taken, "fetch_id", "left_semi")
+        self._write_results(load, self._checked(pages.good_fetches(replies)))
 
     def _take_new_pages(self, fetches: DataFrame) -> None:
         fresh = lookup(fetches, self.taken_pages.read(), PAGE_KEY, "left_anti")
@@ -88,7 +94,7 @@ class PageIngest:
         records = numbered.selectExpr(
             "record_id",
             f"int(record_id % {SOURCE_PARTITIONS}) AS source_partition",
-            "fetched_at AS arrived_at",
+            "current_timestamp() AS arrived_at",
             *NESTED_REVIEW,
             "crawl_id",
             "seq",

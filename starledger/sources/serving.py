@@ -6,7 +6,9 @@ one. Repeats, replays and batching therefore can't change what is served.
 
 from __future__ import annotations
 
+import re
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from typing import Protocol
@@ -38,7 +40,7 @@ class ServingTables(Protocol):
 
 
 class DatabaseTables:
-    """Serving tables in a SQL database, named after their feeds.
+    """Serving tables in a SQL database, named after their feeds with an optional ``prefix``.
 
     Executors load a batch into a staging table over ``connections`` parallel connections. The
     database then applies it to both serving tables in one transaction.
@@ -50,11 +52,15 @@ class DatabaseTables:
         url: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 3,
+        prefix: str = "",
     ) -> None:
+        if not re.fullmatch(r"[\w-]*", prefix):
+            raise ValueError("A table prefix takes letters, digits, '_' and '-'.")
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
         self._connections = connections
+        self._tables = {feed: prefix + feed for feed in FEEDS}
         self._is_postgres = url.startswith("jdbc:postgresql:")
 
     def upsert(self, messages: DataFrame) -> None:
@@ -66,7 +72,7 @@ class DatabaseTables:
             rows = messages.selectExpr("feed", *_COLUMN_TYPES).repartition(self._connections)
             rows.write.jdbc(self._url, staging, "append", self._properties)
             self._execute([f'CREATE INDEX {staging}_key ON {staging} ("course_id", "feed")'])
-            self._execute(upsert_statements(staging, self._is_postgres))
+            self._execute(upsert_statements(staging, self._tables, self._is_postgres))
         finally:
             self._execute([f"DROP TABLE {staging}"])
 
@@ -76,19 +82,20 @@ class DatabaseTables:
         count = self._connections
         shares = [f'ABS(MOD("course_id", {count})) = {share}' for share in range(count)]
         options = {"predicates": shares, "properties": self._properties}
-        tables = (self._spark.read.jdbc(self._url, f'"{feed}"', **options) for feed in FEEDS)
+        names = self._tables.values()
+        tables = (self._spark.read.jdbc(self._url, f'"{name}"', **options) for name in names)
         return by_feed(*tables).drop("update_id")
 
     def _create_missing_tables(self) -> None:
         missing = []
         with self._transaction() as connection:
             catalog = connection.getMetaData()
-            for feed in FEEDS:
-                with closing(catalog.getTables(None, connection.getSchema(), feed, None)) as found:
+            for name in self._tables.values():
+                with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
                     if not found.next():
-                        missing.append(feed)
+                        missing.append(name)
         layout = f'{column_definitions(self._is_postgres)}, PRIMARY KEY ("course_id")'
-        self._execute([f'CREATE TABLE "{feed}" ({layout})' for feed in missing])
+        self._execute([f'CREATE TABLE "{name}" ({layout})' for name in missing])
 
     def _execute(self, statements: list[str]) -> None:
         with self._transaction() as connection, closing(connection.createStatement()) as runner:
@@ -126,8 +133,8 @@ def staging_definitions(postgres: bool) -> str:
     return f'"feed" VARCHAR(64), {column_definitions(postgres)}, {staged_at}'
 
 
-def upsert_statements(staging: str, postgres: bool) -> list[str]:
-    """The statements that apply a staging table to both serving tables, run as one transaction."""
+def upsert_statements(staging: str, tables: Mapping[str, str], postgres: bool) -> list[str]:
+    """The statements that apply a staging table to each feed's table, run as one transaction."""
     columns = ", ".join(f'"{name}"' for name in _COLUMN_TYPES)
     # A task whose executor was lost just after it committed has staged its rows twice.
     statements = [
@@ -135,8 +142,8 @@ def upsert_statements(staging: str, postgres: bool) -> list[str]:
         f'WHERE s."course_id" = {staging}."course_id" AND s."feed" = {staging}."feed" '
         f'AND s."staged_at" < {staging}."staged_at")'
     ]
-    for feed in FEEDS:
-        table = f'"{feed}"'
+    for feed, table_name in tables.items():
+        table = f'"{table_name}"'
         staged = f"""FROM {staging} s WHERE s."feed" = '{feed}'"""
         insert = f"INSERT INTO {table} ({columns}) SELECT {columns} {staged}"
         if postgres:
@@ -185,15 +192,15 @@ class ParquetTables:
 
 
 def default_tables(spark: SparkSession, folder: str) -> ServingTables:
-    """The serving tables to use when the caller names none.
+    """Serving tables that belong to the run in ``folder``, for a caller who names none.
 
-    They are in the database that ``spark.starledger.serving.url`` names. Without that setting, a
-    local session gets an embedded Derby database in ``folder``. No other process can reach such a
-    database, so a cluster gets Parquet tables there instead.
+    They are in the database that ``spark.starledger.serving.url`` names, under a prefix of their
+    own. Without that setting, a local session gets an embedded Derby database in ``folder``. No
+    other process can reach such a database, so a cluster gets Parquet tables there instead.
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     if url:
-        return DatabaseTables(spark, url)
+        return DatabaseTables(spark, url, prefix=f"run-{zlib.crc32(folder.encode()):08x}-")
     location = urlparse(folder)
     if not is_local(spark) or location.scheme not in ("", "file"):
         return ParquetTables(spark, folder)

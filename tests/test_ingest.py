@@ -124,6 +124,8 @@ def test_ingest_finishes_a_load_that_stopped_halfway(spark, tmp_path, three_page
     with pytest.raises(OSError, match="stopped"):
         stopped.run(frame_of(spark, "api_fetches", three_pages[:2]))
     ingest = PageIngest(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="needs the replies"):
+        ingest.run(frame_of(spark, "api_fetches", three_pages[1:]))
     ingest.run(frame_of(spark, "api_fetches", three_pages))
     assert_whole_log(ingest)
 

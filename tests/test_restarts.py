@@ -176,6 +176,16 @@ def test_expiring_statistics_and_their_signed_feed(spark, replay, job):
     replay.check(feed.latest(), streams_sql.EXPIRING_STATS)
 
 
+def test_expiring_statistics_when_every_run_sweeps_to_the_same_time(spark, tmp_path, job):
+    feed = StatsFeed(spark, f"{tmp_path}/feeds")
+    signed = expiry.SignedReviews(spark, f"{tmp_path}/signed", job)
+    for number, age in enumerate([200, 100]):
+        land(tmp_path / "log", "reviews", [record(number, created=NOW - age * DAY)])
+        log = stream_files(spark, f"{tmp_path}/log", REVIEW_LOG)
+        expiry.run_expiring_stats(log, signed, feed, job, NOW)
+    assert values_of(feed.latest(), "count_reviews", "last_review_time") == [(0, NOW - 100 * DAY)]
+
+
 def test_arrivals_after_the_end_of_the_clock_expire_nothing(spark, tmp_path, job):
     rows = [record(1, created=NOW - 90 * DAY), record(2, created=NOW + 5 * DAY)]
     land(tmp_path / "log", "reviews", rows)

@@ -13,6 +13,7 @@ from starledger.operators.screening import screen_by
 from starledger.plans.backfill import backfill
 from starledger.queries import serving_sql
 from starledger.schemas import FEEDS, REVIEW_LOG
+from starledger.session import default_settings
 from starledger.sources import serving
 from starledger.sources.tables import read_table, stream_files
 from starledger.streaming.job import Job
@@ -72,12 +73,20 @@ def test_postgres_statements_upsert_by_update_id():
             INSERT INTO staged (feed, course_id, update_id)
             VALUES ('recent-stats', 1, 4), ('recent-stats', 2, 6), ('recent-stats', 3, 1),
                    ('long-term-stats', 4, 1)""")
-        for statement in serving.upsert_statements("staged", postgres=True):
+        for statement in serving.upsert_statements("staged", dict(zip(FEEDS, FEEDS)), True):
             database.execute(statement)
         served = database.sql('SELECT course_id, update_id FROM "recent-stats" ORDER BY 1')
         assert served.fetchall() == [(1, 5), (2, 6), (3, 1)]
 
 
+def test_runs_that_share_a_database_keep_their_own_tables(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/shared;create=true"
+    with default_settings(spark, {serving.DATABASE_URL_SETTING: url}):
+        one, again, other = (serving.default_tables(spark, run) for run in ("one", "one", "other"))
+    one.upsert(frame_of(spark, "stats_updates", [message(1, 1, 3)]))
+    assert (again.read().count(), other.read().count()) == (1, 0)
+
+
 def test_a_cluster_never_gets_an_embedded_database(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(serving, "is_local", lambda _: False)
     assert isinstance(serving.default_tables(spark, str(tmp_path)), serving.ParquetTables)
