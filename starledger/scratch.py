@@ -2,42 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.session import new_run_folder
+from starledger.session import default_settings, new_run_folder
 from starledger.sources.folders import OwnFolders
 
 _SCOPE: ContextVar[OwnFolders | None] = ContextVar("working_tables", default=None)
 
+# Once a table is written, the shuffles that led to it only take up the executors' disks.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, the table can be read by column, and Spark knows its true size when it
     decides whether to broadcast it. It lasts until the enclosing ``working_tables`` block ends, or
-    else until the application does.
+    else until the application does. ``options`` go to the Parquet writer.
     """
-    spark = rows.sparkSession
-    path = new_run_folder(spark, "working")
-    block = _SCOPE.get()
-    owner = block or OwnFolders(spark)
-    owner.write(rows.write.format("parquet"), path)
-    if block is None:
-        owner.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(_SCOPE.get(), rows, **options)
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` wrote inside the block once it ends."""
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``materialize`` wrote inside the block once it ends.
+
+    The block is given a function that materializes its result, which outlasts it.
+    """
+    for_result = partial(_write, _SCOPE.get())
     written = OwnFolders(spark)
     token = _SCOPE.set(written)
     try:
-        yield
+        yield for_result
     finally:
         _SCOPE.reset(token)
         written.keep_last(0)
+
+
+def _write(block: OwnFolders | None, rows: DataFrame, **options: str) -> DataFrame:
+    spark = rows.sparkSession
+    path = new_run_folder(spark, "working")
+    owner = block or OwnFolders(spark)
+    with default_settings(spark, _FREE_SHUFFLES):
+        owner.write(rows.write.format("parquet").options(**options), path)
+    if block is None:
+        owner.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)

@@ -29,6 +29,11 @@ def scheme(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toUri().getScheme()
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, by which code outside Spark finds the same place."""
+    return _locate(spark, path)[1].toUri().toASCIIString()
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
