@@ -85,7 +85,8 @@ class DualTreeSearch:
                 continue
             if group.is_leaf and node.is_leaf:
                 self._compare(group.rows, node.rows)
-            elif node.is_leaf or (not group.is_leaf and group.radius > node.radius):
+            elif node.is_leaf or (not group.is_leaf and BASE * group.radius > node.radius):
+                # The queries keep a level ahead, so that each group picks its own way down.
                 pending += [(child, node) for child in group.children]
             else:
                 # The most promising child is taken first, which raises the floors soonest.

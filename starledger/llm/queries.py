@@ -43,7 +43,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the runs of three lines that occur earlier, and the lines that it lost."""
     cleaned = line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
     return cleaned.selectExpr(
-        "doc_id", "text", "bigint(size(removed_lines)) AS n_removed", "removed_lines"
+        "doc_id",
+        "text",
+        "bigint(size(removed_lines)) AS n_removed",
+        "concat_ws(',', CAST(removed_lines AS array<string>)) AS removed_lines",
     )
 
 
