@@ -1,8 +1,12 @@
 """How many other reviews gave a course the same rating just before a record arrived.
 
 Comparing each record with all records of its hour would be quadratic at a popular course. Instead,
-every review raises a counter when it enters the sliding period and lowers it when it leaves, and a
-running total in time order reads the counter off at each record.
+every record raises a counter for the time that it newly keeps its review present, and a running
+total in time order reads the counter off at each record.
+
+That is exact while the clock moves forward with the log. Where it steps back, the log is cut into
+runs in which it doesn't. A record then adds up one sweep over its own run, and one for each binary
+block of earlier runs. The work grows by the logarithm of the number of runs, and forms no pairs.
 """
 
 from __future__ import annotations
@@ -10,7 +14,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starledger.functions.clock import micros
 from starledger.functions.sql import floor_div, named
@@ -27,6 +30,10 @@ ARRIVALS = (
 ARRIVAL_COLUMNS = ("record_id", "review_id", "course_id", "rating", "arrived_at")
 
 _GROUP = ("course_id", "rating")
+_CELL = (*_GROUP, "cell")
+
+# A record reads the counter before it raises it.
+_SWEEP_ORDER = ("at", "record_id", "abs(step)")
 
 
 def crowded_arrivals(
@@ -39,15 +46,18 @@ def crowded_arrivals(
     """
     span = micros(period)
     timed = materialize(_in_company(arrivals, span, min_peers))
-    events = materialize(timed.unionByName(_steps(timed, span), allowMissingColumns=True))
-    present = Total("sum", "step", _GROUP)
-    crowded = (
-        running(events, ["at", "record_id", "int(step IS NULL)"], {"present": present})
-        .where(f"step IS NULL AND present > {min_peers}")
-        .selectExpr(*timed.columns, "present - 1 AS peer_count")
+    stays = materialize(_stays(timed, span))
+    run = Total("sum", "int(steps_back)", _CELL)
+    in_runs = materialize(running(stays, ["record_id"], {"run": run}))
+    present = Total("sum", "step", (*_CELL, "level", "block"))
+    counts = (
+        running(materialize(_sweeps(in_runs)), _SWEEP_ORDER, {"present": present})
+        .where("step = 0")
+        .groupBy("record_id")
+        .agg(*named(peer_count="sum(present) - max(int(was_present))"))
+        .where(f"peer_count >= {min_peers}")
     )
-    corrected = _without_later_records(crowded, timed, span)
-    return corrected.where(f"peer_count >= {min_peers}").selectExpr(*arrivals.columns, "peer_count")
+    return timed.join(counts, "record_id").select(*arrivals.columns, "peer_count")
 
 
 def _in_company(arrivals: DataFrame, span: int, min_peers: int) -> DataFrame:
@@ -67,76 +77,58 @@ def _in_company(arrivals: DataFrame, span: int, min_peers: int) -> DataFrame:
     return lookup(timed, busy, [*_GROUP, "cell"], "left_semi")
 
 
-def _steps(timed: DataFrame, span: int) -> DataFrame:
-    """+1 where a review enters the sliding period, and -1 just after it has left.
+def _stays(timed: DataFrame, span: int) -> DataFrame:
+    """Per record and cell, what it adds to its review's stay, from ``enters`` to ``leaves``.
 
-    A review stays present between its records of one cell, so its copies are reduced to the first
-    and last of each cell before they are shuffled.
+    A record keeps its review present to the end of its own cell and into the next. So the time of a
+    cell that the review's earlier records left open is always a single gap.
     """
-    cells = f"OVER (PARTITION BY {', '.join(_GROUP)}, review_id ORDER BY cell)"
-    enters = "struct(opening.at AS at, opening.record_id AS record_id, 1L AS step)"
-    leaves = f"struct(closing + {span + 1} AS at, {-(2**63)}L AS record_id, -1L AS step)"
-    steps = f"array(IF(was_present, NULL, {enters}), IF(stays, NULL, {leaves}))"
-    return (
-        timed.groupBy(*_GROUP, "review_id", "cell")
-        .agg(*named(opening="min(struct(at, record_id))", closing="max(at)"))
-        .selectExpr(
-            "*",
-            f"opening.at - lag(closing) {cells} <= {span} AS was_present",
-            f"lead(opening.at) {cells} - closing <= {span} AS stays",
-        )
-        .selectExpr(*_GROUP, f"inline(array_compact({steps}))")
+    touches = timed.selectExpr(
+        *_GROUP,
+        "review_id",
+        "record_id",
+        "at",
+        "stack(2, cell, true, cell + 1, false) AS (cell, is_home)",
+    )
+    of_review = (*_CELL, "review_id")
+    earlier = {
+        "gap_start": Total("max", f"IF(is_home, NULL, at + {span + 1})", of_review),
+        "gap_end": Total("min", "IF(is_home, at, NULL)", of_review),
+        "previous": Total("max", "struct(record_id, at)", _CELL),
+    }
+    return running(touches, ["record_id"], earlier, inclusive=False).selectExpr(
+        *_CELL,
+        "record_id",
+        "at",
+        "is_home",
+        f"greatest(gap_start, IF(is_home, at, cell * {span})) AS enters",
+        f"least(gap_end, at + {span + 1}) AS leaves",
+        "(at < gap_start OR at >= gap_end) IS TRUE AS was_present",
+        "(at < previous.at) IS TRUE AS steps_back",
     )
 
 
-def _without_later_records(crowded: DataFrame, timed: DataFrame, span: int) -> DataFrame:
-    """Take out the reviews that were counted only because the arrival clock stepped back.
+def _sweeps(stays: DataFrame) -> DataFrame:
+    """The events of each sweep: a ``step`` of 1 or -1 for a stay, and of 0 to read the counter.
 
-    Such a review is earlier by the clock but later in the log. Only the records whose clock stepped
-    back are joined, each with the crowded records inside its own step, so the work follows the
-    disorder and there is none for an orderly clock.
+    Level 0 is a run on its own. Above it, a block of runs has the stays of its first half and the
+    readings of its second.
     """
-    stragglers = (
-        running(timed, ["record_id"], {"clock": Total("max", "at", _GROUP)})
-        .where("at < clock")
+    levels = stays.groupBy(*_CELL).agg(*named(top="length(trim(LEADING '0' FROM bin(max(run))))"))
+    half = "IF(level = 0, NULL, (run >> (level - 1)) & 1)"
+    return (
+        lookup(stays, levels, _CELL)
+        .selectExpr("*", "explode(sequence(0, top)) AS level")
         .selectExpr(
-            *_GROUP,
-            "review_id AS peer_id",
-            "record_id AS peer_record",
-            "at AS peer_at",
-            f"least(clock, at + {span}) AS reach",
+            *_CELL,
+            "level",
+            "run >> level AS block",
+            "record_id",
+            "was_present",
+            f"is_home AND {half} IS DISTINCT FROM 0 AS reads",
+            f"enters < leaves AND {half} IS DISTINCT FROM 1 AS stays",
+            "stack(3, at, 0L, enters, 1L, leaves, -1L) AS (at, step)",
         )
+        .where("IF(step = 0, reads, stays)")
+        .drop("reads", "stays")
     )
-    stragglers = materialize(stragglers)
-    # Slots as long as the mean step keep the number of slots per straggler constant on average.
-    slot = stragglers.selectExpr("ceil(avg(reach - peer_at))").first()[0]
-    if slot is None:
-        return crowded
-
-    crowded = materialize(crowded)
-    covered = f"explode(sequence({floor_div('peer_at', slot)}, {floor_div('reach', slot)}))"
-    doubtful = (
-        crowded.selectExpr("*", f"{floor_div('at', slot)} AS slot")
-        .join(stragglers.selectExpr("*", f"{covered} AS slot"), [*_GROUP, "slot"])
-        .where("peer_record > record_id AND peer_at < at AND at <= reach AND peer_id <> review_id")
-        .select(*_GROUP, "record_id", "at", "cell", "peer_id")
-        .distinct()
-    )
-    # A doubtful review is a peer after all if another of its records qualifies.
-    witnesses = timed.selectExpr(
-        *_GROUP,
-        "review_id AS peer_id",
-        "explode(array(cell, cell + 1)) AS cell",
-        "record_id AS peer_record",
-        "at AS peer_at",
-    )
-    same = (f"own.{name} = other.{name}" for name in (*_GROUP, "peer_id", "cell"))
-    qualifies = [*same, "peer_record < record_id", f"peer_at BETWEEN at - {span} AND at"]
-    excess = (
-        doubtful.alias("own")
-        .join(witnesses.alias("other"), F.expr(" AND ".join(qualifies)), "left_anti")
-        .groupBy("record_id")
-        .agg(*named(excess="count(*)"))
-    )
-    corrected = F.expr("peer_count - coalesce(excess, 0)")
-    return crowded.join(excess, "record_id", "left").withColumn("peer_count", corrected)

@@ -7,6 +7,7 @@ quadratic, so the links are found as an exact overlap join that avoids the crowd
 * Authors with the same visits are interchangeable, and one of them stands for all.
 * Two authors become candidates only if they share two visits at once, neither at the most crowded
   course of either (the prefix filter of Chaudhuri et al., 2006). Linked authors always do.
+* Where many authors share the same two visits, they must share a third, so only true links pair up.
 * The few authors with very many visits would have too many such combinations. They are looked up
   in their quieter visits instead (the size-aware split of Deng et al., 2018).
 """
@@ -27,6 +28,9 @@ SHARED_COURSES = 3
 # Authors with more visits than this take the lookup path. The results don't depend on it.
 PROLIFIC_VISITS = 100
 
+# Two visits that more authors share are extended by a third. The results don't depend on it either.
+CROWDED_COMBINATION = 16
+
 _PLACE = ["course_id", "day"]
 
 
@@ -83,12 +87,21 @@ def _links_by_combination(authors: DataFrame) -> DataFrame:
     quieter = "filter(stops, stop -> stop.course_id <> element_at(stops, -1).course_id)"
     later = "filter(quieter, stop -> stop > one AND stop.course_id <> one.course_id)"
     # A hash collision only adds a candidate, and every candidate is verified.
-    combinations = (
+    twos = materialize(
         authors.selectExpr("author", f"{quieter} AS quieter")
         .selectExpr("*", "explode(quieter) AS one")
         .selectExpr("author", "one", f"explode({later}) AS other")
-        .selectExpr("author", "xxhash64(one, other) AS combination")
+        .selectExpr("author", "xxhash64(one, other) AS combination", "other")
+    )
+    crowded = twos.groupBy("combination").count().where(f"count > {CROWDED_COMBINATION}")
+    counted = lookup(twos, crowded, ["combination"], "left")
+    thirds = "filter(stops, stop -> stop > other AND stop.course_id <> other.course_id)"
+    threes = (
+        counted.where("count IS NOT NULL")
+        .join(authors, "author")
+        .selectExpr("author", f"explode(transform({thirds}, stop -> xxhash64(combination, stop)))")
     )
+    combinations = counted.where("count IS NULL").select("author", "combination").union(threes)
     # Spark's size estimate ignores the explodes, so it must not choose to broadcast here.
     candidates = (
         combinations.toDF("a", "combination")

@@ -12,7 +12,7 @@ import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.sql import named
@@ -105,12 +105,16 @@ def _with_slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame
     return rows.selectExpr("*", *steps).selectExpr(*rows.columns, f"{found} AS _slice")
 
 
-def _slice_bounds(rows: DataFrame, order: Sequence[str], slices: int) -> list[Row]:
-    """Positions that cut ``order`` into about equal slices, found as range partitioning does.
+def _slice_bounds(rows: DataFrame, order: Sequence[str], slices: int) -> list[tuple[int, ...]]:
+    """Positions that cut ``order`` into about equal slices. Any bounds give the same totals.
 
-    The sample's size depends on the number of slices, not of rows. It only balances the work: any
-    bounds give the same totals.
+    A quantile sketch finds them in one pass. It can't order by several expressions, so those take a
+    sample, whose size depends on the number of slices and not of rows.
     """
+    if len(order) == 1:
+        shares = [cut / slices for cut in range(slices)]
+        quantiles = F.percentile_approx(F.expr(order[0]), shares, SAMPLES_PER_SLICE * slices)
+        return [(bound,) for bound in rows.select(quantiles).first()[0] or []][1:]
     fraction = min(1.0, SAMPLES_PER_SLICE * slices / max(rows.count(), 1))
     sample = sorted(rows.selectExpr(*order).sample(fraction, seed=0).collect())
     return [sample[len(sample) * cut // slices] for cut in range(1, slices)] if sample else []

@@ -4,6 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starledger.operators.components import connected_components
 from starledger.operators.rings import author_rings
@@ -53,6 +54,15 @@ def test_crowds_of_thousands_need_no_pairs(spark):
     assert values_of(shapes, "*") == [(2, 1, size), (size, size - 1, size)]
 
 
+def test_a_crowd_outside_its_busiest_course_needs_no_pairs(spark):
+    """Everyone shares two visits. Couples share a day at a third course, which is busier still."""
+    size = 80_000
+    day = F.expr("timestamp_seconds(IF(course_id = 3, 1 + review_id div 2, 0) * 86400)")
+    passers_by = crowd_log(spark, 3 * size, 3).where(f"review_id >= {size} AND course_id = 3")
+    rings = author_rings(crowd_log(spark, size, 3).withColumn("created", day).union(passers_by))
+    assert values_of(rings.groupBy("ring_size", "link_count").count(), "*") == [(2, 1, size)]
+
+
 def test_components_follow_long_chains(spark):
     nodes = random.Random(1).sample(range(600), 600)
     chains = [nodes[:500], nodes[500:598], nodes[598:]]
