@@ -6,14 +6,29 @@ from starledger.functions.sql import full_match
 
 _ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)"
 
+# Spark's parser is lenient unless told otherwise. A layout's field ``_fault`` learns of errors.
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '_fault')"""
 
-def json_type(value: str) -> str:
-    """``null``, ``boolean``, ``string``, ``array``, ``object`` or ``number``."""
+
+def parsed(text: str, layout: str) -> str:
+    """JSON text read under a ``layout``. Of a repeated key, a struct takes the last value."""
+    return f"from_json({text}, '{layout}', {_STRICT})"
+
+
+def mark_strings(text: str) -> str:
+    """JSON text with ``~`` at the start of every string, which tells them apart once unquoted."""
+    return rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+)"', '"~$1"')"""
+
+
+def marked_type(value: str) -> str:
+    """The JSON type of a value that was read as a string from marked text."""
     return f"""
-        coalesce(try_element_at(
-            map('VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string',
-                'ARRAY', 'array', 'OBJECT', 'object'),
-            substring_index(schema_of_variant({value}), '<', 1)), 'number')
+        CASE left(coalesce({value}, 'n'), 1)
+            WHEN '~' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
+            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
+            ELSE 'number'
+        END
     """
 
 
@@ -37,9 +52,11 @@ def decimal_text(value: str) -> str:
     """A number as plain text: 4 gives ``4``, 4.0 ``4.0``, 4.50 ``4.5``. Quoted ones stay."""
     text = f"CAST({value} AS STRING)"
     kind = f"schema_of_variant({value})"
+    # A variant drops the zeros of 4.0. It also holds an integer beyond 64 bits as a decimal.
+    lost_fraction = f"NOT contains({text}, '.') AND try_cast({text} AS BIGINT) IS NOT NULL"
     plain = f"""
         CASE
-            WHEN {kind} LIKE 'DECIMAL%' THEN concat({text}, IF(contains({text}, '.'), '', '.0'))
+            WHEN {kind} LIKE 'DECIMAL%' THEN concat({text}, IF({lost_fraction}, '.0', ''))
             WHEN {kind} = 'DOUBLE' THEN format_number(try_cast({value} AS DOUBLE), '0.0{"#" * 30}')
             ELSE {text}
         END

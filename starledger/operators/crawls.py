@@ -120,14 +120,20 @@ def resume_plan(crawls: DataFrame, fetches: DataFrame) -> DataFrame:
     return numbered.selectExpr(*PAGE_KEY, "course_id", "int(step) AS step", *tries)
 
 
+def listed_ids(fetches: DataFrame) -> DataFrame:
+    """Each ``id`` on each page's first good reply, with its ``place``, or else one null."""
+    id_lists = pages.good_fetches(fetches).selectExpr(
+        *PAGE_KEY, "fetch_id", "total_count", "result_count", f"{pages.result_ids()} AS ids"
+    )
+    first = pages.first_per_page(id_lists)
+    return first.selectExpr("* EXCEPT (ids)", "posexplode_outer(ids) AS (place, id)")
+
+
 def crawl_completeness(crawls: DataFrame, fetches: DataFrame) -> DataFrame:
     """Each crawl's distinct reviews against the count that the service reported.
 
     Pages shift when reviews are added or removed during a crawl, which repeats or skips some.
     """
-    id_lists = pages.good_fetches(fetches).selectExpr(
-        *PAGE_KEY, "fetch_id", "total_count", "result_count", f"{pages.result_ids()} AS ids"
-    )
     # A page's own figures travel with its first id, or with a null id if it has none.
     opens_page = "coalesce(place, 0) = 0"
     figures = named(
@@ -137,12 +143,7 @@ def crawl_completeness(crawls: DataFrame, fetches: DataFrame) -> DataFrame:
         ids="count(id)",
         count_changed="min(total_count) <> max(total_count)",
     )
-    found = (
-        pages.first_per_page(id_lists)
-        .selectExpr("*", "posexplode_outer(ids) AS (place, id)")
-        .groupBy("crawl_id")
-        .agg(*figures)
-    )
+    found = listed_ids(fetches).groupBy("crawl_id").agg(*figures)
     return (
         crawls.join(found, "crawl_id", "left")
         .fillna(0, ["good_pages", "result_count", "distinct_ids", "ids"])

@@ -1,4 +1,8 @@
-"""From the review service's JSON replies to typed reviews. All parsing stays in the JVM."""
+"""From the review service's JSON replies to typed reviews. All parsing stays in the JVM.
+
+A body is parsed once, into the texts of its results, and each result then on its own. Only single
+fields become variants, so repeated or unknown keys cost nothing, whatever the session's settings.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from starledger.functions import json_values as json
 from starledger.functions.sql import computed_once, named
-from starledger.operators.dedup import first_per_key
+from starledger.operators.joins import lookup
 from starledger.schemas import REVIEW_FIELDS
+from starledger.scratch import materialize
 
 PAGE_KEY = ("crawl_id", "page_no")
 IS_GOOD = "outcome = 'good'"
@@ -16,17 +21,12 @@ IS_ACCEPTED = "reason IS NULL"
 # Oldest first: page 1 holds the newest reviews, and a page's own order can't be trusted.
 REPLAY_ORDER = ("crawl_id", "-bigint(page_no)", "unix_millis(created)", "position")
 
-_END_MARK = "end of reply"
-
-_RESULT = """struct<
-    id: variant, title: variant, content: variant, rating: variant,
-    created: variant, modified: variant,
-    user: struct<title: variant, name: variant, display_name: variant>,
-    course: struct<id: variant, title: variant, url: variant>
->"""
-
-# The text of a string comes unquoted, and that of a null not at all.
-_RAW_JSON = "IF(schema_of_variant(result) IN ('STRING', 'VOID'), to_json(result), text)"
+_REPLY = """_fault string, members array<struct<
+    count: variant, next: variant, previous: variant, results: array<string>, seal: string>>"""
+_RESULT = """id variant, title variant, content variant, rating variant,
+    created variant, modified variant,
+    user struct<title: variant, name: variant, display_name: variant>,
+    course struct<id: variant, title: variant, url: variant>"""
 
 # The checks on a result in the order they are made, each with the fields that it needs.
 _CHECKS = {
@@ -43,26 +43,25 @@ def with_envelope(fetches: DataFrame) -> DataFrame:
     """Add each reply's ``outcome`` and, if it is good, its count, links and ``results``.
 
     The outcome is ``no_reply``, ``http_error``, ``bad_body`` or ``good``. A good body is one
-    complete JSON object with an integer ``count`` and an array ``results``. Spark accepts an object
-    that repeats a key only under ``spark.sql.variant.allowDuplicateKeys``, as in ``build_session``.
+    complete JSON object with an integer ``count`` and an array ``results``. Each result is given as
+    its JSON text.
     """
-    # The parser ignores text after the first value. Parsing the body as the first element of an
-    # array that a mark must close shows whether anything followed it.
-    wrapped = f"""try_parse_json(IF(http_status = 200, '[' || body || ',"{_END_MARK}"]', NULL))"""
+    # The parser ignores text after the first value. So the body is put into an array that must end
+    # with the body's own digest, which it can't contain.
+    sealed = """'{"members":[' || body || ',{"seal":"' || md5(body) || '"}]}'"""
+    reply = json.parsed(f"IF(http_status = 200, {sealed}, NULL)", _REPLY)
     is_whole = (
-        f"try_variant_get(reply, '$[1]', 'string') = '{_END_MARK}' "
-        "AND try_variant_get(reply, '$[2]') IS NULL"
-    )
-    count, next_link, previous_link = (
-        f"try_variant_get(reply, '$[0].{key}')" for key in ("count", "next", "previous")
+        "reply._fault IS NULL AND size(reply.members) = 2 "
+        "AND get(reply.members, 1).seal = md5(body)"
     )
+    sent = "get(reply.members, 0)"
     members = computed_once(
-        page_count=f"IF({is_whole}, {json.integer(count)}, NULL)",
-        page_next=json.string(next_link),
-        page_previous=json.string(previous_link),
-        page_results="try_variant_get(reply, '$[0].results', 'array<variant>')",
+        page_count=f"IF({is_whole}, {json.integer(f'{sent}.count')}, NULL)",
+        page_next=json.string(f"{sent}.next"),
+        page_previous=json.string(f"{sent}.previous"),
+        page_results=f"{sent}.results",
     )
-    page = fetches.selectExpr("*", computed_once(reply=wrapped)).selectExpr("*", members)
+    page = fetches.selectExpr("*", computed_once(reply=reply)).selectExpr("*", members)
     good = "page_count IS NOT NULL AND page_results IS NOT NULL"
     outcome = f"""
         CASE
@@ -78,48 +77,61 @@ def with_envelope(fetches: DataFrame) -> DataFrame:
         "next_url": f"IF({good}, coalesce(page_next, ''), NULL)",
         "previous_url": f"IF({good}, coalesce(page_previous, ''), NULL)",
         "result_count": f"IF({good}, size(page_results), NULL)",
-        "results": f"IF({good}, page_results, NULL)",
+        "results": f"IF({good}, {_requoted('page_results')}, NULL)",
     }
     kept = [name for name in fetches.columns if name not in envelope]
     return page.selectExpr(*kept, *(f"{value} AS {name}" for name, value in envelope.items()))
 
 
+def _requoted(results: str) -> str:
+    """The parser gives a result that is a JSON string without its quotes. This puts them back.
+
+    Only a page that may have such a result is read again to tell.
+    """
+    opens_like_object = r"""body RLIKE r'"(\{|\\u007[bB])'"""
+    may_have = f"exists({results}, result -> NOT startswith(result, '{{')) OR {opens_like_object}"
+    marked = json.parsed(json.mark_strings("body"), "`~results` array<string>") + ".`~results`"
+    quoted = "IF(startswith(mark, '~'), to_json(CAST(result AS VARIANT)), result)"
+    requoted = f"zip_with({results}, nvl({marked}, array()), (result, mark) -> {quoted})"
+    return f"IF({may_have}, {requoted}, {results})"
+
+
 def good_fetches(fetches: DataFrame) -> DataFrame:
-    """Every good reply, repeated pages included, with its parsed ``results``."""
+    """Every good reply, repeated pages included, with its ``results``."""
     good = with_envelope(fetches.where("http_status = 200")).where(IS_GOOD)
-    return good.selectExpr(*PAGE_KEY, "fetch_id", "body", "total_count", "result_count", "results")
+    return good.selectExpr(*PAGE_KEY, "fetch_id", "total_count", "result_count", "results")
+
 
+def first_per_page(rows: DataFrame) -> DataFrame:
+    """Of rows that stem from replies, those of the first reply for each page of each crawl.
 
-def first_per_page(replies: DataFrame) -> DataFrame:
-    """Of several replies for one page of one crawl, the first."""
-    return first_per_key(replies, PAGE_KEY, "fetch_id")
+    The choice is made on ids alone. The rows are written once, and are not shuffled as long as the
+    ids of the repeated replies are few enough for Spark to broadcast.
+    """
+    rows = materialize(rows)
+    replies = rows.select(*PAGE_KEY, "fetch_id").distinct()
+    firsts = replies.groupBy(*PAGE_KEY).agg(*named(first_id="min(fetch_id)"))
+    repeats = lookup(replies, firsts, PAGE_KEY).where("fetch_id > first_id").select("fetch_id")
+    return rows.join(materialize(repeats), "fetch_id", "left_anti")
 
 
 def good_pages(fetches: DataFrame) -> DataFrame:
-    """The ``body`` of the first good reply for each page of each crawl."""
-    return first_per_page(good_fetches(fetches).select(*PAGE_KEY, "fetch_id", "body"))
+    """The first good reply for each page of each crawl."""
+    return first_per_page(good_fetches(fetches))
 
 
 def explode_results(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per result of each good page: ``position`` from 0, ``result`` and its ``text``.
+    """One row per result of each good page: ``position`` from 0, and the JSON text ``result``.
 
     With ``keep_empty``, a page without results gives one row with a null position.
     """
-    values = "try_variant_get(try_parse_json(body), '$.results', 'array<variant>')"
-    # A variant prints 4.0 as 4, which is another rating, so the text is taken from the body.
-    texts = "from_json(body, 'results array<string>').results"
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    page = (*PAGE_KEY, "fetch_id")
-    return (
-        pages.selectExpr(*page, computed_once(result=values, text=texts))
-        .selectExpr(*page, f"{explode}(arrays_zip(result, text)) AS (position, element)")
-        .selectExpr(*page, "position", "element.*")
-    )
+    return pages.selectExpr(*PAGE_KEY, "fetch_id", f"{explode}(results) AS (position, result)")
 
 
 def result_ids() -> str:
     """The array of the integer ids, quoted or not, that a page's results carry."""
-    ids = "transform(results, result -> try_variant_get(result, '$.id'))"
+    ids = f"transform(results, result -> {json.parsed('result', 'id variant')}.id)"
     return f"array_compact(transform({ids}, id -> {json.identifier('id')}))"
 
 
@@ -133,9 +145,9 @@ def checked_results(
     """
     if title_field not in ("title", "content"):
         raise ValueError("title_field must be 'title' or 'content'.")
-    sent = computed_once(sent=f"try_cast(result AS {_RESULT})")
+    sent = computed_once(sent=json.parsed("result", _RESULT))
     review = computed_once(
-        is_object="sent IS NOT NULL",
+        is_object="startswith(result, '{') IS TRUE",
         review_id=json.identifier("sent.id"),
         title=json.string(f"sent.{title_field}"),
         content=json.string("sent.content"),
@@ -161,26 +173,26 @@ def checked_results(
         "position",
         *REVIEW_FIELDS,
         f"{reason} AS reason",
-        f"IF({reason} IS NULL, NULL, {_RAW_JSON}) AS raw_json",
+        f"IF({reason} IS NULL, NULL, coalesce(result, 'null')) AS raw_json",
     )
 
 
 def field_drift(fetches: DataFrame) -> DataFrame:
     """How often each field of a result, its user or its course came with each JSON type."""
-    members = "try_cast({} AS map<string, variant>)"
-    nested = f"""transform(
-        map_entries(IF(key IN ('user', 'course'), {members.format("value")}, NULL)),
-        member -> struct(concat(key, '.', member.key) AS field_path, member.value AS field_value))
-    """
-    own = "array(struct(key AS field_path, value AS field_value))"
+    members = "map<string, string>"
+    inner = json.parsed("IF(key IN ('~user', '~course') AND value LIKE '{%', value, NULL)", members)
+    nested = f"""transform(map_entries({inner}), member -> struct(
+        concat(key, '.', substr(member.key, 2)) AS path, member.value AS marked))"""
+    own = "array(struct(key AS path, value AS marked))"
     figures = named(
         occurrences="count(*)", first_fetch_id="min(fetch_id)", last_fetch_id="max(fetch_id)"
     )
     return (
         good_fetches(fetches)
         .selectExpr("fetch_id", "explode(results) AS result")
-        .selectExpr("fetch_id", f"explode({members.format('result')})")
+        .where("startswith(result, '{')")
+        .selectExpr("fetch_id", f"explode({json.parsed(json.mark_strings('result'), members)})")
         .selectExpr("fetch_id", f"inline(concat({own}, coalesce({nested}, array())))")
-        .groupBy("field_path", *named(json_type=json.json_type("field_value")))
+        .groupBy(*named(field_path="substr(path, 2)", json_type=json.marked_type("marked")))
         .agg(*figures)
     )

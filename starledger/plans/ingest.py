@@ -16,6 +16,7 @@ from starledger.operators.running import Total, running
 from starledger.schemas import REVIEW_LOG
 from starledger.scratch import materialize, working_tables
 from starledger.sources.stored import LoadLog
+from starledger.sources.tables import OutOfOrder
 
 SOURCE_PARTITIONS = 3
 
@@ -48,7 +49,11 @@ class PageIngest:
         self._title_field = title_field
 
     def run(self, fetches: DataFrame, course_ids: Collection[int] | None = None) -> None:
-        """Ingest the pages in ``fetches`` that are not in the log yet, optionally by course."""
+        """Ingest the pages in ``fetches`` that are not in the log yet, optionally by course.
+
+        Raises:
+            OutOfOrder: If the log has a page from a later reply than its first good one.
+        """
         with working_tables(fetches.sparkSession):
             self._finish_stopped_load(fetches)
             if course_ids is not None:
@@ -64,11 +69,12 @@ class PageIngest:
         if not taken.join(fetches, "fetch_id", "left_anti").isEmpty():
             raise ValueError(f"Load {load} stopped halfway, and needs the replies that it had.")
         replies = fetches.join(taken, "fetch_id", "left_semi")
-        self._write_results(load, self._checked(pages.good_fetches(replies)))
+        self._write_results(load, self._checked(replies))
 
     def _take_new_pages(self, fetches: DataFrame) -> None:
-        fresh = lookup(fetches, self.taken_pages.read(), PAGE_KEY, "left_anti")
-        results = self._checked(pages.good_pages(fresh))
+        if self.taken_pages.loads():
+            fetches = self._not_taken(fetches)
+        results = self._checked(fetches)
         if results.isEmpty():
             return
         load = self.taken_pages.next_load()
@@ -76,21 +82,32 @@ class PageIngest:
         self.taken_pages.append(load, results.groupBy(*PAGE_KEY, "fetch_id").agg(*accepted))
         self._write_results(load, results)
 
-    def _checked(self, good_pages: DataFrame) -> DataFrame:
-        return materialize(pages.checked_results(good_pages, self._title_field, keep_empty=True))
+    def _not_taken(self, fetches: DataFrame) -> DataFrame:
+        """The replies for pages that the log lacks. Only their own crawls' history is joined."""
+        taken = _of_same_crawls(self.taken_pages.read(), fetches)
+        taken = materialize(taken.selectExpr(*PAGE_KEY, "fetch_id AS taken_id"))
+        compared = lookup(fetches, taken, PAGE_KEY, "left")
+        if not pages.good_fetches(compared.where("fetch_id < taken_id")).isEmpty():
+            raise OutOfOrder("A good reply came after a later one for its page had been ingested.")
+        return compared.where("taken_id IS NULL")
+
+    def _checked(self, fetches: DataFrame) -> DataFrame:
+        good = pages.good_fetches(fetches)
+        return pages.first_per_page(pages.checked_results(good, self._title_field, keep_empty=True))
 
     def _write_results(self, load: str, results: DataFrame) -> None:
         results = results.where("position IS NOT NULL")
         self.quarantine.append(load, rejected_results(results))
 
         earlier = self.taken_pages.before(load)
-        numbers = {"seq": Total("sum", "1L", ("crawl_id",)), "record_id": Total("sum", "1L", ())}
-        numbered = running(
-            results.where(IS_ACCEPTED),
-            pages.REPLAY_ORDER,
-            numbers,
-            opening=earlier.selectExpr("crawl_id", "accepted AS seq", "accepted AS record_id"),
+        opening = earlier.selectExpr(
+            "bigint(NULL) AS crawl_id", "bigint(NULL) AS seq", "accepted AS record_id"
         )
+        if load != self.taken_pages.loads()[0]:
+            continued = _of_same_crawls(earlier, self.taken_pages.read(load))
+            opening = opening.union(continued.selectExpr("crawl_id", "accepted", "NULL"))
+        numbers = {"seq": Total("sum", "1L", ("crawl_id",)), "record_id": Total("sum", "1L", ())}
+        numbered = running(results.where(IS_ACCEPTED), pages.REPLAY_ORDER, numbers, opening=opening)
         records = numbered.selectExpr(
             "record_id",
             f"int(record_id % {SOURCE_PARTITIONS}) AS source_partition",
@@ -102,3 +119,7 @@ class PageIngest:
             "position",
         )
         self.reviews.append(load, records)
+
+
+def _of_same_crawls(history: DataFrame, rows: DataFrame) -> DataFrame:
+    return history.join(materialize(rows.select("crawl_id").distinct()), "crawl_id", "left_semi")

@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.schemas import TABLES
 from starledger.sources import folders
 
+# Spark would skip files that are a week older than the newest, as copied or moved ones can be.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
+
+class OutOfOrder(ValueError):
+    """Input that came too late for a job to give an exact result."""
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
@@ -28,12 +35,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
 ) -> DataFrame:
-    """The files of any format at ``path`` as a stream, oldest first.
+    """The files of any format at ``path`` as a stream. ``options`` go to Spark's file source.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    Each batch takes all files that have been committed since the last, however old they are. A
+    limit on its files would cut by modification time, which is not the order of a log, so batches
+    are bounded with ``Job.batch_bytes`` instead.
     """
+    if any(name.lower().endswith("pertrigger") for name in options):
+        raise ValueError("Files are not in log order; bound the batches with Job.batch_bytes.")
     if folders.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         parent, name = path.rsplit("/", 1) if "/" in path else (".", path)
         path = f"{parent}/{{{re.escape(name)}}}"
-    return spark.readStream.schema(schema).format(file_format).options(**options).load(path)
+    reader = spark.readStream.schema(schema).format(file_format)
+    return reader.options(**(_ANY_AGE | options)).load(path)

@@ -59,7 +59,7 @@ def test_row_wise_queries_stay_in_one_jvm_stage(plan_of, query):
 
 
 def test_filtering_good_replies_does_not_parse_them_again(plan_of):
-    assert plan_of(crawling.page_field_drift).count("parseJson") == 1
+    assert plan_of(crawling.page_field_drift).count('{"members":[') == 1
 
 
 def test_a_changelog_shuffles_its_rows_once_by_slice(plan_of):
