@@ -7,7 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from starledger.operators.crawls import PAGE_SIZE
 from starledger.operators.screening import FRAUD_PERCENT, ScreeningRule, screen
 from starledger.plans import backfill, crawl
 from starledger.plans.ingest import PageIngest
+from starledger.plans.maintained import DeletionFeed
 from starledger.queries import (
     crawling,
     estimates,
@@ -28,7 +29,7 @@ from starledger.queries import (
     statistics,
     streams,
 )
-from starledger.schemas import FETCHES, REVIEW_LOG, STATS_MESSAGES, VERDICTS
+from starledger.schemas import CRAWLS, FEEDS, FETCHES, REVIEW_LOG, STATS_MESSAGES, VERDICTS
 from starledger.session import build_session
 from starledger.sources.feed import StatsFeed
 from starledger.sources.folders import read_parquet
@@ -38,10 +39,10 @@ from starledger.sources.stored import LoadLog
 from starledger.sources.tables import stream_files
 from starledger.sources.topics import KafkaTopics
 from starledger.streaming import publishing
-from starledger.streaming.expiry import SignedReviews, run_expiring_stats
+from starledger.streaming.expiry import EXPIRING_FEED, SignedReviews, run_expiring_stats
 from starledger.streaming.job import Job, wait
 from starledger.streaming.records import start_screening, stream_valid
-from starledger.streaming.serving import run_chain, start_serving
+from starledger.streaming.serving import run_chain, run_expiring_chain, start_serving
 from starledger.streaming.totals import start_aggregation
 
 QUERY_MODULES = (crawling, records, screening, statistics, streams, serving, estimates, learning)
@@ -63,7 +64,13 @@ OPTIONS = {
     "--job-id": {"required": True, "help": "the id under which the job resumes"},
     "--state": {"help": "folder for checkpoints; by default inside spark.checkpoint.dir"},
     "--interval": {"help": "keep running and look for input this often, such as '1 minute'"},
-    "--batch-bytes": {"help": "the most bytes of input files per batch"},
+    "--batch-bytes": {"type": int, "help": "work off a backlog in ranges of about this size"},
+    "--slack-minutes": {"type": int, "default": 60, "help": "extra time to keep state for"},
+    "--order-by-partition": {"action": "store_true", "help": "the log came from a topic"},
+    "--feed": {"default": EXPIRING_FEED, "help": "the name to publish the statistics under"},
+    "--feeds": {"nargs": "+", "help": "the feeds to take; by default those of the standard jobs"},
+    "--crawls": {"required": True, "help": "Parquet table of crawls"},
+    "--fetches": {"required": True, "help": "Parquet table of the crawls' replies"},
     "--screened": {"action": "store_true", "help": "the source is an output of screen"},
     "--fraud-percent": {"type": int, "default": FRAUD_PERCENT, "help": "the share to flag"},
     "--text-hash": {"action": "store_true", "help": "hash the text form, not the Avro bytes"},
@@ -73,14 +80,17 @@ OPTIONS = {
     "--courses": {"type": int, "nargs": "+", "help": "course ids"},
     "--first-crawl-id": {"type": int, "default": 1, "help": "crawls are numbered from here"},
     "--page-size": {"type": int, "default": PAGE_SIZE, "help": "reviews per page"},
-    "--connections": {"type": int, "default": 1, "help": "requests to run at once"},
+    "--connections": {"type": int, "default": HttpService.connections, "help": "requests at once"},
+    "--rate": {"type": float, "default": HttpService.requests_per_second, "help": "per second"},
+    "--attempts": {"type": int, "default": HttpService.max_attempts, "help": "per page and run"},
     "--brokers": {"help": "Kafka bootstrap servers"},
     "--registry": {"help": "URL of the schema registry"},
     "--topic": {"help": "send reviews to this topic; without it the source holds statistics"},
 }
 KAFKA = ("--brokers", "--registry")
-STREAM = ("--source", "--job-id", "--state", "--interval", "--batch-bytes", *KAFKA)
-SERVICE = ("--url", "--parameter", "--connections", "--page-size")
+PACE = ("--interval", "--batch-bytes", "--slack-minutes", "--order-by-partition")
+STREAM = ("--source", "--job-id", "--state", *PACE, *KAFKA)
+SERVICE = ("--url", "--parameter", "--connections", "--rate", "--attempts", "--page-size")
 RULE = ("--fraud-percent", "--text-hash", "--model")
 
 
@@ -94,7 +104,8 @@ def run_crawl(spark: SparkSession, args: argparse.Namespace) -> None:
         "crawl_id bigint, course_id bigint, page_size int",
     )
     parameters = dict(parameter.split("=", 1) for parameter in args.parameter)
-    crawl.crawl(crawls, HttpService(args.url, parameters, args.connections), args.output).show()
+    service = HttpService(args.url, parameters, args.connections, args.rate, args.attempts)
+    crawl.crawl(crawls, service, args.output).show()
 
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,16 +130,16 @@ def run_expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish statistics that count each review once, for 90 days, to OUTPUT/feeds."""
     job, feed = _job(args), StatsFeed(spark, f"{args.output}/feeds")
     signed = SignedReviews(spark, f"{args.output}/signed", job)
-    run_expiring_stats(_reviews(spark, args), signed, feed, job, args.now)
+    run_expiring_stats(_reviews(spark, args), signed, feed, job, args.now, args.feed)
 
 
 def run_serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a stream of statistic messages into the serving tables."""
     if args.source.startswith(TOPIC_PREFIX):
-        messages = publishing.consume_statistics(_topics(spark, args))
+        messages = publishing.consume_statistics(_topics(spark, args), args.feeds or FEEDS)
     else:
         messages = _files(spark, args, STATS_MESSAGES)
-    wait(start_serving(messages, _tables(spark, args), _job(args)))
+    wait(start_serving(messages, _tables(spark, args, [*FEEDS, EXPIRING_FEED]), _job(args)))
 
 
 def run_whole_chain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,6 +148,18 @@ def run_whole_chain(spark: SparkSession, args: argparse.Namespace) -> None:
     run_chain(log, args.output, tables, _job(args), args.now, _rule(spark, args))
 
 
+def run_expire_chain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Screen a review stream, count each valid review for 90 days, and serve the statistics."""
+    log, tables, rule = _reviews(spark, args), _tables(spark, args, [args.feed]), _rule(spark, args)
+    run_expiring_chain(log, args.output, tables, _job(args), args.now, rule, args.feed)
+
+
+def run_retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append to OUTPUT the retractions of logged reviews that a complete crawl no longer lists."""
+    inputs = ((CRAWLS, args.crawls), (FETCHES, args.fetches), (REVIEW_LOG, args.source))
+    DeletionFeed(spark, args.output).update(*(read_parquet(spark, *table) for table in inputs))
+
+
 def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest and screen fetched pages and serve the statistics, as one batch job."""
     fetches = read_parquet(spark, FETCHES, args.source)
@@ -156,7 +179,8 @@ def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.topic:
         wait(publishing.publish_reviews(_reviews(spark, args), topics, job, args.topic))
     else:
-        wait(*publishing.publish_statistics(_files(spark, args, STATS_MESSAGES), topics, job))
+        messages = _files(spark, args, STATS_MESSAGES)
+        wait(*publishing.publish_statistics(messages, topics, job, args.feeds or FEEDS))
 
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,12 +200,17 @@ COMMANDS = {
     "ingest": (run_ingest, ("--source", "--output", "--courses")),
     "screen": (run_screen, (*STREAM, "--output", *RULE)),
     "aggregate": (run_aggregate, (*STREAM, "--screened", "--output", "--now")),
-    "expire": (run_expire, (*STREAM, "--screened", "--output", "--now")),
-    "serve": (run_serve, (*STREAM, "--serving")),
+    "expire": (run_expire, (*STREAM, "--screened", "--output", "--now", "--feed")),
+    "serve": (run_serve, (*STREAM, "--serving", "--feeds")),
     "chain": (run_whole_chain, (*STREAM, "--output", "--serving", "--now", *RULE)),
+    "expire-chain": (
+        run_expire_chain,
+        (*STREAM, "--output", "--serving", "--now", "--feed", "--feeds", *RULE),
+    ),
+    "retract": (run_retract, ("--source", "--crawls", "--fetches", "--output")),
     "backfill": (run_backfill, ("--source", "--output", "--serving", "--now", *RULE)),
     "train": (run_train, ("--source", "--verdicts", "--output", "--now", "--fraud-percent")),
-    "publish": (run_publish, (*STREAM, "--screened", "--topic")),
+    "publish": (run_publish, (*STREAM, "--screened", "--topic", "--feeds")),
     "query": (run_query, ("name", "--data", "--save")),
 }
 
@@ -202,7 +231,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (run, options) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, screened=False)
+        command.set_defaults(run=run, screened=False, feeds=None)
         for option in options:
             command.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(arguments)
@@ -213,21 +242,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _job(args: argparse.Namespace) -> Job:
-    return Job(args.job_id, args.state, args.interval)
+    slack = timedelta(minutes=args.slack_minutes)
+    by_partition = args.order_by_partition or args.source.startswith(TOPIC_PREFIX)
+    return Job(args.job_id, args.state, args.interval, slack, args.batch_bytes, by_partition)
 
 
 def _now(args: argparse.Namespace) -> datetime:
     return args.now or datetime.now(timezone.utc)
 
 
-def _limits(args: argparse.Namespace) -> dict[str, str]:
-    return {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
-
-
 def _files(spark: SparkSession, args: argparse.Namespace, schema: str) -> DataFrame:
     if LoadLog.is_at(spark, args.source):
-        return LoadLog(spark, args.source, schema).stream(**_limits(args))
-    return stream_files(spark, args.source, schema, **_limits(args))
+        return LoadLog(spark, args.source, schema).stream()
+    return stream_files(spark, args.source, schema)
 
 
 def _reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -235,7 +262,7 @@ def _reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         topic = args.source.removeprefix(TOPIC_PREFIX)
         return publishing.consume_reviews(_topics(spark, args), topic)
     if args.screened:
-        return stream_valid(spark, args.source, **_limits(args))
+        return stream_valid(spark, args.source)
     return _files(spark, args, REVIEW_LOG)
 
 
@@ -252,8 +279,11 @@ def _rule(spark: SparkSession, args: argparse.Namespace) -> ScreeningRule:
     return partial(screen, fraud_percent=args.fraud_percent, bucket=bucket)
 
 
-def _tables(spark: SparkSession, args: argparse.Namespace) -> ServingTables:
+def _tables(
+    spark: SparkSession, args: argparse.Namespace, usual_feeds: Sequence[str] = FEEDS
+) -> ServingTables:
+    feeds = args.feeds or usual_feeds
     if not args.serving.startswith("jdbc:"):
-        return ParquetTables(spark, args.serving)
+        return ParquetTables(spark, args.serving, feeds)
     properties = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
-    return DatabaseTables(spark, args.serving, properties)
+    return DatabaseTables(spark, args.serving, properties, feeds=feeds)

@@ -26,10 +26,11 @@ IS_REVIEW = f"{_IS_PLACED} AND rating IS NOT NULL AND {IS_UNSIGNED_NUMBER}"
 
 HAS_PLAUSIBLE_TIME = f"created >= {EPOCH_SQL} AND created <= arrived_at"
 
+LOG_POSITION = ("record_id", "source_partition", "arrived_at")
+
 # What statistics need of a record. Selected ahead of ``foreachBatch``, it prunes the scan.
 RATED_RECORD = (
-    "record_id",
-    "arrived_at",
+    *LOG_POSITION,
     "review_id",
     "rating",
     "created",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from starledger.functions.ratings import STAR_TEXTS
 from starledger.operators import stats
 from starledger.operators.dedup import last_per_key
 from starledger.operators.running import Total, running
-from starledger.schemas import LIFETIME_FEED, RECENT_FEED, STATISTIC_COLUMNS
+from starledger.schemas import FEEDS, LIFETIME_FEED, RECENT_FEED, STATISTIC_COLUMNS
 from starledger.scratch import materialize
 
 FEED_KEY = ("feed", "course_id")
@@ -36,9 +38,10 @@ def as_messages(statistics: DataFrame, update_id: int) -> DataFrame:
     )
 
 
-def latest_messages(messages: DataFrame) -> DataFrame:
-    """The message to serve per known feed and course. An average that isn't finite is null."""
-    known = messages.where(IS_KNOWN_FEED).selectExpr("feed", *STATISTIC_COLUMNS, "update_id")
+def latest_messages(messages: DataFrame, feeds: Collection[str] = FEEDS) -> DataFrame:
+    """The message to serve per listed feed and course. An average that isn't finite is null."""
+    listed = messages.where(F.col("feed").isin(*feeds))
+    known = listed.select("feed", *STATISTIC_COLUMNS, "update_id")
     average = F.expr(f"IF({_AVERAGE_IS_FINITE}, average_rating, NULL)")
     return last_per_key(known, FEED_KEY, "update_id").withColumn("average_rating", average)
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starledger.functions.clock import EPOCH_SQL, RECENT_WINDOWS, epoch_day, instant
 from starledger.functions.records import HAS_PLAUSIBLE_TIME
-from starledger.functions.sql import named
+from starledger.functions.sql import as_column, named
 from starledger.operators.running import Total, running
 
 GRACE_DAYS = (0, 1, 7, 30, 90)
@@ -17,23 +17,25 @@ GRACE_DAYS = (0, 1, 7, 30, 90)
 _PARTITION = ("source_partition",)
 
 
-def with_event_time(log: DataFrame, now: datetime, time: str = "created") -> DataFrame:
+def with_event_time(log: DataFrame, now: datetime, time: Column | str = "created") -> DataFrame:
     """Add ``event_time`` and its ``origin`` to every record of a table or stream.
 
-    It is the column ``time`` unless that is missing or before the epoch. Then it is the last sound
-    time in the same source partition (``previous``), or ``now`` if there is none yet (``clock``).
-    A stream has no earlier rows at hand and always falls back to the clock.
+    It is ``time``, a column's name or any ``Column``, unless that is missing or before the epoch.
+    The origin is then that name, or ``rule``. Otherwise it is the last sound time in the same
+    source partition (``previous``), or ``now`` if there is none yet (``clock``). A stream has no
+    earlier rows at hand and always falls back to the clock.
     """
-    sound = f"{time} >= {EPOCH_SQL}"
-    own = f"IF({sound}, struct(record_id, {time} AS time), NULL)"
+    sound, name = f"_time >= {EPOCH_SQL}", time if isinstance(time, str) else "rule"
+    own = f"IF({sound}, struct(record_id, _time AS time), NULL)"
+    ruled = log.withColumn("_time", as_column(time))
     if log.isStreaming:
-        timed = log.selectExpr("*", f"{own} AS last_sound")
+        timed = ruled.selectExpr("*", f"{own} AS last_sound")
     else:
-        timed = running(log, ["record_id"], {"last_sound": Total("max", own, _PARTITION)})
+        timed = running(ruled, ["record_id"], {"last_sound": Total("max", own, _PARTITION)})
     return timed.selectExpr(
         *log.columns,
         f"coalesce(last_sound.time, {instant(now)}) AS event_time",
-        f"IF({sound}, '{time}', IF(last_sound IS NULL, 'clock', 'previous')) AS origin",
+        f"IF({sound}, '{name}', IF(last_sound IS NULL, 'clock', 'previous')) AS origin",
     )
 
 

@@ -21,6 +21,9 @@ from starledger.operators import stats
 from starledger.schemas import LIFETIME_FEED, RECENT_FEED
 from starledger.session import shuffle_width
 
+# The feeds in which a record counts, by whether it ``is_recent``.
+COVERING_FEEDS = f"slice(array('{LIFETIME_FEED}', '{RECENT_FEED}'), 1, IF(is_recent, 2, 1))"
+
 
 def fresh_reviews(
     log: DataFrame,
@@ -56,8 +59,12 @@ def feed_stats(
     tallies = stats.record_tallies(log, is_recent=windows.is_current("created", now))
     if not log.isStreaming:
         tallies = stats.merge_by_title(tallies, "is_recent")
-    feeds = f"IF(is_recent, array('{LIFETIME_FEED}', '{RECENT_FEED}'), array('{LIFETIME_FEED}'))"
-    merged = stats.merge(tallies.selectExpr("*", f"explode({feeds}) AS feed"), "feed")
+    return stats_per_feed(tallies)
+
+
+def stats_per_feed(tallies: DataFrame) -> DataFrame:
+    """Lifetime and recent statistics from tallies that each are marked ``is_recent`` or not."""
+    merged = stats.merge(tallies.selectExpr("*", f"explode({COVERING_FEEDS}) AS feed"), "feed")
     return stats.as_statistics(merged, ["feed", "course_id"])
 
 
@@ -81,13 +88,14 @@ def window_tallies(
         last_start=f"{floor_div(epoch_day('created'), step)} * {step}",
     ).where("first_start <= last_start")
     panes = stats.merge_by_title(records, "first_start", "last_start")
-    runs = _tallies_at_changes(panes, step, span=(size - 1) // step * step)
+    may_leave_early = open_at != "created" or size % step > 0
+    runs = _tallies_at_changes(panes, step, (size - 1) // step * step, may_leave_early)
     return runs.selectExpr(
         "*", f"explode(sequence(day, next_change - {step}, {step})) AS start_day"
     ).selectExpr(*stats.TALLY_COLUMNS, f"{midnight('start_day')} AS window_start")
 
 
-def _tallies_at_changes(panes: DataFrame, step: int, span: int) -> DataFrame:
+def _tallies_at_changes(panes: DataFrame, step: int, span: int, may_leave_early: bool) -> DataFrame:
     """The tally of each non-empty window that starts on a ``day`` when a pane enters or leaves.
 
     Counts are running totals of what enters and leaves, and the newest pane is the last to leave.
@@ -124,14 +132,14 @@ def _tallies_at_changes(panes: DataFrame, step: int, span: int) -> DataFrame:
         last=f"max(last) {frame}",
         staying=f"filter({listed}, pane -> pane.last_start >= day)",
     )
-    return (
-        changes.select("course_id", "day", *in_window)
-        .where("panes > 0")
-        .selectExpr(
-            "*",
-            "aggregate(staying.sum_rating, rated, (total, part) -> total + part) AS sum_rating",
-            "inline(array(greatest(last, array_max(staying.last))))",
-        )
+    tallies = changes.select("course_id", "day", *in_window).where("panes > 0")
+    if not may_leave_early:
+        # With no use for the lists, Spark prunes them from the aggregation and the window.
+        return tallies.selectExpr("*", "rated AS sum_rating", "last.*")
+    return tallies.selectExpr(
+        "*",
+        "aggregate(staying.sum_rating, rated, (total, part) -> total + part) AS sum_rating",
+        "inline(array(greatest(last, array_max(staying.last))))",
     )
 
 

@@ -6,9 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from starledger.functions.clock import RECENT_WINDOWS, epoch_day, midnight
+from starledger.operators import stats
 from starledger.operators.feeds import as_messages
 from starledger.operators.screening import IS_VALID, ScreeningRule, screen
-from starledger.operators.windows import feed_stats
+from starledger.operators.windows import stats_per_feed
 from starledger.plans.ingest import INGESTED_REVIEWS, PageIngest
 from starledger.sources.serving import ServingTables
 from starledger.sources.stored import LoadLog
@@ -24,15 +26,20 @@ def backfill(
     """Ingest new pages, screen them into ``folder``, and serve the valid reviews' statistics.
 
     Every stage skips the loads that it has finished, and the last one writes whole statistics. A
-    rerun after a stop at any point thus counts nothing twice.
+    rerun after a stop at any point thus counts nothing twice. Each load is reduced to daily tallies
+    once, so a later run doesn't read its records again.
     """
     spark = fetches.sparkSession
     ingest = PageIngest(spark, folder)
     ingest.run(fetches)
 
     screened = LoadLog(spark, f"{folder}/screened", f"{INGESTED_REVIEWS}, route string", ["route"])
-    for load in sorted(set(ingest.reviews.loads()) - set(screened.loads())):
+    days = LoadLog(spark, f"{folder}/days", f"{stats.TALLY}, day int")
+    for load in sorted(set(ingest.reviews.loads()) - set(days.loads())):
         screened.append(load, rule(ingest.reviews.read(load)))
+        valid = screened.read(load).where(IS_VALID)
+        days.append(load, stats.tally(valid, day=epoch_day("created")))
 
-    statistics = feed_stats(screened.read().where(IS_VALID), now)
-    tables.upsert(as_messages(statistics, update_id=len(screened.loads())))
+    is_recent = RECENT_WINDOWS.is_current(midnight("day"), now)
+    statistics = stats_per_feed(days.read().selectExpr("*", f"{is_recent} AS is_recent"))
+    tables.upsert(as_messages(statistics, update_id=len(days.loads())))

@@ -11,8 +11,6 @@ from starledger.scratch import materialize, working_tables
 from starledger.sources.service import ReviewService
 from starledger.sources.stored import LoadLog
 
-MAX_PASSES = 5
-
 REPLIES = f"{FETCHES}, outcome string, total_count bigint, result_count int"
 GIVEN_UP = "crawl_id bigint, page_no int, course_id bigint, attempts bigint, last_status int"
 
@@ -27,22 +25,20 @@ def given_up_pages(spark: SparkSession, folder: str) -> LoadLog:
     return LoadLog(spark, f"{folder}/given_up", GIVEN_UP)
 
 
-def fetch_pages(
-    plan: DataFrame, service: ReviewService, folder: str, max_passes: int = MAX_PASSES
-) -> DataFrame:
+def fetch_pages(plan: DataFrame, service: ReviewService, folder: str) -> DataFrame:
     """Request each planned page until a reply is good, and return every page's progress.
 
-    A pass requests all open pages in parallel and lands the replies. Pages with no reply, an error
-    status or an unreadable body stay open for the next pass. They are given up after ``max_passes``
-    or once the service has nothing more to offer. The landed replies are the job's only state, so
-    a restart asks for the open pages alone.
+    A pass offers all open pages to the service and lands its replies. Pages with no reply, an error
+    status or an unreadable body stay open for the next pass. They are given up only once the
+    service has nothing more to offer. The landed replies are the job's only state, so a restart
+    asks for the open pages alone.
     """
     landed = landed_replies(plan.sparkSession, folder)
-    progress = materialize(planning.page_progress(plan, landed.read()))
-    for _ in range(max_passes):
-        if not _land_replies(progress.where("fetch_id IS NULL"), service, landed):
-            break
-        progress = materialize(planning.page_progress(plan, landed.read()))
+    at_start = planning.page_progress(plan, landed.read())
+    progress = materialize(at_start.selectExpr("*", "attempts AS earlier_attempts"))
+    resumed = progress.select(*plan.columns, "earlier_attempts")
+    while _land_replies(progress.where("fetch_id IS NULL"), service, landed):
+        progress = materialize(planning.page_progress(resumed, landed.read()))
 
     given_up = given_up_pages(plan.sparkSession, folder)
     still_open = progress.where("fetch_id IS NULL").selectExpr(*given_up.read().columns)
@@ -50,18 +46,16 @@ def fetch_pages(
     return progress.selectExpr("*", "IF(fetch_id IS NULL, 'failed', 'fetched') AS status")
 
 
-def crawl(
-    crawls: DataFrame, service: ReviewService, folder: str, max_passes: int = MAX_PASSES
-) -> DataFrame:
+def crawl(crawls: DataFrame, service: ReviewService, folder: str) -> DataFrame:
     """Probe each course's number of reviews, fetch all its pages, and report on each crawl.
 
     ``crawls`` has ``crawl_id``, ``course_id`` and ``page_size``. A crawl's ``status`` is
     ``unreachable`` if no probe succeeded, else ``complete`` or ``partial``.
     """
-    probes = fetch_pages(planning.probe_plan(crawls), service, f"{folder}/probes", max_passes)
+    probes = fetch_pages(planning.probe_plan(crawls), service, f"{folder}/probes")
     counts = probes.selectExpr("crawl_id", "try_cast(total_count AS INT) AS reported_count")
     counted = crawls.select("crawl_id", "course_id", "page_size").join(counts, "crawl_id")
-    progress = fetch_pages(planning.page_plan(counted), service, folder, max_passes)
+    progress = fetch_pages(planning.page_plan(counted), service, folder)
     return planning.crawl_summary(counted, progress)
 
 

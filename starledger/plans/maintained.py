@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.functions.clock import micros, utc_date
 from starledger.functions.records import IS_REVIEW, NESTED_REVIEW
-from starledger.operators import feeds, moderation, pages, stats, versions, windows
+from starledger.operators import deletions, feeds, moderation, pages, stats, versions, windows
 from starledger.operators.dedup import last_per_key
 from starledger.schemas import REVIEW, REVIEW_LOG, STATISTIC
+from starledger.scratch import working_tables
 from starledger.sources.stored import LoadLog, StoredTable
 
 
@@ -125,3 +126,21 @@ class CorrectionFeed:
     def read(self) -> DataFrame:
         """All corrections so far."""
         return self._feed.read()
+
+
+class DeletionFeed:
+    """Reversed records that take deleted reviews back out of the statistics."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._feed = LoadLog(spark, path, f"{REVIEW_LOG}, crawl_id bigint")
+
+    def update(self, crawls: DataFrame, fetches: DataFrame, log: DataFrame) -> None:
+        """Append the retractions that the crawls call for, and that have not been sent."""
+        with working_tables(log.sparkSession):
+            due = deletions.retractions(log, deletions.deleted_reviews(crawls, fetches, log))
+            unsent = due.join(self.read(), "record_id", "left_anti")
+            self._feed.append(self._feed.next_load(), unsent)
+
+    def read(self) -> DataFrame:
+        """All retractions so far, each with the id of the record that it reverses and its crawl."""
+        return self._feed.read()

@@ -10,7 +10,7 @@ from starledger.functions.records import FLAT_REVIEW
 from starledger.operators import crawls, pages
 from starledger.plans import crawl
 from starledger.plans.ingest import PageIngest, rejected_results
-from starledger.plans.maintained import KnownReviews
+from starledger.plans.maintained import DeletionFeed, KnownReviews
 from starledger.plans.splitting import store
 from starledger.queries import REPORT_TIME, new_job
 from starledger.session import new_run_folder
@@ -119,3 +119,12 @@ def merge_recrawled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     known = KnownReviews(spark, new_run_folder(spark, "known-reviews"), log)
     known.merge_pages("pages", read_table(spark, data_dir, "api_fetches"))
     return known.read().select("review_id", "action", "course_id", "rating", "created", "modified")
+
+
+def retract_deleted_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review and rating, the retractions sent because a complete crawl no longer lists it."""
+    feed = DeletionFeed(spark, new_run_folder(spark, "deletions"))
+    inputs = (read_table(spark, data_dir, name) for name in ("crawls", "api_fetches", "reviews"))
+    feed.update(*inputs)
+    sent = feed.read().groupBy("course_id", "review_id", "rating", "crawl_id").count()
+    return sent.withColumnRenamed("count", "retractions")

@@ -1,6 +1,6 @@
 """The crawl plans, audits and ingest results in DuckDB SQL."""
 
-from starledger.queries.common_sql import NOW, UNSIGNED, in_utc
+from starledger.queries.common_sql import COUNTABLE, NOW, UNSIGNED, WEIGHT, in_utc
 
 _FETCHES = in_utc("api_fetches", "fetched_at")
 
@@ -115,6 +115,23 @@ SELECT crawl_id, course_id, reported_count, coalesce(pages, 0) AS good_pages,
 FROM crawls LEFT JOIN used USING (crawl_id) LEFT JOIN ids USING (crawl_id)
 """
 
+RETRACTED_DELETIONS = f"""
+WITH complete AS (
+    SELECT * FROM {in_utc("crawls", "started_at")} AS crawl
+    WHERE crawl_id IN (SELECT crawl_id FROM ({CRAWL_COMPLETENESS}) WHERE missing = 0)
+      AND NOT EXISTS (
+        FROM {_GOOD_PAGES} WHERE crawl_id = crawl.crawl_id AND total_count <> crawl.reported_count)
+    QUALIFY row_number() OVER (PARTITION BY course_id ORDER BY started_at DESC, crawl_id DESC) = 1),
+listed AS (SELECT crawl_id, {_id("id")} AS review_id FROM {_results(_GOOD_PAGES)}),
+deleted AS (
+    SELECT * FROM {COUNTABLE} JOIN complete USING (course_id)
+    ANTI JOIN listed USING (crawl_id, review_id)
+    QUALIFY min(arrived_at) OVER (PARTITION BY course_id, review_id) < started_at)
+SELECT course_id, review_id, '-' || ltrim(rating, '-') AS rating, crawl_id,
+    sum(weight)::BIGINT AS retractions
+FROM (SELECT *, {WEIGHT} AS weight FROM deleted) GROUP BY 1, 2, 3, 4 HAVING retractions > 0
+"""
+
 RECRAWL_PRIORITIES = f"""
 WITH activity AS (
     SELECT course_id, count(DISTINCT review_id) AS recent_reviews FROM {UNSIGNED}

@@ -94,6 +94,5 @@ def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     job, folder = new_job(spark, "verdict-matching")
     log = stream_table(spark, data_dir, "reviews")
     verdicts = stream_table(spark, data_dir, "fraud_labels")
-    history = read_table(spark, data_dir, "reviews")
-    wait(start_verdict_matching(log, verdicts, f"{folder}/pairs", job, history))
-    return read_parquet(spark, MATCHED_VERDICTS, f"{folder}/pairs")
+    wait(start_verdict_matching(log, verdicts, f"{folder}/pairs", job))
+    return LoadLog(spark, f"{folder}/pairs", MATCHED_VERDICTS).read()

@@ -4,12 +4,14 @@ from starledger.queries.common_sql import (
     COUNTABLE,
     COUNTS,
     STAR_TEXTS,
+    UNSIGNED,
     in_utc,
     per_feed,
     with_bucket,
 )
 from starledger.queries.crawling_sql import INGESTED_REVIEWS
 from starledger.queries.statistics_sql import RECENT_STATS
+from starledger.queries.streams_sql import expiring_stats
 
 SERVED = f"""(
     SELECT 'long-term-stats' AS feed, * FROM {in_utc("served_lifetime", "last_review_time")}
@@ -29,6 +31,11 @@ QUALIFY row_number() OVER (PARTITION BY feed, course_id ORDER BY update_id DESC
 
 SERVED_FROM_REVIEWS = per_feed(f"{with_bucket(COUNTABLE)} WHERE is_valid")
 
+SERVED_EXPIRING_STATS = f"""
+SELECT 'recent-stats-low-api' AS feed, *
+FROM ({expiring_stats(f"(SELECT * FROM {with_bucket(UNSIGNED)} WHERE is_valid)")})
+"""
+
 _INGESTED_LOG = f"""(
     SELECT *, row_number() OVER (ORDER BY crawl_id, seq) AS record_id,
         struct_pack(title := user_title, name := user_name, display_name := user_display_name)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.functions.records import IS_COUNTABLE, RATED_RECORD
 from starledger.operators import changelogs, expiry, screening, stats, trends, versions, windows
+from starledger.operators.keyed import stats_by_rules
 from starledger.plans.maintained import DailyTable, LifetimeTable
 from starledger.queries import REPORT_TIME, arrival_loads
 from starledger.session import new_run_folder
@@ -104,3 +105,15 @@ def top_courses(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME)
 def stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating totals by course and month, with subtotals and a total for the site."""
     return stats.stats_rollup(read_table(spark, data_dir, "reviews"))
+
+
+def stats_by_caller_rules(
+    spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME
+) -> DataFrame:
+    """Lifetime and recent figures per reviewer name, timed by each review's last change."""
+    return stats_by_rules(
+        read_table(spark, data_dir, "reviews"),
+        now,
+        key="trim(reviewer.display_name)",
+        time="IF(modified <= arrived_at, modified, NULL)",
+    )

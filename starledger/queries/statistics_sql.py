@@ -130,3 +130,17 @@ SELECT ['course_month', 'course', 'month', 'all'][grouping(course_id, review_mon
 FROM (SELECT *, date_trunc('month', created)::DATE AS review_month FROM {COUNTABLE})
 GROUP BY CUBE (course_id, review_month) HAVING count(*) > 0
 """
+
+STATS_BY_REVIEWER = f"""
+WITH timed AS (
+    SELECT record_id, coalesce(
+        last_value(IF(modified BETWEEN {EPOCH} AND arrived_at, modified, NULL) IGNORE NULLS)
+            OVER (PARTITION BY source_partition ORDER BY record_id), {NOW}) AS event_time
+    FROM {LOG})
+SELECT feed, trim(reviewer.display_name, ' ') AS group_key, {average_and_counts()},
+    max(event_time) AS last_event_time, {signed_sum()} AS sum_rating
+FROM {COUNTABLE} JOIN timed USING (record_id), unnest(['long-term-stats', 'recent-stats']) f(feed)
+WHERE group_key IS NOT NULL AND (feed = 'long-term-stats'
+    OR event_time >= TIMESTAMP '2025-04-01' AND event_time < TIMESTAMP '2025-07-01')
+GROUP BY 1, 2
+"""

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.functions.sql import named
 from starledger.queries import REPORT_TIME, new_job
-from starledger.schemas import REVIEW_LOG, STATISTIC, STATISTIC_COLUMNS, STATS_MESSAGES
+from starledger.schemas import REVIEW_LOG, STATISTIC, STATISTIC_COLUMNS
 from starledger.sources.feed import StatsFeed
 from starledger.sources.folders import read_parquet
 from starledger.sources.stored import LoadLog, StoredTable
 from starledger.sources.tables import read_table, stream_table
-from starledger.sources.topics import FolderTopics
-from starledger.streaming import edits, expiry, publishing, records, totals, windows
+from starledger.streaming import edits, expiry, records, totals, windows
 from starledger.streaming.job import wait
 
 _FIGURES = STATISTIC_COLUMNS[1:]
@@ -70,9 +69,9 @@ def stream_recent_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_changelog_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifetime feed with one message per changed course and day of arrival."""
     job, folder = new_job(spark, "daily-changelog")
-    feed = StatsFeed(spark, f"{folder}/feeds", windows.DAILY_COLUMNS)
+    feed = windows.daily_feed(spark, f"{folder}/feed")
     wait(windows.start_daily_changelog(stream_table(spark, data_dir, "reviews"), feed, job))
-    return feed.latest("publish_day").selectExpr("course_key", "publish_day", *STATISTIC_COLUMNS)
+    return feed.read().drop("last_record_id")
 
 
 def stream_ttl_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def stream_edit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     job, folder = new_job(spark, "edits")
     log = stream_table(spark, data_dir, "reviews")
     wait(edits.start_edit_corrections(log, f"{folder}/corrections", job))
-    return read_parquet(spark, edits.CORRECTIONS, f"{folder}/corrections")
+    return LoadLog(spark, f"{folder}/corrections", edits.CORRECTIONS).read()
 
 
 def stream_review_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,28 +127,3 @@ def stream_review_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     archive = read_parquet(spark, records.ARCHIVED_RECORDS, f"{folder}/archive")
     return archive.groupBy("arrival_month", "source_partition").agg(*figures)
-
-
-def publish_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and course, the messages that consumers decoded after a round trip.
-
-    The topics are folders here. The same functions take ``KafkaTopics`` for a real broker.
-    """
-    job, folder = new_job(spark, "publishing")
-    topics = FolderTopics(spark, f"{folder}/broker")
-    wait(
-        publishing.publish_reviews(stream_table(spark, data_dir, "reviews"), topics, job),
-        *publishing.publish_statistics(stream_table(spark, data_dir, "stats_updates"), topics, job),
-    )
-    wait(
-        job.append("consume-reviews", publishing.consume_reviews(topics), f"{folder}/reviews"),
-        job.append("consume-stats", publishing.consume_statistics(topics), f"{folder}/stats"),
-    )
-    reviews = read_parquet(spark, REVIEW_LOG, f"{folder}/reviews")
-    statistics = read_parquet(spark, STATS_MESSAGES, f"{folder}/stats")
-    return (
-        reviews.selectExpr(f"'{publishing.REVIEW_TOPIC}' AS topic", "course_id", "created")
-        .union(statistics.select("feed", "course_id", "last_review_time"))
-        .groupBy("topic", "course_id")
-        .agg(*named(messages="count(*)", last_review_time="max(created)"))
-    )

@@ -2,11 +2,9 @@
 
 from starledger.queries.common_sql import (
     COUNTABLE,
-    IS_COMPLETE,
     LOG,
     NOW,
     UNSIGNED,
-    in_utc,
     per_feed,
     statistic,
 )
@@ -40,8 +38,10 @@ FROM {COUNTABLE} WINDOW so_far AS (PARTITION BY course_id ORDER BY arrived_at::D
 QUALIFY row_number() OVER (PARTITION BY course_id, arrived_at::DATE) = 1
 """
 
-_ADMITTED = f"""(
-    WITH RECURSIVE live AS (SELECT * FROM {UNSIGNED} WHERE arrived_at <= created + INTERVAL 90 DAY),
+
+def _admitted(reviews: str) -> str:
+    return f"""(
+    WITH RECURSIVE live AS (SELECT * FROM {reviews} WHERE arrived_at <= created + INTERVAL 90 DAY),
     winners AS (
         SELECT review_id, min(record_id) AS won, arg_min(created, record_id) AS since
         FROM live GROUP BY review_id
@@ -52,6 +52,15 @@ _ADMITTED = f"""(
     SELECT *, created + INTERVAL 90 DAY AS expiry FROM live
     WHERE record_id IN (SELECT won FROM winners))"""
 
+
+def expiring_stats(reviews: str) -> str:
+    """Each course's statistic over those of ``reviews`` that were admitted and have not expired."""
+    unexpired = statistic(f"FILTER (expiry >= {NOW})")
+    return f"SELECT course_id, {unexpired} FROM {_admitted(reviews)} GROUP BY course_id"
+
+
+_ADMITTED = _admitted(UNSIGNED)
+
 ADMITTED_RECORDS = f"SELECT record_id, review_id, course_id, rating, created FROM {_ADMITTED}"
 
 SIGNED_RECORDS = f"""
@@ -62,9 +71,7 @@ SELECT record_id, 'retract', review_id, course_id, '-' || rating, created, expir
 FROM {_ADMITTED} WHERE expiry < {NOW}
 """
 
-EXPIRING_STATS = f"""
-SELECT course_id, {statistic(f"FILTER (expiry >= {NOW})")} FROM {_ADMITTED} GROUP BY course_id
-"""
+EXPIRING_STATS = expiring_stats(UNSIGNED)
 
 EDIT_CORRECTIONS = f"""
 WITH takeovers AS (
@@ -86,13 +93,3 @@ SELECT date_trunc('month', arrived_at)::DATE AS arrival_month, source_partition,
     coalesce(sum(length(content)), 0)::BIGINT AS content_chars
 FROM {LOG} GROUP BY 1, 2
 """
-
-CONSUMED_MESSAGES = f"""
-SELECT 'reviews' AS topic, course_id, count(*) AS messages,
-    date_trunc('millisecond', max(created)) AS last_review_time
-FROM {LOG} WHERE {IS_COMPLETE} GROUP BY course_id
-UNION ALL
-SELECT feed, course_id, count(*), date_trunc('millisecond', max(last_review_time))
-FROM {in_utc("stats_updates", "last_review_time")}
-WHERE feed IN ('long-term-stats', 'recent-stats') GROUP BY feed, course_id
-"""

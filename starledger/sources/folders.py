@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def scheme(spark: SparkSession, path: str) -> str:
     """The kind of file system that holds ``path``, such as ``file`` or ``hdfs``."""
     return _locate(spark, path)[1].toUri().getScheme()

@@ -14,6 +14,7 @@ from urllib.parse import urlencode
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starledger.operators.joins import lookup
 from starledger.operators.pages import PAGE_KEY
@@ -29,9 +30,10 @@ class ReviewService(Protocol):
     def reply(self, requests: DataFrame) -> DataFrame:
         """The next replies to ``requests``, laid out as ``schemas.FETCHES``.
 
-        A request has ``crawl_id``, ``course_id``, ``page_no``, ``request_path`` and the
-        ``last_fetch_id`` of the page's earlier replies. It may get several replies, which stand for
-        successive attempts, or none if asking again is of no use.
+        A request has ``crawl_id``, ``course_id``, ``page_no``, ``request_path``, the
+        ``last_fetch_id`` of the page's ``attempts`` so far, and the ``earlier_attempts`` of
+        previous runs among them. It may get several replies, which stand for successive attempts,
+        or none. A crawl goes on until no request gets any.
         """
 
 
@@ -64,14 +66,18 @@ def http_get(url: str, timeout: float = 30.0) -> tuple[int, str]:
 class HttpService:
     """Fetches pages from the executors at a polite pace.
 
-    At most ``connections`` requests run at once, however large the cluster is. Each connection
-    waits ``pause`` seconds after a request, and ``error_pause`` more after a failed one.
+    The requests are spread over ``connections`` tasks, which together send no more than
+    ``requests_per_second``. A connection waits ``error_pause`` seconds longer after a failure. Each
+    run tries a page up to ``max_attempts`` times. Replies come back ``chunk`` requests at a time,
+    so a crawl that is stopped loses no more than that.
     """
 
     base_url: str
     parameters: Mapping[str, str] = field(default_factory=dict)
-    connections: int = 1
-    pause: float = 0.2
+    connections: int = 8
+    requests_per_second: float = 5.0
+    max_attempts: int = 20
+    chunk: int = 2000
     error_pause: float = 0.5
     get: Callable[[str], tuple[int, str]] = http_get
 
@@ -80,18 +86,23 @@ class HttpService:
             raise ValueError(f"connections must be from 1 to {MAX_CONNECTIONS}.")
 
     def reply(self, requests: DataFrame) -> DataFrame:
-        """One reply per request. Its status and body are null if nothing came back."""
+        """One reply each for the next chunk. Its status and body are null if nothing came back."""
+        due = requests.selectExpr("*", "attempts - earlier_attempts AS tries")
+        order = ["tries", "crawl_id", F.desc("page_no")]
         return (
-            requests.select("crawl_id", "course_id", "page_no", "request_path")
-            .repartition(self.connections, *PAGE_KEY)
-            .sortWithinPartitions(list(PAGE_KEY), ascending=[True, False])
+            due.where(f"tries < {self.max_attempts}")
+            .orderBy(*order)
+            .limit(self.chunk)
+            .repartition(self.connections)
+            .sortWithinPartitions(*order)
+            .select("crawl_id", "course_id", "page_no", "request_path")
             .mapInPandas(self._fetch, FETCHES)
         )
 
     def _fetch(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         connection = TaskContext.get().partitionId()
         extra = f"&{urlencode(self.parameters)}" if self.parameters else ""
-        sent_at = 0
+        pause, sent_at = self.connections / self.requests_per_second, 0
         for requests in batches:
             for request in requests.to_dict("records"):
                 sent_at = max(sent_at + 1, time.time_ns() // 1000)
@@ -106,4 +117,4 @@ class HttpService:
                     "body": body,
                 }
                 yield pd.DataFrame([request | reply])
-                time.sleep(self.pause if status == 200 else self.pause + self.error_pause)
+                time.sleep(pause if status == 200 else pause + self.error_pause)

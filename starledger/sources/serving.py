@@ -6,18 +6,18 @@ one. Repeats, replays and batching therefore can't change what is served.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from functools import reduce
 from typing import Protocol
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starledger.operators.feeds import by_feed
 from starledger.schemas import FEEDS, STATISTIC, STATISTIC_TYPES
 from starledger.scratch import materialize
 from starledger.session import is_local
@@ -30,7 +30,9 @@ _COLUMN_TYPES = {**STATISTIC_TYPES, "update_id": "bigint"}
 
 
 class ServingTables(Protocol):
-    """Where statistics are served from."""
+    """Where statistics are served from. Messages of other than the listed ``feeds`` are skipped."""
+
+    feeds: Sequence[str]
 
     def upsert(self, messages: DataFrame) -> None:
         """Apply at most one message per feed and course, creating missing tables."""
@@ -43,7 +45,7 @@ class DatabaseTables:
     """Serving tables in a SQL database, named after their feeds with an optional ``prefix``.
 
     Executors load a batch into a staging table over ``connections`` parallel connections. The
-    database then applies it to both serving tables in one transaction.
+    database then applies it to all serving tables in one transaction.
     """
 
     def __init__(
@@ -53,14 +55,14 @@ class DatabaseTables:
         properties: Mapping[str, str] | None = None,
         connections: int = 3,
         prefix: str = "",
+        feeds: Sequence[str] = FEEDS,
     ) -> None:
-        if not re.fullmatch(r"[\w-]*", prefix):
-            raise ValueError("A table prefix takes letters, digits, '_' and '-'.")
+        self.feeds = feeds
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
         self._connections = connections
-        self._tables = {feed: prefix + feed for feed in FEEDS}
+        self._tables = {feed: prefix + feed for feed in feeds}
         self._is_postgres = url.startswith("jdbc:postgresql:")
 
     def upsert(self, messages: DataFrame) -> None:
@@ -70,6 +72,8 @@ class DatabaseTables:
         self._execute([f"CREATE TABLE {staging} ({staging_definitions(self._is_postgres)})"])
         try:
             rows = messages.selectExpr("feed", *_COLUMN_TYPES).repartition(self._connections)
+            # Spark's own uuid() would give a retried task the same values again.
+            rows = rows.selectExpr("*", "reflect('java.util.UUID', 'randomUUID') AS staged_id")
             rows.write.jdbc(self._url, staging, "append", self._properties)
             self._execute([f'CREATE INDEX {staging}_key ON {staging} ("course_id", "feed")'])
             self._execute(upsert_statements(staging, self._tables, self._is_postgres))
@@ -82,9 +86,10 @@ class DatabaseTables:
         count = self._connections
         shares = [f'ABS(MOD("course_id", {count})) = {share}' for share in range(count)]
         options = {"predicates": shares, "properties": self._properties}
-        names = self._tables.values()
-        tables = (self._spark.read.jdbc(self._url, f'"{name}"', **options) for name in names)
-        return by_feed(*tables).drop("update_id")
+        read = self._spark.read.jdbc
+        return _with_feeds(
+            {feed: read(self._url, _quoted(name), **options) for feed, name in self._tables.items()}
+        )
 
     def _create_missing_tables(self) -> None:
         missing = []
@@ -92,10 +97,11 @@ class DatabaseTables:
             catalog = connection.getMetaData()
             for name in self._tables.values():
                 with closing(catalog.getTables(None, connection.getSchema(), name, None)) as found:
-                    if not found.next():
+                    # The name is taken as a pattern, in which '_' matches any character.
+                    if name not in [found.getString("TABLE_NAME") for _ in iter(found.next, False)]:
                         missing.append(name)
         layout = f'{column_definitions(self._is_postgres)}, PRIMARY KEY ("course_id")'
-        self._execute([f'CREATE TABLE "{name}" ({layout})' for name in missing])
+        self._execute([f"CREATE TABLE {_quoted(name)} ({layout})" for name in missing])
 
     def _execute(self, statements: list[str]) -> None:
         with self._transaction() as connection, closing(connection.createStatement()) as runner:
@@ -128,9 +134,8 @@ def column_definitions(postgres: bool) -> str:
 
 
 def staging_definitions(postgres: bool) -> str:
-    """The columns of a staging table. ``staged_at`` tells a retried task's rows from the first."""
-    staged_at = '"staged_at" TIMESTAMP DEFAULT CURRENT_TIMESTAMP'
-    return f'"feed" VARCHAR(64), {column_definitions(postgres)}, {staged_at}'
+    """The columns of a staging table. ``staged_id`` tells a retried task's rows from the first."""
+    return f'"feed" VARCHAR(255), {column_definitions(postgres)}, "staged_id" VARCHAR(36)'
 
 
 def upsert_statements(staging: str, tables: Mapping[str, str], postgres: bool) -> list[str]:
@@ -140,11 +145,11 @@ def upsert_statements(staging: str, tables: Mapping[str, str], postgres: bool) -
     statements = [
         f"DELETE FROM {staging} WHERE EXISTS (SELECT 1 FROM {staging} s "
         f'WHERE s."course_id" = {staging}."course_id" AND s."feed" = {staging}."feed" '
-        f'AND s."staged_at" < {staging}."staged_at")'
+        f'AND s."staged_id" < {staging}."staged_id")'
     ]
     for feed, table_name in tables.items():
-        table = f'"{table_name}"'
-        staged = f"""FROM {staging} s WHERE s."feed" = '{feed}'"""
+        table = _quoted(table_name)
+        staged = f"""FROM {staging} s WHERE s."feed" = {_quoted(feed, "'")}"""
         insert = f"INSERT INTO {table} ({columns}) SELECT {columns} {staged}"
         if postgres:
             changed = (name for name in _COLUMN_TYPES if name != "course_id")
@@ -167,11 +172,14 @@ def upsert_statements(staging: str, tables: Mapping[str, str], postgres: bool) -
 class ParquetTables:
     """Serving tables as stored Parquet tables, for deployments without a database."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, feeds: Sequence[str] = FEEDS) -> None:
+        self.feeds = feeds
         schema = f"{STATISTIC}, update_id bigint"
         self._tables = {
-            feed: StoredTable(spark, f"{path}/{feed}", schema, ["course_id"], history=False)
-            for feed in FEEDS
+            feed: StoredTable(
+                spark, f"{path}/{quote(feed, safe='')}", schema, ["course_id"], history=False
+            )
+            for feed in feeds
         }
 
     def upsert(self, messages: DataFrame) -> None:
@@ -180,7 +188,7 @@ class ParquetTables:
         for feed, table in self._tables.items():
             served = table.read().selectExpr("course_id", "update_id AS served_id")
             not_older = (
-                messages.where(f"feed = '{feed}'")
+                messages.where(F.col("feed") == feed)
                 .join(served, "course_id", "left")
                 .where("served_id IS NULL OR update_id >= served_id")
             )
@@ -188,23 +196,35 @@ class ParquetTables:
 
     def read(self) -> DataFrame:
         """The served statistics with their ``feed``."""
-        return by_feed(*(table.read() for table in self._tables.values())).drop("update_id")
+        return _with_feeds({feed: table.read() for feed, table in self._tables.items()})
 
 
-def default_tables(spark: SparkSession, folder: str) -> ServingTables:
-    """Serving tables that belong to the run in ``folder``, for a caller who names none.
+def default_tables(spark: SparkSession, folder: str, feeds: Sequence[str] = FEEDS) -> ServingTables:
+    """SQL serving tables that belong to the run in ``folder``, for a caller who names none.
 
     They are in the database that ``spark.starledger.serving.url`` names, under a prefix of their
-    own. Without that setting, a local session gets an embedded Derby database in ``folder``. No
-    other process can reach such a database, so a cluster gets Parquet tables there instead.
+    own. Without that setting, a local session gets an embedded Derby database in ``folder``.
+
+    Raises:
+        ValueError: On a cluster without the setting, as no executor can reach an embedded database.
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     if url:
-        return DatabaseTables(spark, url, prefix=f"run-{zlib.crc32(folder.encode()):08x}-")
+        prefix = f"run-{zlib.crc32(folder.encode()):08x}-"
+        return DatabaseTables(spark, url, prefix=prefix, feeds=feeds)
     location = urlparse(folder)
     if not is_local(spark) or location.scheme not in ("", "file"):
-        return ParquetTables(spark, folder)
+        raise ValueError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach.")
     folders.create(spark, folder)
     settings = spark._jvm.java.lang.System.getProperties()
     settings.putIfAbsent("derby.stream.error.file", f"{location.path}/derby.log")
-    return DatabaseTables(spark, f"jdbc:derby:{location.path}/database;create=true")
+    return DatabaseTables(spark, f"jdbc:derby:{location.path}/database;create=true", feeds=feeds)
+
+
+def _quoted(text: str, mark: str = '"') -> str:
+    return f"{mark}{text.replace(mark, 2 * mark)}{mark}"
+
+
+def _with_feeds(tables: Mapping[str, DataFrame]) -> DataFrame:
+    named = (tables[feed].select(F.lit(feed).alias("feed"), *STATISTIC_TYPES) for feed in tables)
+    return reduce(DataFrame.union, named)

@@ -72,15 +72,15 @@ class LoadLog:
             return rows
         return last_per_key(rows, key, order).selectExpr(*rows.columns)
 
-    def stream(self, **options: str) -> DataFrame:
+    def stream(self) -> DataFrame:
         """All rows as a stream, without the ``partition_by`` columns.
 
         It may start before the first load. Spark can't take on partition columns that it did not
         see at the start, so the stream reads the files alone.
         """
         folders.create(self.spark, self.path)
-        options = {"recursiveFileLookup": "true", **options}
-        return stream_files(self.spark, self.path, self.schema, **options).drop(*self.partition_by)
+        files = stream_files(self.spark, self.path, self.schema, recursiveFileLookup="true")
+        return files.drop(*self.partition_by)
 
     def _with_load_names(self, has_any: bool) -> DataFrame:
         paths = [self.path] if has_any else []
@@ -135,15 +135,30 @@ class StoredTable:
         """The names of the loads so far, oldest first."""
         return [version.load for version in self._versions()]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later loads don't change the DataFrame."""
-        paths = self._current_paths()
-        whole = folders.read_parquet(self.spark, self.schema, *paths[:1])
-        if len(paths) < 2:
-            return whole
-        layout = f"{self.schema}, _deleted boolean, _version bigint"
-        changes = folders.read_parquet(self.spark, layout, *paths[1:])
-        return self._apply(whole, last_per_key(changes, self.key, "_version"))
+    def last_number(self) -> int:
+        """The number of the last ``numbered_load``, or -1."""
+        numbered = (re.fullmatch(r"batch-(\d+)", load) for load in self.loads())
+        return max((int(found[1]) for found in numbered if found), default=-1)
+
+    def read(self, where: str = "true") -> DataFrame:
+        """The current rows. Later loads don't change the DataFrame.
+
+        ``where`` reaches the scan. It may only depend on columns that never change for a key.
+        """
+        return self._current(lambda rows: rows.where(where))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, in columns that a key keeps.
+
+        The wanted values are written first. Spark then knows their size, and for a small batch it
+        broadcasts them, so that the rest of the table is never shuffled.
+        """
+        if not self.loads():
+            return self.read()
+        wanted = materialize(wanted.distinct())
+        return self._current(
+            lambda rows: rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+        )
 
     def merged(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``rows``, one per key, combined with the stored rows of their keys, ready to upsert.
@@ -153,8 +168,7 @@ class StoredTable:
         if not self.loads():
             return rows
         rows = materialize(rows)
-        stored = self.read().join(rows.select(*self.key), self.key, "left_semi")
-        return merge(rows.unionByName(stored))
+        return merge(rows.unionByName(self.matching(rows.select(*self.key))))
 
     def initialize(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, unless it has been started."""
@@ -170,7 +184,7 @@ class StoredTable:
 
         ``forget`` may only depend on columns that never change for a key.
         """
-        forgotten = self.read().where(forget).selectExpr(*self.key, "true AS _deleted")
+        forgotten = self.read(forget).selectExpr("*", "true AS _deleted")
         kept = rows.where(f"({forget}) IS NOT TRUE").selectExpr("*", "false AS _deleted")
         changes = kept.unionByName(forgotten, allowMissingColumns=True)
         if 0 < len(self._current_paths()) < self._rewrite_every:
@@ -178,6 +192,15 @@ class StoredTable:
         else:
             self._store(load, "whole", self._apply(self.read(), changes))
 
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        paths = self._current_paths()
+        whole = narrow(folders.read_parquet(self.spark, self.schema, *paths[:1]))
+        if len(paths) < 2:
+            return whole
+        layout = f"{self.schema}, _deleted boolean, _version bigint"
+        changes = narrow(folders.read_parquet(self.spark, layout, *paths[1:]))
+        return self._apply(whole, last_per_key(changes, self.key, "_version"))
+
     def _apply(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = whole.join(changes.select(*self.key), self.key, "left_anti")
         return changes.where("NOT _deleted").selectExpr(*whole.columns).unionByName(untouched)

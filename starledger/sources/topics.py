@@ -1,4 +1,4 @@
-"""Message topics with registered schemas: on a Kafka cluster, or as folders of files."""
+"""Message topics with registered schemas, on a Kafka cluster."""
 
 from __future__ import annotations
 
@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starledger.sources import folders
-from starledger.sources.tables import stream_files
-
 # A consumed message is a frame, as in the encoded review log, with its key.
 MESSAGES = "frame_id bigint, source_partition int, arrived_at timestamp, key string, payload binary"
 
@@ -100,41 +97,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         "CAST(key AS STRING) AS key",
         "value AS payload",
     )
-
-
-@dataclass(frozen=True)
-class FolderTopics:
-    """Topics as Parquet folders under ``path``, for running without a broker."""
-
-    spark: SparkSession
-    path: str
-    partitions: int = 3
-
-    def register(self, topic: str, schema: Mapping) -> int:
-        """Keep the schema beside the topics. Ids count the distinct schemas from 1."""
-        registry, text = f"{self.path}/schemas", json.dumps(schema)
-        ids = folders.children(self.spark, registry)
-        for schema_id in ids:
-            if folders.read_text(self.spark, f"{registry}/{schema_id}") == text:
-                return int(schema_id)
-        folders.write_text(self.spark, text, f"{registry}/{len(ids) + 1}")
-        return len(ids) + 1
-
-    def writer(self, topic: str, messages: DataFrame) -> DataStreamWriter:
-        """A writer that appends each message to the topic's folder exactly once."""
-        partition = f"pmod(hash(coalesce(key, string(position))), {self.partitions})"
-        rows = messages.selectExpr(
-            "position AS frame_id",
-            f"{partition} AS source_partition",
-            "current_timestamp() AS arrived_at",
-            "key",
-            "payload",
-        )
-        return rows.writeStream.format("parquet").option("path", self._folder(topic))
-
-    def stream(self, topic: str) -> DataFrame:
-        """The topic's committed messages from the first on."""
-        return stream_files(self.spark, self._folder(topic), MESSAGES)
-
-    def _folder(self, topic: str) -> str:
-        return f"{self.path}/topics/{topic}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +12,7 @@ from starledger.functions.records import IS_REVIEW
 from starledger.operators import peers, sketches
 from starledger.sources.stored import LoadLog, StoredTable, numbered_load
 from starledger.streaming.job import Job
+from starledger.streaming.steps import Step, each_step
 
 SUSPECT_RECORDS = f"{peers.ARRIVALS}, peer_count bigint"
 
@@ -26,22 +27,24 @@ def start_burst_screening(
     """Append the records whose rating several other reviews gave their course just before.
 
     The state is the arrivals of the last ``period``, which can still be peers of the next batch.
+    If the clock steps back by more than the job's slack, some peers are gone and the stream stops.
     """
     stage = "bursts"
     recent = job.state_table(log.sparkSession, stage, peers.ARRIVALS, ["record_id"])
 
-    def update(batch: DataFrame, batch_id: int, settled: datetime) -> None:
-        load = numbered_load(batch_id)
-        carried = recent.read().selectExpr("*", "false AS is_new")
-        arrivals = batch.selectExpr("*", "true AS is_new").unionByName(carried)
+    def update(batch: DataFrame, step: Step) -> None:
+        if step.steps_back:
+            raise step.too_late()
+        fresh = batch.select(*peers.ARRIVAL_COLUMNS)
+        carried = recent.matching(fresh.select("course_id", "rating"))
+        arrivals = fresh.selectExpr("*", "true AS is_new").unionByName(carried, True)
         crowded = peers.crowded_arrivals(arrivals, period, min_peers)
-        suspects.append(load, crowded.where("is_new").drop("is_new"))
-        still_peers = arrivals.where(f"arrived_at >= {instant(settled - period)}")
-        recent.replace(load, still_peers.drop("is_new"))
+        suspects.append(step.load, crowded.where("is_new").drop("is_new"))
+        recent.upsert(step.load, fresh, forget=f"arrived_at < {instant(step.settled - period)}")
 
     job.claim(log.sparkSession, suspects.path)
-    reviews = log.where(IS_REVIEW).select(*peers.ARRIVAL_COLUMNS)
-    return job.each_new_batch(stage, reviews, recent, update)
+    reviews = log.where(IS_REVIEW).select(*peers.ARRIVAL_COLUMNS, "source_partition")
+    return each_step(job, stage, reviews, recent, update)
 
 
 def start_busy_summary(log: DataFrame, summary: StoredTable, job: Job) -> StreamingQuery:

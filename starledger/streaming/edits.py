@@ -1,89 +1,63 @@
 """Turns edits into a retraction of the old rating plus the new one, so each review counts once.
 
-A review can be edited at any time, so its state never expires and only keyed lookups in Spark's
-state store are affordable. The key is a block of consecutive review ids: the service hands ids out
-in order, so a batch touches few blocks, each handled by one vectorised call, and a block's state
-can never exceed its size. Copies never reach that call, but all true edits of one review in a
-batch do, so bound the batch size if a review can be edited millions of times.
+The version that a record would replace is a running maximum over its review, starting from the
+stored one. It is computed in slices, so a review with any number of edits is spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starledger.functions.records import IS_REVIEW
-from starledger.functions.sql import floor_div
+from starledger.functions.records import IS_REVIEW, LOG_POSITION
+from starledger.functions.sql import named
+from starledger.operators.running import Total, running
+from starledger.scratch import materialize
+from starledger.sources.stored import LoadLog
 from starledger.streaming.job import Job
-
-IDS_PER_BLOCK = 1024
+from starledger.streaming.steps import Step, each_step
 
 CORRECTIONS = "record_id bigint, kind string, review_id bigint, course_id bigint, rating string"
 
-_CORRECTION_COLUMNS = ["record_id", "kind", "review_id", "course_id", "rating"]
-_STATE_COLUMNS = ["review_id", "modified", "course_id", "rating"]
-_STATE = """
-    review_id array<bigint>, modified array<bigint>, course_id array<bigint>, rating array<string>
-"""
+# Of two versions the later one is greater, and of equally late ones the first to arrive.
+_VERSION = "struct(modified, ~record_id AS precedence, course_id, rating)"
+_LATEST = """review_id bigint,
+    version struct<modified: timestamp, precedence: bigint, course_id: bigint, rating: string>"""
 
 
 def start_edit_corrections(log: DataFrame, path: str, job: Job) -> StreamingQuery:
     """Append the corrections of a stream to a signed feed at ``path``, exactly once."""
-    return job.append("edits", edit_corrections(log), path)
-
-
-def edit_corrections(log: DataFrame) -> DataFrame:
-    """An ``add`` for each record that is later than all before it in its review.
-
-    Unless it is the review's first, it comes with a ``retract`` of the version that it replaces.
-    Repeats and outdated versions are dropped within each task, before the shuffle.
-    """
-    versions = log.where(f"{IS_REVIEW} AND modified IS NOT NULL").selectExpr(
-        f"{floor_div('review_id', IDS_PER_BLOCK)} AS block",
-        "review_id",
-        "record_id",
-        "unix_micros(modified) AS modified",
-        "course_id",
-        "rating",
-    )
-    return (
-        versions.mapInPandas(lambda chunks: map(_candidates, chunks), versions.schema)
-        .groupBy("block")
-        .applyInPandasWithState(
-            _correct_block, CORRECTIONS, _STATE, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-
-
-def _takeovers(versions: pd.DataFrame) -> pd.DataFrame:
-    """Of versions in log order, those strictly later than all before them in their review."""
-    latest = versions.groupby("review_id")["modified"].cummax()
-    return versions[~versions.assign(latest=latest).duplicated(["review_id", "latest"])]
-
-
-def _candidates(versions: pd.DataFrame) -> pd.DataFrame:
-    return _takeovers(versions.sort_values("record_id", ignore_index=True))
-
-
-def _correct_block(
-    block: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    history = _candidates(pd.concat(map(_candidates, chunks))).assign(is_new=True)
-    if state.exists:
-        held = pd.DataFrame(dict(zip(_STATE_COLUMNS, state.get))).assign(record_id=0, is_new=False)
-        history = _takeovers(pd.concat([held, history], ignore_index=True))
-    history = history.sort_values("review_id", kind="stable")
-
-    is_replaced = history.duplicated("review_id", keep="last")
-    successors = history.record_id[history.duplicated("review_id")].to_numpy()
-    replaced = history[is_replaced]
-    retracts = replaced.assign(record_id=successors, kind="retract", rating="-" + replaced.rating)
-    adds = history[history.is_new].assign(kind="add")
-
-    if len(adds):
-        state.update(tuple(history[name][~is_replaced].tolist() for name in _STATE_COLUMNS))
-        yield pd.concat([retracts, adds])[_CORRECTION_COLUMNS]
+    spark, stage = log.sparkSession, "edits"
+    feed = LoadLog(spark, path, CORRECTIONS)
+    latest = job.state_table(spark, stage, _LATEST, ["review_id"])
+
+    def update(batch: DataFrame, step: Step) -> None:
+        taking_over = materialize(_takeovers(batch, latest.matching(batch.select("review_id"))))
+        feed.append(step.load, _corrections(taking_over))
+        newest = taking_over.groupBy("review_id").agg(*named(version="max(version)"))
+        latest.upsert(step.load, newest)
+
+    job.claim(spark, path)
+    versions = log.where(f"{IS_REVIEW} AND modified IS NOT NULL")
+    versions = versions.selectExpr(*LOG_POSITION, "review_id", f"{_VERSION} AS version")
+    return each_step(job, stage, versions, latest, update)
+
+
+def _takeovers(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that are later than all before them in their review, and the one ``replaced``."""
+    return running(
+        versions,
+        ["record_id"],
+        {"replaced": Total("max", "version", ("review_id",))},
+        inclusive=False,
+        opening=stored.withColumnRenamed("version", "replaced"),
+    ).where("replaced IS NULL OR version.modified > replaced.modified")
+
+
+def _corrections(takeovers: DataFrame) -> DataFrame:
+    """An ``add`` for each takeover, and a ``retract`` unless it is its review's first."""
+    entries = """stack(2,
+        'add', version.course_id, version.rating,
+        'retract', replaced.course_id, '-' || replaced.rating) AS (kind, course_id, rating)"""
+    listed = takeovers.selectExpr("record_id", "review_id", entries).where("rating IS NOT NULL")
+    return listed.select("record_id", "kind", "review_id", "course_id", "rating")

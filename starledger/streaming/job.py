@@ -7,16 +7,15 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starledger.functions.clock import EPOCH
 from starledger.scratch import working_tables
 from starledger.session import WRITE_SETTINGS, default_settings, shared_folder, shuffle_width
 from starledger.sources import folders
-from starledger.sources.stored import StoredTable, numbered_load
+from starledger.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -34,14 +33,19 @@ class Job:
         state_root: Where they are kept; by default inside the session's shared folder.
         interval: How often to look for new input, such as ``"1 minute"``. Without it, the job
             works off the input that is there and ends.
-        clock_slack: How far arrival times may step back from one batch to the next. State is kept
-            this much longer than it would otherwise be needed.
+        clock_slack: State is kept this much longer than an orderly arrival clock would need. After
+            a longer step back, a job looks the rest up in its own output, or else stops.
+        batch_bytes: Jobs with a state table work off a larger backlog in steps of about this size.
+        order_by_partition: Whether record ids rise only within each source partition, as those of a
+            topic do. Across partitions, records then count in the order of their batches.
     """
 
     job_id: str
     state_root: str | None = None
     interval: str | None = None
     clock_slack: timedelta = timedelta(hours=1)
+    batch_bytes: int | None = None
+    order_by_partition: bool = False
 
     def folder(self, spark: SparkSession, stage: str) -> str:
         """The folder that belongs to one stage of this job."""
@@ -97,29 +101,6 @@ class Job:
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)
         return self.start(rows.sparkSession, stage, writer)
 
-    def each_new_batch(
-        self,
-        stage: str,
-        log: DataFrame,
-        state: StoredTable,
-        update: Callable[[DataFrame, int, datetime], None],
-    ) -> StreamingQuery:
-        """Pass ``update`` each batch that ``state`` lacks, with its id and its settled time.
-
-        Nothing more will arrive before the settled time. It follows ``arrived_at`` and never
-        ``created``, so a future-dated review can't advance it. ``update`` must write its outputs
-        first and ``state`` last, as the batch's ``numbered_load``.
-        """
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            if numbered_load(batch_id) in state.loads():
-                return
-            latest = batch.selectExpr("max(unix_micros(arrived_at))").first()[0]
-            if latest is not None:
-                update(batch, batch_id, EPOCH + timedelta(microseconds=latest) - self.clock_slack)
-
-        return self.each_batch(stage, log, handle)
-
     def start(self, spark: SparkSession, stage: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start one stage under its own checkpoint."""
         checkpoint = f"{self.folder(spark, stage)}/checkpoint"
@@ -137,6 +118,7 @@ class Stages:
     """
 
     def __init__(self, job: Job) -> None:
+        self.job = job
         self._side_by_side = job.interval is not None
         self._running: list[StreamingQuery] = []
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.functions.records import IS_COMPLETE
@@ -27,13 +31,15 @@ def publish_reviews(
     return job.start(log.sparkSession, f"publish-{topic}", topics.writer(topic, messages))
 
 
-def publish_statistics(updates: DataFrame, topics: Topics, job: Job) -> list[StreamingQuery]:
+def publish_statistics(
+    updates: DataFrame, topics: Topics, job: Job, feeds: Sequence[str] = FEEDS
+) -> list[StreamingQuery]:
     """Send each statistic message to the topic named after its feed, keyed by course."""
     queries = []
-    for feed in FEEDS:
+    for feed in feeds:
         payload = frames.statistic_frame(topics.register(feed, STATISTIC_RECORD))
         messages = (
-            updates.where(f"feed = '{feed}'")
+            updates.where(F.col("feed") == feed)
             .withColumn("payload", payload)
             .selectExpr("update_id AS position", "string(course_id) AS key", "payload")
         )
@@ -48,17 +54,17 @@ def consume_reviews(topics: Topics, topic: str = REVIEW_TOPIC) -> DataFrame:
     return frames.as_review_log(frames.decode_reviews(topics.stream(topic), schema_id))
 
 
-def consume_statistics(topics: Topics) -> DataFrame:
-    """Both feeds' topics as the statistic messages that the serving job takes."""
-    lifetime, recent = (
+def consume_statistics(topics: Topics, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """The feeds' topics as the statistic messages that the serving job takes."""
+    streams = (
         frames.decode_statistics(topics.stream(feed), topics.register(feed, STATISTIC_RECORD))
         .where(frames.IS_DECODED)
-        .selectExpr(
-            "frame_id AS update_id",
-            f"'{feed}' AS feed",
-            "arrived_at AS published_at",
+        .select(
+            F.col("frame_id").alias("update_id"),
+            F.lit(feed).alias("feed"),
+            F.col("arrived_at").alias("published_at"),
             *STATISTIC_COLUMNS,
         )
-        for feed in FEEDS
+        for feed in feeds
     )
-    return lifetime.union(recent)
+    return reduce(DataFrame.union, streams)

@@ -1,83 +1,113 @@
-"""Matches moderators' verdicts with review records as both stream in, whichever comes first."""
+"""Matches moderators' verdicts with review records as both stream in, whichever comes first.
+
+Spark's join of two streams can't split a dominant key, and drops late rows without a sign. So each
+batch is joined with a state table instead, where adaptive execution splits whatever key is hot.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starledger.functions.clock import micros, millis_between
-from starledger.session import shuffle_width
+from starledger.functions.clock import micros
+from starledger.functions.sql import floor_div
+from starledger.sources.stored import LoadLog, numbered_load
+from starledger.sources.tables import OutOfOrder
 from starledger.streaming.job import Job
 
 VERDICT_REACH = timedelta(days=14)
 
-# Any review's records are spread over this many join keys, in case it becomes dominant later.
-BASE_SALTS = 2
-
 MATCHED_VERDICTS = """
     label_id bigint, record_id bigint, review_id bigint, course_id bigint,
     rating string, is_fraud boolean, delay_ms bigint
 """
 
+# A record or a verdict, with its time in microseconds.
+_EVENTS = """
+    is_verdict boolean, id bigint, review_id bigint, at bigint,
+    course_id bigint, rating string, is_fraud boolean
+"""
+
 
 def start_verdict_matching(
-    log: DataFrame,
-    verdicts: DataFrame,
-    path: str,
-    job: Job,
-    history: DataFrame | None = None,
-    reach: timedelta = VERDICT_REACH,
+    log: DataFrame, verdicts: DataFrame, path: str, job: Job, reach: timedelta = VERDICT_REACH
 ) -> StreamingQuery:
     """Append each pair of a decided verdict and a record of its review within ``reach`` of it.
 
-    Spark forgets a row once the slower stream has passed its reach, but it can't split a key of a
-    streaming join. So a review's records are salted, and its verdicts go to every salt. Reviews
-    that dominate ``history``, the log as it is at the first start, get a salt for every task.
+    A row is forgotten once the slower stream has passed its reach by the job's slack. A row that
+    comes later than that could have lost partners, and stops the stream with ``OutOfOrder``.
     """
-    salts = job.pinned(log.sparkSession, "salts", lambda: _salts_per_review(history))
-    slack = f"{micros(job.clock_slack)} microseconds"
-    records = (
-        log.withWatermark("arrived_at", slack)
-        .where("review_id IS NOT NULL")
-        .select("record_id", "review_id", "course_id", "rating", "arrived_at")
-        .selectExpr("*", f"pmod(hash(record_id), {salts}) AS salt")
+    spark, stage, span = log.sparkSession, "verdict-matching", micros(reach)
+    pairs = LoadLog(spark, path, MATCHED_VERDICTS)
+    waiting = job.state_table(spark, stage, _EVENTS, ["is_verdict", "id"])
+
+    def settled(events: DataFrame) -> int | None:
+        clocks = events.selectExpr("max(IF(is_verdict, at, NULL))", "max(IF(is_verdict, NULL, at))")
+        latest = tuple(clocks.first())
+        return None if None in latest else min(latest) - micros(job.clock_slack)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= waiting.last_number():
+            return
+        before = settled(waiting.read())
+        if before is not None and not batch.where(f"at < {before}L").isEmpty():
+            raise OutOfOrder(
+                "A record or verdict is older than the rows that are still held for matching. "
+                "Nothing was published for it. Start a new job with a larger clock slack."
+            )
+        load, held = numbered_load(batch_id), waiting.matching(batch.select("review_id"))
+        fresh = _pairs(batch, batch.unionByName(held), span).union(_pairs(held, batch, span))
+        pairs.append(load, fresh)
+        after = settled(batch.unionByName(waiting.read()))
+        waiting.upsert(load, batch, forget="false" if after is None else f"at < {after - span}L")
+
+    records = log.selectExpr(
+        "false AS is_verdict",
+        "record_id AS id",
+        "review_id",
+        "unix_micros(arrived_at) AS at",
+        "course_id",
+        "rating",
     )
-    decided = (
-        verdicts.withWatermark("labeled_at", slack)
-        .where("is_fraud IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS verdict_salt")
-        .withColumnRenamed("review_id", "judged_id")
+    decided = verdicts.where("is_fraud IS NOT NULL").selectExpr(
+        "true AS is_verdict",
+        "label_id AS id",
+        "review_id",
+        "unix_micros(labeled_at) AS at",
+        "is_fraud",
     )
-    # Interval arithmetic follows the session's time zone. It only bounds the state, with a day to
-    # spare, and the exact reach is checked on the instants.
-    bound = f"INTERVAL {micros(reach + timedelta(days=1))} MICROSECONDS"
-    near = f"""
-        review_id = judged_id AND salt = verdict_salt
-        AND labeled_at >= arrived_at - {bound} AND labeled_at <= arrived_at + {bound}
-        AND (abs(unix_micros(labeled_at) - unix_micros(arrived_at)) <= {micros(reach)}) IS TRUE
+    events = records.unionByName(decided, allowMissingColumns=True).where("review_id IS NOT NULL")
+    job.claim(spark, path)
+    return job.each_batch(stage, events, update)
+
+
+def _pairs(records: DataFrame, verdicts: DataFrame, span: int) -> DataFrame:
+    """The matches of the records in one table of events with the verdicts in another.
+
+    A stretch of time is part of the join key, so a review's rows meet only those near them.
     """
-    pairs = records.join(decided, F.expr(near)).selectExpr(
-        "label_id",
-        "record_id",
+    stretch = floor_div("at", max(span, 1))
+    judged = verdicts.where("is_verdict").selectExpr(
+        "id AS label_id",
         "review_id",
-        "course_id",
-        "rating",
         "is_fraud",
-        f"{millis_between('arrived_at', 'labeled_at')} AS delay_ms",
+        "at AS labeled_at",
+        f"explode(sequence({stretch} - 1, {stretch} + 1)) AS stretch",
+    )
+    return (
+        records.where("NOT is_verdict")
+        .selectExpr("id", "review_id", "course_id", "rating", "at", f"{stretch} AS stretch")
+        .join(judged, ["review_id", "stretch"])
+        .where(f"abs(labeled_at - at) <= {span}")
+        .selectExpr(
+            "label_id",
+            "id AS record_id",
+            "review_id",
+            "course_id",
+            "rating",
+            "is_fraud",
+            f"{floor_div('labeled_at - at', 1000)} AS delay_ms",
+        )
     )
-    return job.append("verdict-matching", pairs, path)
-
-
-def _salts_per_review(history: DataFrame | None) -> str:
-    """An expression for a review's number of salts. It names at most one review per task."""
-    if history is None:
-        return str(BASE_SALTS)
-    tasks = max(shuffle_width(history.sparkSession), BASE_SALTS)
-    ids = history.where("review_id IS NOT NULL")
-    [frequent] = ids.freqItems(["review_id"], support=max(1 / tasks, 0.001)).first()
-    if not frequent:
-        return str(BASE_SALTS)
-    return f"IF(review_id IN ({', '.join(map(str, frequent))}), {tasks}, {BASE_SALTS})"

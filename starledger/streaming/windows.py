@@ -8,10 +8,7 @@ table, publish before they change it, and so give the same messages after any re
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.functions.clock import (
@@ -20,25 +17,31 @@ from starledger.functions.clock import (
     epoch_day,
     instant,
     midnight,
+    utc_date,
 )
 from starledger.functions.records import RATED_RECORD
 from starledger.functions.sql import named
 from starledger.operators import stats
+from starledger.operators.dedup import last_per_key
+from starledger.operators.feeds import COURSE_KEY
 from starledger.operators.joins import lookup
 from starledger.operators.windows import as_window_statistics, window_tallies
-from starledger.schemas import LIFETIME_FEED, RECENT_FEED
+from starledger.schemas import RECENT_FEED, STATISTIC
 from starledger.scratch import materialize
 from starledger.sources.feed import StatsFeed
-from starledger.sources.stored import numbered_load
+from starledger.sources.stored import StoredTable
 from starledger.streaming.job import Job
+from starledger.streaming.steps import Step, each_step
 
 WINDOW_FEED = "window-stats"
 
 # What each job's messages carry beside the statistic.
 WINDOW_COLUMNS = "window_start timestamp, window_end timestamp, last_record_id bigint"
 RECENT_COLUMNS = "window_end timestamp"
-DAILY_COLUMNS = "publish_day date"
 
+DAILY_MESSAGES = f"course_key string, publish_day date, {STATISTIC}, last_record_id bigint"
+
+_DAY_KEY = ["course_id", "publish_day"]
 _DAY_TALLIES = f"{stats.TALLY}, day int"
 
 
@@ -47,23 +50,33 @@ def start_hopping_stats(
 ) -> StreamingQuery:
     """Publish every window that a batch changes. A record counts in those open when it arrives.
 
-    Records created after their own arrival are skipped. Closed windows leave the state.
+    Records created after their own arrival are skipped. Closed windows leave the state. If the
+    clock steps back into one, it counts on from its last message, so the log may come in any order.
     """
     stage = "hopping"
     schema = f"{stats.TALLY}, window_start timestamp"
     state = job.state_table(log.sparkSession, stage, schema, ["course_id", "window_start"])
 
-    def update(batch: DataFrame, batch_id: int, settled: datetime) -> None:
+    def merge(tallies: DataFrame) -> DataFrame:
+        return stats.merge(tallies, "window_start")
+
+    def update(batch: DataFrame, step: Step) -> None:
         fresh = window_tallies(batch.where("created <= arrived_at"), windows, open_at="arrived_at")
-        changed = state.merged(fresh, lambda tallies: stats.merge(tallies, "window_start"))
-        statistics = as_window_statistics(changed, windows, ["last_record_id"])
-        feed.publish(stage, batch_id, _in_feed(statistics, WINDOW_FEED))
-        sent = feed.published(stage, batch_id).selectExpr(*stats.TALLY_COLUMNS, "window_start")
-        closed = f"window_start <= {instant(settled - windows.size)}"
-        state.upsert(numbered_load(batch_id), sent, forget=closed)
+        if step.steps_back:
+            fresh = materialize(fresh)
+            first = instant(step.earliest - windows.size)
+            last = instant(step.settled_before - windows.size)
+            gone = feed.before(stage, step.number).where(f"window_start BETWEEN {first} AND {last}")
+            reopened = last_per_key(gone.join(fresh, state.key, "semi"), state.key, "update_id")
+            fresh = merge(fresh.unionByName(reopened.select(*fresh.columns)))
+        statistics = as_window_statistics(state.merged(fresh, merge), windows, ["last_record_id"])
+        feed.publish(stage, step.number, _in_feed(statistics, WINDOW_FEED))
+        sent = feed.published(stage, step.number).selectExpr(*stats.TALLY_COLUMNS, "window_start")
+        closed = f"window_start <= {instant(step.settled - windows.size)}"
+        state.upsert(step.load, sent, forget=closed)
 
     job.claim(log.sparkSession, feed.messages.path)
-    return job.each_new_batch(stage, log.selectExpr(*RATED_RECORD), state, update)
+    return each_step(job, stage, log.selectExpr(*RATED_RECORD), state, update, any_order=True)
 
 
 def start_recent_stats(
@@ -73,45 +86,43 @@ def start_recent_stats(
 
     The window is the record's day of arrival and the days before. A quiet course keeps its last
     message. The state has one tally per course and day, until no current window can hold the day.
+    If the clock steps back to a day whose window is partly forgotten, the stream stops.
     """
     stage = "recent"
     state = job.state_table(log.sparkSession, stage, _DAY_TALLIES, ["course_id", "day"])
 
-    def update(batch: DataFrame, batch_id: int, settled: datetime) -> None:
+    def update(batch: DataFrame, step: Step) -> None:
+        if step.steps_back and step.earliest.date() < step.settled_before.date():
+            raise step.too_late()
         panes = materialize(_arrival_panes(batch, window_days))
-        current = _current_statistics(panes, state.read(), window_days)
-        feed.publish(stage, batch_id, _in_feed(current, RECENT_FEED))
+        current = _current_statistics(panes, state.matching(panes.select("course_id")), window_days)
+        feed.publish(stage, step.number, _in_feed(current, RECENT_FEED))
         changed = state.merged(stats.merge(panes, "day"), lambda days: stats.merge(days, "day"))
-        too_old = f"day + {window_days} <= {epoch_day(instant(settled))}"
-        state.upsert(numbered_load(batch_id), changed, forget=too_old)
+        too_old = f"day <= {epoch_day(instant(step.settled))} - {window_days}"
+        state.upsert(step.load, changed, forget=too_old)
 
     job.claim(log.sparkSession, feed.messages.path)
-    return job.each_new_batch(stage, log.selectExpr(*RATED_RECORD), state, update)
+    return each_step(job, stage, log.selectExpr(*RATED_RECORD), state, update)
+
+
+def daily_feed(spark: SparkSession, path: str) -> StoredTable:
+    """The coalesced lifetime feed at ``path``. It holds one message per course and day."""
+    return StoredTable(spark, path, DAILY_MESSAGES, _DAY_KEY, history=False)
 
 
-def start_daily_changelog(log: DataFrame, feed: StatsFeed, job: Job) -> StreamingQuery:
-    """Publish one lifetime statistic per changed course and UTC day of arrival.
+def start_daily_changelog(log: DataFrame, feed: StoredTable, job: Job) -> StreamingQuery:
+    """Keep one lifetime statistic per changed course and UTC day of arrival in a ``daily_feed``.
 
-    A batch that spans days gives a message for each. A day that spans batches is published again,
-    and its last message is the whole day's. The state has each course's open days, and one tally
-    for all its settled days together.
+    A batch replaces the messages of the days that it touches, and of any later days. The messages
+    are the job's only state, so the log may come in any order and its clock may step back freely.
     """
-    stage = "daily"
-    state = job.state_table(log.sparkSession, stage, _DAY_TALLIES, ["course_id", "day"])
 
-    def update(batch: DataFrame, batch_id: int, settled: datetime) -> None:
-        fresh = stats.tally(batch, day=epoch_day("arrived_at")).selectExpr("*", "true AS is_fresh")
-        days = materialize(
-            fresh.unionByName(state.read(), allowMissingColumns=True)
-            .groupBy("course_id", "day")
-            .agg(*named(**stats.MERGES, is_fresh="max(is_fresh)"))
-        )
-        feed.publish(stage, batch_id, _in_feed(_statistics_up_to_each_day(days), LIFETIME_FEED))
-        open_day = F.expr(f"IF(day >= {epoch_day(instant(settled))}, day, NULL)")
-        state.replace(numbered_load(batch_id), stats.merge(days.withColumn("day", open_day), "day"))
+    def update(batch: DataFrame, step: Step) -> None:
+        fresh = materialize(stats.tally(batch, publish_day=utc_date("arrived_at")))
+        feed.upsert(step.load, _restated_days(fresh, feed.matching(fresh.select("course_id"))))
 
-    job.claim(log.sparkSession, feed.messages.path)
-    return job.each_new_batch(stage, log.selectExpr(*RATED_RECORD), state, update)
+    job.claim(log.sparkSession, feed.path)
+    return each_step(job, "daily", log.selectExpr(*RATED_RECORD), feed, update, any_order=True)
 
 
 def _arrival_panes(batch: DataFrame, window_days: int) -> DataFrame:
@@ -141,13 +152,23 @@ def _current_statistics(panes: DataFrame, earlier: DataFrame, window_days: int)
     return stats.as_statistics(stats.merge(covered, "last_day"), leading)
 
 
-def _statistics_up_to_each_day(days: DataFrame) -> DataFrame:
-    """The running statistic of each course's days, from its first fresh one on."""
-    so_far = "OVER (PARTITION BY course_id ORDER BY day NULLS FIRST ROWS UNBOUNDED PRECEDING)"
-    totals = (f"{merge} {so_far} AS {name}" for name, merge in stats.MERGES.items())
-    restated = days.selectExpr("course_id", "day", *totals, f"max(is_fresh) {so_far} AS changed")
-    leading = ["course_id", "date_from_unix_date(day) AS publish_day"]
-    return stats.as_statistics(restated.where("changed"), leading)
+def _restated_days(fresh: DataFrame, sent: DataFrame) -> DataFrame:
+    """Each course's messages from its first fresh day on.
+
+    A day's message is the last one ``sent`` up to that day, plus the ``fresh`` tallies up to it.
+    The calendar bounds a course's rows.
+    """
+    so_far = "OVER (PARTITION BY course_id ORDER BY publish_day)"
+    added = ", ".join(f"{merge} {so_far} AS {name}" for name, merge in stats.MERGES.items())
+    standing = f"struct(publish_day, struct({', '.join(stats.MERGES)}) AS tally) AS message"
+    parts = (
+        fresh.join(sent.selectExpr(*_DAY_KEY, standing), _DAY_KEY, "full")
+        .selectExpr(*_DAY_KEY, f"struct({added}) AS added", f"max(message) {so_far} AS message")
+        .where("added.last_record_id IS NOT NULL")
+        .selectExpr(*_DAY_KEY, "inline(array_compact(array(added, message.tally)))")
+    )
+    leading = [COURSE_KEY, "publish_day", "course_id"]
+    return stats.as_statistics(stats.merge(parts, "publish_day"), leading, ["last_record_id"])
 
 
 def _in_feed(statistics: DataFrame, feed: str) -> DataFrame:

@@ -127,7 +127,7 @@ def _verdicts(rng, reviews):
 
 def _crawls(rng):
     sizes = [(40, 5), (1, 50), (50, 50), (51, 50), (0, 50), (None, 50), (9, 0), (-3, 5), (9, 2)]
-    return [
+    crawls = [
         {
             "crawl_id": number,
             "course_id": rng.randrange(1, 4),
@@ -137,6 +137,8 @@ def _crawls(rng):
         }
         for number, (count, page_size) in enumerate(sizes, 1)
     ]
+    emptied = {"crawl_id": 10, "course_id": 4, "started_at": NOW - 200 * DAY, "reported_count": 0}
+    return [*crawls, crawls[0] | emptied]
 
 
 def _result(rng):

@@ -4,10 +4,8 @@ import pytest
 
 from starledger import cli
 from starledger.queries import serving_sql, statistics_sql, streams_sql
-from starledger.schemas import STATISTIC_COLUMNS
-from starledger.sources.feed import StatsFeed
 from starledger.sources.serving import ParquetTables
-from starledger.sources.topics import FolderTopics
+from tests.folder_topics import FolderTopics
 from tests.support import assert_same, run_sql
 
 
@@ -43,10 +41,11 @@ def test_the_same_steps_through_topics(spark, run, tmp_path, awkward_dir, monkey
         assert_same(ParquetTables(spark, f"{tmp_path}/{tables}").read(), expected)
 
 
-def test_expire_command(spark, run, tmp_path, awkward_dir):
+def test_expire_and_serve_fill_a_table(spark, run, tmp_path, awkward_dir):
     run("expire --source {data}/reviews.parquet --output {out} --now {now} --job-id expire")
-    latest = StatsFeed(spark, f"{tmp_path}/feeds").latest().select(*STATISTIC_COLUMNS)
-    assert_same(latest, run_sql(streams_sql.EXPIRING_STATS, awkward_dir))
+    run("serve --source {out}/feeds --serving {out}/serving --job-id serve")
+    served = ParquetTables(spark, f"{tmp_path}/serving", ["expiring-stats"]).read()
+    assert_same(served.drop("feed"), run_sql(streams_sql.EXPIRING_STATS, awkward_dir))
 
 
 def test_query_command(spark, run, tmp_path, awkward_dir):

@@ -1,7 +1,9 @@
 """Fetching pages and turning them into a review log."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import parse_qs, urlparse
 
@@ -13,8 +15,8 @@ from starledger.operators import crawls, pages
 from starledger.plans import crawl
 from starledger.plans.ingest import PageIngest
 from starledger.queries import crawling, crawling_sql
-from starledger.sources.service import HttpService, RecordedService
-from starledger.sources.tables import read_table
+from starledger.sources.service import MAX_CONNECTIONS, HttpService, RecordedService
+from starledger.sources.tables import OutOfOrder, read_table
 from tests.support import (
     DAY,
     NOW,
@@ -54,12 +56,32 @@ def test_a_result_becomes_a_typed_review(spark):
 
 def test_json_numbers_become_rating_texts(spark):
     texts = {"4": "4", "4.0": "4.0", "4.50": "4.5", '"4.50"': "4.50", "45e-1": "4.5", "1e999": None}
+    texts["9" * 25] = "9" * 25
     body = page([result(1, rating="RATING")] * len(texts))
     for number in texts:
         body = body.replace('"RATING"', number, 1)
     assert [review["rating"] for review in checked(spark, body)] == list(texts.values())
 
 
+def test_repeated_keys_cost_neither_a_page_nor_a_result(spark):
+    body = page([result(1), result(2), result(3)])
+    body = body.replace('"_class"', '"_class": 1, "_class"').replace('"next"', '"next": 0, "next"')
+    assert [(review["review_id"], review["reason"]) for review in checked(spark, body)] == [
+        (number, None) for number in (1, 2, 3)
+    ]
+
+
+def test_only_one_complete_object_is_a_good_body(spark):
+    body = page([])
+    # These bodies are deliberately corrupted.
+    bad = [body + tail for tail in (',"end of reply"] junk', ',{"seal": "x"}]}', ",{}", "]}", "x")]
+    bad += [body.replace("null", word) for word in ("nul", "NaN", "'a'")] + [f"[{body}]", ""]
+    replies = [fetch(number, text) for number, text in enumerate([f" {body}\n", *bad])]
+    outcomes = pages.with_envelope(frame_of(spark, "api_fetches", replies))
+    others = outcomes.where("outcome <> 'bad_body'")
+    assert values_of(others, "fetch_id", "outcome") == [(0, "good")]
+
+
 def test_rejected_results_match_their_sql(spark, data_dir):
     def respelled(rows):
         """Spacing and escapes may differ; key order and the form of numbers may not."""
@@ -71,7 +93,7 @@ def test_rejected_results_match_their_sql(spark, data_dir):
 
 
 def test_a_rejected_result_keeps_its_json_for_repair(spark):
-    rejected = [result("r-17", rating=4.0), "removed", None, 3]
+    rejected = [result("r-17", rating=4.0), "removed", None, 3, "3", json.dumps(result(1)), [1]]
     kept = [review["raw_json"] for review in checked(spark, page(rejected))]
     assert kept == [json.dumps(element, separators=(",", ":")) for element in rejected]
 
@@ -107,6 +129,13 @@ def test_ingest_continues_a_crawl_and_takes_no_page_twice(spark, tmp_path, three
     assert len(ingest.reviews.loads()) == 2
 
 
+def test_a_first_good_reply_that_lands_after_a_later_one_is_refused(spark, tmp_path):
+    ingest = PageIngest(spark, str(tmp_path))
+    ingest.run(frame_of(spark, "api_fetches", [fetch(5, page([result(1)]))]))
+    with pytest.raises(OutOfOrder):
+        ingest.run(frame_of(spark, "api_fetches", [fetch(4, page([result(2)]))]))
+
+
 def test_an_empty_page_counts_as_taken(spark, tmp_path):
     ingest = PageIngest(spark, str(tmp_path))
     for reply in (fetch(1, page([])), fetch(2, page([result(1)]))):
@@ -163,13 +192,13 @@ class FlakySite:
 def test_crawl_retries_each_kind_of_failure_and_resumes(spark, tmp_path):
     cloudpickle.register_pickle_by_value(tests)
     site, folder = FlakySite(tmp_path), f"{tmp_path}/crawl"
-    options = {"connections": 2, "pause": 0, "error_pause": 0, "get": site}
+    options = {"connections": 2, "requests_per_second": 1000, "error_pause": 0, "get": site}
     service = HttpService("https://reviews.test", {"fields": "all"}, **options)
     courses = [{"crawl_id": n, "course_id": n, "page_size": 2} for n in (1, 2)]
     wanted = frame_of(spark, "crawls", courses)
     figures = ("crawl_id", "reported_count", "fetched_pages", "requests", "status")
 
-    report = crawl.crawl(wanted, service, folder, max_passes=2)
+    report = crawl.crawl(wanted, replace(service, max_attempts=2), folder)
     assert values_of(report, *figures) == [(1, 5, 2, 4, "partial"), (2, None, 0, 0, "unreachable")]
     given_up = crawl.given_up_pages(spark, folder).read()
     assert values_of(given_up, "page_no", "attempts", "last_status") == [(2, 2, 503)]
@@ -185,6 +214,32 @@ def test_crawl_retries_each_kind_of_failure_and_resumes(spark, tmp_path):
     assert values_of(ingest.reviews.read(), "seq", "review_id") == [(n + 1, n) for n in range(5)]
 
 
+def test_a_crawl_is_spread_over_connections_at_one_pace_and_lands_in_chunks(spark, tmp_path):
+    cloudpickle.register_pickle_by_value(tests)
+    options = {"connections": 3, "requests_per_second": 30, "chunk": 9}
+    service = HttpService("https://reviews.test", **options, get=lambda _: (200, page([])))
+    course = {"crawl_id": 1, "course_id": 1, "page_size": 1, "reported_count": 18}
+    crawl.fetch_pages(crawls.page_plan(frame_of(spark, "crawls", [course])), service, str(tmp_path))
+    landed = crawl.landed_replies(spark, str(tmp_path))
+    assert [landed.read(load).count() for load in landed.loads()] == [9, 9]
+    sent = sorted(divmod(n, MAX_CONNECTIONS)[::-1] for n, in values_of(landed.read(), "fetch_id"))
+    gaps = [later[1] - earlier[1] for earlier, later in pairwise(sent) if earlier[0] == later[0]]
+    assert len(gaps) == 18 - 3 and min(gaps) >= 100_000
+
+
+def test_a_page_is_requested_for_as_long_as_the_service_replies(spark, tmp_path):
+    class OneReplyEach(RecordedService):
+        def reply(self, requests):
+            return super().reply(requests).orderBy("fetch_id").limit(1)
+
+    replies = [fetch(n, page([]), http_status=200 if n >= 8 else 503) for n in range(1, 10)]
+    course = {"crawl_id": 1, "course_id": 1, "page_size": 1, "reported_count": 1}
+    plan = crawls.page_plan(frame_of(spark, "crawls", [course]))
+    service = OneReplyEach(frame_of(spark, "api_fetches", replies))
+    progress = crawl.fetch_pages(plan, service, str(tmp_path))
+    assert values_of(progress, "attempts", "status") == [(8, "fetched")]
+
+
 def test_each_page_lands_one_good_body(spark, tmp_path, awkward_dir):
     plan = crawls.page_plan(read_table(spark, awkward_dir, "crawls"))
     service = RecordedService(read_table(spark, awkward_dir, "api_fetches"))

@@ -1,6 +1,7 @@
 """Streaming jobs give their one-batch result across batches, restarts and a repeated batch."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,6 @@ from starledger.plans.ingest import PageIngest
 from starledger.queries import crawling_sql, screening_sql, serving_sql, statistics_sql, streams_sql
 from starledger.queries.streams import stream_frames_to_stats
 from starledger.schemas import REVIEW_LOG, STATISTIC, STATISTIC_COLUMNS, TABLES
-from starledger.session import default_settings
 from starledger.sources.feed import StatsFeed
 from starledger.sources.serving import ParquetTables, default_tables
 from starledger.sources.stored import LoadLog, StoredTable
@@ -153,9 +153,9 @@ def test_hopping_windows_and_their_closing(spark, replay, job):
 
 
 def test_daily_changelog(spark, replay, job):
-    feed = StatsFeed(spark, replay.output, windows.DAILY_COLUMNS)
+    feed = windows.daily_feed(spark, replay.output)
     replay.run(lambda log: windows.start_daily_changelog(log, feed, job))
-    replay.check(feed.latest("publish_day"), streams_sql.DAILY_CHANGELOG)
+    replay.check(feed.read(), streams_sql.DAILY_CHANGELOG)
 
 
 def test_dedup_remembers_ids_until_they_expire(spark, replay, job):
@@ -230,18 +230,11 @@ def test_burst_screening_carries_only_the_last_hour(spark, replay, job):
 
 
 def test_verdict_matching_forgets_what_cannot_match(spark, replay, job):
-    queries = []
-
-    def start(log, verdicts):
-        history = spark.read.parquet(f"{replay.folder}/reviews")
-        queries.append(start_verdict_matching(log, verdicts, replay.output, job, history))
-        return queries[-1]
-
-    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
-    with default_settings(spark, counting):
-        replay.run(start, "reviews", "fraud_labels")
+    start = partial(start_verdict_matching, path=replay.output, job=job)
+    replay.run(start, "reviews", "fraud_labels")
     replay.check(spark.read.parquet(replay.output), screening_sql.MATCHED_VERDICTS)
-    held = queries[-1].lastProgress.stateOperators[0].numRowsTotal
+    key = ("is_verdict", "id")
+    held = replay.state("verdict-matching", "is_verdict boolean, id bigint", *key).count()
     assert 0 < held < len(replay.rows("reviews")) / 3
 
 

@@ -87,9 +87,20 @@ def test_runs_that_share_a_database_keep_their_own_tables(spark, tmp_path):
     assert (again.read().count(), other.read().count()) == (1, 0)
 
 
-def test_a_cluster_never_gets_an_embedded_database(spark, tmp_path, monkeypatch):
+def test_a_cluster_must_name_its_database(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(serving, "is_local", lambda _: False)
-    assert isinstance(serving.default_tables(spark, str(tmp_path)), serving.ParquetTables)
+    with pytest.raises(ValueError, match=serving.DATABASE_URL_SETTING):
+        serving.default_tables(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("open_tables", [serving.default_tables, serving.ParquetTables])
+def test_any_listed_feed_is_served_and_no_other(spark, tmp_path, open_tables):
+    listed = ["""it's "odd"/1; --""", "a_b"]
+    open_tables(spark, str(tmp_path), feeds=["a-b"]).read()
+    tables = open_tables(spark, str(tmp_path), feeds=listed)
+    sent = [message(1, 1, 3) | {"feed": feed} for feed in [*listed, "recent-stats"]]
+    tables.upsert(frame_of(spark, "stats_updates", sent))
+    assert values_of(tables.read(), "feed", "count_reviews") == [(f, 3) for f in sorted(listed)]
 
 
 def test_backfill_counts_nothing_twice(spark, tmp_path, awkward_dir):

@@ -4,7 +4,7 @@ import io
 import json
 import urllib.request
 
-from starledger.schemas import REVIEW_RECORD, STATISTIC_RECORD
+from starledger.schemas import REVIEW_RECORD
 from starledger.sources import topics
 from tests.support import rows_of, values_of
 
@@ -40,9 +40,3 @@ def test_a_schema_is_registered_under_its_topic(spark, monkeypatch):
     assert kafka.register("reviews", REVIEW_RECORD) == 41
     assert requests[0].full_url == "https://registry.test/subjects/reviews-value/versions"
     assert json.loads(json.loads(requests[0].data)["schema"]) == REVIEW_RECORD
-
-
-def test_a_folder_gives_each_distinct_schema_one_id(spark, tmp_path):
-    schemas = [REVIEW_RECORD, STATISTIC_RECORD, REVIEW_RECORD]
-    ids = [topics.FolderTopics(spark, str(tmp_path)).register("any", schema) for schema in schemas]
-    assert ids == [1, 2, 1]
