@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later occurrences of any three lines, and drop the documents of which that leaves nothing."""
+    """Cut later occurrences of any three lines, and drop the documents that this empties."""
     cleaned = line_dedup.remove_repeated_lines(_wrapped(docs))
     return _unwrapped(cleaned.where(r"size(removed_lines) = 0 OR text RLIKE '\\S'"), "text")
 
