@@ -88,7 +88,8 @@ def _compatible(kept: _State, candidate: _State, margin: float) -> bool:
         if tolerance >= 1:
             continue
         for symbol in one.counts | other.counts:
-            if abs(one.counts[symbol] / one.visits - other.counts[symbol] / other.visits) > tolerance:
+            gap = one.counts[symbol] / one.visits - other.counts[symbol] / other.visits
+            if abs(gap) > tolerance:
                 return False
         pending += [(one.next[s], child) for s, child in other.next.items() if s in one.next]
     return True
@@ -112,7 +113,10 @@ def _with_probabilities(states: list[_State]) -> Automaton:
     numbers = {state: number for number, state in enumerate(states)}
     moves = [
         {
-            symbol: (math.log(count / (state.visits + _UNSEEN)), numbers[state.next.get(symbol, state)])
+            symbol: (
+                math.log(count / (state.visits + _UNSEEN)),
+                numbers[state.next.get(symbol, state)],
+            )
             for symbol, count in state.counts.items()
         }
         for state in states

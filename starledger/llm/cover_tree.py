@@ -1,9 +1,9 @@
 """Exact maximum inner products by a joint descent of two cover trees.
 
 The method is the dual-tree max-kernel search of Curtin and Ram (2014). For queries within ``r`` of
-a centre ``q`` and vectors within ``s`` of a centre ``v``, no product exceeds
-``q.v + r|v| + s|q| + rs``. A pair of nodes is dropped when that is below the worst k-th score of the
-query node. Leaves hold many points, so that what is left is done by matrix products.
+a centre ``q`` and vectors within ``s`` of a centre ``v``, no product exceeds ``q.v + r|v| + s|q| +
+rs``. A pair of nodes is dropped when that is below the worst k-th score of the query node. Leaves
+hold many points, so that what is left is done by matrix products.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ ROUNDING = 1e-6
 
 
 class CoverNode:
-    """Some ``rows`` of the points, all within ``radius`` of the first. Children are built on use."""
+    """Some ``rows`` of the points, within ``radius`` of the first. Children are built on use."""
 
     def __init__(self, points: np.ndarray, rows: np.ndarray, leaf_size: int) -> None:
         self._points, self._leaf_size = points, leaf_size
@@ -58,7 +58,7 @@ class CoverNode:
 
 
 class DualTreeSearch:
-    """The ``k`` best partners of the queries among integer vectors, which are in order of their ids.
+    """The queries' ``k`` best partners among integer vectors, which are in order of their ids.
 
     Attributes:
         scores: Per vector, its best scores so far in descending order, or ``NO_SCORE``.
@@ -78,7 +78,8 @@ class DualTreeSearch:
 
     def run(self, queries: np.ndarray, candidates: np.ndarray, leaf_size: int = LEAF_SIZE) -> None:
         """Search the ``candidates`` rows for the ``queries`` rows. No row is its own partner."""
-        pending = [tuple(CoverNode(self._points, rows, leaf_size) for rows in (queries, candidates))]
+        roots = (CoverNode(self._points, rows, leaf_size) for rows in (queries, candidates))
+        pending = [tuple(roots)]
         while pending:
             group, node = pending.pop()
             if group.best_case(node) < self._floors[group.rows].min():

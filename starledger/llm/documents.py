@@ -1,4 +1,4 @@
-"""What the text operators assume of their input: a ``doc_id`` and a ``text``, either may be null."""
+"""What the text operators need of their input: a ``doc_id`` and a ``text``, both nullable."""
 
 from __future__ import annotations
 

@@ -57,7 +57,7 @@ class Ftrl(NamedTuple):
         return weights[:-1], float(weights[-1])
 
     def _weights(self, sums: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """The proximal step. The last coordinate is the bias, which is neither bounded nor sparse."""
+        """The proximal step. The last coordinate is the bias, which has no bound or penalty."""
         pull = np.maximum(-sums - self.l1, 0)
         pull[-1] = -sums[-1]
         return pull / ((self.beta + roots) / self.alpha + self.l2)

@@ -47,7 +47,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:
     """One row per window: its document, its first and last line, and a 128-bit hash."""
-    trimmed = rf"transform({_LINES}, (line, number) -> struct(number, btrim(line, ' \t\r') AS line))"
+    trimmed = rf"transform({_LINES}, (raw, number) -> struct(number, btrim(raw, ' \t\r') AS line))"
     hashed = f"""transform(
         filter({trimmed}, it -> it.line <> ''),
         it -> struct(it.number, xxhash64(it.line) AS high, xxhash64(1, it.line) AS low))"""

@@ -1,8 +1,8 @@
 """Shingle sets, and the MinHash bands and odd sketches that stand for them.
 
-An odd sketch (Mitzenmacher, Pagh and Pham, 2014) flips one bit for each MinHash sample. Samples that
-two sets share cancel in the XOR of their sketches, so its population count measures only how they
-differ. For similar sets that makes 64 bytes nearly as precise as the kilobyte of samples.
+An odd sketch (Mitzenmacher, Pagh and Pham, 2014) flips one bit for each MinHash sample. Samples
+that two sets share cancel in the XOR of their sketches, so its population count measures only how
+they differ. For similar sets that makes 64 bytes nearly as precise as the kilobyte of samples.
 """
 
 from __future__ import annotations
@@ -50,7 +50,8 @@ class MinHasher:
             for rows in range(1, SAMPLES + 1)
             if (1 - threshold**rows) ** (SAMPLES // rows) <= MISS_RATE
         )
-        self.max_odd_bits = int(np.cumsum(odd_bits_distribution(threshold)).searchsorted(1 - MISS_RATE))
+        at_most = np.cumsum(odd_bits_distribution(threshold))
+        self.max_odd_bits = int(at_most.searchsorted(1 - MISS_RATE))
 
     def shingles(self, texts: pa.Array) -> Ragged:
         """Each text's set of shingle hashes. A text with too few words is a single shingle."""

@@ -40,7 +40,7 @@ class MultiIndex(NamedTuple):
         return first.argmin(axis=1) * len(self.second) + second.argmin(axis=1)
 
     def detours_to(self, points: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """How much farther, in squared distance, ``cells`` are from ``points[rows]`` than their own."""
+        """How much farther ``cells`` are from ``points[rows]`` than their own, all squared."""
         first, second = self._detours(points)
         return first[rows, cells // len(self.second)] + second[rows, cells % len(self.second)]
 
@@ -77,7 +77,7 @@ class MultiIndex(NamedTuple):
 
 
 def _codebook(points: np.ndarray, size: int) -> np.ndarray:
-    """Lloyd's algorithm from spread-out seeds, so that a dense clump doesn't take most codewords."""
+    """Lloyd's algorithm from spread-out seeds, so that no dense clump takes most codewords."""
     centres = points[farthest_first(points[: 4 * size], size)[0]]
     blocks = np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
     for _ in range(LLOYD_PASSES):

@@ -37,9 +37,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is the one ``kept``.
 
-    Words are the runs between ASCII white space, with A to Z in lower case. Two documents are linked
-    if their sets of shingles have a Jaccard similarity of ``threshold`` or more. A class is all that
-    links lead to; it is named after its smallest ``doc_id``, and that document is kept.
+    Words are the runs between ASCII white space, with A to Z in lower case. Two documents are
+    linked if their sets of shingles have a Jaccard similarity of ``threshold`` or more. A class is
+    all that links lead to; it is named after its smallest ``doc_id``, and that document is kept.
 
     A text with fewer words than a shingle is one shingle. A null, empty or blank text has none and
     is a class of its own. Null ids come last. Rows that agree in id and text get the same result,
@@ -69,7 +69,9 @@ def _keepers(docs: DataFrame, hasher: MinHasher) -> DataFrame:
         signed = materialize(texts.select("key", signature).select("key", "signature.*"))
         of_set = {name: f"first({name})" for name in ("n_shingles", "bands", "sketch")}
         nodes = numbered(
-            signed.where("n_shingles > 0").groupBy("fingerprint").agg(*named(key="min(key)", **of_set))
+            signed.where("n_shingles > 0")
+            .groupBy("fingerprint")
+            .agg(*named(key="min(key)", **of_set))
         )
         buckets = materialize(_shared_buckets(nodes))
         sets = materialize(_full_sets(texts, nodes, buckets, hasher))
@@ -93,7 +95,7 @@ def _keepers(docs: DataFrame, hasher: MinHasher) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of each bucket that has several, and its leader, who differs from band to band."""
+    """The members of each bucket that has several, and its leader, who differs by band."""
     members = nodes.selectExpr("explode(bands) AS bucket", "node")
     leaders = (
         members.groupBy("bucket")
@@ -108,7 +110,7 @@ def _full_sets(
 ) -> DataFrame:
     """The signatures and ``shingles`` of the nodes that have any candidate."""
     candidates = nodes.join(buckets.select("node").distinct(), "node")
-    shingles = in_blocks(lambda block: hasher.shingles(block).to_lists(), F.col("text"), "array<long>")
+    shingles = in_blocks(lambda it: hasher.shingles(it).to_lists(), F.col("text"), "array<long>")
     return (
         candidates.join(texts, "key")
         .dropDuplicates(["key"])
@@ -133,7 +135,8 @@ def _links_to_leaders(buckets: DataFrame, sets: DataFrame, hasher: MinHasher) ->
         .agg(*named(leader="min(struct(odd_bits, leader)).leader"))
     )
     sizes = computed_once(
-        shared="bigint(size(array_intersect(shingles, other)))", total="size(shingles) + size(other)"
+        shared="bigint(size(array_intersect(shingles, other)))",
+        total="size(shingles) + size(other)",
     )
     numerator, denominator = hasher.threshold.as_integer_ratio()
     return (

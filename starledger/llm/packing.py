@@ -56,17 +56,17 @@ def pack_documents(
     pieces = materialize(_pieces(docs, capacity, end_id, tokenizer_path), compression="zstd")
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = np.array(list(_slots(shortest_pack_first(histogram, capacity))), np.int64)
-    names = ["length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset"]
+    names = ["length", "first_rank", "last_rank", "repeats", "first_sequence", "first_offset"]
     plan = docs.sparkSession.createDataFrame(pa.table(list(slots.reshape(-1, 6).T), names))
 
     rank = Total("sum", "1L", ("length",))
     ranked = running(pieces, ["xxhash64(doc_id, start)"], {"rank": rank})
     # There are at most two patterns per length, each with under sqrt(2 * capacity) runs.
-    placed = ranked.join(F.broadcast(plan), "length").where("rank > first_rank AND rank <= end_rank")
+    placed = ranked.join(F.broadcast(plan), "length").where("rank BETWEEN first_rank AND last_rank")
     return placed.selectExpr(
         *pieces.columns,
-        "first_sequence + (rank - 1 - first_rank) div repeats AS sequence_id",
-        "first_offset + (rank - 1 - first_rank) % repeats * length AS offset",
+        "first_sequence + (rank - first_rank) div repeats AS sequence_id",
+        "first_offset + (rank - first_rank) % repeats * length AS offset",
     )
 
 
@@ -100,7 +100,7 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     for pattern in patterns:
         offset = 0
         for length, repeats in pattern.runs:
-            first_rank = dealt[length]
+            first_rank = dealt[length] + 1
             dealt[length] += repeats * pattern.packs
             yield length, first_rank, dealt[length], repeats, sequence, offset
             offset += length * repeats

@@ -76,7 +76,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = packing.pack_documents(read(spark, data_dir, "documents"), capacity=2048, end_id=1)
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 
@@ -100,7 +106,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its pattern matches by kind and as a digest, and all spans as kind:start:end."""
+    """Per document, its pattern matches counted and digested, and all spans as kind:start:end."""
     docs = read(spark, data_dir, "documents")
     scanned = secret_scan.scan(docs, secret_scan.learn_formats(secret_scan.label_credentials(docs)))
 

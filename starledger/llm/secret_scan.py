@@ -101,8 +101,8 @@ def label_credentials(docs: DataFrame) -> DataFrame:
 def learn_formats(examples: DataFrame, per_kind: int = 1000, longest: int = 256) -> Formats:
     """Learn an automaton for each ``kind`` from its distinct values in ``value``.
 
-    A kind learns from a fixed sample of at most ``per_kind`` values of up to ``longest`` characters.
-    The kind ``prose`` stands for harmless words. Nulls are skipped.
+    A kind learns from a fixed sample of at most ``per_kind`` values of up to ``longest``
+    characters. The kind ``prose`` stands for harmless words. Nulls are skipped.
     """
     sample = (
         examples.where(f"kind IS NOT NULL AND length(value) <= {longest}")
@@ -154,7 +154,7 @@ def scan(
 def _pattern_spans(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
     """Each text with its pattern matches. Arrow's matcher first tells which texts have any."""
     searches = [
-        (kind, re.compile(pattern, re.ASCII), least, pc.match_substring_regex(texts, pattern).tolist())
+        (kind, re.compile(pattern, re.A), least, pc.match_substring_regex(texts, pattern).tolist())
         for kind, (pattern, least) in PATTERNS.items()
     ]
     for row, text in enumerate(texts.to_numpy(zero_copy_only=False)):
@@ -177,7 +177,7 @@ def _unclaimed_tokens(text: str, spans: list[Span]) -> Iterator[re.Match]:
 
 
 def _scored_spans(text: str, matches: list[Span], formats: Formats, least: float) -> list[Span]:
-    tokens = [Span(LEARNED, *token.span(), token.start()) for token in _unclaimed_tokens(text, matches)]
+    tokens = [Span(LEARNED, *it.span(), it.start()) for it in _unclaimed_tokens(text, matches)]
     scored = (
         span._replace(log_odds=formats.log_odds(text[span.value_start : span.end]))
         for span in matches + tokens

@@ -36,6 +36,9 @@ TILE_ROWS = 1024
 
 _DETOUR_STEP = 1e-4
 
+# Each vector of a block gets a distance to every codeword, so blocks are kept small.
+_BLOCK_BYTES = 1 << 20
+
 
 def similar_vector_classes(
     embeddings: DataFrame,
@@ -47,9 +50,10 @@ def similar_vector_classes(
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and whether it is the one ``kept``.
 
-    Two rows are linked if they agree in ``within`` and the cosine of their ``embedding`` is at least
-    ``threshold``. No link is below it, and about ``target_recall`` of all links are found, or more.
-    A class is all that links lead to; it is named after its smallest ``vec_id``, which is kept.
+    Two rows are linked if they agree in ``within`` and the cosine of their ``embedding`` is at
+    least ``threshold``. No link is below it, and about ``target_recall`` of all links are found, or
+    more. A class is all that links lead to; it is named after its smallest ``vec_id``, which is
+    kept.
 
     A row links with nothing if its id or ``within`` is null, or if its vector is null, empty, zero
     or has a null or non-finite component. Shorter vectors count as filled up with zeros. Repeated
@@ -90,7 +94,7 @@ def similar_vector_classes(
 def _links(
     nodes: DataFrame, threshold: float, target_recall: float, cell_rows: int, tile_rows: int
 ) -> DataFrame:
-    """Per tile and linked node ``a``: its number of ``links`` there, and a node ``b`` of its class."""
+    """Per tile and linked node ``a``: its ``links`` there, and a node ``b`` of its class."""
     spark, layout = nodes.sparkSession, "a long, b long, links long"
     count, width = vectors.extent(nodes)
     if not count:
@@ -127,7 +131,7 @@ def _detour_to_true_neighbours(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, asking, scopes = shared()
-        for block in row_blocks(batches, "vector"):
+        for block in row_blocks(batches, "vector", _BLOCK_BYTES):
             points = _unit_rows(block["vector"], index.width)
             cosines = asking @ points.T
             is_other = (scopes[:, None] == block["scope"].to_numpy()) & (cosines < 1 - 1e-12)
@@ -155,10 +159,10 @@ def _visits(nodes: DataFrame, index: MultiIndex, max_detour: float) -> DataFrame
     shared = per_worker(nodes.sparkSession, lambda: index)
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, "vector"):
+        for block in row_blocks(batches, "vector", _BLOCK_BYTES):
             rows, cells = shared().visit(_unit_rows(block["vector"], shared().width), max_detour)
             own = cells[: len(block)][rows]
-            visits = block.select(["node", "scope"]).take(rows).append_column("cell", pa.array(cells))
+            visits = block.drop_columns("vector").take(rows).append_column("cell", pa.array(cells))
             yield visits.append_column("is_resident", pa.array(cells == own)).filter(cells >= own)
 
     layout = nodes.selectExpr("node", "scope", "node AS cell", "node > 0 AS is_resident").schema

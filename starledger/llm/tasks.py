@@ -30,9 +30,11 @@ def block_slices(cells: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sl
     return (slice(start, end) for start, end in pairwise([*starts, len(cells)]))
 
 
-def row_blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def row_blocks(
+    batches: Iterator[pa.RecordBatch], column: str, block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """A task's rows, in blocks by the size of one column."""
-    return (batch[block] for batch in batches for block in block_slices(batch[column]))
+    return (batch[block] for batch in batches for block in block_slices(batch[column], block_bytes))
 
 
 def in_blocks(compute: Callable[[pa.Array], pa.Array], cells: Column, result_type: str) -> Column:

@@ -27,8 +27,8 @@ def compare_in_tiles(
     """Call ``compare`` on tiles, so that each left member of a group meets each right one once.
 
     Args:
-        members: ``bucket`` (the group), ``node``, ``weight``, ``is_left`` and ``is_right``. A member
-            may be on both sides. The table is read twice.
+        members: ``bucket`` (the group), ``node``, ``weight``, ``is_left`` and ``is_right``. A
+            member may be on both sides. The table is read twice.
         payloads: One row per ``node``, with what ``compare`` needs of it.
         compare: Gets a tile's payloads by ``node``, with ``is_right``, and with ``on_left`` and
             ``on_right`` for the sides that they take in this tile.

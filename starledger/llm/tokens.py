@@ -122,7 +122,8 @@ def _chunk_offsets(texts: Ragged) -> np.ndarray:
     gaps = np.flatnonzero((data[3:] == 0x20) | (data[3:] == 0x0A)) + 3
     # In UTF-8, wider white space starts with C2 (two bytes) or E1 to E3 (three bytes).
     lead = data[gaps - 3]
-    after_word = (data[gaps - 1] > 0x20) & (data[gaps - 2] != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
+    may_be_wide_space = (data[gaps - 2] == 0xC2) | ((lead >= 0xE1) & (lead <= 0xE3))
+    after_word = (data[gaps - 1] > 0x20) & ~may_be_wide_space
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps[after_word]] = is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)

@@ -49,8 +49,8 @@ def top_k(
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The rows have a ``vec_id`` and an ``embedding`` of integers. A query is not its own candidate,
-    ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all. The two sizes
-    only shape the work and never change the result.
+    ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all. The two
+    sizes only shape the work and never change the result.
 
     Rows take no part if their id, their vector or a component is null, or if the vector is so long,
     2^31 or more, that scores could overflow. Shorter vectors count as filled up with zeros. Of rows

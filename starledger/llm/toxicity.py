@@ -1,10 +1,10 @@
 """A toxicity classifier: FTRL-proximal logistic regression on hashed n-grams and skip-grams.
 
 A text's features are its distinct words, pairs of neighbouring words, and pairs with one word
-between them. Spark counts them by label. A feature's value is its log-count ratio (Wang and Manning,
-2012) less two standard errors, so that the few telling features stand out among millions of chance
-ones. Weights are never negative: harmless text around an insult can't wash it out. The L1 penalty
-leaves some hundreds of weights, which are broadcast for scoring.
+between them. Spark counts them by label. A feature's value is its log-count ratio (Wang and
+Manning, 2012) less two standard errors, so that the few telling features stand out among millions
+of chance ones. Weights are never negative: harmless text around an insult can't wash it out. The L1
+penalty leaves some hundreds of weights, which are broadcast for scoring.
 """
 
 from __future__ import annotations
@@ -48,9 +48,10 @@ def train(
 ) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` that ``labels`` marks with ``toxic`` 0 or 1.
 
-    The fit sees a fixed sample of at most ``max_examples`` labelled documents, and of their features
-    the ``max_features`` that most toxic texts share. Null labels and ids are skipped. Copies of a
-    text count once, and as toxic if any of them is. Without toxic examples every score is 0.
+    The fit sees a fixed sample of at most ``max_examples`` labelled documents, and of their
+    features the ``max_features`` that most toxic texts share. Null labels and ids are skipped.
+    Copies of a text count once, and as toxic if any of them is. Without toxic examples every score
+    is 0.
     """
     spark = docs.sparkSession
     with working_tables(spark):
@@ -135,7 +136,8 @@ def _features(texts: pa.Array) -> list[Ragged]:
     families = [Ragged(hashes.view(np.int64), text_words.offsets)]
     for distance in PAIR_DISTANCES:
         pairs = words.extend(np.roll(hashes, distance) + np.uint64(distance), hashes)
-        families.append(Ragged(pairs.view(np.int64), text_words.offsets).where(positions >= distance))
+        by_text = Ragged(pairs.view(np.int64), text_words.offsets)
+        families.append(by_text.where(positions >= distance))
     return families
 
 
@@ -167,4 +169,5 @@ class _FeatureFinder:
             hits.append((owners << 32 | places)[self._features[places] == family.values[likely]])
         hits = np.sort(np.concatenate(hits))
         hits = hits[np.diff(hits, prepend=-1) > 0]
-        return Ragged.of_lengths(hits.astype(np.int32), np.bincount(hits >> 32, minlength=len(texts)))
+        per_text = np.bincount(hits >> 32, minlength=len(texts))
+        return Ragged.of_lengths(hits.astype(np.int32), per_text)

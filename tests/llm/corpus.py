@@ -15,8 +15,8 @@ ODD_TEXTS = [
     "a",
     "I'll say they've   gone,\tisn't it?  \n next",
     "end<|endoftext|>start  <|endoftext|> <|endoftext|><|endof",
-    "wide  space　   \u0085\n here\x1c \x00 \x7f",
-    "naïve 日本語 テキスト 🙂🙂 é ࢏\U00011de0 ٣٤",
+    "wide\u00a0 space\u3000 \u2003 \u0085\n here\x1c \x00 \x7f",
+    "naïve 日本語 テキスト 🙂🙂 e\u0301 \u088f\U00011de0 ٣٤",
     "aaaaaaa ......... ------- 0000000 \r\n\r\n",
     "x" * 5000,
 ]

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from starledger.llm import bpe, queries, tokens
 from tests.llm.corpus import ODD_TEXTS, documents, random_words, sample_texts, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "'s", "'ll", "the", "aa", "0", "é", " ", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "'s", "'ll", "the", "aa", "0", "é", "\u2003", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 

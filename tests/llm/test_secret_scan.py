@@ -12,7 +12,7 @@ from starledger.llm.automata import learn_automaton
 from tests.llm.corpus import ODD_TEXTS, documents, sample_texts, with_clashing_columns
 
 PLAIN_PATTERNS = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", r"""(?ai)(passw(or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 3, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]

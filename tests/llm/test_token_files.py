@@ -74,4 +74,5 @@ def test_query_accounts_for_every_document(spark, samples, ids_of):
         ids = np.array(ids_of(text) + [2], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert sorted(queries.token_file_contents(spark, str(samples / "sf0.001")).collect()) == expected
+    result = queries.token_file_contents(spark, str(samples / "sf0.001"))
+    assert sorted(result.collect()) == expected

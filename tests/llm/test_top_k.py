@@ -33,7 +33,8 @@ def test_the_trees_prune_most_pairs_and_lose_none(scale):
     vectors, asking = clustered(3000, 1) * scale, np.arange(0, 3000, 10)
     search = DualTreeSearch(vectors, 3, np.full(len(vectors), NO_SCORE))
     search.run(asking, np.arange(len(vectors)), leaf_size=16)
-    found = [(q, r + 1, search.partners[q, r], search.scores[q, r]) for q in asking for r in range(3)]
+    places = [(query, rank) for query in asking for rank in range(3)]
+    found = [(q, r + 1, search.partners[q, r], search.scores[q, r]) for q, r in places]
     assert found == brute_force(vectors, asking, 3)
     assert search.products < 0.2 * len(asking) * len(vectors)
 

@@ -56,7 +56,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
 
 def test_a_single_toxic_example_gives_a_model_without_weights(spark):
     docs = documents(spark, [f"text {n}" for n in range(8)])
-    model = toxicity.train(docs, spark.createDataFrame([(n, int(n == 0)) for n in range(8)], LABELS))
+    labels = spark.createDataFrame([(n, int(n == 0)) for n in range(8)], LABELS)
+    model = toxicity.train(docs, labels)
     assert toxicity.score(docs, model).where("toxicity >= 0.5").isEmpty()
 
 
