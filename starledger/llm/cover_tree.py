@@ -19,7 +19,9 @@ BASE = 2.0
 MAX_CHILDREN = 8
 LEAF_SIZE = 256
 
-NO_SCORE = np.iinfo(np.int64).min + 1
+# Scores that a long can't hold stop at this magnitude.
+MAX_SCORE = 2**63 - 2
+NO_SCORE = -MAX_SCORE - 1
 
 # Bounds are computed in floating point, and are widened by this share to stay bounds.
 ROUNDING = 1e-6
@@ -69,8 +71,8 @@ class DualTreeSearch:
     def __init__(self, vectors: np.ndarray, k: int, floors: np.ndarray) -> None:
         """``floors`` has, per vector, a score that ``k`` partners are already known to reach."""
         self._points = vectors.astype(np.float64)
-        fits_double = (self._points**2).sum(axis=1).max() < 2.0**52
-        self._exact = self._points if fits_double else vectors
+        self._vectors = vectors
+        self._fits_double = (self._points**2).sum(axis=1).max() < 2.0**52
         self._floors = floors.copy()
         self.scores = np.full((len(vectors), k), NO_SCORE)
         self.partners = np.zeros((len(vectors), k), np.int64)
@@ -93,8 +95,15 @@ class DualTreeSearch:
                 # The most promising child is taken first, which raises the floors soonest.
                 pending += [(group, child) for child in sorted(node.children, key=group.best_case)]
 
+    def _inner_products(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        rough = self._points[queries] @ self._points[candidates].T
+        if self._fits_double:
+            return rough.astype(np.int64)
+        exact = self._vectors[queries] @ self._vectors[candidates].T
+        return np.where(np.abs(rough) < MAX_SCORE, exact, np.where(rough < 0, -1, 1) * MAX_SCORE)
+
     def _compare(self, queries: np.ndarray, candidates: np.ndarray) -> None:
-        scores = (self._exact[queries] @ self._exact[candidates].T).astype(np.int64)
+        scores = self._inner_products(queries, candidates)
         scores[queries[:, None] == candidates] = NO_SCORE
         self.products += scores.size
         is_contender = scores >= self._floors[queries, None]

@@ -52,9 +52,9 @@ def top_k(
     ties go to the smaller ``vec_id``, and a query with fewer candidates gets them all. The two
     sizes only shape the work and never change the result.
 
-    Rows take no part if their id, their vector or a component is null, or if the vector is so long,
-    2^31 or more, that scores could overflow. Shorter vectors count as filled up with zeros. Of rows
-    that share an id, the greatest vector stands for all. Other columns serve only the conditions.
+    Rows take no part if their id, their vector or a component is null. Shorter vectors count as
+    filled up with zeros, and scores beyond a long stop at its ends. Of rows that share an id, the
+    greatest vector stands for all. Other columns serve only the conditions.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -97,7 +97,7 @@ def _participants(
     )
     return (
         rows.where("node IS NOT NULL AND (is_query OR is_candidate)")
-        .where("aggregate(vector, 0D, (total, x) -> total + double(x) * x) < pow(2, 62)")
+        .where("forall(vector, x -> x IS NOT NULL)")
         .groupBy("node")
         .agg(*named(**{name: f"max({name})" for name in rows.columns[1:]}))
     )

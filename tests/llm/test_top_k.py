@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from starledger.llm import queries, queries_sql
-from starledger.llm.cover_tree import NO_SCORE, DualTreeSearch
+from starledger.llm.cover_tree import MAX_SCORE, NO_SCORE, DualTreeSearch
 from starledger.llm.top_k import quantize, top_k
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same
@@ -50,9 +50,11 @@ def test_many_cells_and_a_dominant_vector_match_brute_force(spark):
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, None), (4, [None, 1.0])]
     rows += [(5, [math.nan, 1.0]), (6, [-math.inf, 1.0]), (7, [1e30, 1.0]), (None, [1.0, 1.0])]
+    rows += [(8, [2.0**45, 1 / 256])]
     integers = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
     result = top_k(integers, 5, "vec_id % 3 = 0")
-    assert sorted(result.collect()) == [(0, 1, 1, 256 * 128), (0, 2, 2, 0)]
+    best = [(7, MAX_SCORE), (8, 2**61 - 1), (1, 256 * 128), (2, 0)]
+    assert sorted(result.collect()) == [(0, rank, *found) for rank, found in enumerate(best, 1)]
 
 
 def test_queries_need_not_be_candidates(spark):
