@@ -1,12 +1,14 @@
 """Stupid-backoff language model scores (Brants et al., 2007), computed with joins.
 
 No task ever holds the model. The corpus is tokenized once into blocks of documents. Each block
-explodes into its distinct n-grams, so even the commonest word has one row per block and no key is
-hot. Those rows are partitioned by hash and summed into the count table, which is joined straight
-back to them. The counts then return to their blocks, where the scores are summed per document.
-
-The n-grams outweigh the texts several times. So the range of hashes is worked off in slices, and
-only one slice's shuffle is on disk at a time.
+explodes into its distinct n-grams, so even the commonest word occurs once per block and no key is
+hot. The n-grams are partitioned by hash into shards of bounded size. Each shard is summed into its
+part of the count table, which is joined to the exploded n-grams of the same shard. The counts then
+return to their blocks, where the scores are summed per document.
+
+A block's n-grams for one shard travel as one row of sorted arrays, because a row for each n-gram
+costs more in the shuffle than all the scoring. They still outweigh the texts several times. So the
+shards are worked off in slices, and only one slice's shuffle is on disk at a time.
 """
 
 from __future__ import annotations
@@ -21,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.sql import named
 from starledger.llm import words
 from starledger.llm.documents import ids_and_texts
 from starledger.llm.ragged import Ragged
 from starledger.llm.tasks import distinct_cells, row_blocks
 from starledger.scratch import materialize, working_tables
+from starledger.session import shuffle_width
 
-# A row of these tables is a whole block, so Parquet must check the size of a group at every row.
+# A row of the token table is a whole block, so Parquet must check the size of a group at every row.
 _LARGE_ROWS = {
     "compression": "zstd",
     "parquet.block.size": str(4 << 20),
@@ -37,6 +39,9 @@ _LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+# A shard of the count table is summed from at most about this many n-grams.
+SHARD_NGRAMS = 1 << 21
+
 # The hash of the empty n-gram, whose count is the number of words.
 _ALL_WORDS = 0
 
@@ -51,7 +56,8 @@ class _Block(NamedTuple):
     def of_row(cls, row: pa.StructScalar) -> _Block:
         vocabulary = np.frombuffer(row["vocabulary"].as_buffer(), np.uint64)
         hashes = vocabulary[np.frombuffer(row["tokens"].as_buffer(), np.int32)]
-        return cls(row["doc_ids"].values, Ragged.of_lengths(hashes, row["lengths"].values.to_numpy()))
+        lengths = row["lengths"].values.to_numpy()
+        return cls(row["doc_ids"].values, Ragged.of_lengths(hashes, lengths))
 
     def to_row(self) -> pa.RecordBatch:
         vocabulary, tokens = distinct_cells(pa.array(self.words.values))
@@ -79,13 +85,14 @@ def score_documents(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``log10_score`` and ``perplexity``.
 
-    The model counts all n-grams of ``corpus`` up to ``order`` words. Without a corpus it counts those
-    of ``docs``, and each document is scored by all the others, since it would predict itself
+    The model counts all n-grams of ``corpus`` up to ``order`` words. Without a corpus it counts
+    those of ``docs``, and each document is scored by all the others, since it would predict itself
     perfectly. Words are the runs between ASCII white space, with A to Z in lower case.
 
     A word scores the count of its longest known n-gram over the count of that n-gram's context,
-    times ``backoff`` for each word of context that had to be given up. An unknown word backs off once
-    more, to one over one more than the model's number of words. ``slices`` never changes a score.
+    times ``backoff`` for each word of context that had to be given up. An unknown word backs off
+    once more, to one over one more than the model's number of words. ``slices`` never changes a
+    score.
 
     A null, empty or blank text has no words, a score of 0 and a null perplexity. Every row is a
     document of its own, also one with a null or repeated id. Other columns are ignored.
@@ -95,24 +102,25 @@ def score_documents(
     with working_tables(docs.sparkSession) as result_of:
         blocks = _blocks(docs)
         model_blocks = None if corpus is None else _blocks(corpus)
+        shards = _shard_count([blocks, model_blocks], order, slices)
         answers = []
-        for part in range(slices):
-            low, end = (-(1 << 63) + (edge << 64) // slices for edge in (part, part + 1))
-            grams = _exploded(blocks, order, low, end - 1)
+        for number in range(slices):
+            part = range(number * shards // slices, (number + 1) * shards // slices)
+            grams = _exploded(blocks, order, shards, part)
             if model_blocks is None:
                 # A block can count for itself what occurs nowhere else.
-                counts = _count_table(grams).where("is_shared")
+                counts = _count_table(grams, min_blocks=2)
             else:
-                counts = _count_table(_exploded(model_blocks, order, low, end - 1))
-            joined = grams.join(counts.hint("shuffle_hash"), "gram")
-            answers.append(materialize(_by_block(joined, low), **_LARGE_ROWS))
+                counts = _count_table(_exploded(model_blocks, order, shards, part), min_blocks=1)
+            answers.append(materialize(_joined(grams, counts), compression="zstd"))
 
         def score_block(rows: pa.Table, counts: pa.Table) -> pa.Table:
             block = _Block.of_row(rows.to_struct_array()[0])
-            return _scores(block, counts, order, backoff, leave_own_out)
+            return _scores(block, counts, shards, order, backoff, leave_own_out)
 
         leave_own_out = corpus is None
-        together = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
+        counts_by_block = reduce(DataFrame.union, answers).groupBy("block")
+        together = blocks.groupBy("block").cogroup(counts_by_block)
         scored = result_of(
             together.applyInArrow(score_block, "doc_id long, n_words long, log10_score double")
         )
@@ -131,56 +139,89 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), **_LARGE_ROWS)
 
 
-def _exploded(blocks: DataFrame, order: int, low: int, high: int) -> DataFrame:
-    """Each block's distinct n-grams with hashes from ``low`` to ``high``, partitioned by hash.
+def _shard_count(tables: list[DataFrame | None], order: int, slices: int) -> int:
+    """Enough shards to bound their size, and to give every task of every slice some."""
+    words_in_all = "coalesce(sum(aggregate(lengths, 0L, (total, n) -> total + n)), 0)"
+    most = max(table.selectExpr(words_in_all).first()[0] for table in tables if table is not None)
+    return max(most * order // SHARD_NGRAMS + 1, 2 * slices * shuffle_width(tables[0].sparkSession))
+
+
+def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are equal ranges of the hash, so sorted n-grams are sorted by shard."""
+    return ((grams >> 32) + (1 << 31)) * shards >> 32
 
-    The high half of ``entry`` is an n-gram's place among them, the low half its count in the block.
-    """
+
+def _exploded(blocks: DataFrame, order: int, shards: int, part: range) -> DataFrame:
+    """Per block and shard of ``part``, the sorted distinct ``grams`` and their ``counts`` there."""
+    first, last = part[0], part[-1]
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             block = _Block.of_row(row)
-            every = [np.array([_ALL_WORDS]), *block.ngrams(order)]
-            in_slice = np.concatenate([grams[(grams >= low) & (grams <= high)] for grams in every])
-            grams, counts = np.unique(in_slice, return_counts=True)
+            every = np.concatenate([[_ALL_WORDS], *block.ngrams(order)])
+            homes = _shard_of(every, shards)
+            grams, counts = np.unique(every[(homes >= first) & (homes <= last)], return_counts=True)
             counts[grams == _ALL_WORDS] = len(block.words.values)
-            numbers = np.full(len(grams), row["block"].as_py())
-            entries = np.arange(len(grams)) << 32 | counts
-            yield pa.record_batch({"gram": grams, "block": numbers, "entry": entries})
+            homes, sizes = np.unique(_shard_of(grams, shards), return_counts=True)
+            columns = {
+                "shard": homes,
+                "block": np.full(len(homes), row["block"].as_py()),
+                "grams": Ragged.of_lengths(grams, sizes).to_bytes(),
+                "counts": Ragged.of_lengths(counts.astype(np.int32), sizes).to_bytes(),
+            }
+            yield pa.record_batch(columns)
+
+    layout = "shard long, block long, grams binary, counts binary"
+    return blocks.mapInArrow(explode, layout).repartition("shard")
+
+
+def _count_table(grams: DataFrame, min_blocks: int) -> DataFrame:
+    """Per shard, the sorted ``grams`` that ``min_blocks`` or more have, and their ``totals``."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        found = _arrays(rows["grams"], np.int64).values
+        order = np.argsort(found)
+        found, counts = found[order], _arrays(rows["counts"], np.int32).values[order]
+        starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        totals = np.add.reduceat(counts, starts, dtype=np.int64)
+        kept = np.diff(starts, append=len(found)) >= min_blocks
+        columns = {"grams": [found[starts[kept]].tobytes()], "totals": [totals[kept].tobytes()]}
+        return pa.table({"shard": rows["shard"][:1], **columns})
 
-    return blocks.mapInArrow(explode, "gram long, block long, entry long").repartition("gram")
+    return grams.groupBy("shard").applyInArrow(add_up, "shard long, grams binary, totals binary")
 
 
-def _count_table(grams: DataFrame) -> DataFrame:
-    """Each n-gram's ``total``. It reads the same columns as the join, so both share one shuffle."""
-    totals = named(total=f"sum(entry & {(1 << 32) - 1})", is_shared="count(block) > 1")
-    return grams.groupBy("gram").agg(*totals)
+def _joined(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """A left join on the n-gram, shard by shard: each row's ``totals``, with 0 for no match."""
 
+    def join(rows: pa.Table, table: pa.Table) -> pa.Table:
+        asked = _arrays(rows["grams"], np.int64)
+        known, totals = (_arrays(table[name], np.int64).values for name in ("grams", "totals"))
+        places = known.searchsorted(asked.values)
+        found = np.append(totals, 0)[places] * (np.append(known, 0)[places] == asked.values)
+        narrow = found.astype(np.min_scalar_type(found.max(initial=0)))
+        answers = Ragged(narrow, asked.offsets).to_bytes()
+        return rows.select(["block", "shard"]).append_column("totals", answers)
 
-def _by_block(joined: DataFrame, low: int) -> DataFrame:
-    """One row per block, with the slice's totals by slot."""
+    together = grams.groupBy("shard").cogroup(counts.groupBy("shard"))
+    return together.applyInArrow(join, "block long, shard long, totals binary")
 
-    def gather(rows: pa.Table) -> pa.Table:
-        slots = rows["slot"].to_numpy()
-        totals = np.zeros(slots.max() + 1, np.int64)
-        totals[slots] = rows["total"].to_numpy()
-        return pa.table({"block": rows["block"][:1], "low": [low], "totals": [totals.tobytes()]})
 
-    found = joined.selectExpr("block", "entry >> 32 AS slot", "total").groupBy("block")
-    return found.applyInArrow(gather, "block long, low long, totals binary")
+def _arrays(column: pa.ChunkedArray, dtype: type) -> Ragged:
+    return Ragged.of_bytes(column.combine_chunks(), dtype)
 
 
 def _scores(
-    block: _Block, answers: pa.Table, order: int, backoff: float, leave_own_out: bool
+    block: _Block, answers: pa.Table, shards: int, order: int, backoff: float, leave_own_out: bool
 ) -> pa.Table:
     """Sum the block's scores per document, given the totals of its n-grams."""
     by_order = block.ngrams(order)
     grams, local = np.unique(np.concatenate([[_ALL_WORDS], *by_order]), return_counts=True)
     local[grams == _ALL_WORDS] = len(block.words.values)
-    totals = local if leave_own_out else np.zeros_like(local)
-    for low, answer in zip(answers["low"].to_pylist(), answers["totals"]):
-        answer, first = np.frombuffer(answer.as_buffer(), np.int64), grams.searchsorted(low)
-        np.maximum(answer, totals[first : first + len(answer)], out=totals[first : first + len(answer)])
+    _, sizes = np.unique(_shard_of(grams, shards), return_counts=True)
+    by_shard = zip(_arrays(answers.sort_by("shard")["totals"], np.uint8).rows(), sizes, strict=True)
+    totals = np.concatenate([row.view(f"u{len(row) // size}") for row, size in by_shard])
+    totals = np.maximum(totals.astype(np.int64), local * leave_own_out)
 
     owners, positions, lengths = block.words.owners(), block.words.positions(), block.words.lengths
     contexts = totals[grams == _ALL_WORDS] - lengths[owners] * leave_own_out
