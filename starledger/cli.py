@@ -138,7 +138,7 @@ def run_serve(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.source.startswith(TOPIC_PREFIX):
         messages = publishing.consume_statistics(_topics(spark, args), args.feeds or FEEDS)
     else:
-        messages = _files(spark, args, STATS_MESSAGES)
+        messages = _files(spark, args, STATS_MESSAGES, args.batch_bytes)
     wait(start_serving(messages, _tables(spark, args, [*FEEDS, EXPIRING_FEED]), _job(args)))
 
 
@@ -251,10 +251,12 @@ def _now(args: argparse.Namespace) -> datetime:
     return args.now or datetime.now(timezone.utc)
 
 
-def _files(spark: SparkSession, args: argparse.Namespace, schema: str) -> DataFrame:
+def _files(
+    spark: SparkSession, args: argparse.Namespace, schema: str, unordered_bytes: int | None = None
+) -> DataFrame:
     if LoadLog.is_at(spark, args.source):
-        return LoadLog(spark, args.source, schema).stream()
-    return stream_files(spark, args.source, schema)
+        return LoadLog(spark, args.source, schema).stream(unordered_bytes)
+    return stream_files(spark, args.source, schema, unordered_bytes=unordered_bytes)
 
 
 def _reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -72,14 +72,20 @@ class LoadLog:
             return rows
         return last_per_key(rows, key, order).selectExpr(*rows.columns)
 
-    def stream(self) -> DataFrame:
-        """All rows as a stream, without the ``partition_by`` columns.
+    def stream(self, unordered_bytes: int | None = None) -> DataFrame:
+        """All rows as ``stream_files`` gives them, without the ``partition_by`` columns.
 
         It may start before the first load. Spark can't take on partition columns that it did not
         see at the start, so the stream reads the files alone.
         """
         folders.create(self.spark, self.path)
-        files = stream_files(self.spark, self.path, self.schema, recursiveFileLookup="true")
+        files = stream_files(
+            self.spark,
+            self.path,
+            self.schema,
+            unordered_bytes=unordered_bytes,
+            recursiveFileLookup="true",
+        )
         return files.drop(*self.partition_by)
 
     def _with_load_names(self, has_any: bool) -> DataFrame:

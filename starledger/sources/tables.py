@@ -33,16 +33,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    unordered_bytes: int | None = None,
+    **options: str,
 ) -> DataFrame:
     """The files of any format at ``path`` as a stream. ``options`` go to Spark's file source.
 
-    Each batch takes all files that have been committed since the last, however old they are. A
-    limit on its files would cut by modification time, which is not the order of a log, so batches
-    are bounded with ``Job.batch_bytes`` instead.
+    Each batch takes all files that have been committed since the last, however old they are. A job
+    that is right in any order may ask for ``unordered_bytes`` of them at a time. That cuts by
+    modification time, which is not the order of a log, so other jobs use ``Job.batch_bytes``.
     """
     if any(name.lower().endswith("pertrigger") for name in options):
         raise ValueError("Files are not in log order; bound the batches with Job.batch_bytes.")
+    if unordered_bytes:
+        options["maxBytesPerTrigger"] = str(unordered_bytes)
     if folders.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         parent, name = path.rsplit("/", 1) if "/" in path else (".", path)

@@ -35,7 +35,8 @@ class Job:
             works off the input that is there and ends.
         clock_slack: State is kept this much longer than an orderly arrival clock would need. After
             a longer step back, a job looks the rest up in its own output, or else stops.
-        batch_bytes: Jobs with a state table work off a larger backlog in steps of about this size.
+        batch_bytes: A larger backlog is worked off in steps of about this size. Stages that only
+            pass the log on take it whole, so that their commits stay in its order.
         order_by_partition: Whether record ids rise only within each source partition, as those of a
             topic do. Across partitions, records then count in the order of their batches.
     """

@@ -48,6 +48,16 @@ def test_expire_and_serve_fill_a_table(spark, run, tmp_path, awkward_dir):
     assert_same(served.drop("feed"), run_sql(streams_sql.EXPIRING_STATS, awkward_dir))
 
 
+def test_the_expiring_chain_in_bounded_batches(spark, run, tmp_path, awkward_dir):
+    run(
+        "expire-chain --source {data}/reviews.parquet --output {out} --serving {out}/serving "
+        "--feed recent-stats-low-api --now {now} --batch-bytes 20000 --job-id chain"
+    )
+    served = ParquetTables(spark, f"{tmp_path}/serving", ["recent-stats-low-api"]).read()
+    assert_same(served, run_sql(serving_sql.SERVED_EXPIRING_STATS, awkward_dir))
+    assert len(list(tmp_path.glob("signed/load=batch-*"))) > 1
+
+
 def test_query_command(spark, run, tmp_path, awkward_dir):
     run("query top_courses --data {data} --save {out}/top")
     saved = spark.read.parquet(f"{tmp_path}/top")
