@@ -28,7 +28,7 @@ from starledger.scratch import materialize, working_tables
 
 # One side of a tile holds about this many shingles. A set counts for some more than it has, which
 # also bounds the number of sets.
-TILE_SHINGLES = 1 << 18
+TILE_SHINGLES = 1 << 17
 SET_OVERHEAD = 512
 
 

@@ -49,14 +49,16 @@ def compare_in_tiles(
     )
     across = "transform(sequence(0L, right_blocks - 1), c -> struct(own_row AS r, c AS c))"
     down = "transform(sequence(0L, left_blocks - 1), r -> struct(r AS r, own_column AS c))"
+    # A group's tiles are dealt to the tasks in turn, where a hash would give some tasks several.
+    tile, tasks = "tile_row * right_blocks + tile_column", shuffle_width(members.sparkSession)
     dealt = (
         placed.join(payloads, "node")
         .selectExpr("*", f"inline(array_union({across}, {down})) AS (tile_row, tile_column)")
         .where("tile_row >= 0 AND tile_column >= 0")
         .selectExpr(
             "bucket",
-            "tile_row",
-            "tile_column",
+            f"{tile} AS tile",
+            f"int(pmod(hash(bucket) + {tile}, {tasks})) AS task",
             *payloads.columns,
             "own_column >= 0 AS is_right",
             "own_row = tile_row AS on_left",
@@ -64,10 +66,8 @@ def compare_in_tiles(
         )
     )
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        return compare(tile.sort_by("node").combine_chunks().to_batches()[0])
+    def compare_tile(rows: pa.Table) -> pa.Table:
+        return compare(rows.sort_by("node").combine_chunks().to_batches()[0])
 
-    # Tiles cost far more time than their bytes suggest, so Spark must not merge their partitions.
-    tile = ["bucket", "tile_row", "tile_column"]
-    spread = dealt.repartition(shuffle_width(members.sparkSession), *tile)
-    return spread.groupBy(*tile).applyInArrow(compare_tile, schema)
+    spread = dealt.repartitionById(tasks, "task")
+    return spread.groupBy("task", "bucket", "tile").applyInArrow(compare_tile, schema)
