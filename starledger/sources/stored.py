@@ -116,7 +116,8 @@ class StoredTable:
     A load stores only the rows that it changes or deletes, so it writes about its own size. Every
     ``rewrite_every``-th load stores the whole table, which keeps reading cheap. Earlier versions
     stay as history; with ``history=False``, those that this object wrote are removed once they are
-    two rewrites old, and only the loads since then are recognised when repeated.
+    two rewrites old, and only the loads since then are recognised when repeated. Files are
+    sorted by ``sort_by``, so that a filter on those columns skips most of their pages.
     """
 
     def __init__(
@@ -128,6 +129,7 @@ class StoredTable:
         *,
         rewrite_every: int = 10,
         history: bool = True,
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
@@ -135,6 +137,7 @@ class StoredTable:
         self.key = list(key)
         self._rewrite_every = rewrite_every
         self._history = history
+        self._sort_by = sort_by
         self._folders = folders.OwnFolders(spark)
 
     def loads(self) -> list[str]:
@@ -230,6 +233,8 @@ class StoredTable:
         version = _Version(earlier[-1].number + 1 if earlier else 0, kind, load)
         if kind == "changes":
             rows = rows.selectExpr("*", f"{version.number}L AS _version")
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._sort_by)
         self._folders.write(rows.write.format("parquet"), f"{self.path}/{version.folder}")
         if not self._history:
             self._folders.keep_last(2 * self._rewrite_every)

@@ -72,10 +72,11 @@ class Job:
             raise ValueError(f"{output} was written under other checkpoints; choose a new output.")
 
     def state_table(
-        self, spark: SparkSession, stage: str, schema: str, key: Sequence[str]
+        self, spark: SparkSession, stage: str, schema: str, key: Sequence[str], *sort_by: str
     ) -> StoredTable:
         """A table that a stage carries from batch to batch, for state that it must join with."""
-        return StoredTable(spark, f"{self.folder(spark, stage)}/table", schema, key, history=False)
+        path = f"{self.folder(spark, stage)}/table"
+        return StoredTable(spark, path, schema, key, history=False, sort_by=sort_by)
 
     def append(self, stage: str, rows: DataFrame, path: str, *outputs: str) -> StreamingQuery:
         """Append a stream to Parquet files exactly once, split by the ``outputs`` columns.
