@@ -21,10 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.sql import named
 from starledger.llm.automata import Automaton, learn_automaton
 from starledger.llm.documents import spare_name, whole_text, with_costly_column
+from starledger.llm.sampling import fixed_sample
 from starledger.llm.tasks import in_blocks, per_worker
+from starledger.scratch import materialize, working_tables
 
 # Per kind, in the order that breaks ties: the pattern, and the least length of its ``value``.
 PATTERNS = {
@@ -104,16 +105,13 @@ def learn_formats(examples: DataFrame, per_kind: int = 1000, longest: int = 256)
     A kind learns from a fixed sample of at most ``per_kind`` values of up to ``longest``
     characters. The kind ``prose`` stands for harmless words. Nulls are skipped.
     """
-    sample = (
-        examples.where(f"kind IS NOT NULL AND length(value) <= {longest}")
-        .select("kind", "value")
-        .distinct()
-        .selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY xxhash64(value)) AS place")
-        .where(f"place <= {per_kind}")
-        .groupBy("kind")
-        .agg(*named(examples="collect_list(value)"))
-    )
-    automata = {kind: learn_automaton(values) for kind, values in sample.collect()}
+    usable = examples.where(f"kind IS NOT NULL AND length(value) <= {longest}")
+    automata = {}
+    with working_tables(examples.sparkSession):
+        distinct = materialize(usable.select("kind", "value").distinct())
+        for (kind,) in distinct.select("kind").distinct().collect():
+            sample = fixed_sample(distinct.where(F.col("kind") == kind), "value", per_kind)
+            automata[kind] = learn_automaton(row.value for row in sample.collect())
     prose = automata.pop(PROSE, None) or learn_automaton([])
     return Formats(automata, prose)
 

@@ -21,6 +21,7 @@ from starledger.functions.sql import as_column, named
 from starledger.llm import vectors
 from starledger.llm.classes import least_reachable, numbered, with_root
 from starledger.llm.multi_index import MultiIndex
+from starledger.llm.sampling import fixed_sample
 from starledger.llm.tasks import per_worker, row_blocks
 from starledger.llm.tiles import compare_in_tiles
 from starledger.operators.joins import lookup
@@ -100,8 +101,9 @@ def _links(
     if not count:
         return spark.createDataFrame([], layout)
     codewords = min(MAX_CODEWORDS, math.isqrt(count // cell_rows) + 1)
-    scoped = nodes.selectExpr("vector", "xxhash64(scope) AS scope")
-    drawn = vectors.sample(scoped, count, max(RECALL_QUERIES, codewords * SAMPLE_PER_CODEWORD))
+    scoped = nodes.selectExpr("fingerprint", "vector", "xxhash64(scope) AS scope")
+    sample_size = max(RECALL_QUERIES, codewords * SAMPLE_PER_CODEWORD)
+    drawn = fixed_sample(scoped, "fingerprint", sample_size).toArrow()
     points = _unit_rows(drawn["vector"].combine_chunks(), width)
     index = MultiIndex.fit(points, codewords)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starledger.functions.sql import as_column, named
 from starledger.llm import vectors
 from starledger.llm.cover_tree import NO_SCORE, ROUNDING, DualTreeSearch
+from starledger.llm.sampling import fixed_sample
 from starledger.llm.tasks import in_blocks, per_worker, row_blocks
 from starledger.llm.tiles import compare_in_tiles
 from starledger.scratch import materialize, working_tables
@@ -106,7 +107,7 @@ def _participants(
 def _centres(nodes: DataFrame, count: int, width: int, cells: int) -> np.ndarray:
     if not count:
         return np.zeros((1, width))
-    drawn = vectors.sample(nodes.select("vector"), count, cells * SAMPLE_PER_CELL)
+    drawn = fixed_sample(nodes, "node", cells * SAMPLE_PER_CELL).toArrow()
     points = vectors.as_matrix(drawn["vector"].combine_chunks(), width).astype(np.float64)
     return points[vectors.farthest_first(points, cells)[0]]
 

@@ -23,6 +23,7 @@ from starledger.llm import words
 from starledger.llm.documents import whole_text, with_costly_column
 from starledger.llm.ftrl import Ftrl, sigmoid
 from starledger.llm.ragged import Ragged
+from starledger.llm.sampling import fixed_sample
 from starledger.llm.tasks import in_blocks, per_worker
 from starledger.scratch import materialize, working_tables
 from starledger.session import shuffle_width
@@ -89,17 +90,15 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """At most ``max_examples`` distinct texts with their labels. No other text is shuffled."""
-    chosen = (
+    labelled = (
         labels.selectExpr("doc_id", "int(toxic) AS toxic")
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .groupBy("doc_id")
         .agg(*named(toxic="max(toxic)"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
     return (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(fixed_sample(labelled, "doc_id", max_examples)), "doc_id")
         .groupBy(whole_text().alias("text"))
         .agg(*named(toxic="max(toxic)"))
     )

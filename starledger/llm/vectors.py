@@ -1,11 +1,10 @@
-"""What the vector operators share: validity, matrices, samples and centres."""
+"""What the vector operators share: validity, matrices and centres."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starledger.llm.ragged import Ragged
 
@@ -29,15 +28,6 @@ def extent(nodes: DataFrame) -> tuple[int, int]:
     return count, width
 
 
-def sample(nodes: DataFrame, count: int, size: int) -> pa.Table:
-    """At most ``size`` of the ``count`` rows, chosen by a hash of their ``vector``."""
-    draw = F.pmod(F.xxhash64("vector"), F.lit(1 << 62)) / (1 << 62)
-    # The filter spares each task from sending its own ``size`` best rows.
-    likely = nodes.where(draw < 2 * size / max(count, 1))
-    chosen = likely.orderBy(draw).limit(size).toArrow()
-    return chosen if len(chosen) else nodes.orderBy(draw).limit(1).toArrow()
-
-
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """From each point to each centre."""
     squares = (points * points).sum(axis=1)[:, None] + (centres * centres).sum(axis=1)
