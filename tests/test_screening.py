@@ -53,6 +53,6 @@ def test_observed_routes_leave_the_records_unchanged(spark, tmp_path, awkward_di
 def test_the_job_reports_counts_per_route_over_all_its_batches(spark, tmp_path, job):
     land(tmp_path / "log", "reviews", [record(1), record(2, None)])
     land(tmp_path / "log", "reviews", [record(3)])
-    log = stream_files(spark, f"{tmp_path}/log", REVIEW_LOG, maxFilesPerTrigger="1")
+    log = stream_files(spark, f"{tmp_path}/log", REVIEW_LOG, unordered_bytes=1)
     rule = partial(screening.screen, fraud_percent=0)
     assert wait(start_screening(log, f"{tmp_path}/out", job, rule)) == {"valid": 2, "fraud": 1}
