@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -99,7 +99,9 @@ class ChunkedEncoder:
 
     def __call__(self, texts: pa.Array) -> Ragged:
         text_bytes = Ragged.of_bytes(texts)
-        cuts = _chunk_offsets(text_bytes)
+        is_cut = _word_ends(text_bytes.values)
+        is_cut[text_bytes.offsets] = True
+        cuts = np.flatnonzero(is_cut)
         chunks, places = distinct_cells(Ragged(text_bytes.values, cuts).to_bytes())
         return self._ids_of(chunks).take(places).grouped(np.searchsorted(cuts, text_bytes.offsets))
 
@@ -116,23 +118,22 @@ class ChunkedEncoder:
         return ids.take(rows)
 
 
-def _chunk_offsets(texts: Ragged) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that surely follows no white space."""
-    data = texts.values
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Per offset, whether a space or line feed is there that surely follows no white space."""
     gaps = np.flatnonzero((data[3:] == 0x20) | (data[3:] == 0x0A)) + 3
     # In UTF-8, wider white space starts with C2 (two bytes) or E1 to E3 (three bytes).
     lead = data[gaps - 3]
     may_be_wide_space = (data[gaps - 2] == 0xC2) | ((lead >= 0xE1) & (lead <= 0xE3))
-    after_word = (data[gaps - 1] > 0x20) & ~may_be_wide_space
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps[after_word]] = is_cut[texts.offsets] = True
-    return np.flatnonzero(is_cut)
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[gaps] = (data[gaps - 1] > 0x20) & ~may_be_wide_space
+    return is_end
 
 
 class _LibraryChunks:
-    """Sends chunks to the tokenizers library many to a call, and cuts the ids apart by length."""
+    """Gives chunks to the tokenizers library in short runs, and cuts the ids apart by length."""
 
-    CHUNKS_PER_CALL = 512
+    CHUNKS_PER_RUN = 32
+    RUNS_PER_CALL = 16
 
     def __init__(self, definition: dict) -> None:
         # Spark already runs one task per core.
@@ -141,13 +142,15 @@ class _LibraryChunks:
         self._token_bytes = token_spellings(definition).lengths
 
     def __call__(self, chunks: pa.Array) -> Ragged:
-        calls = batched(chunks.to_numpy(zero_copy_only=False), self.CHUNKS_PER_CALL)
-        ids = Ragged.of_rows([self._encode(call) for call in calls], ID_TYPE).values
-        token_ends = np.cumsum(self._token_bytes[ids])
-        return Ragged(ids, np.searchsorted(token_ends, Ragged.of_bytes(chunks).offsets, "right"))
-
-    def _encode(self, chunks: tuple[str, ...]) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [list(chunks)], is_pretokenized=True, add_special_tokens=False
+        data, offsets = Ragged.of_bytes(chunks)
+        # Two chunks may share a run only where a text could have been cut between them.
+        ends_run = ~_word_ends(data)[offsets]
+        ends_run[:: self.CHUNKS_PER_RUN] = True
+        runs = Ragged(data, offsets[ends_run]).to_bytes().cast(pa.string()).to_pylist()
+        encodings = (
+            encoding
+            for call in batched(runs, self.RUNS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(list(call), add_special_tokens=False)
         )
-        return np.array(encoding.ids, ID_TYPE)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return Ragged(ids, np.cumsum(self._token_bytes[ids]).searchsorted(offsets, "right"))
