@@ -72,6 +72,10 @@ class PageIngest:
         self._write_results(load, self._checked(replies))
 
     def _take_new_pages(self, fetches: DataFrame) -> None:
+        cores = fetches.sparkSession.sparkContext.defaultParallelism
+        if fetches.rdd.getNumPartitions() < cores:
+            # Bodies compress so well that a small file holds much parsing for its one task.
+            fetches = fetches.repartition(cores, "fetch_id")
         if self.taken_pages.loads():
             fetches = self._not_taken(fetches)
         results = self._checked(fetches)
