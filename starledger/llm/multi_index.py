@@ -58,9 +58,10 @@ class MultiIndex(NamedTuple):
         second = np.pad(second, ((0, 0), (0, 1)), constant_values=np.inf)
 
         frontier, paired = first.copy(), np.zeros(first.shape, np.int32)
-        rows, visits = np.arange(len(points)), []
+        rows = np.arange(len(points))
+        visits = [(rows[:0], rows[:0])]
         while len(rows):
-            i = frontier[rows, : len(visits) + 1].argmin(axis=1)
+            i = frontier[rows, : len(visits)].argmin(axis=1)
             goes_on = frontier[rows, i] <= max_detour
             rows, i = rows[goes_on], i[goes_on]
             j = paired[rows, i]

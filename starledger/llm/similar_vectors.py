@@ -5,6 +5,9 @@ cells around it, nearest first. How far it goes is measured: far enough to reach
 on the true neighbours of sampled vectors, which a brute-force pass over all rows finds, and also on
 the hardest possible neighbours, those exactly at the threshold. Visitors and residents then meet in
 tiles, where each cosine is verified in double precision.
+
+A dominant group of near copies would fill one cell. Its tight core becomes a clump instead: a cell
+beyond the grid whose residents are known to be linked, and so only meet its visitors.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from starledger.functions.sql import as_column, named
 from starledger.llm import vectors
 from starledger.llm.classes import least_reachable, numbered, with_root
+from starledger.llm.clumps import Clumps
 from starledger.llm.multi_index import MultiIndex
 from starledger.llm.sampling import fixed_sample
 from starledger.llm.tasks import per_worker, row_blocks
@@ -37,6 +41,9 @@ TILE_ROWS = 1024
 
 _DETOUR_STEP = 1e-4
 
+# Clumps are numbered after the cells of the largest grid.
+_FIRST_CLUMP = MAX_CODEWORDS**2
+
 # Each vector of a block gets a distance to every codeword, so blocks are kept small.
 _BLOCK_BYTES = 1 << 20
 
@@ -95,7 +102,7 @@ def similar_vector_classes(
 def _links(
     nodes: DataFrame, threshold: float, target_recall: float, cell_rows: int, tile_rows: int
 ) -> DataFrame:
-    """Per tile and linked node ``a``: its ``links`` there, and a node ``b`` of its class."""
+    """Per tile or clump and node ``a``: its ``links`` there, and a node ``b`` of its class."""
     spark, layout = nodes.sparkSession, "a long, b long, links long"
     count, width = vectors.extent(nodes)
     if not count:
@@ -112,13 +119,16 @@ def _links(
         _detour_to_true_neighbours(scoped, index, queries, threshold, target_recall),
         np.quantile(_detours_at_threshold(index, queries[0], threshold), target_recall),
     )
-    return compare_in_tiles(
-        materialize(_visits(nodes, index, max_detour)),
+    clumps = Clumps.find(queries[0], threshold)
+    visits = materialize(_visits(nodes, index, clumps, max_detour))
+    verified = compare_in_tiles(
+        visits,
         nodes.select("node", "vector", "copies"),
         lambda tile: _verify(tile, width, threshold),
         layout,
         tile_rows,
     )
+    return verified.unionByName(_links_inside_clumps(visits, nodes))
 
 
 def _detour_to_true_neighbours(
@@ -156,14 +166,15 @@ def _detours_at_threshold(index: MultiIndex, points: np.ndarray, threshold: floa
     return index.detours_to(points, np.arange(len(points)), index.cells(neighbours))
 
 
-def _visits(nodes: DataFrame, index: MultiIndex, max_detour: float) -> DataFrame:
+def _visits(nodes: DataFrame, index: MultiIndex, clumps: Clumps, max_detour: float) -> DataFrame:
     """Each node in its own cell, and in the later cells that it reaches, so a pair meets once."""
-    shared = per_worker(nodes.sparkSession, lambda: index)
+    shared = per_worker(nodes.sparkSession, lambda: (index, clumps))
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, clumps = shared()
         for block in row_blocks(batches, "vector", _BLOCK_BYTES):
-            rows, cells = shared().visit(_unit_rows(block["vector"], shared().width), max_detour)
-            own = cells[: len(block)][rows]
+            points = _unit_rows(block["vector"], index.width)
+            rows, cells, own = _cells_in_reach(points, index, clumps, max_detour)
             visits = block.drop_columns("vector").take(rows).append_column("cell", pa.array(cells))
             yield visits.append_column("is_resident", pa.array(cells == own)).filter(cells >= own)
 
@@ -175,12 +186,33 @@ def _visits(nodes: DataFrame, index: MultiIndex, max_detour: float) -> DataFrame
             "struct(scope, cell) AS bucket",
             "node",
             "1 AS weight",
-            "true AS is_left",
+            f"cell < {_FIRST_CLUMP} OR NOT is_resident AS is_left",
             "is_resident AS is_right",
         )
     )
 
 
+def _cells_in_reach(
+    points: np.ndarray, index: MultiIndex, clumps: Clumps, max_detour: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per visit: the point's row, the cell that it visits, and the cell that it lives in."""
+    homes = _FIRST_CLUMP + clumps.homes(points)
+    in_grid = np.flatnonzero(homes < _FIRST_CLUMP)
+    grid_rows, grid_cells = index.visit(points[in_grid], max_detour)
+    homes[in_grid] = grid_cells[: len(in_grid)]
+    clump_rows, reached = clumps.visit(points)
+    rows = np.concatenate([in_grid[grid_rows], clump_rows])
+    return rows, np.concatenate([grid_cells, _FIRST_CLUMP + reached]), homes[rows]
+
+
+def _links_inside_clumps(visits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each resident of a clump is linked with all the others of its scope."""
+    residents = visits.where("NOT is_left").join(nodes.select("node", "copies"), "node")
+    totals = residents.groupBy("bucket").agg(*named(b="min(node)", everyone="sum(copies)"))
+    counted = lookup(residents, totals, ["bucket"])
+    return counted.selectExpr("node AS a", "b", "everyone - copies AS links")
+
+
 def _verify(tile: pa.RecordBatch, width: int, threshold: float) -> pa.Table:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     left, right = np.flatnonzero(tile["on_left"]), np.flatnonzero(tile["on_right"])

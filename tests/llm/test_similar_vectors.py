@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from starledger.llm import queries
+from starledger.llm import queries, similar_vectors
 from starledger.llm.multi_index import MultiIndex
 from starledger.llm.similar_vectors import similar_vector_classes
 from tests.llm.corpus import least_linked, with_clashing_columns
@@ -43,6 +43,33 @@ def test_recall_with_pairs_near_the_threshold_and_a_dominant_group(spark):
     assert np.mean(found["component_id"].to_numpy() == list(least.values())) > 0.99
 
 
+def test_overlapping_clumps_and_their_shells_lose_and_repeat_no_link(spark):
+    draw = np.random.default_rng(2)
+    angles = draw.choice([0.0, 0.19, 0.38, 0.7], 600) + draw.normal(size=600) * 0.04
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), draw.normal(size=(600, 2)) * 0.04])
+    vectors[:30] = vectors[0]
+    labels = draw.integers(0, 2, 600)
+    rows = spark.createDataFrame(zip(range(600), vectors.tolist(), labels.tolist()), LAYOUT)
+    result = similar_vector_classes(rows, 0.98, "label", cell_rows=1000, tile_rows=100)
+    found = result.toArrow().sort_by("vec_id")
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(600, dtype=bool)
+    assert found["n_links"].to_pylist() == links.sum(axis=1).tolist()
+    least = least_linked(range(600), lambda one, other: links[one, other])
+    assert found["component_id"].to_pylist() == list(least.values())
+
+
+def test_a_tight_group_is_linked_without_comparing_its_members(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("No tile was needed.")
+
+    monkeypatch.setattr(similar_vectors, "_verify", refuse)
+    jittered = "transform(sequence(1, 8), n -> n + hash(id, n) / 1e12) AS embedding"
+    result = similar_vector_classes(spark.range(50_000).selectExpr("id AS vec_id", jittered))
+    assert result.groupBy("n_links", "component_id").count().collect() == [(49_999, 0, 50_000)]
+
+
 def test_odd_rows(spark):
     linked = [(1, [3.0, 0.0], 0), (2, [1e-200], 0), (3, [1e200, 1e198], 0), (3, [1e200, 1e198], 0)]
     alone = [(4, [3.0, 0.0], 1), (5, [3.0, 0.0], None), (6, [3.0, 0.0], None), (7, [0.0, 0.0], 0)]
