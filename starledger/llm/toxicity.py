@@ -5,17 +5,19 @@ between them. Spark counts them by label. A feature's value is its log-count rat
 Manning, 2012) less two standard errors, so that the few telling features stand out among millions
 of chance ones. Weights are never negative: harmless text around an insult can't wash it out. The L1
 penalty leaves some hundreds of weights, which are broadcast for scoring.
+
+Word stems that are frequent in a text are features too, which catches forms of an insult that no
+label has shown. A long text would dilute them, so each example is also learned without its stems.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.sql import named
@@ -31,6 +33,10 @@ from starledger.session import shuffle_width
 # How far apart the two words of a pair may stand.
 PAIR_DISTANCES = (1, 2)
 
+# A stem is a word cut to this many letters. It counts where this share of a text's words have it.
+STEM_LETTERS = (4, 6)
+STEM_SHARE = 0.01
+
 
 class ToxicityModel(NamedTuple):
     """Sorted feature hashes, and what each adds to ``bias``, the log odds of an empty text."""
@@ -62,12 +68,12 @@ def train(
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
         prior_odds = by_label[1] / max(by_label.get(0, 0), 1)
         features, values = _evidence(sample, prior_odds, max_features)
-        found = _feature_numbers(per_worker(spark, lambda: _FeatureFinder(features)))
-        rows = sample.select(F.xxhash64("text").alias("order"), "toxic", found.alias("found"))
+        found = _feature_numbers(spark, features).alias("found")
+        rows = sample.select(F.xxhash64("text").alias("order"), "toxic", found)
         examples = rows.toArrow().sort_by("order")
-    weights, bias = optimizer.fit(
-        Ragged.of_lists(examples["found"].combine_chunks()), examples["toxic"].to_numpy(), values
-    )
+    ngrams, stems = map(Ragged.of_lists, examples["found"].combine_chunks().flatten())
+    both_forms = ngrams.followed_by(_united([ngrams, stems]))
+    weights, bias = optimizer.fit(both_forms, np.tile(examples["toxic"].to_numpy(), 2), values)
     return ToxicityModel(features[weights > 0], (weights * values)[weights > 0], bias)
 
 
@@ -81,9 +87,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score_block(texts: pa.Array) -> pa.Array:
         finder, (_, weights, bias) = shared()
-        found = finder(texts)
-        margins = np.bincount(found.owners(), weights[found.values], found.size) + bias
-        return pa.array(sigmoid(margins))
+        sums = (np.bincount(it.owners(), weights[it.values], it.size) for it in finder(texts))
+        return pa.array(sigmoid(sum(sums) + bias))
 
     return with_costly_column(docs, "toxicity", in_blocks(score_block, whole_text(), "double"))
 
@@ -120,37 +125,58 @@ def _evidence(
         .sort_by("col")
     )
     features, toxic = in_toxic["col"].to_numpy(), in_toxic["count"].to_numpy() + 1.0
-    found = _feature_numbers(per_worker(sample.sparkSession, lambda: _FeatureFinder(features)))
-    in_clean = sample.where("toxic = 0").select(F.explode(found)).groupBy("col").count().toArrow()
+    in_clean = (
+        sample.where("toxic = 0")
+        .select(_feature_numbers(sample.sparkSession, features).alias("found"))
+        .selectExpr("explode(found.ngrams || found.stems)")
+        .groupBy("col")
+        .count()
+        .toArrow()
+    )
     clean = np.ones(len(features))
     clean[in_clean["col"].to_numpy()] += in_clean["count"].to_numpy()
     values = np.log(toxic / clean / prior_odds) - 2 * np.sqrt(1 / toxic + 1 / clean)
     return features[values > 0], values[values > 0]
 
 
-def _features(texts: pa.Array) -> list[Ragged]:
-    """Per family of features, each text's hashes."""
-    text_words = words.plain_words(texts)
+def _features(texts: pa.Array) -> tuple[list[Ragged], list[Ragged]]:
+    """Each text's hashes per family of n-grams, and per length of stem."""
+    split = words.SplitTexts.at_punctuation(texts)
+    text_words = split.words()
     hashes, positions = text_words.values, text_words.positions()
-    families = [Ragged(hashes.view(np.int64), text_words.offsets)]
+    ngrams = [Ragged(hashes.view(np.int64), text_words.offsets)]
     for distance in PAIR_DISTANCES:
         pairs = words.extend(np.roll(hashes, distance) + np.uint64(distance), hashes)
         by_text = Ragged(pairs.view(np.int64), text_words.offsets)
-        families.append(by_text.where(positions >= distance))
-    return families
+        ngrams.append(by_text.where(positions >= distance))
+    stems = (split.frequent_stems(letters, STEM_SHARE) for letters in STEM_LETTERS)
+    return ngrams, [Ragged(values.view(np.int64), offsets) for values, offsets in stems]
+
+
+def _united(families: list[Ragged]) -> Ragged:
+    """Per text, the distinct values that it has in any of the families."""
+    by_text = map(np.concatenate, zip(*(family.rows() for family in families)))
+    return Ragged.of_rows(list(by_text), families[0].values.dtype).as_sets()
 
 
 def _distinct_features(texts: pa.Array) -> pa.Array:
-    by_text = zip(*(family.rows() for family in _features(texts)))
-    return Ragged.of_rows([np.concatenate(row) for row in by_text], np.int64).as_sets().to_lists()
+    ngrams, stems = _features(texts)
+    return _united(ngrams + stems).to_lists()
 
 
-def _feature_numbers(finder: Callable[[], _FeatureFinder]) -> Column:
-    return in_blocks(lambda texts: finder()(texts).to_lists(), F.col("text"), "array<int>")
+def _feature_numbers(spark: SparkSession, features: np.ndarray) -> Column:
+    """The places in ``features`` of a text's ``ngrams`` and of its ``stems``."""
+    finder = per_worker(spark, lambda: _FeatureFinder(features))
+
+    def find(texts: pa.Array) -> pa.Array:
+        lists = [places.to_lists() for places in finder()(texts)]
+        return pa.StructArray.from_arrays(lists, ["ngrams", "stems"])
+
+    return in_blocks(find, F.col("text"), "struct<ngrams: array<int>, stems: array<int>>")
 
 
 class _FeatureFinder:
-    """Gives per text the distinct places, in a sorted list of features, of those that it has."""
+    """Gives per text the distinct places, in sorted ``features``, of its n-grams and its stems."""
 
     SIEVE_SIZE = 1 << 22
 
@@ -159,14 +185,18 @@ class _FeatureFinder:
         self._sieve = np.zeros(self.SIEVE_SIZE, bool)
         self._sieve[features & (self.SIEVE_SIZE - 1)] = True
 
-    def __call__(self, texts: pa.Array) -> Ragged:
+    def __call__(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
+        ngrams, stems = _features(texts)
+        return self._places(ngrams), self._places(stems)
+
+    def _places(self, families: list[Ragged]) -> Ragged:
         hits = []
-        for family in _features(texts):
+        for family in families:
             likely = np.flatnonzero(self._sieve[family.values & (self.SIEVE_SIZE - 1)])
             places = self._features[:-1].searchsorted(family.values[likely])
             owners = family.offsets.searchsorted(likely, "right") - 1
             hits.append((owners << 32 | places)[self._features[places] == family.values[likely]])
         hits = np.sort(np.concatenate(hits))
         hits = hits[np.diff(hits, prepend=-1) > 0]
-        per_text = np.bincount(hits >> 32, minlength=len(texts))
+        per_text = np.bincount(hits >> 32, minlength=families[0].size)
         return Ragged.of_lengths(hits.astype(np.int32), per_text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,19 +13,50 @@ from starledger.llm.ragged import Ragged
 from starledger.llm.tasks import distinct_cells
 
 
+class SplitTexts(NamedTuple):
+    """The distinct ``spellings`` in a block of texts, and per text the ``numbers`` of its words."""
+
+    spellings: pa.Array
+    numbers: Ragged
+
+    @classmethod
+    def at_spaces(cls, texts: pa.Array) -> SplitTexts:
+        """Words are the runs between ASCII white space, with A to Z in lower case."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        spellings, places = distinct_cells(split.flatten())
+        numbers = Ragged.of_lengths(places, split.value_lengths().to_numpy())
+        return cls(spellings, numbers.where(pc.binary_length(spellings).to_numpy()[places] > 0))
+
+    @classmethod
+    def at_punctuation(cls, texts: pa.Array) -> SplitTexts:
+        """Words are the runs of letters and digits, in lower case."""
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
+        return cls.at_spaces(spaced)
+
+    def words(self) -> Ragged:
+        """Per text, the hashes of its words."""
+        return Ragged(_hashes(self.spellings)[self.numbers.values], self.numbers.offsets)
+
+    def frequent_stems(self, letters: int, min_share: float) -> Ragged:
+        """Per text, the hashes of the stems of ``letters`` that ``min_share`` of its words have."""
+        stems, stem_of = distinct_cells(pc.utf8_slice_codeunits(self.spellings, 0, letters))
+        has_stem = pc.utf8_length(self.spellings).to_numpy() >= letters
+        stemmed = self.numbers.where(has_stem[self.numbers.values])
+        keys = stemmed.owners() << 32 | stem_of[stemmed.values]
+        keys, counts = np.unique(keys, return_counts=True)
+        keys = keys[counts >= min_share * self.numbers.lengths[keys >> 32]]
+        hashes = _hashes(stems)[keys.astype(np.int32)] + np.uint64(letters)
+        return Ragged.of_lengths(hashes, np.bincount(keys >> 32, minlength=stemmed.size))
+
+
 def spaced_words(texts: pa.Array) -> Ragged:
     """Per text, the hashes of its runs between ASCII white space, with A to Z in lower case."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    vocabulary, places = distinct_cells(split.flatten())
-    spellings = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    words = Ragged.of_lengths(hashes[places], split.value_lengths().to_numpy())
-    return words.where(pc.binary_length(vocabulary).to_numpy()[places] > 0)
+    return SplitTexts.at_spaces(texts).words()
 
 
-def plain_words(texts: pa.Array) -> Ragged:
-    """Per text, the hashes of its runs of letters and digits, in lower case."""
-    return spaced_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
+def _hashes(spellings: pa.Array) -> np.ndarray:
+    encoded = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
 def extend(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:

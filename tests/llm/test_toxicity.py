@@ -47,6 +47,16 @@ def test_words_pairs_and_skip_grams_are_learned(spark, model):
     assert len(model.weights) < 20
 
 
+def test_an_unseen_form_of_an_insult_is_scored_by_its_stem(spark):
+    # Made-up insults that share a stem, each of which occurs only once.
+    phrases = [f"zwörg{n}" if n % 4 == 0 else f"zebra{n}" for n in range(200)]
+    docs = documents(spark, [around(phrase, n) for n, phrase in enumerate(phrases)])
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(200)], LABELS)
+    unseen = [around("Zwörgish", 1), around("zebras", 2), around("zwö", 3)]
+    scored = toxicity.score(documents(spark, unseen), toxicity.train(docs, labels))
+    assert [row.doc_id for row in scored.where("toxicity >= 0.5").collect()] == [0]
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = documents(spark, ["one", "two"])
     for labels in ([], [(0, 0), (5, 1)]):
