@@ -35,7 +35,7 @@ def stream_frames_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     job, folder = new_job(spark, "frame-stats")
     feed = StatsFeed(spark, f"{folder}/feeds")
     encoded = stream_table(spark, data_dir, "review_frames")
-    wait(*totals.start_frame_stats(encoded, feed, f"{folder}/quarantine", job))
+    totals.run_frame_stats(encoded, feed, f"{folder}/frames", job)
     return feed.latest().selectExpr(*STATISTIC_COLUMNS)
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from starledger.operators import sketches
+from starledger.operators import frames, sketches, stats
 from starledger.operators.feeds import by_feed
 from starledger.plans.ingest import PageIngest
 from starledger.queries import crawling_sql, screening_sql, serving_sql, statistics_sql, streams_sql
@@ -126,11 +126,14 @@ def test_aggregation_with_a_moving_window(spark, replay, job):
 
 
 def test_frame_statistics(spark, replay, job):
-    feed, quarantine = StatsFeed(spark, replay.output), f"{replay.folder}/quarantine"
-    replay.run(lambda log: totals.start_frame_stats(log, feed, quarantine, job), "review_frames")
+    feed, path = StatsFeed(spark, replay.output), f"{replay.folder}/frames"
+    replay.run(lambda log: totals.run_frame_stats(log, feed, path, job), "review_frames")
     at_once = stream_frames_to_stats(spark, replay.data_dir)
     assert_same(feed.latest().select(*STATISTIC_COLUMNS), at_once)
-    skipped = values_of(spark.read.parquet(quarantine), "frame_id", "payload")
+    encoded, written = read_table(spark, replay.data_dir, "review_frames"), spark.read.parquet(path)
+    assert_same(at_once, stats.lifetime_stats(frames.as_review_log(frames.decode_reviews(encoded))))
+    assert values_of(written, "frame_id") == values_of(encoded, "frame_id")
+    skipped = values_of(written.where("output = 'quarantine'"), "frame_id", "payload")
     payloads = {(row["frame_id"], row["payload"]) for row in replay.rows("review_frames")}
     assert 0 < len(skipped) == len(payloads.intersection(skipped)) < len(payloads)
 

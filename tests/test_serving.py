@@ -130,7 +130,7 @@ def test_a_running_chain_serves_records_that_land_after_its_start(spark, tmp_pat
 
     chain.start()
     try:
-        wait_until(lambda: len(spark.streams.active) == 5)
+        wait_until(lambda: len(spark.streams.active) == 4)
         land(tmp_path / "log", "reviews", [record(1, "5.0"), record(2, "4.0"), record(3, "0.5")])
         wait_until(lambda: served() == expected)
         assert served() == expected
