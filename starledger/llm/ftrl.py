@@ -39,13 +39,13 @@ class Ftrl(NamedTuple):
 
         An example lists its distinct features. Where feature ``i`` occurs it has ``values[i]``.
         """
-        rows = [np.append(row, len(values)) for row in examples.rows()]
+        rows, bias = list(examples.rows()), len(values)
         values = np.append(values, 1.0)
         sums, squares = np.zeros(len(values)), np.zeros(len(values))
         random = np.random.default_rng(0)
         for _ in range(min(self.max_passes, -(-self.steps // max(len(rows), 1)))):
             for example in random.permutation(len(rows)):
-                features = rows[example]
+                features = np.append(rows[example], bias)
                 roots = np.sqrt(squares[features])
                 weights = self._weights(sums[features], roots)
                 error = sigmoid(weights @ values[features]) - labels[example]

@@ -72,7 +72,7 @@ def train(
         rows = sample.select(F.xxhash64("text").alias("order"), "toxic", found)
         examples = rows.toArrow().sort_by("order")
     ngrams, stems = map(Ragged.of_lists, examples["found"].combine_chunks().flatten())
-    both_forms = ngrams.followed_by(_united([ngrams, stems]))
+    both_forms = ngrams.followed_by(_side_by_side([ngrams, stems]))
     weights, bias = optimizer.fit(both_forms, np.tile(examples["toxic"].to_numpy(), 2), values)
     return ToxicityModel(features[weights > 0], (weights * values)[weights > 0], bias)
 
@@ -153,15 +153,15 @@ def _features(texts: pa.Array) -> tuple[list[Ragged], list[Ragged]]:
     return ngrams, [Ragged(values.view(np.int64), offsets) for values, offsets in stems]
 
 
-def _united(families: list[Ragged]) -> Ragged:
-    """Per text, the distinct values that it has in any of the families."""
+def _side_by_side(families: list[Ragged]) -> Ragged:
+    """Per text, its values in all the families."""
     by_text = map(np.concatenate, zip(*(family.rows() for family in families)))
-    return Ragged.of_rows(list(by_text), families[0].values.dtype).as_sets()
+    return Ragged.of_rows(list(by_text), families[0].values.dtype)
 
 
 def _distinct_features(texts: pa.Array) -> pa.Array:
     ngrams, stems = _features(texts)
-    return _united(ngrams + stems).to_lists()
+    return _side_by_side(ngrams + stems).as_sets().to_lists()
 
 
 def _feature_numbers(spark: SparkSession, features: np.ndarray) -> Column:
