@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from starledger.operators.feeds import latest_messages
 from starledger.operators.screening import screen_by
 from starledger.plans.backfill import backfill
+from starledger.queries import serving as queries
 from starledger.queries import serving_sql
 from starledger.schemas import FEEDS, REVIEW_LOG
 from starledger.session import default_settings
@@ -93,6 +94,30 @@ def test_a_cluster_must_name_its_database(spark, tmp_path, monkeypatch):
         serving.default_tables(spark, str(tmp_path))
 
 
+@pytest.fixture
+def as_cluster(monkeypatch):
+    monkeypatch.setattr(serving, "is_local", lambda _: False)
+
+
+def test_a_database_in_reach_comes_before_parquet_tables(spark, tmp_path, monkeypatch):
+    open_tables = partial(serving.default_tables, spark, str(tmp_path), allow_parquet=True)
+    assert isinstance(open_tables(), serving.DatabaseTables)
+    monkeypatch.setattr(serving, "is_local", lambda _: False)
+    with default_settings(spark, {serving.DATABASE_URL_SETTING: f"jdbc:derby:{tmp_path}/named"}):
+        assert isinstance(open_tables(), serving.DatabaseTables)
+
+
+def test_serving_from_parquet_is_logged_with_its_folder(spark, tmp_path, as_cluster, caplog):
+    tables = serving.default_tables(spark, str(tmp_path), allow_parquet=True)
+    assert isinstance(tables, serving.ParquetTables)
+    assert serving.DATABASE_URL_SETTING in caplog.text and str(tmp_path) in caplog.text
+
+
+def test_reviews_are_served_on_a_cluster_without_a_database(spark, awkward_dir, as_cluster):
+    served = queries.reviews_to_serving_job(spark, awkward_dir)
+    assert_same(served, run_sql(serving_sql.SERVED_FROM_REVIEWS, awkward_dir))
+
+
 @pytest.mark.parametrize("open_tables", [serving.default_tables, serving.ParquetTables])
 def test_any_listed_feed_is_served_and_no_other(spark, tmp_path, open_tables):
     listed = ["""it's "odd"/1; --""", "a_b"]
