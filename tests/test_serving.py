@@ -118,6 +118,19 @@ def test_reviews_are_served_on_a_cluster_without_a_database(spark, awkward_dir,
     assert_same(served, run_sql(serving_sql.SERVED_FROM_REVIEWS, awkward_dir))
 
 
+def test_pages_are_served_on_a_cluster_without_a_database(spark, awkward_dir, as_cluster):
+    served = queries.pages_to_serving_job(spark, awkward_dir)
+    assert_same(served, run_sql(serving_sql.SERVED_FROM_PAGES, awkward_dir))
+
+
+def test_backfill_into_parquet_counts_nothing_twice(spark, tmp_path, awkward_dir, as_cluster):
+    fetches = read_table(spark, awkward_dir, "api_fetches")
+    for landed in (fetches.where("crawl_id < 3"), fetches, fetches):
+        tables = serving.default_tables(spark, f"{tmp_path}/serving", allow_parquet=True)
+        backfill(landed, f"{tmp_path}/backfill", tables, NOW)
+    assert_same(tables.read(), run_sql(serving_sql.SERVED_FROM_PAGES, awkward_dir))
+
+
 @pytest.mark.parametrize("open_tables", [serving.default_tables, serving.ParquetTables])
 def test_any_listed_feed_is_served_and_no_other(spark, tmp_path, open_tables):
     listed = ["""it's "odd"/1; --""", "a_b"]
