@@ -25,6 +25,7 @@ from tests.support import (
     frame_of,
     land,
     record,
+    rows_of,
     run_sql,
     statistic,
     values_of,
@@ -123,6 +124,13 @@ def test_pages_are_served_on_a_cluster_without_a_database(spark, awkward_dir, as
     assert_same(served, run_sql(serving_sql.SERVED_FROM_PAGES, awkward_dir))
 
 
+def test_frames_are_served_on_a_cluster_without_a_database(spark, awkward_dir, monkeypatch):
+    from_database = rows_of(queries.frames_to_serving_job(spark, awkward_dir))
+    assert {row["feed"] for row in from_database} == set(FEEDS)
+    monkeypatch.setattr(serving, "is_local", lambda _: False)
+    assert_same(queries.frames_to_serving_job(spark, awkward_dir), from_database)
+
+
 def test_backfill_into_parquet_counts_nothing_twice(spark, tmp_path, awkward_dir, as_cluster):
     fetches = read_table(spark, awkward_dir, "api_fetches")
     for landed in (fetches.where("crawl_id < 3"), fetches, fetches):
