Write the records that stream_ttl_dedup admits only once

Symptom: stream_ttl_dedup read 6,620,558 rows for a log of 1,201,259 records and wrote every admitted record twice.
Evidence: The first arrivals went to a working table, which was scanned once to look for returning reviews and once more to copy it into the output. The copy alone took 6.9 of 31.1 CPU seconds on 0.09 GB.
Fix: admit() writes each pass straight into the output's unpublished load and observes during that write whether any review returns. Only then does it list those reviews, from ids and times alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 455 -> 401 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1595 -> 1358 s, shuffle 11.35 -> 11.35 GB, spill 0.00 -> 0.00 GB, read 21.56 -> 13.36 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 467 -> 369 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.19 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.session import default_settings, new_run_folder
+from starledger.session import WRITE_SETTINGS, default_settings, new_run_folder
 from starledger.sources.folders import OwnFolders
 
 _SCOPE: ContextVar[OwnFolders | None] = ContextVar("working_tables", default=None)
@@ -18,14 +18,22 @@ _SCOPE: ContextVar[OwnFolders | None] = ContextVar("working_tables", default=Non
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def materialize(rows: DataFrame, **options: str) -> DataFrame:
+def materialize(rows: DataFrame, into: str | None = None, **options: object) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, the table can be read by column, and Spark knows its true size when it
     decides whether to broadcast it. It lasts until the enclosing ``working_tables`` block ends, or
     else until the application does. ``options`` go to the Parquet writer.
+
+    Rows that would only be copied to an output can be added straight to its folder, ``into``. The
+    table is then all that this folder holds, and it is never removed.
     """
-    return _write(_SCOPE.get(), rows, **options)
+    if into is None:
+        return _write(_SCOPE.get(), rows, **options)
+    spark = rows.sparkSession
+    with default_settings(spark, WRITE_SETTINGS | _FREE_SHUFFLES):
+        rows.write.save(into, "parquet", "append", **options)
+    return spark.read.schema(rows.schema).parquet(into)
 
 
 @contextmanager
@@ -44,7 +52,7 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         written.keep_last(0)
 
 
-def _write(block: OwnFolders | None, rows: DataFrame, **options: str) -> DataFrame:
+def _write(block: OwnFolders | None, rows: DataFrame, **options: object) -> DataFrame:
     spark = rows.sparkSession
     path = new_run_folder(spark, "working")
     owner = block or OwnFolders(spark)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +49,17 @@ class LoadLog:
         loads = self.loads()
         return numbered_load(int(loads[-1].rsplit("-", 1)[1]) + 1 if loads else 0)
 
-    def append(self, load: str, rows: DataFrame) -> bool:
-        """Add ``rows`` unless the log has this load already, and tell whether they were added."""
-        writer = rows.write.format("parquet").option("compression", "snappy")
+    def append(self, load: str, rows: DataFrame | Callable[..., object]) -> bool:
+        """Add ``rows`` unless the log has this load already, and tell whether they were added.
+
+        ``rows`` may be a function that writes them itself, given a folder and the writer's options.
+        All that it writes appears at once when it returns.
+        """
         target = f"{self.path}/load={_checked(load)}"
+        if callable(rows):
+            save = partial(rows, compression="snappy", partitionBy=self.partition_by)
+            return folders.publish(self.spark, save, target)
+        writer = rows.write.format("parquet").option("compression", "snappy")
         return folders.write_once(self.spark, writer.partitionBy(self.partition_by), target)
 
     def read(self, load: str | None = None) -> DataFrame:
