@@ -82,22 +82,30 @@ def window_tallies(
     change. The calendar bounds a course's panes, however popular it is.
     """
     size, step = windows.size_days, windows.step_days
-    records = stats.record_tallies(
-        log,
-        first_start=f"({floor_div(f'{epoch_day(open_at)} - {size}', step)} + 1) * {step}",
-        last_start=f"{floor_div(epoch_day('created'), step)} * {step}",
-    ).where("first_start <= last_start")
-    panes = stats.merge_by_title(records, "first_start", "last_start")
+    span = (size - 1) // step * step
     may_leave_early = open_at != "created" or size % step > 0
-    runs = _tallies_at_changes(panes, step, (size - 1) // step * step, may_leave_early)
+    first_start = f"({floor_div(f'{epoch_day(open_at)} - {size}', step)} + 1) * {step}"
+    last_start = _last_start("created", step)
+    stay = f"{last_start} - {first_start}" if may_leave_early else f"{span}L"
+    records = stats.record_tallies(log, last_start=last_start, stay=stay).where("stay >= 0")
+    panes = stats.merge_by_title(records, "last_start", "stay").drop("last_start")
+    runs = _tallies_at_changes(panes, step, span, may_leave_early)
     return runs.selectExpr(
         "*", f"explode(sequence(day, next_change - {step}, {step})) AS start_day"
     ).selectExpr(*stats.TALLY_COLUMNS, f"{midnight('start_day')} AS window_start")
 
 
+def _last_start(time: str, step: int) -> str:
+    """The day on which the last window that contains ``time`` starts."""
+    return f"{floor_div(epoch_day(time), step)} * {step}"
+
+
 def _tallies_at_changes(panes: DataFrame, step: int, span: int, may_leave_early: bool) -> DataFrame:
     """The tally of each non-empty window that starts on a ``day`` when a pane enters or leaves.
 
+    A pane's last window follows from its newest record, and its first starts ``stay`` days before.
+    Both are worked out after the shuffle, so that it doesn't carry them.
+
     Counts are running totals of what enters and leaves, and the newest pane is the last to leave.
     The rating sum and the last record can't be taken out again exactly, so they come from a frame
     over the panes that stay for the whole ``span``. The few that leave sooner, such as late
@@ -116,6 +124,8 @@ def _tallies_at_changes(panes: DataFrame, step: int, span: int, may_leave_early:
     )
     changes = (
         panes.repartition(shuffle_width(panes.sparkSession), "course_id")
+        .selectExpr("*", f"{_last_start('last_review_time', step)} AS last_start")
+        .selectExpr("*", "last_start - stay AS first_start")
         .selectExpr("*", f"explode(array(first_start, last_start + {step})) AS day")
         .groupBy("course_id", "day")
         .agg(*per_day)

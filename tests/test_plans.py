@@ -46,6 +46,15 @@ def test_statistics_read_no_texts_and_need_no_join(plan_of, query):
     assert "Join" not in plan and "Python" not in plan
 
 
+def test_panes_are_shuffled_without_the_window_bounds_that_can_be_derived(plan_of):
+    plan = plan_of(statistics.hopping_stats)
+    by_pane, by_course = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert re.findall(r"\w+_start|stay", by_pane) == ["last_start"]
+    assert not re.search("_start|stay", by_course)
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("Exchange")
+
+
 def test_the_record_hash_runs_once_and_ahead_of_any_shuffle(plan_of):
     steps = re.findall(r"^\(\d+\) (\w+)", plan_of(statistics.course_rating_profile), re.MULTILINE)
     assert steps.count("ArrowEvalPython") == 1

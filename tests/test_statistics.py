@@ -97,6 +97,20 @@ def test_windows_of_any_size_and_step(spark, size, step):
     assert values_of(hopping, "window_start", "count_reviews") == expected
 
 
+def test_windows_count_copies_keep_null_titles_and_skip_other_nulls(spark):
+    untitled = record(2, created=EPOCH - MICROSECOND, course_title=None)
+    unusable = [record(3, **{name: None}) for name in ("review_id", "course_id", "created")]
+    unusable.append(record(4, rating=None))
+    log = log_of(spark, [record(1, "-5.0", created=EPOCH), untitled, untitled, *unusable])
+    hopping = windows.hopping_stats(log, HoppingWindows(2, 1))
+    assert values_of(hopping, "window_start", "count_reviews", "course_title") == [
+        (EPOCH - 2 * DAY, 2, None),
+        (EPOCH - DAY, 1, None),
+        (EPOCH, -1, "Knots"),
+    ]
+    assert windows.hopping_stats(log_of(spark, [])).isEmpty()
+
+
 @pytest.mark.parametrize("shape", [HoppingWindows(), HoppingWindows(60, 7)])
 def test_recent_statistics_are_the_current_hopping_window(spark, awkward_dir, shape):
     log = read_table(spark, awkward_dir, "reviews")
