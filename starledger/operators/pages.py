@@ -6,6 +6,8 @@ fields become variants, so repeated or unknown keys cost nothing, whatever the s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from starledger.functions import json_values as json
@@ -18,6 +20,9 @@ PAGE_KEY = ("crawl_id", "page_no")
 IS_GOOD = "outcome = 'good'"
 IS_ACCEPTED = "reason IS NULL"
 
+# A page's first result, or the one row that is kept for a page without results.
+OPENS_PAGE = "coalesce(position, 0) = 0"
+
 # Oldest first: page 1 holds the newest reviews, and a page's own order can't be trusted.
 REPLAY_ORDER = ("crawl_id", "-bigint(page_no)", "unix_millis(created)", "position")
 
@@ -102,22 +107,31 @@ def good_fetches(fetches: DataFrame) -> DataFrame:
     return good.selectExpr(*PAGE_KEY, "fetch_id", "total_count", "result_count", "results")
 
 
-def first_per_page(rows: DataFrame) -> DataFrame:
+def first_per_page(rows: DataFrame, opens_page: str = "true") -> DataFrame:
     """Of rows that stem from replies, those of the first reply for each page of each crawl.
 
     The choice is made on ids alone. The rows are written once, and are not shuffled as long as the
-    ids of the repeated replies are few enough for Spark to broadcast.
+    ids of the repeated replies are few enough for Spark to broadcast. Only the pages that have
+    several replies are looked up. If a reply has many rows, ``opens_page`` should pick one of them.
     """
     rows = materialize(rows)
-    replies = rows.select(*PAGE_KEY, "fetch_id").distinct()
-    firsts = replies.groupBy(*PAGE_KEY).agg(*named(first_id="min(fetch_id)"))
+    replies = rows.where(opens_page).select(*PAGE_KEY, "fetch_id")
+    ids = replies.groupBy(*PAGE_KEY).agg(*named(first_id="min(fetch_id)", last_id="max(fetch_id)"))
+    firsts = materialize(ids.where("first_id < last_id").drop("last_id"))
     repeats = lookup(replies, firsts, PAGE_KEY).where("fetch_id > first_id").select("fetch_id")
-    return rows.join(materialize(repeats), "fetch_id", "left_anti")
+    return rows.join(materialize(repeats.distinct()), "fetch_id", "left_anti")
 
 
-def good_pages(fetches: DataFrame) -> DataFrame:
-    """The first good reply for each page of each crawl."""
-    return first_per_page(good_fetches(fetches))
+def good_pages(
+    fetches: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The first good reply for each page of each crawl, or the rows that ``condense`` makes of it.
+
+    Replies are condensed before their repeats are dropped, so less is written and joined. Each must
+    keep at least one row with its page and ``fetch_id``.
+    """
+    good = good_fetches(fetches)
+    return first_per_page(condense(good) if condense else good)
 
 
 def explode_results(pages: DataFrame, keep_empty: bool = False) -> DataFrame:

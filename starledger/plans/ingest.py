@@ -11,7 +11,7 @@ from starledger.functions.records import NESTED_REVIEW
 from starledger.functions.sql import named
 from starledger.operators import pages
 from starledger.operators.joins import lookup
-from starledger.operators.pages import IS_ACCEPTED, PAGE_KEY
+from starledger.operators.pages import IS_ACCEPTED, OPENS_PAGE, PAGE_KEY
 from starledger.operators.running import Total, running
 from starledger.schemas import REVIEW_LOG
 from starledger.scratch import materialize, working_tables
@@ -31,6 +31,18 @@ def rejected_results(results: DataFrame) -> DataFrame:
     return rejected.selectExpr("fetch_id", "position", "reason", "review_id", "raw_json")
 
 
+def page_rejections(fetches: DataFrame) -> DataFrame:
+    """The rejected results of each page's first good reply. No accepted text is stored for it."""
+
+    def condense(good: DataFrame) -> DataFrame:
+        results = pages.checked_results(good, keep_empty=True)
+        # A reply with nothing to reject keeps a row too, or a later one would count as the first.
+        needed = results.where(f"NOT ({IS_ACCEPTED}) OR {OPENS_PAGE}")
+        return needed.select(*PAGE_KEY, "fetch_id", "position", "reason", "review_id", "raw_json")
+
+    return rejected_results(pages.good_pages(fetches, condense).where("position IS NOT NULL"))
+
+
 class PageIngest:
     """The ingest job and its three outputs under ``folder``.
 
@@ -97,7 +109,8 @@ class PageIngest:
 
     def _checked(self, fetches: DataFrame) -> DataFrame:
         good = pages.good_fetches(fetches)
-        return pages.first_per_page(pages.checked_results(good, self._title_field, keep_empty=True))
+        results = pages.checked_results(good, self._title_field, keep_empty=True)
+        return pages.first_per_page(results, OPENS_PAGE)
 
     def _write_results(self, load: str, results: DataFrame) -> None:
         results = results.where("position IS NOT NULL")

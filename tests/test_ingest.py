@@ -15,6 +15,7 @@ from starledger.operators import crawls, pages
 from starledger.plans import crawl
 from starledger.plans.ingest import PageIngest
 from starledger.queries import crawling, crawling_sql
+from starledger.scratch import materialize
 from starledger.sources.service import MAX_CONNECTIONS, HttpService, RecordedService
 from starledger.sources.tables import OutOfOrder, read_table
 from tests.support import (
@@ -24,6 +25,7 @@ from tests.support import (
     assert_same,
     fetch,
     frame_of,
+    land,
     page,
     result,
     rows_of,
@@ -98,6 +100,39 @@ def test_a_rejected_result_keeps_its_json_for_repair(spark):
     assert kept == [json.dumps(element, separators=(",", ":")) for element in rejected]
 
 
+def rejected_places(spark, folder, replies):
+    land(folder / "api_fetches.parquet", "api_fetches", replies)
+    return values_of(crawling.quarantine_page_reviews(spark, str(folder)), "fetch_id", "position")
+
+
+def test_the_quarantine_joins_no_accepted_text_and_no_single_reply(spark, tmp_path, monkeypatch):
+    tables = []
+
+    def noting(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(pages, "materialize", noting)
+    body = page([result(1, content="Accepted"), result(2, content="Accepted"), None])
+    replies = [fetch(1, body), fetch(2, body), fetch(3, body, page_no=2)]
+    assert rejected_places(spark, tmp_path, replies) == [(1, 2), (3, 2)]
+    assert "Accepted" not in str([rows_of(table) for table in tables])
+    [firsts] = [table for table in tables if "first_id" in table.columns]
+    assert values_of(firsts, "page_no", "first_id") == [(1, 1)]
+
+
+def test_the_quarantine_takes_first_replies_among_empty_null_and_copied_ones(spark, tmp_path):
+    faulty = page([None])
+    replies = [fetch(1, page([])), fetch(2, faulty)]
+    replies += [fetch(3, page([result(1)]), page_no=2), fetch(4, faulty, page_no=2)]
+    replies += [fetch(5, None, page_no=3), *[fetch(6, faulty, page_no=3)] * 2]
+    replies += [fetch(number, faulty, crawl_id=None) for number in (7, 8)]
+    replies += [fetch(9, faulty, page_no=None), fetch(None, faulty), fetch(4, faulty, page_no=4)]
+    expected = [(number, 0) for number in (None, 6, 6, 7, 8, 9)]
+    assert rejected_places(spark, tmp_path / "odd", replies) == expected
+    assert rejected_places(spark, tmp_path / "empty", []) == []
+
+
 def test_a_large_crawl_is_planned_without_gaps(spark):
     rows = [{"crawl_id": 1, "course_id": 1, "page_size": 100_000, "reported_count": 2**31 - 1}]
     plan = crawls.page_plan(frame_of(spark, "crawls", rows))
